@@ -40,7 +40,7 @@ def save_rejected_rows(raw: Sources, output_dir: str) -> DataFrame:
     """Publish each source's rejects below ``<output_dir>/rejected``, and list them all."""
     rejected = rejected_rows(raw).by_name()
     writes = (partial(publish, df, f"{output_dir}/rejected/{name}") for name, df in rejected.items())
-    saved = Sources(*in_parallel(raw.patients.sparkSession, writes))
+    saved = Sources(*in_parallel(raw.spark, writes))
     listed = {
         spec.name: df.select(LINE_NO, F.col(spec.key).alias("record_id"), "reason")
         for spec, df in saved.with_specs()

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.references import without_parent
 from wardbook.operators.rows import normalize_nulls, total
 from wardbook.schemas import LINE_NO
+from wardbook.scratch import materialize
 
 ORPHAN_SAMPLE_SIZE = 10
 
@@ -63,8 +65,7 @@ def check_orphans(
     """
     referring = normalize_nulls(child).where(F.col(reference).isNotNull())
     wanted = referring.groupBy(reference).agg(F.count("*").alias("rows"), F.min(order).alias("at"))
-    known = parent.select(F.col(parent_key or reference).alias(reference)).distinct()
-    missing = wanted.join(known, reference, "left_anti")
+    missing = materialize(without_parent(wanted, reference, parent, parent_key), "orphans")
     earliest = missing.orderBy("at").limit(ORPHAN_SAMPLE_SIZE)
     counted = missing.agg(F.sum("rows").alias("rows"))
     sampled = earliest.select(F.struct("at", reference).alias("sample"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.skew import skew_join
+from wardbook.operators.skew import is_small, skew_join
 from wardbook.schemas import LINE_NO
 
 
@@ -22,9 +22,24 @@ def drop_orphans(
     A null reference is dropped, and repeated parents multiply nothing. ``sample_from`` is as in
     :func:`~wardbook.operators.skew.skew_join`.
     """
-    keys = parent.select(F.col(parent_key or reference).alias(reference)).distinct()
+    keys = parent.select(F.col(parent_key or reference).alias(reference))
+    if not is_small(keys):
+        keys = keys.distinct()
     spread_by = [LINE_NO] if LINE_NO in child.columns else child.columns
     kept = skew_join(
         child, keys, [reference], "left_semi", spread_by=spread_by, sample_from=sample_from
     )
     return kept.select(child.columns)
+
+
+def without_parent(
+    groups: DataFrame, reference: str, parent: DataFrame, parent_key: str | None = None
+) -> DataFrame:
+    """Of ``groups``, an aggregate with one row per ``reference``, those that have no parent.
+
+    This is an outer join on purpose. The optimizer would move an anti join ahead of the
+    aggregation, where all rows of a hot key would meet in one task.
+    """
+    keys = parent.select(F.col(parent_key or reference).alias("_parent")).distinct()
+    matched = groups.join(keys, F.col(reference) == F.col("_parent"), "left")
+    return matched.where(F.col("_parent").isNull()).drop("_parent")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 5
+# Below this size, adaptive execution would give a whole table to one task anyway.
+_WORTH_SPLITTING_BYTES = 1 << 20
 _SALT = "_salt"
 
 
@@ -21,10 +23,14 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate. It starts from the size of the files and tends to be high."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``df`` is within the session's limit for broadcasts."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``df`` is within the session's size limit for broadcasts."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str | Column]) -> list[int]:
@@ -33,9 +39,9 @@ def hot_keys(df: DataFrame, keys: Sequence[str | Column]) -> list[int]:
     So there are fewer than two for each partition. They are found in a sample, which is safe
     because they decide only how work is spread, never what a result holds.
     """
-    hashes = df.select(F.xxhash64(*keys).alias("hash"))
-    if is_small(hashes):
+    if estimated_bytes(df) < _WORTH_SPLITTING_BYTES and is_small(df):
         return []
+    hashes = df.select(F.xxhash64(*keys).alias("hash"))
     counts = hashes.sample(_SAMPLE_FRACTION, seed=0).groupBy("hash").count()
     limit = counts.select(F.sum("count") / (2 * shuffle_partitions(df))).scalar()
     hot = counts.where((F.col("count") > limit) & (F.col("count") >= _MIN_SAMPLED_ROWS))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.skew import is_small
+
 
 def net_effect(
     batch: DataFrame, key: Sequence[str], update_columns: Sequence[str], order: str
@@ -53,7 +55,12 @@ def merge(
         return F.when(from_batch, F.col(f"batch.{name}")).otherwise(F.col(f"stored.{name}"))
 
     columns = [name if name in key else merged(name).alias(name) for name in stored.columns]
-    return match_on_key(stored, batch, key).select(columns)
+    if is_small(stored) or not is_small(batch):
+        return match_on_key(stored, batch, key).select(columns)
+    # A full join cannot broadcast, so the rows that a small batch does not mention bypass it.
+    mentioned = stored.join(batch, list(key), "left_semi")
+    changed = match_on_key(mentioned, batch, key).select(columns)
+    return changed.unionByName(stored.join(batch, list(key), "left_anti"))
 
 
 def absent_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -157,9 +157,10 @@ def database_upsert(
     """Upsert the kept patients into a database, and give its whole patient table.
 
     The database first gets the stored patients that it lacks. Its address comes from ``settings``
-    or the environment.
+    or the environment; without one, an embedded database stands in.
     """
-    database = Database(spark, settings or DatabaseSettings.from_environment())
+    settings = settings or DatabaseSettings.from_environment(fallback=DatabaseSettings.embedded())
+    database = Database(spark, settings)
 
     def seed() -> None:
         stored = Star.from_parquet(spark, data_dir).unique(DIM_PATIENT)

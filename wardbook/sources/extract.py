@@ -25,6 +25,10 @@ class Sources(NamedTuple):
     appointments: DataFrame
     treatments: DataFrame
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.patients.sparkSession
+
     def with_specs(self) -> Iterator[tuple[SourceSpec, DataFrame]]:
         return zip(SOURCES, self)
 

@@ -72,6 +72,10 @@ class Table:
         """Where the table's rows are."""
         return [str(self._data / folder) for folder in self._state["folders"]]
 
+    @property
+    def partitions(self) -> set[str]:
+        return {_partition(folder) for folder in self._state["folders"]}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of the given ``partitions``."""
         if not self.exists:

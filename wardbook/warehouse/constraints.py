@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.times import time_literal
+from wardbook.operators.references import without_parent
 from wardbook.operators.rows import stack, total
 from wardbook.schemas import LOADED_AT, Field, TableSpec
 
@@ -82,7 +83,7 @@ def violations(
     ]
     for name, parent in (parents or {}).items():
         wanted = batch.where(F.col(name).isNotNull()).groupBy(name).count()
-        dangling = wanted.join(parent.select(name).distinct(), name, "left_anti")
+        dangling = without_parent(wanted, name, parent)
         counts.append(dangling.agg(total("count").alias(f"{name}_reference")))
     return stack(df.unpivot([], None, "constraint_name", "violating_rows") for df in counts)
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.operators.upsert import absent_rows, merge, net_effect
 from wardbook.schemas import LOADED_AT, WAREHOUSE_TABLES, TableSpec
@@ -83,11 +84,15 @@ class Warehouse:
         batch = conform(batch, spec, loaded_at)
 
         table = self.table(spec)
-        touched = table.partitions_of(batch) if spec.partition_by else None
+        touched = table.partitions_of(batch) & table.partitions if spec.partition_by else None
         stored = table.read(touched)
         if not update_columns:
-            return table.append(absent_rows(stored, batch, spec.key)).read()
-        merged = merge(stored, batch, spec.key, update_columns)
-        if spec.partition_by:
-            return table.replace_partitions(merged, touched).read()
-        return table.replace(merged).read()
+            table.append(absent_rows(stored, batch, spec.key))
+        elif spec.partition_by:
+            # Rows for a partition that does not exist yet have nothing to be matched with.
+            meets_stored = F.col(spec.partition_by).cast("string").isin(touched)
+            merged = merge(stored, batch.where(meets_stored), spec.key, update_columns)
+            table.replace_partitions(merged.unionByName(batch.where(~meets_stored)), touched)
+        else:
+            table.replace(merge(stored, batch, spec.key, update_columns))
+        return table.read()
