@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward_data
 from tests.support import settings
 from wardbook.session import start_session
 
@@ -37,6 +38,11 @@ def data_dir(data_root) -> str:
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, data_dir) -> str:
+    return awkward_data.write(awkward_data.build(), tmp_path_factory.mktemp("awkward"), data_dir)
+
+
 @pytest.fixture
 def nothing_is_small(spark) -> Iterator[None]:
     """Take the paths meant for large tables: no broadcasts, and hot keys are split."""
