@@ -49,7 +49,8 @@ def test_reports_are_sorted_with_null_as_the_highest_value(star, report, column,
 
 def test_the_audit_counts_a_null_reference_as_an_orphan(spark):
     visits = table(spark, "patient_id long", [(1,), (None,), (99,)])
-    star = Star.of(dim_appointment=visits, dim_patient=table(spark, "patient_id long", [(1,), (1,)]))
+    patients = table(spark, "patient_id long", [(1,), (1,)])
+    star = Star.of(dim_appointment=visits, dim_patient=patients)
     assert rows_of(audit.failures(star, "orphan_appointments_patient")) == [(2,)]
 
 
@@ -61,6 +62,13 @@ def test_an_extreme_cost_hides_a_milder_one_only_for_one_pass(spark):
     assert rows_of(removed.select("treatment_id", "removed_in_round")) == [(20, 2), (21, 1)]
 
 
+def test_trimming_by_aggregation_equals_trimming_inside_tasks(spark, awkward_dir):
+    star = Star.from_parquet(spark, awkward_dir)
+    in_tasks = rows_of(costs.cost_outliers_iterated(star))
+    assert max(row[-1] for row in in_tasks) > 2
+    assert rows_of(costs.cost_outliers_iterated(star, values_per_task=22)) == in_tasks
+
+
 def test_estimated_medians_are_stored_values_near_the_middle(any_star):
     columns = {
         "cost": any_star.facts.select("cost"),
@@ -90,7 +98,8 @@ def test_estimated_cutoffs_are_stored_costs_near_the_top_percent(any_star):
 
 def test_estimated_patient_counts_are_within_five_percent(any_star):
     months, so_far = defaultdict(list), set()
-    for start, patient in any_star.appointments.select("start_time", "patient_id").dropna().collect():
+    visits = any_star.appointments.select("start_time", "patient_id").dropna()
+    for start, patient in visits.collect():
         months[start.date().replace(day=1)].append(patient)
     for month, count, monthly, to_date in rows_of(estimates.approx_monthly_patients(any_star)):
         patients = months.pop(month)
@@ -124,7 +133,8 @@ def test_return_histories_equal_brute_force(any_star):
 def test_the_return_model_holds_up_on_patients_it_never_saw(star):
     rows = models.return_probabilities(star, CUTOFF).collect()
     held_out = [row for row in rows if row.is_held_out]
-    assert area_under_roc(held_out, "probability") >= area_under_roc(held_out, "prior_visits") - 0.02
+    baseline = area_under_roc(held_out, "prior_visits")
+    assert area_under_roc(held_out, "probability") >= baseline - 0.02
     errors = [row.probability - row.came_back for row in rows if not row.is_held_out]
     assert abs(np.mean(errors)) < 0.01
 

@@ -15,7 +15,9 @@ from wardbook.sources.tables import Table
 from wardbook.warehouse.store import Warehouse
 
 FILES = {
-    "patients.csv": "patient_id,patient_name,dob,gender\n1,ana VEK,1990-05-17,F\n2,Bo,invalid_date,M",
+    "patients.csv": (
+        "patient_id,patient_name,dob,gender\n1,ana VEK,1990-05-17,F\n2,Bo,invalid_date,M"
+    ),
     "appointments.csv": (
         "appointment_id,patient_id,doctor_id,start_time,end_time\n"
         "10,1.0,7,2026-01-05 09:00:00,2026-01-05 09:30:00\n"

@@ -21,7 +21,8 @@ def test_costs_add_up_per_patient_and_leave_out_orphans(spark):
 
 def test_a_frequent_visitor_is_strictly_above_the_threshold(spark):
     visits = table(spark, "patient_id int", [(1,)] * 6 + [(2,)] * 5 + [(3,), (None,)])
-    assert rows_of(measures.frequent_visitors(visits)) == [(1, 6, True), (2, 5, False), (3, 1, False)]
+    found = measures.frequent_visitors(visits)
+    assert rows_of(found) == [(1, 6, True), (2, 5, False), (3, 1, False)]
 
 
 def test_months_come_in_order_and_gaps_stay(spark):

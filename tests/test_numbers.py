@@ -33,7 +33,8 @@ def test_keys_are_never_rounded_or_truncated(spark):
         "1e99999999999999999999": (None, "unreadable"),
         None: (None, "missing"),
     }
-    cases |= dict.fromkeys(["ten", "1,5", ".", "e5", "1e", "1 0", "\t1", "1\n", "١"], (None, "unreadable"))
+    no_numbers = ["ten", "1,5", ".", "e5", "1e", "1 0", "\t1", "1\n", "١"]
+    cases |= dict.fromkeys(no_numbers, (None, "unreadable"))
     assert evaluate(spark, key_and_status, list(cases)) == list(cases.values())
 
 

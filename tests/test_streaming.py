@@ -60,7 +60,7 @@ def crashes(monkeypatch) -> list[str]:
         (feeds.stream_overlap_alerts, 2),
     ],
 )
-def test_a_crash_after_any_write_loses_and_repeats_nothing(spark, awkward_dir, crashes, job, tables):
+def test_a_crash_loses_and_repeats_nothing(spark, awkward_dir, crashes, job, tables):
     result = job(spark, awkward_dir, deliveries=3)
     assert len(crashes) == tables
     assert_matches_sql(result, getattr(feeds_sql, job.__name__.upper()), awkward_dir)
@@ -115,15 +115,16 @@ def test_a_running_job_alerts_as_soon_as_a_pair_is_complete(spark, tmp_path):
 
 def test_plain_files_land_once(spark, tmp_path):
     arrivals = [
-        {"treatments/b.csv": "cost,treatment_id\n1.5,1\n\nNA,2\n", "patients/p.csv": "patient_id\n"},
-        {"treatments/a.csv": "treatment_id,cost\n3,2.5\n"},
+        {"treatments/b.csv": "cost,treatment_id\n1.5,1\n\nNA,2\n"},
+        {"treatments/a.csv": "treatment_id,cost\n3,2.5\n", "patients/p.csv": "patient_id\n"},
         {},
     ]
     for files in arrivals:
         job = CsvIngest(spark, deliver(tmp_path / "inbox", files), f"{tmp_path}/job")
         job.catch_up()
     landed = job.landing[TREATMENTS].read().orderBy("batch_id", LINE_NO)
-    assert landed.select("treatment_id", "cost").collect() == [("1", "1.5"), ("2", None), ("3", "2.5")]
+    costs = landed.select("treatment_id", "cost").collect()
+    assert costs == [("1", "1.5"), ("2", None), ("3", "2.5")]
     assert rows_of(job.result()) == [
         ("patients", "p.csv", 0, 0),
         ("treatments", "a.csv", 1, 0),

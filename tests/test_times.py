@@ -61,7 +61,8 @@ def test_the_session_zone_does_not_matter(spark, zone):
     def describe(text):
         end = times.parse_time(text)
         minutes = times.minutes_between(times.time_literal(datetime(2026, 3, 8, 1)), end)
-        return F.struct(minutes, times.format_time(end), times.month_label(end), times.month_of(end))
+        month = times.month_label(end), times.month_of(end)
+        return F.struct(minutes, times.format_time(end), *month)
 
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         found = evaluate(spark, describe, ["2026-03-08 02:30:30.6", "2026-03-01", None])

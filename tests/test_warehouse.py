@@ -113,10 +113,9 @@ def test_numbers_round_from_their_shortest_form_or_do_not_fit(spark):
 def test_a_refused_batch_names_its_faults_and_writes_nothing(spark, warehouse):
     rows = [(1, 5, 7), (1, None, 7), (None, 6, 7)]
     batch = table(spark, "appointment_id long, patient_id long, doctor_id long", rows)
-    with pytest.raises(constraints.BatchRefused) as refusal:
-        constraints.enforce(batch, DIM_APPOINTMENT, {"patient_id": spark.range(6).toDF("patient_id")})
+    parents = {"patient_id": spark.range(6).toDF("patient_id")}
     broken = ["unique_id", "appointment_id_not_null", "patient_id_not_null", "patient_id_reference"]
-    assert refusal.value.violations == dict.fromkeys(broken, 1)
+    assert constraints.breaches(batch, DIM_APPOINTMENT, parents) == dict.fromkeys(broken, 1)
 
     dangling = batch.where("patient_id = 5")
     assert loading.load_table(warehouse, DIM_APPOINTMENT, dangling, MONDAY) == loading.REFUSED
@@ -137,6 +136,14 @@ def test_a_refusal_stops_the_load(spark, warehouse, fault, statuses):
     assert [bool(rows) for rows in contents(warehouse)] == [s == "loaded" for s in statuses]
 
 
+def test_a_batch_may_refer_to_parents_that_an_earlier_load_stored(spark, warehouse):
+    processed = extract(spark)
+    without_patients = processed._replace(patients=processed.patients.limit(0))
+    assert not loading.load_star(warehouse, without_patients, MONDAY).succeeded
+    loading.load_table(warehouse, DIM_PATIENT, processed.patients, MONDAY)
+    assert loading.load_star(warehouse, without_patients, TUESDAY).succeeded
+
+
 def test_loading_twice_equals_loading_once(spark, warehouse):
     processed = extract(spark)
     loading.load_star(warehouse, processed, MONDAY)

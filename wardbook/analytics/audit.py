@@ -72,7 +72,11 @@ def compare_audits(before: Star, after: Star) -> DataFrame:
 
 def reconciliation(star: Star) -> DataFrame:
     """Each table's rows beside the rows that the latest logged run kept of its source."""
-    stored = {"patients": star.patients, "appointments": star.appointments, "treatments": star.facts}
+    stored = {
+        "patients": star.patients,
+        "appointments": star.appointments,
+        "treatments": star.facts,
+    }
     latest = F.max_by("rows_out", F.struct("logged_at", "audit_id"))
     logged = star.audit_log.groupBy("table_name").agg(latest.alias("last_logged_rows_out"))
     return count_rows(stored, "table_name", "actual_row_count").join(logged, "table_name", "left")

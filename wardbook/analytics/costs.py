@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.outliers import exact_limits
+from wardbook.etl.measures import OUTLIER_DEVIATIONS
+from wardbook.operators.outliers import VALUES_PER_TASK, exact_limits, trimming_passes
 from wardbook.operators.ranks import top_percent_cutoff
-from wardbook.operators.rows import stack
 from wardbook.operators.skew import skew_join
 from wardbook.schemas import FACT_TREATMENT
 from wardbook.scratch import materialize
@@ -25,9 +23,9 @@ def outlier_methods_compared(star: Star) -> DataFrame:
     Both tests are against all costs rather than the type's. A repeated stored row counts again.
     """
     priced = _priced(star.facts)
+    usual = exact_limits(priced, [], "cents", deviations=OUTLIER_DEVIATIONS)
     limits, cutoff = in_parallel(
-        priced.sparkSession,
-        [exact_limits(priced, [], "cents").first, lambda: top_percent_cutoff(priced, "cost")],
+        priced.sparkSession, [usual.first, lambda: top_percent_cutoff(priced, "cost")]
     )
     far_out = ~F.col("cents").between(F.lit(limits.low), F.lit(limits.high))
     at_top = F.col("cost") >= F.lit(cutoff)
@@ -39,29 +37,22 @@ def outlier_methods_compared(star: Star) -> DataFrame:
     )
 
 
-def cost_outliers_iterated(star: Star) -> DataFrame:
+def cost_outliers_iterated(star: Star, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
     """Remove each type's costs beyond three deviations, again and again until none is left.
 
-    Gives every removed fact once, with the pass that removed it. What remains of a type is always
-    one range of costs, so a pass reads only the table of distinct costs and writes one row per
-    type that is still shrinking.
+    Gives every removed fact once, with the pass that removed it. The passes work on each type's
+    distinct costs, so the facts themselves are read only twice.
     """
-    priced = _priced(star.facts)
+    priced = _priced(star.facts).withColumnsRenamed({"kind": "group", "cents": "value"})
     unique = priced.dropDuplicates(list(FACT_TREATMENT.key))
-    costs = materialize(unique.groupBy("kind", "cents").agg(F.count("*").alias("facts")), "costs")
-    remaining, passes = costs, []
-    for number in count(1):
-        limits = exact_limits(remaining, ["kind"], "cents", weight="facts")
-        shrinking = limits.where((F.col("least") < F.col("low")) | (F.col("high") < F.col("most")))
-        passes.append(materialize(shrinking.withColumn("removed_in_round", F.lit(number)), "limits"))
-        if passes[-1].isEmpty():
-            break
-        within = skew_join(costs, passes[-1], ["kind"], spread_by=["cents"]).where(_stays())
-        remaining = within.select(costs.columns)
-
-    judged = skew_join(priced, stack(passes), ["kind"], spread_by=["treatment_id"])
-    removed = judged.where(F.col("cents").between(F.col("least"), F.col("most")) & ~_stays())
-    return removed.select(*_FACT, "removed_in_round").distinct()
+    counts = unique.groupBy("group", "value").agg(F.count("*").alias("weight"))
+    passes = trimming_passes(materialize(counts, "costs"), OUTLIER_DEVIATIONS, values_per_task)
+    return (
+        skew_join(priced, passes, ["group"], spread_by=["treatment_id"])
+        .where("value between least and most and value not between low and high")
+        .select(*_FACT, F.col("number").alias("removed_in_round"))
+        .distinct()
+    )
 
 
 def expected_costs(star: Star) -> DataFrame:
@@ -93,7 +84,3 @@ def _priced(facts: DataFrame) -> DataFrame:
 def _kind() -> Column:
     """The treatment type as a join key: inside a struct, null matches null."""
     return F.struct("treatment_type")
-
-
-def _stays() -> Column:
-    return F.col("cents").between(F.col("low"), F.col("high"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wardbook.analytics.reports import MONEY_TOTAL
 from wardbook.etl.measures import FREQUENT_VISITS
 from wardbook.functions.times import age_on, month_of, months_apart
-from wardbook.operators.rows import total
 from wardbook.operators.skew import skew_join
 from wardbook.schemas import DIM_APPOINTMENT, DIM_PATIENT, FACT_TREATMENT
 from wardbook.warehouse.star import Star

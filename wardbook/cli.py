@@ -43,8 +43,8 @@ def create(spark: SparkSession, options: argparse.Namespace) -> bool:
 def validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Check the sources, and save the quality report and the rows that cleaning would reject."""
     extract = _extract(spark, options)
-    results = validation.save_results(validation.run_checks(extract), options.output, datetime.now())
-    _show(validation.report(results))
+    results = validation.run_checks(extract)
+    _show(validation.report(validation.save_results(results, options.output, datetime.now())))
     rejected = quarantine.save_rejected_rows(extract.sources, options.output)
     _show(rejected.groupBy("table_name", "reason").count().orderBy("table_name", "reason"))
     return True

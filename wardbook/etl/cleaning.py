@@ -6,24 +6,39 @@ and a dropped parent takes its children with it. All results keep ``line_no``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.numbers import nan_to_null
 from wardbook.functions.text import tidy_name
 from wardbook.functions.times import minutes_between, month_of, parse_date, parse_time
 from wardbook.operators.references import drop_orphans
-from wardbook.operators.rows import drop_required_nulls, keep_first, normalize_nulls
+from wardbook.operators.rows import drop_required_nulls, keep_first
 from wardbook.operators.skew import skew_join
 from wardbook.schemas import APPOINTMENTS, PATIENTS, TREATMENTS, SourceSpec
+from wardbook.scratch import materialize
 from wardbook.sources.extract import Sources
 
-PARSERS = {"dob": parse_date, "start_time": parse_time, "end_time": parse_time}
+_READERS = {
+    "dob": parse_date,
+    "start_time": parse_time,
+    "end_time": parse_time,
+    "duration_minutes": nan_to_null,
+    "cost": nan_to_null,
+}
 
 
 def parse_values(raw: DataFrame) -> DataFrame:
     """Parse a source's dates and times. Unreadable text and NaN become null."""
-    parsed = {name: PARSERS[name](F.col(name)) for name in raw.columns if name in PARSERS}
-    return normalize_nulls(raw.withColumns(parsed))
+    return raw.withColumns({name: _read(name) for name in raw.columns if name in _READERS})
+
+
+def is_complete(spec: SourceSpec) -> Column:
+    """Whether a raw row has a readable value in every required column."""
+    return reduce(and_, (_read(name).isNotNull() for name in spec.required))
 
 
 def with_tidy_names(patients: DataFrame) -> DataFrame:
@@ -83,12 +98,19 @@ def kept_treatments(raw: DataFrame, appointments: DataFrame) -> DataFrame:
 
 
 def kept_rows(raw: Sources) -> Sources:
-    """The rows of all three sources that cleaning keeps."""
+    """The rows of all three sources that cleaning keeps.
+
+    The appointments are both a result and a parent, so they are computed once, into scratch space.
+    """
     patients = kept_patients(raw.patients)
-    appointments = kept_appointments(raw.appointments, patients)
+    appointments = materialize(kept_appointments(raw.appointments, patients), "appointments")
     return Sources(patients, appointments, kept_treatments(raw.treatments, appointments))
 
 
 def _first_records(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """Parsing comes first, so that the shuffle carries times instead of their longer text."""
     return keep_first(parse_values(raw), spec.key)
+
+
+def _read(name: str) -> Column:
+    return _READERS[name](F.col(name)) if name in _READERS else F.col(name)

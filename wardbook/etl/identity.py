@@ -19,11 +19,9 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     Ids are linked if any of their raw rows share a tidied, non-empty name and a readable date of
     birth. Links chain, through as many ids as it takes.
     """
-    members = lowest_connected(_links(raw)).toDF("patient_id", "group_id")
-    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    linked = skew_join(members, sizes, ["group_id"], spread_by=["patient_id"]).unionByName(
-        sizes.withColumn("patient_id", F.col("group_id"))
-    )
+    members = materialize(_group_members(materialize(_links(raw), "links")), "members")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    linked = skew_join(members, sizes, ["group_id"], spread_by=["patient_id"])
     everyone = raw.select("patient_id").distinct()
     return everyone.join(linked, "patient_id", "left").select(
         "patient_id",
@@ -32,6 +30,19 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     )
 
 
+def _group_members(links: DataFrame) -> DataFrame:
+    """Each linked id with its ``group_id``.
+
+    Most ids have a single identity and simply follow its lowest id. Only those with several can
+    join identities together, so only their links go through the iterative search.
+    """
+    homes = links.groupBy("patient_id").agg(F.min("lowest_id").alias("node"))
+    bridges = skew_join(links, homes, ["patient_id"], spread_by=["lowest_id"])
+    roots = lowest_connected(bridges.select("node", "lowest_id"))
+    found = skew_join(homes, roots, ["node"], "left", spread_by=["patient_id"])
+    return found.select("patient_id", F.coalesce("root", "node").alias("group_id"))
+
+
 def _links(raw: DataFrame) -> DataFrame:
     """Link each id to the lowest one with the same identity: a star, rather than all pairs."""
     parsed = with_tidy_names(parse_values(raw)).select("patient_id", *_IDENTITY).distinct()

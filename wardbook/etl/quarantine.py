@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-from operator import and_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.etl.cleaning import PARSERS
-from wardbook.functions.numbers import nan_to_null
+from wardbook.etl.cleaning import is_complete
 from wardbook.operators.rows import keep_first, normalize_nulls, stack_labelled
 from wardbook.operators.skew import skew_join
 from wardbook.schemas import LINE_NO, SourceSpec
@@ -38,8 +36,8 @@ def rejected_rows(raw: Sources) -> Sources:
 
 def save_rejected_rows(raw: Sources, output_dir: str) -> DataFrame:
     """Publish each source's rejects below ``<output_dir>/rejected``, and list them all."""
-    rejected = rejected_rows(raw).by_name()
-    writes = (partial(publish, df, f"{output_dir}/rejected/{name}") for name, df in rejected.items())
+    rejected = rejected_rows(raw).by_name().items()
+    writes = (partial(publish, df, f"{output_dir}/rejected/{name}") for name, df in rejected)
     saved = Sources(*in_parallel(raw.spark, writes))
     listed = {
         spec.name: df.select(LINE_NO, F.col(spec.key).alias("record_id"), "reason")
@@ -59,7 +57,7 @@ def duplicate_conflicts(raw: Sources) -> DataFrame:
             normalize_nulls(table)
             .groupBy(*spec.columns)
             .agg(F.count("*").alias("copies"), F.min(LINE_NO).alias(LINE_NO))
-            .withColumn("complete", _is_complete(spec))
+            .withColumn("complete", is_complete(spec))
         )
         ids = versions.groupBy(F.col(spec.key).alias("record_id")).agg(
             F.sum("copies").alias("row_count"),
@@ -73,7 +71,7 @@ def duplicate_conflicts(raw: Sources) -> DataFrame:
 
 def _judge_first_rows(spec: SourceSpec, table: DataFrame, parents: DataFrame | None) -> DataFrame:
     """Each id's first ``line_no`` with its ``reason``, which is ``kept`` if it passes."""
-    rows = keep_first(table.withColumn("complete", _is_complete(spec)), spec.key)
+    rows = keep_first(table.withColumn("complete", is_complete(spec)), spec.key)
     reason = F.when(~F.col("complete"), "missing_required")
     if parents is not None:
         reference = spec.parent.key
@@ -85,14 +83,3 @@ def _judge_first_rows(spec: SourceSpec, table: DataFrame, parents: DataFrame | N
             .when(~F.col("parent_kept"), "removed_parent")
         )
     return rows.select(LINE_NO, spec.key, reason.otherwise("kept").alias("reason"))
-
-
-def _is_complete(spec: SourceSpec) -> Column:
-    """Whether a raw row has a readable value in every required column."""
-
-    def value(name: str) -> Column:
-        if name in PARSERS:
-            return PARSERS[name](F.col(name))
-        return nan_to_null(F.col(name)) if spec.columns[name] == "double" else F.col(name)
-
-    return reduce(and_, (value(name).isNotNull() for name in spec.required))

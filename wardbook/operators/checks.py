@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wardbook.operators.references import without_parent
 from wardbook.operators.rows import normalize_nulls, total
 from wardbook.schemas import LINE_NO
-from wardbook.scratch import materialize
 
 ORPHAN_SAMPLE_SIZE = 10
 
@@ -65,11 +64,16 @@ def check_orphans(
     """
     referring = normalize_nulls(child).where(F.col(reference).isNotNull())
     wanted = referring.groupBy(reference).agg(F.count("*").alias("rows"), F.min(order).alias("at"))
-    missing = materialize(without_parent(wanted, reference, parent, parent_key), "orphans")
-    earliest = missing.orderBy("at").limit(ORPHAN_SAMPLE_SIZE)
-    counted = missing.agg(F.sum("rows").alias("rows"))
-    sampled = earliest.select(F.struct("at", reference).alias("sample"))
-    return counted.unionByName(sampled, allowMissingColumns=True).agg(
-        total("rows").alias("orphan_row_count"),
-        F.sort_array(F.collect_list("sample"))[reference].alias("orphan_id_sample"),
+    # The rollup's total sorts ahead of the single ids, so that one pass yields both.
+    leading = (
+        without_parent(wanted, reference, parent, parent_key)
+        .rollup(reference)
+        .agg(F.sum("rows").alias("rows"), F.min("at").alias("at"))
+        .orderBy("at", F.asc_nulls_first(reference))
+        .limit(ORPHAN_SAMPLE_SIZE + 1)
+    )
+    ids = F.sort_array(F.collect_list(F.struct("at", reference)))[reference]
+    return leading.agg(
+        total(F.when(F.col(reference).isNull(), F.col("rows"))).alias("orphan_row_count"),
+        F.array_compact(ids).alias("orphan_id_sample"),
     )

@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, count
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import nan_to_null
+from wardbook.operators.rows import stack
+from wardbook.operators.skew import skew_join
+from wardbook.scratch import materialize
 
+# The most distinct values of one group that a single task takes: about 16 MB.
+VALUES_PER_TASK = 1_000_000
+
+_PASS = "least bigint, most bigint, low bigint, high bigint, number int"
 _EXACT = "decimal(38,0)"
 
 
@@ -69,3 +79,59 @@ def exact_limits(
         f"greatest(least, bigint(centre + down) + int(down < shift and {too_far('down')})) as low",
         f"least(most, bigint(centre + up) - int(up > shift and {too_far('up')})) as high",
     )
+
+
+def trimming_passes(
+    counts: DataFrame, deviations: int = 3, values_per_task: int = VALUES_PER_TASK
+) -> DataFrame:
+    """Remove each group's outliers again and again, until a pass finds none.
+
+    ``counts`` has a ``group``, a whole ``value`` and its ``weight``, with one row per distinct
+    value. What remains of a group is always one range, so each pass that removes something is
+    told by its ``number`` and the columns of :func:`exact_limits`.
+
+    A group with few distinct values, however many rows they stand for, is trimmed inside one
+    task. A larger group takes a distributed aggregation per pass.
+    """
+    sizes = counts.groupBy("group").agg(F.count("*").alias("values"), F.sum("weight").alias("n"))
+    # Among n values, none can lie more than sqrt(n - 1) deviations out.
+    sizes = materialize(sizes.where(F.col("n") > deviations**2 + 1), "sizes")
+    sized = skew_join(counts, sizes, ["group"], spread_by=["value"])
+    fits = F.col("values") <= values_per_task
+    passes = [_trim_in_tasks(sized.where(fits).select(counts.columns), deviations)]
+    if not sizes.where(~fits).isEmpty():
+        passes += _trim_by_aggregation(sized.where(~fits).select(counts.columns), deviations)
+    return stack(passes)
+
+
+def _trim_by_aggregation(counts: DataFrame, deviations: int) -> Iterator[DataFrame]:
+    remaining = counts
+    for number in count(1):
+        limits = exact_limits(remaining, ["group"], "value", "weight", deviations)
+        shrinking = materialize(limits.where("least < low or high < most"), "limits")
+        if shrinking.isEmpty():
+            return
+        yield shrinking.withColumn("number", F.lit(number))
+        judged = skew_join(counts, shrinking, ["group"], spread_by=["value"])
+        remaining = judged.where("value between low and high").select(counts.columns)
+
+
+def _trim_in_tasks(counts: DataFrame, deviations: int) -> DataFrame:
+    def trim(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("value")
+        values, weights = rows["value"].tolist(), rows["weight"].tolist()
+        moments = [[0, *accumulate(w * v**p for v, w in zip(values, weights))] for p in range(3)]
+        group, passes = rows["group"].iloc[0], []
+        start, stop = 0, len(values)
+        while True:
+            n, total, squares = (running[stop] - running[start] for running in moments)
+            reach = math.isqrt(deviations**2 * (n * squares - total**2))
+            least, most = values[start], values[stop - 1]
+            low, high = max(least, -((reach - total) // n)), min(most, (total + reach) // n)
+            if (low, high) == (least, most):
+                return pd.DataFrame(passes)
+            passes.append((group, least, most, low, high, len(passes) + 1))
+            start, stop = bisect_left(values, low), bisect_right(values, high)
+
+    schema = f"group {counts.schema['group'].dataType.simpleString()}, {_PASS}"
+    return materialize(counts.groupBy("group").applyInPandas(trim, schema), "limits")

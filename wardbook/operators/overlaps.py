@@ -14,6 +14,7 @@ from wardbook.functions.times import micros_between, time_literal
 from wardbook.operators.ordered import OrderedGroups
 from wardbook.operators.skew import skew_join
 from wardbook.schemas import LINE_NO
+from wardbook.scratch import materialize
 
 BOOKING = ("appointment_id", "doctor_id", "start_time", "end_time")
 
@@ -70,7 +71,8 @@ def overlap_join(earlier: DataFrame, later: DataFrame) -> DataFrame:
     covered = F.sequence(cell("earlier.start_time"), cell("earlier.end_time"))
     filed = spans.withColumn("cell", F.explode(covered))
 
-    grids = spans.groupBy("doctor_id").agg(F.collect_set("grid").alias("grids"))
+    in_use = spans.select("doctor_id", "grid").distinct().groupBy("doctor_id")
+    grids = materialize(in_use.agg(F.array_agg("grid").alias("grids")), "grids")
     starts = skew_join(later, grids, ["doctor_id"], spread_by=["appointment_id"]).select(
         "doctor_id",
         F.explode("grids").alias("grid"),

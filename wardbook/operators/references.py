@@ -43,3 +43,13 @@ def without_parent(
     keys = parent.select(F.col(parent_key or reference).alias("_parent")).distinct()
     matched = groups.join(keys, F.col(reference) == F.col("_parent"), "left")
     return matched.where(F.col("_parent").isNull()).drop("_parent")
+
+
+def join_treatments(
+    treatments: DataFrame, appointments: DataFrame, patients: DataFrame
+) -> DataFrame:
+    """Each treatment with the further columns of its appointment and its patient."""
+    people = patients.drop(*set(appointments.columns) - {"patient_id"})
+    visits = skew_join(appointments, people, ["patient_id"], spread_by=["appointment_id"])
+    visits = visits.drop(*set(treatments.columns) - {"appointment_id"})
+    return skew_join(treatments, visits, ["appointment_id"], spread_by=["treatment_id"])

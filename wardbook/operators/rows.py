@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import nan_to_null
@@ -54,6 +55,12 @@ def sort_and_repeat(df: DataFrame, order: Sequence[str], copies: str = "copies")
     return repeated.drop(copies, "_done", "_copy")
 
 
+def literal_table(spark: SparkSession, ddl: str, records: Sequence[Mapping]) -> DataFrame:
+    """A few constant rows in one partition, built without starting a Python worker."""
+    rows = F.from_json(F.lit(json.dumps(records)), f"array<struct<{ddl}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

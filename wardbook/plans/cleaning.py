@@ -13,7 +13,6 @@ from wardbook.functions.free_form import parse_any_time
 from wardbook.functions.times import age_on
 from wardbook.operators import references, rows
 from wardbook.operators.overlaps import flag_overlaps_previous
-from wardbook.operators.skew import skew_join
 from wardbook.plans.workspace import output_folder
 from wardbook.schemas import APPOINTMENTS, LINE_NO, PATIENTS, TREATMENTS, SourceSpec
 from wardbook.scratch import materialize
@@ -170,21 +169,17 @@ def export_processed_csv(
     """Export the processed tables as CSV, and join the three exports as they read back."""
     processed = transform.transform(read_sources(spark, data_dir)).tables
     exports = export_csv(processed, output_folder(spark, output_dir))
-    patients, appointments, treatments = (table.read() for table in exports.values())
-    visits = skew_join(
-        appointments,
-        patients,
-        ["patient_id"],
-        spread_by=["appointment_id"],
-        sample_from=processed.appointments,
-    ).select("appointment_id", *_TIMES, "patient_id", "patient_name", "dob")
-    return skew_join(
-        treatments,
-        visits,
-        ["appointment_id"],
-        spread_by=["treatment_id"],
-        sample_from=processed.treatments,
-    ).select("treatment_id", "treatment_type", "cost", *visits.columns)
+    read_back = {name: table.read() for name, table in exports.items()}
+    return references.join_treatments(**read_back).select(
+        "treatment_id",
+        "treatment_type",
+        "cost",
+        "appointment_id",
+        *_TIMES,
+        "patient_id",
+        "patient_name",
+        "dob",
+    )
 
 
 def _parsed(spark: SparkSession, data_dir: str, spec: SourceSpec) -> DataFrame:

@@ -28,7 +28,7 @@ csv_records AS (
 
 
 def number(text: str, data_type: str = "DOUBLE") -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') THEN try_cast({text} AS {data_type}) END"
+    return f"if(regexp_full_match({text}, '{_NUMBER}'), try_cast({text} AS {data_type}), NULL)"
 
 
 def whole_number(text: str) -> str:

@@ -109,15 +109,16 @@ def conform_to_schema(
     raw = read_source(spark, data_dir, TREATMENTS)
     stored = constraints.stored_values(raw, FACT_TREATMENT, run_time)
     shown = "treatment_type", "duration_minutes", "cost", "is_cost_outlier", "loaded_at"
-    fits = constraints.fits_limits(raw, FACT_TREATMENT)
-    return raw.select(LINE_NO, "treatment_id", *(stored[name] for name in shown), fits.alias("fits"))
+    fits = constraints.fits_limits(raw, FACT_TREATMENT).alias("fits")
+    return raw.select(LINE_NO, "treatment_id", *(stored[name] for name in shown), fits)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that would break each constraint if the sources were loaded without cleaning."""
     raw = read_sources(spark, data_dir)
+    targets = DIM_PATIENT, DIM_APPOINTMENT, FACT_TREATMENT
     counts = {}
-    for (spec, batch), table in zip(raw.with_specs(), (DIM_PATIENT, DIM_APPOINTMENT, FACT_TREATMENT)):
+    for (spec, batch), table in zip(raw.with_specs(), targets):
         parents = {spec.parent.key: raw.by_name()[spec.parent.name]} if spec.parent else {}
         always_met = F.col("constraint_name").isin([f"{n}_not_null" for n in spec.never_null])
         counts[spec.name] = constraints.violations(batch, table, parents).where(~always_met)

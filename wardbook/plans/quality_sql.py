@@ -184,8 +184,8 @@ _BREACHES = [
     ("treatments", "duration_minutes_range", overflows("duration_minutes", "DECIMAL(10, 2)")),
     ("treatments", "cost_range", overflows("cost", "DECIMAL(12, 2)")),
     *(
-        (s.name, "unique_id", f"line_no NOT IN (SELECT min(line_no) FROM {s.name} GROUP BY {s.key})")
-        for s in SOURCES
+        (table, "unique_id", f"line_no NOT IN (SELECT min(line_no) FROM {table} GROUP BY {key})")
+        for table, key in [(s.name, s.key) for s in SOURCES]
     ),
     *((s.name, f"{s.parent.key}_not_null", f"{s.parent.key} IS NULL") for s in _CHILDREN),
     *(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 # A raw row's unique place in its source. "First" always means the lowest value.
@@ -100,6 +101,15 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
 
+    @property
+    def references(self) -> dict[str, TableSpec]:
+        return {field.name: field.references for field in self.fields if field.references}
+
+    def updatable(self, supplied: Collection[str]) -> list[str]:
+        """Those of a batch's columns that overwrite the values of a known key."""
+        fixed = (*self.key, LOADED_AT.name)
+        return [name for name in self.columns if name in supplied and name not in fixed]
+
 
 # When a key was first stored. Later loads never change it.
 LOADED_AT = Field("loaded_at", "timestamp_ntz", not_null=True)

@@ -10,15 +10,22 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_TUNING = {
+    # A run generates more classes than the default cache of 100 holds, and would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows the building of plans severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session. Without a ``master``, the one given to ``spark-submit`` applies.
 
-    The library works in any session; it relies on no time zone or other special setting.
+    Any other session gives the same results; the settings made here only save time.
     """
-    builder = SparkSession.builder.appName("wardbook").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("wardbook").config(map={**_TUNING, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

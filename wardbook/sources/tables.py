@@ -91,21 +91,39 @@ class Table:
 
     def reset(self, ddl: str) -> Table:
         """Make this an empty table with the given columns, whatever it held."""
-        return self._publish(StructType.fromDDL(ddl), [], batch_id=-1)
+        empty = StagedWrite(self, self._state["version"] + 1, StructType.fromDDL(ddl), [])
+        return empty.publish(batch_id=-1)
 
     def create_if_absent(self, ddl: str) -> Table:
         return self if self.exists else self.reset(ddl)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> Table:
-        return self._write(rows, [], batch_id)
+        return self if self._holds(batch_id) else self.stage(rows).publish(batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Table:
-        return self._write(self._aligned(rows), self._state["folders"], batch_id)
+        return self if self._holds(batch_id) else self.stage(rows, ()).publish(batch_id)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> Table:
         """Swap ``partitions`` for ``rows``. The files of all other partitions stay in place."""
-        kept = [f for f in self._state["folders"] if _partition(f) not in partitions]
-        return self._write(self._aligned(rows), kept, None)
+        return self.stage(rows, partitions).publish()
+
+    def stage(self, rows: DataFrame, replacing: Collection[str] | None = None) -> StagedWrite:
+        """Write ``rows`` to take the place of the partitions ``replacing``, or of everything.
+
+        Readers do not see them until the write is published.
+        """
+        kept = []
+        if replacing is not None and self.exists:
+            kept = [f for f in self._state["folders"] if _partition(f) not in replacing]
+            rows = rows.to(StructType.fromJson(self._state["schema"]))
+        write = f"write={self._state['version'] + 1:08d}-{uuid4().hex[:8]}"
+        writer = rows.write
+        if self.partition_by:
+            # Rebalancing gathers a small partition into one file and splits a large one.
+            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        writer.save(str(self._data / write), self._format.name, **self._format.options)
+        folders = kept + self._folders_of(write)
+        return StagedWrite(self, self._state["version"] + 1, rows.schema, folders)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in: one value for each folder they would fill."""
@@ -122,43 +140,42 @@ class Table:
         written = (f for write in self._data.names() for f in self._folders_of(write))
         return sorted({str(self._data / folder) for folder in written} - set(self.folders))
 
-    def _aligned(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromJson(self._state["schema"])) if self.exists else rows
-
-    def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None) -> Table:
-        if batch_id is None:
-            batch_id = self._state["batch_id"]
-        elif batch_id <= self._state["batch_id"]:
-            return self
-        write = f"write={self._state['version'] + 1:08d}-{uuid4().hex[:8]}"
-        writer = rows.write
-        if self.partition_by:
-            # Rebalancing gathers a small partition into one file and splits a large one.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.save(str(self._data / write), self._format.name, **self._format.options)
-        return self._publish(rows.schema, kept + self._folders_of(write), batch_id)
+    def _holds(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self._state["batch_id"]
 
     def _folders_of(self, write: str) -> list[str]:
         if self.partition_by:
             return [f"{write}/{name}" for name in (self._data / write).names()]
         return [write]
 
-    def _publish(self, schema: StructType, folders: list[str], batch_id: int) -> Table:
+    def _publish(self, write: StagedWrite, batch_id: int | None) -> Table:
         state = {
-            "version": self._state["version"] + 1,
-            "schema": schema.toNullable().jsonValue(),
+            "version": write.version,
+            "schema": write.schema.toNullable().jsonValue(),
             "partition_by": self.partition_by,
-            "folders": folders,
-            "batch_id": batch_id,
+            "folders": write.folders,
+            "batch_id": self._state["batch_id"] if batch_id is None else batch_id,
         }
         try:
-            (self._versions / f"{state['version']:08d}.json").create_text(json.dumps(state))
+            (self._versions / f"{write.version:08d}.json").create_text(json.dumps(state))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.path} has changed; run the job again") from taken
         self._state = state
         return self
 
 
+class StagedWrite(NamedTuple):
+    """A table's next version, written but not yet visible."""
+
+    table: Table
+    version: int
+    schema: StructType
+    folders: list[str]
+
+    def publish(self, batch_id: int | None = None) -> Table:
+        return self.table._publish(self, batch_id)
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Save ``rows`` in place of what the table at ``path`` held, and return them as read back."""
     return Table(rows.sparkSession, path).replace(rows).read()

@@ -13,6 +13,7 @@ from wardbook.functions.times import month_of
 from wardbook.operators.rows import drop_required_nulls
 from wardbook.operators.skew import skew_join
 from wardbook.schemas import DIM_PATIENT, LINE_NO, PATIENTS, TREATMENTS
+from wardbook.scratch import materialize
 from wardbook.streaming.arrivals import first_arrivals
 from wardbook.streaming.feed_job import FeedJob
 from wardbook.warehouse.constraints import fits_limits
@@ -101,11 +102,11 @@ class FactLoad(FeedJob):
             "doctor_id",
             month_of(F.col("start_time")).alias("treatment_month"),
         )
-        treatments = cleaning.parse_values(self._treatments).select(
+        treatments = self._treatments.select(
             F.lit(True).alias("is_treatment"),
             F.col("treatment_id").alias("id"),
             LINE_NO,
-            (F.col("cost").isNotNull() & F.col("duration_minutes").isNotNull()).alias("is_complete"),
+            cleaning.is_complete(TREATMENTS).alias("is_complete"),
             "appointment_id",
             "treatment_type",
             "cost",
@@ -123,11 +124,10 @@ class FactLoad(FeedJob):
         all_visits = self.visits.append(new_visits, batch_id).read()
         known = all_visits.join(wanted, "appointment_id", "left_semi")
 
-        matched = self._match(self.early.read(), new_visits, "inner").unionByName(
-            self._match(treatments, known, "inner")
-        )
-        self.facts.append(matched.where("is_kept"), batch_id)
-        self.early.append(self._match(treatments, known, "left_anti"), batch_id)
+        matched = materialize(self._match(treatments, known, "left"), "matched")
+        released = self._match(self.early.read(), new_visits, "inner")
+        self.facts.append(matched.unionByName(released).where("is_kept"), batch_id)
+        self.early.append(matched.where(F.col("is_kept").isNull()), batch_id)
 
     def result(self) -> DataFrame:
         return self.facts.read().select(

@@ -116,11 +116,9 @@ class OverlapAlerts(FeedJob):
         known = self._known_near(batch)
         pairs = overlap_join(known, batch).union(overlap_join(batch, known.unionByName(batch)))
         ids = "earlier.appointment_id", "later.appointment_id"
-        alerts = pairs.select(
-            "doctor_id", F.least(*ids).alias("appointment_1"), F.greatest(*ids).alias("appointment_2")
-        )
+        ordered = {"appointment_1": F.least(*ids), "appointment_2": F.greatest(*ids)}
         # Alerts go first: once the bookings hold this batch, a replay would pair it with itself.
-        self.alerts.append(alerts, batch_id)
+        self.alerts.append(pairs.withColumns(ordered), batch_id)
         self.bookings.append(batch, batch_id)
 
     def result(self) -> DataFrame:

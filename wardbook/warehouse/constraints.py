@@ -16,14 +16,6 @@ from wardbook.operators.rows import stack, total
 from wardbook.schemas import LOADED_AT, Field, TableSpec
 
 
-class BatchRefused(ValueError):
-    """A batch breaks constraints of its table, so none of it was written."""
-
-    def __init__(self, spec: TableSpec, violations: Mapping[str, int]):
-        super().__init__(f"{spec.name} refuses the batch; rows per constraint: {dict(violations)}")
-        self.violations = violations
-
-
 def stored_values(batch: DataFrame, spec: TableSpec, loaded_at: datetime) -> dict[str, Column]:
     """What the table would store for ``batch``, by column.
 
@@ -44,25 +36,25 @@ def conform(batch: DataFrame, spec: TableSpec, loaded_at: datetime) -> DataFrame
     return batch.select(*stored_values(batch, spec, loaded_at).values())
 
 
-def limit_breaches(batch: DataFrame, spec: TableSpec) -> dict[str, Column]:
+def _limit_rules(batch: DataFrame, spec: TableSpec) -> dict[str, Column]:
     """For each length and range constraint on the batch's columns, whether a row breaks it."""
-    breaches = {}
+    rules = {}
     for field in spec.fields:
         if field.name not in batch.columns:
             continue
         value = F.col(field.name)
         if field.max_length:
             too_long = F.length(value) > field.max_length
-            breaches[f"{field.name}_length"] = value.isNotNull() & too_long
+            rules[f"{field.name}_length"] = value.isNotNull() & too_long
         elif field.data_type.startswith("decimal"):
             lost = value.try_cast(field.data_type).isNull()
-            breaches[f"{field.name}_range"] = value.isNotNull() & ~F.isnan(value) & lost
-    return breaches
+            rules[f"{field.name}_range"] = value.isNotNull() & ~F.isnan(value) & lost
+    return rules
 
 
 def fits_limits(batch: DataFrame, spec: TableSpec) -> Column:
     """Whether a row's text and numbers are within the table's limits."""
-    return ~reduce(or_, limit_breaches(batch, spec).values(), F.lit(False))
+    return ~reduce(or_, _limit_rules(batch, spec).values(), F.lit(False))
 
 
 def violations(
@@ -75,7 +67,7 @@ def violations(
     """
     required = [f.name for f in spec.fields if f.not_null and f.name in batch.columns]
     rules = {f"{name}_not_null": F.col(name).isNull() for name in required}
-    rules |= limit_breaches(batch, spec)
+    rules |= _limit_rules(batch, spec)
     per_key = batch.groupBy([name for name in spec.key if name in batch.columns]).count()
     counts = [
         per_key.agg(total(F.col("count") - 1).alias("unique_id")),
@@ -88,10 +80,8 @@ def violations(
     return stack(df.unpivot([], None, "constraint_name", "violating_rows") for df in counts)
 
 
-def enforce(
+def breaches(
     batch: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None
-) -> None:
-    """Raise :class:`BatchRefused` if any row breaks a constraint."""
-    broken = violations(batch, spec, parents).where(F.col("violating_rows") > 0).collect()
-    if broken:
-        raise BatchRefused(spec, dict(broken))
+) -> dict[str, int]:
+    """The constraints that any row breaks, with the number of such rows. Empty if none does."""
+    return dict(violations(batch, spec, parents).where(F.col("violating_rows") > 0).collect())

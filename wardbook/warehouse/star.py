@@ -31,8 +31,14 @@ class Star:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Star:
-        """A copy kept as ``<data_dir>/<table>.parquet``."""
-        return cls(lambda spec: spark.read.parquet(f"{data_dir}/{spec.name}.parquet"))
+        """A copy kept as ``<data_dir>/<table>.parquet``. Absent columns take their defaults."""
+
+        def read(spec: TableSpec) -> DataFrame:
+            rows = spark.read.schema(spec.ddl).parquet(f"{data_dir}/{spec.name}.parquet")
+            defaults = {f.name: f.default for f in spec.fields if f.default is not None}
+            return rows.fillna(defaults) if defaults else rows
+
+        return cls(read)
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Star:

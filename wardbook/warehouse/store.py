@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.upsert import absent_rows, merge, net_effect
-from wardbook.schemas import LOADED_AT, WAREHOUSE_TABLES, TableSpec
+from wardbook.schemas import WAREHOUSE_TABLES, TableSpec
 from wardbook.session import in_parallel
-from wardbook.sources.tables import Table
+from wardbook.sources.tables import StagedWrite, Table
 from wardbook.warehouse.constraints import conform
 from wardbook.warehouse.star import Star
 
@@ -74,9 +74,20 @@ class Warehouse:
         which its rows apply one after another. Only the partitions that the batch touches are
         read and written. Constraints are the concern of :mod:`wardbook.warehouse.loading`.
         """
+        return self.stage_upsert(spec, batch, loaded_at, update_columns, order).publish().read()
+
+    def stage_upsert(
+        self,
+        spec: TableSpec,
+        batch: DataFrame,
+        loaded_at: datetime,
+        update_columns: Sequence[str] | None = None,
+        order: str | None = None,
+    ) -> StagedWrite:
+        """Do all the work of :meth:`upsert`, but leave publishing it to the caller."""
         supplied = [name for name in spec.columns if name in batch.columns]
         if update_columns is None:
-            update_columns = [name for name in supplied if name not in (*spec.key, LOADED_AT.name)]
+            update_columns = spec.updatable(supplied)
         if lacking := sorted({*spec.key, *update_columns} - set(supplied)):
             raise ValueError(f"The batch for {spec.name} lacks {lacking}")
         if order:
@@ -87,12 +98,10 @@ class Warehouse:
         touched = table.partitions_of(batch) & table.partitions if spec.partition_by else None
         stored = table.read(touched)
         if not update_columns:
-            table.append(absent_rows(stored, batch, spec.key))
-        elif spec.partition_by:
-            # Rows for a partition that does not exist yet have nothing to be matched with.
-            meets_stored = F.col(spec.partition_by).cast("string").isin(touched)
-            merged = merge(stored, batch.where(meets_stored), spec.key, update_columns)
-            table.replace_partitions(merged.unionByName(batch.where(~meets_stored)), touched)
-        else:
-            table.replace(merge(stored, batch, spec.key, update_columns))
-        return table.read()
+            return table.stage(absent_rows(stored, batch, spec.key), replacing=())
+        if not spec.partition_by:
+            return table.stage(merge(stored, batch, spec.key, update_columns))
+        # Rows for a partition that does not exist yet have nothing to be matched with.
+        meets_stored = F.col(spec.partition_by).cast("string").isin(touched)
+        merged = merge(stored, batch.where(meets_stored), spec.key, update_columns)
+        return table.stage(merged.unionByName(batch.where(~meets_stored)), replacing=touched)
