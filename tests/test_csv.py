@@ -11,7 +11,7 @@ from hypothesis import settings as search
 from hypothesis import strategies as st
 
 from tests.support import evaluate, rows_of, settings, table
-from wardbook.sources import csv_files
+from wardbook.sources import csv_archive, csv_files
 from wardbook.sources.drift import schema_drift
 from wardbook.sources.extract import extract_csv
 from wardbook.sources.tables import Table
@@ -67,12 +67,18 @@ def test_file_order_holds_across_splits(spark, tmp_path):
     assert rows_of(found) == [(n, "treatments", str(n)) for n in range(2, 3000)]
 
 
-def test_quoted_line_breaks_need_the_multiline_reader(spark, tmp_path):
-    deliver(tmp_path, {"p.csv": 'a.b,name,id\n,"two\nlines, ""quoted""",1\nx,None,2\n'})
-    delivery = csv_files.read_multiline_files(spark, {"patients": f"{tmp_path}/p.csv"})
-    assert rows_of(delivery.records(["id", "name", "dob"]).drop("is_incomplete")) == [
-        (1, "patients", "p.csv", "1", 'two\nlines, "quoted"', None),
-        (2, "patients", "p.csv", "2", None, None),
+def test_quoted_line_breaks_stay_inside_their_record(spark, tmp_path):
+    files = {
+        "patients/a [1].csv": 'note,name,id\r\n"x,y","two\nlines, ""quoted""",1\r\nx,None\r\n',
+        "patients/b.csv": 'id,name\n2,5\' 11" tall\n',
+        "patients/c.csv": 'id,name\n3,"\n\n"\n',
+    }
+    records = csv_files.read_delivery(spark, deliver(tmp_path, files)).records(["id", "name"])
+    assert [row[3:] for row in rows_of(records)] == [
+        ("1", 'two\nlines, "quoted"', False),
+        (None, None, True),
+        ("2", "5' 11\" tall", False),
+        ("3", "\n\n", False),
     ]
 
 
@@ -80,11 +86,11 @@ def test_quoted_line_breaks_need_the_multiline_reader(spark, tmp_path):
 def test_a_long_file_is_laid_out_as_headed_parts_that_keep_every_place(spark, tmp_path):
     name = "../long file é%.csv"
     lines = [(-5, "patients", name, "id")] + [(n * n, "patients", name, f"{n}") for n in range(900)]
-    csv_files.lay_out(table(spark, LINES, lines), str(tmp_path), lines_per_part=200)
+    csv_archive.lay_out(table(spark, LINES, lines), str(tmp_path), lines_per_part=200)
     parts = list(tmp_path.rglob("part-*"))
     assert [part.read_text().split("\n")[0] for part in parts] == ["line_no,id"] * 5
-    records = csv_files.read_delivery(spark, str(tmp_path), numbered=True).records(["id"])
-    assert rows_of(records.drop("is_incomplete")) == lines[1:]
+    delivery = csv_archive.parse_laid_out(csv_archive.scan_laid_out(spark.read, str(tmp_path)))
+    assert rows_of(delivery.records(["id"]).drop("is_incomplete")) == lines[1:]
 
 
 def test_drift_is_judged_file_by_file(spark, tmp_path):

@@ -71,7 +71,7 @@ def test_from_csv_files_to_reports_on_the_command_line(spark, tmp_path, capsys,
     warehouse, output = ["--warehouse", f"{tmp_path}/w"], ["--output", f"{tmp_path}/out"]
 
     assert main(["create", *warehouse]) == 0
-    assert main(["validate", *raw, "--format", "multiline-csv", *output]) == 0
+    assert main(["validate", *raw, *output]) == 0
     assert "2 duplicate rows across 1 distinct IDs" in capsys.readouterr().out
     assert main(["run", *raw, *warehouse, *output, "--database"]) == 0
     for command in (["preview", *raw], ["report", *output], ["audit", *output], ["tidy"]):

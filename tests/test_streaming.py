@@ -1,5 +1,6 @@
 """Stopping and resuming the streaming jobs. All people and records here are made up."""
 
+import os
 from datetime import date
 
 import pytest
@@ -113,7 +114,7 @@ def test_a_running_job_alerts_as_soon_as_a_pair_is_complete(spark, tmp_path):
     assert alerts == [[], [(7, 3, 5)], [(7, 3, 5)]]
 
 
-def test_plain_files_land_once(spark, tmp_path):
+def test_plain_files_land_once_however_old_they_are(spark, tmp_path):
     arrivals = [
         {"treatments/b.csv": "cost,treatment_id\n1.5,1\n\nNA,2\n"},
         {"treatments/a.csv": "treatment_id,cost\n3,2.5\n", "patients/p.csv": "patient_id\n"},
@@ -121,6 +122,8 @@ def test_plain_files_land_once(spark, tmp_path):
     ]
     for files in arrivals:
         job = CsvIngest(spark, deliver(tmp_path / "inbox", files), f"{tmp_path}/job")
+        for late in tmp_path.glob("inbox/treatments/a.csv"):
+            os.utime(late, (1, 1))
         job.catch_up()
     landed = job.landing[TREATMENTS].read().orderBy("batch_id", LINE_NO)
     costs = landed.select("treatment_id", "cost").collect()

@@ -20,7 +20,8 @@ from wardbook.warehouse.star import Star
 
 # One patient in this many is kept out of training, to measure the model on.
 HOLD_OUT_EVERY = 5
-_POINTS_PER_TASK = 100_000
+_POINTS_PER_TASK = 50_000
+_STARTS = 10
 
 
 def return_probabilities(star: Star, cutoff: date, horizon_months: int = 6) -> DataFrame:
@@ -77,9 +78,12 @@ def patient_segments(star: Star, segments: int = 5, seed: int = 0) -> DataFrame:
         .agg(F.count("*").alias("visit_count"), total("cost").cast(MONEY_TOTAL).alias("total_cost"))
     )
     patients = materialize(totals, "patients")
-    axes = [F.log1p("visit_count"), F.log1p(F.greatest("total_cost", F.lit(0)))]
-    scales = [F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).otherwise(1.0) for axis in axes]
-    distinct, *scales = patients.agg(F.count_distinct("visit_count", axes[1]), *scales).first()
+    measures = [F.col("visit_count"), F.greatest("total_cost", F.lit(0))]
+    axes = [F.log1p(measure) for measure in measures]
+    deviations = [F.when(F.min(a) < F.max(a), F.stddev_pop(a)).otherwise(1.0) for a in axes]
+    # Single precision hides the last digits, which depend on the order of summing.
+    rounded = [deviation.cast("float") for deviation in deviations]
+    distinct, *scales = patients.agg(F.count_distinct(*measures), *rounded).first()
     if distinct < 2:
         return patients.withColumn("segment", F.lit(0))
 
@@ -98,8 +102,10 @@ def _fit_centres(placed: DataFrame, distinct: int, segments: int, seed: int) ->
         .sortWithinPartitions("point")
         .withColumn("features", array_to_vector(F.col("point")))
     )
-    learner = KMeans(
-        k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=200, tol=0.002
-    )
-    # Each seeding step is sure of only about one new centre when a few points lie far out.
-    return learner.setInitSteps(segments).fit(points)
+    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=300)
+    # A start can leave a segment without members, in which case another one is tried.
+    for attempt in range(_STARTS):
+        model = learner.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return model

@@ -17,9 +17,9 @@ from wardbook.analytics import audit, reports
 from wardbook.etl import cleaning, quarantine, validation
 from wardbook.etl.job import EtlRun
 from wardbook.operators.rows import count_rows
-from wardbook.schemas import SOURCES, WAREHOUSE_TABLES
+from wardbook.schemas import WAREHOUSE_TABLES
 from wardbook.session import start_session
-from wardbook.sources.csv_files import read_delivery, read_multiline_files
+from wardbook.sources.csv_files import read_delivery
 from wardbook.sources.database import Database, DatabaseSettings
 from wardbook.sources.extract import Extract, extract_csv, extract_parquet
 from wardbook.sources.tables import publish
@@ -118,12 +118,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     sources, warehouse, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     sources.add_argument("--sources", required=True, help="folder with the three raw sources")
-    sources.add_argument(
-        "--format",
-        choices=["csv", "multiline-csv", "parquet"],
-        default="csv",
-        help="multiline-csv allows line breaks inside quotes, but cannot split large files",
-    )
+    sources.add_argument("--format", choices=["csv", "parquet"], default="csv")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
     output.add_argument("--output", required=True, help="folder for reports and exports")
 
@@ -154,10 +149,7 @@ def _parser() -> argparse.ArgumentParser:
 def _extract(spark: SparkSession, options: argparse.Namespace) -> Extract:
     if options.format == "parquet":
         return extract_parquet(spark, options.sources)
-    if options.format == "csv":
-        return extract_csv(read_delivery(spark, options.sources))
-    paths = {spec.name: f"{options.sources}/{spec.name}*" for spec in SOURCES}
-    return extract_csv(read_multiline_files(spark, paths))
+    return extract_csv(read_delivery(spark, options.sources))
 
 
 def _show(rows: DataFrame) -> None:

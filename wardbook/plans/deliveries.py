@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from wardbook.functions.numbers import key_status, parse_key
 from wardbook.schemas import APPOINTMENTS, LINE_NO
 from wardbook.scratch import scratch_path
-from wardbook.sources.csv_files import Delivery, lay_out, parse_archive, read_delivery
+from wardbook.sources import csv_archive
+from wardbook.sources.csv_files import Delivery
 from wardbook.sources.drift import ALL_COLUMNS, schema_drift
-from wardbook.sources.extract import read_csv_lines
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> Delivery:
     """Lay the archived delivery out as CSV files in scratch space, and read those."""
     folder = scratch_path(spark, "delivery")
-    lay_out(read_csv_lines(spark, data_dir), folder)
-    return read_delivery(spark, folder, numbered=True)
+    csv_archive.lay_out(csv_archive.read_archive(spark, data_dir), folder)
+    return csv_archive.parse_laid_out(csv_archive.scan_laid_out(spark.read, folder))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +28,12 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that a delivered file lacks, or fills with values of another type."""
-    return schema_drift(parse_archive(read_csv_lines(spark, data_dir)))
+    return schema_drift(csv_archive.parse_archive(csv_archive.read_archive(spark, data_dir)))
 
 
 def nullable_int_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered appointment's patient reference as an exact integer, or why it is none."""
-    delivery = parse_archive(read_csv_lines(spark, data_dir))
+    delivery = csv_archive.parse_archive(csv_archive.read_archive(spark, data_dir))
     text = F.col("patient_id")
     return delivery.records(["patient_id"], APPOINTMENTS.name).select(
         LINE_NO,

@@ -14,8 +14,9 @@ from wardbook.etl.cleaning import kept_patients
 from wardbook.plans.workspace import RUN_TIME, warehouse_copy
 from wardbook.schemas import APPOINTMENTS, DIM_PATIENT, LINE_NO, PATIENTS, TREATMENTS
 from wardbook.scratch import materialize, scratch_path
-from wardbook.sources.csv_files import FILE, lay_out
-from wardbook.sources.extract import read_csv_lines, read_source
+from wardbook.sources.csv_archive import lay_out, read_archive
+from wardbook.sources.csv_files import FILE
+from wardbook.sources.extract import read_source
 from wardbook.streaming.landing import CsvIngest
 from wardbook.streaming.loads import FactLoad, PatientUpserts, TreatmentDedup
 from wardbook.streaming.monitors import MonthlyVisits, OverlapAlerts, QualityCounts
@@ -27,9 +28,9 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Land the CSV delivery as its files arrive, and give the ledger of those files."""
-    lines = read_csv_lines(spark, data_dir)
+    lines = read_archive(spark, data_dir)
     inbox = new_inbox(lines)
-    job = CsvIngest(spark, inbox, scratch_path(spark, "landing"), numbered=True)
+    job = CsvIngest(spark, inbox, scratch_path(spark, "landing"), laid_out=True)
     for whole_files in portions(lines, F.hash(*FILE), deliveries):
         lay_out(whole_files, inbox)
         job.catch_up()

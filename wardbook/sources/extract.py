@@ -14,8 +14,7 @@ from wardbook.scratch import materialize
 from wardbook.session import in_parallel
 from wardbook.sources.csv_files import Delivery
 from wardbook.sources.drift import ALL_COLUMNS, COLUMN_MISSING, schema_drift
-
-_LINES_DDL = "line_no bigint, source_name string, file_name string, line_text string"
+from wardbook.sources.file_order import number_rows, with_split
 
 
 class Sources(NamedTuple):
@@ -59,18 +58,18 @@ def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(*(read_source(spark, data_dir, spec) for spec in SOURCES))
 
 
-def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A CSV delivery that was archived as a table with one row per line."""
-    return spark.read.schema(_LINES_DDL).parquet(f"{data_dir}/csv_lines.parquet")
-
-
 def extract_parquet(spark: SparkSession, data_dir: str) -> Extract:
-    """Read the sources, noting and converting any column that is absent or of another type."""
+    """Read the sources, noting and converting any column that is absent or of another type.
+
+    A source without a ``line_no`` is numbered in the order of its files and rows.
+    """
     tables, mismatches = [], []
     for spec in SOURCES:
         table = spark.read.parquet(f"{data_dir}/{spec.name}.parquet")
+        if LINE_NO not in table.columns:
+            table = number_rows(with_split(table, *set(spec.columns) & set(table.columns)))
         found = dict(table.dtypes)
-        for name, expected in spec.columns.items():
+        for name, expected in {LINE_NO: "bigint", **spec.columns}.items():
             actual = found.get(name, COLUMN_MISSING)
             if actual != expected:
                 mismatches.append(TypeMismatch(spec.name, name, expected, actual))

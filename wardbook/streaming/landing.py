@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardbook.schemas import LINE_NO, SOURCES, SourceSpec
 from wardbook.session import in_parallel
+from wardbook.sources.csv_archive import parse_laid_out, scan_laid_out
 from wardbook.sources.csv_files import FILE, Delivery, parse_lines, scan_lines
 from wardbook.streaming.feed_job import FeedJob
 
@@ -19,23 +20,25 @@ _LEDGER = "source_name string, file_name string, record_count bigint, incomplete
 class CsvIngest(FeedJob):
     """Appends each record of the files in ``inbox`` to its source's landing table, as text.
 
-    A ledger lists every file with its records and incomplete records. Files must appear whole,
-    laid out as :func:`~wardbook.sources.csv_files.read_delivery` expects. Plain files are
-    numbered batch by batch, so their records are in order by ``batch_id`` and then ``line_no``.
+    A ledger lists every file with its records and incomplete records. Files must appear whole
+    and hold one record per line. Their lines are numbered batch by batch, so records are in order
+    by ``batch_id`` and then ``line_no``. Files ``laid_out`` from an archive keep its numbers.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, numbered: bool = False):
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, laid_out: bool = False):
         super().__init__(spark, folder)
         self._inbox = inbox
-        self._numbered = numbered
+        self._scan = scan_laid_out if laid_out else scan_lines
+        self._parse = parse_laid_out if laid_out else parse_lines
         self.landing = {spec: self.table(spec.name, _landing_ddl(spec)) for spec in SOURCES}
         self.ledger = self.table("ledger", _LEDGER)
 
     def stream(self) -> DataFrame:
-        return scan_lines(self.spark.readStream, self._inbox, self._numbered)
+        # By default, Spark ignores a late file that is a week older than the newest one.
+        return self._scan(self.spark.readStream.option("maxFileAge", "36500d"), self._inbox)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = parse_lines(batch, self._numbered)
+        delivery = self._parse(batch)
         in_parallel(self.spark, (partial(self._land, s, delivery, batch_id) for s in SOURCES))
         # A file is listed only once its records have landed.
         self.ledger.append(_ledger_entries(delivery), batch_id)
