@@ -149,18 +149,23 @@ SELECT '{metric}' AS metric, avg({column}) AS mean, median({column}) AS median,
     )
 )
 
-TRANSFORM_ALL = " UNION ALL ".join(
-    f"SELECT '{name}' AS result_name, count(*) AS row_count, {flagged} AS flagged_rows FROM ({sql})"
-    for name, sql, flagged in [
-        ("patients", PROCESSED_PATIENTS, "NULL::BIGINT"),
-        ("appointments", PROCESSED_APPOINTMENTS, "count(*) FILTER (overlaps_previous)"),
-        ("treatments", PROCESSED_TREATMENTS, "count(*) FILTER (is_cost_outlier)"),
-        ("cost_per_patient", COST_PER_PATIENT, "NULL"),
-        ("frequent_visitors", FREQUENT_VISITORS, "count(*) FILTER (is_frequent_visitor)"),
-        ("monthly_summary", MONTHLY_VISITS, "NULL"),
-        ("summary_stats", SUMMARY_STATISTICS, "NULL"),
-    ]
-)
+TRANSFORM_ALL = after_cleaning(f"""
+SELECT 'patients' AS result_name, count(*) AS row_count, NULL::BIGINT AS flagged_rows
+FROM kept_patients
+UNION ALL
+SELECT 'appointments', count(*), count(*) FILTER (overlaps_previous) FROM kept_appointments
+UNION ALL
+SELECT 'treatments', count(*), count(*) FILTER (is_cost_outlier) FROM {scored("kept_treatments")}
+UNION ALL
+SELECT 'cost_per_patient', count(DISTINCT patient_id), NULL
+FROM kept_treatments JOIN kept_appointments USING (appointment_id)
+UNION ALL
+SELECT 'frequent_visitors', count(*), count(*) FILTER (visits > 5)
+FROM (SELECT count(*) AS visits FROM kept_appointments GROUP BY patient_id)
+UNION ALL
+SELECT 'monthly_summary', count(DISTINCT strftime(start_time, '%Y-%m')), NULL FROM kept_appointments
+UNION ALL
+SELECT 'summary_stats', 3, NULL""")
 
 EXPORT_PROCESSED_CSV = after_cleaning("""
 SELECT treatment_id, nullif(treatment_type, '') AS treatment_type, cost, appointment_id,

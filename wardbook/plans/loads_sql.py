@@ -1,10 +1,20 @@
 """The results of :mod:`wardbook.plans.loads` in DuckDB SQL."""
 
+from collections.abc import Sequence
+
 from wardbook.plans.analytics_sql import TOTAL_COST_PER_PATIENT
 from wardbook.plans.audits_sql import AUDIT_SUMMARY
 from wardbook.plans.cleaning_sql import CLEANING_STAGES, after_cleaning, scored
 from wardbook.plans.quality_sql import overflows, stored, union
-from wardbook.schemas import STAR_TABLES, WAREHOUSE_TABLES
+from wardbook.schemas import (
+    DIM_APPOINTMENT,
+    DIM_DOCTOR,
+    DIM_PATIENT,
+    FACT_TREATMENT,
+    STAR_TABLES,
+    WAREHOUSE_TABLES,
+    TableSpec,
+)
 
 RUN_TIME = "TIMESTAMP '2027-01-04 02:00'"
 
@@ -41,12 +51,12 @@ batch_fact_treatment AS (
     FROM {scored("kept_treatments")} t JOIN kept_appointments USING (appointment_id))"""
 
 
-def _all_fit(tables) -> str:
+def _all_fit(tables: Sequence[TableSpec]) -> str:
     fits = (f"NOT EXISTS (SELECT 1 FROM batch_{table.name} WHERE unfit)" for table in tables)
     return " AND ".join(["true", *fits])
 
 
-def _loaded(table, accepted: str) -> str:
+def _loaded(table: TableSpec, accepted: str) -> str:
     key = ", ".join(table.key)
     values = ", ".join(
         f"coalesce(s.loaded_at, {RUN_TIME}) AS loaded_at" if name == "loaded_at" else f"b.{name}"
@@ -76,10 +86,14 @@ def _on(state: str, statement: str) -> str:
     return f"(WITH {tables} SELECT * FROM ({statement}))"
 
 
-LOAD_DIM_PATIENT, LOAD_DIM_DOCTOR, LOAD_DIM_APPOINTMENT, LOAD_FACT_TREATMENT = (
-    f"{_BEFORE_LOAD}, {_loaded(table, _all_fit([table]))} SELECT * FROM loaded_{table.name}"
-    for table in STAR_TABLES
-)
+def _loaded_alone(table: TableSpec) -> str:
+    return f"{_BEFORE_LOAD}, {_loaded(table, _all_fit([table]))} SELECT * FROM loaded_{table.name}"
+
+
+LOAD_DIM_PATIENT = _loaded_alone(DIM_PATIENT)
+LOAD_DIM_DOCTOR = _loaded_alone(DIM_DOCTOR)
+LOAD_DIM_APPOINTMENT = _loaded_alone(DIM_APPOINTMENT)
+LOAD_FACT_TREATMENT = _loaded_alone(FACT_TREATMENT)
 DATABASE_UPSERT = LOAD_DIM_PATIENT
 
 _LOAD_REPORTS = union(
@@ -108,7 +122,7 @@ _COMPARED = {
 }
 
 
-def _preview(table) -> str:
+def _preview(table: TableSpec) -> str:
     same = " AND ".join(f"b.{name} = s.{name}" for name in _COMPARED[table.name])
     if "treatment_type" in table.columns:
         same += " AND b.treatment_type IS NOT DISTINCT FROM s.treatment_type"

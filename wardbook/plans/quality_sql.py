@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from wardbook.plans.cleaning_sql import after_cleaning
-from wardbook.schemas import SOURCES
+from wardbook.schemas import SOURCES, SourceSpec
 
 _CHILDREN = [source for source in SOURCES if source.parent]
 
@@ -25,7 +25,7 @@ def _is_missing(column: str, data_type: str) -> str:
     return f"coalesce(isnan({column}), true)" if data_type == "double" else f"{column} IS NULL"
 
 
-def _is_complete(source) -> str:
+def _is_complete(source: SourceSpec) -> str:
     return "(" + " AND ".join(f"{name} IS NOT NULL" for name in source.required) + ")"
 
 
@@ -133,7 +133,7 @@ FROM ({_NULLS_BY_COLUMN}) JOIN ({_KEPT_NULLS}) USING (table_name, column_name)
 WHERE raw_nulls + processed_nulls > 0""")
 
 
-def _rejects(source) -> str:
+def _rejects(source: SourceSpec) -> str:
     parent = source.parent
     orphan_reasons = parent and f"""
         WHEN {parent.key} IS NULL THEN 'null_reference'
@@ -150,7 +150,7 @@ def _rejects(source) -> str:
 REJECTED_ROWS = after_cleaning(f"SELECT * FROM ({union(map(_rejects, SOURCES))})")
 
 
-def _conflicts(source) -> str:
+def _conflicts(source: SourceSpec) -> str:
     values = ", ".join(
         f"if(isnan(raw.{name}), NULL, raw.{name})" if data_type == "double" else f"raw.{name}"
         for name, data_type in source.columns.items()

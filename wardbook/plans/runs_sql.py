@@ -4,7 +4,7 @@ from wardbook.plans.cleaning_sql import CLEANING_STAGES
 from wardbook.plans.deliveries_sql import CSV_RECORDS, number, whole_number
 from wardbook.plans.loads_sql import AFTER_LOAD, BATCHES, LOAD_SUCCEEDS, RUN_TIME
 from wardbook.plans.quality_sql import COMPARE_ROW_COUNTS, NAMED_CHECKS, union
-from wardbook.schemas import SOURCES
+from wardbook.schemas import SOURCES, SourceSpec
 
 _ORDERED_METRICS = f"""
 WITH {NAMED_CHECKS},
@@ -29,7 +29,7 @@ SELECT log_order + (SELECT coalesce(max(audit_id), 0) FROM etl_audit_log),
 FROM ({_ORDERED_METRICS})"""
 
 
-def _typed_source(source) -> str:
+def _typed_source(source: SourceSpec) -> str:
     readers = {"bigint": whole_number, "double": number, "string": str}
     columns = ", ".join(f"{readers[kind](name)} AS {name}" for name, kind in source.columns.items())
     return f"""{source.name} AS (
