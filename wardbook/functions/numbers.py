@@ -28,20 +28,20 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_key(text: Column) -> Column:
-    """The exact 64-bit integer that ``10``, ``10.0`` or ``1e1`` stands for; else null.
+    """The exact 64-bit integer that ``10``, ``10.0`` or ``1e1`` stands for; else null."""
+    # Inside a lambda, the long and rarely needed general case stays out of the generated code.
+    # Inlined for several columns, it makes a method too large for the JVM to compile.
+    general = F.transform(F.array(text), _shifted_digits)[0]
+    plain = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(text.rlike(_PLAIN_KEY), plain).when(is_number(text), general)
 
-    The digits are shifted as text. Going through a double or a decimal could round one key into
-    another.
-    """
-    sign, digits, power = _significant_digits(text)
+
+def _shifted_digits(number: Column) -> Column:
+    """Apply point and exponent as text. A double or a decimal could round one key into another."""
+    sign, digits, power = _significant_digits(number)
     written_out = F.concat(sign, digits, F.repeat(F.lit("0"), power.try_cast("int")))
     fits = (power >= 0) & (F.length(digits) + power <= _BIGINT_DIGITS)
-    return (
-        F.when(text.rlike(_PLAIN_KEY), F.substring_index(text, ".", 1).try_cast("bigint"))
-        .when(~is_number(text), None)
-        .when(digits == "", 0)
-        .when(fits, written_out.try_cast("bigint"))
-    )
+    return F.when(digits == "", 0).when(fits, written_out.try_cast("bigint"))
 
 
 def key_status(text: Column) -> Column:
