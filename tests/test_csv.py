@@ -124,5 +124,5 @@ def test_an_export_reads_back_unchanged(spark, tmp_path):
     days = [date(1582, 10, 10), date.max, None]
     rows = [(t, n, numbers[n % 7], moments[n % 3], days[n % 3]) for n, t in enumerate(texts)]
     written = table(spark, "t string, n int, x double, at timestamp_ntz, day date", rows)
-    export = Table(spark, tmp_path, file_format=csv_files.LOSSLESS_CSV).replace(written)
-    assert rows_of(export.read()) == rows_of(written)
+    Table(spark, tmp_path, file_format=csv_files.LOSSLESS_CSV).replace(written)
+    assert rows_of(Table(spark, tmp_path).read()) == rows_of(written)

@@ -86,6 +86,10 @@ def test_from_csv_files_to_reports_on_the_command_line(spark, tmp_path, capsys,
     for spec in WAREHOUSE_TABLES:
         assert rows_of(database.read(spec)) == rows_of(stored.read(spec))
 
+    assert main(["run", *raw, "--warehouse", f"{tmp_path}/other", *output, "--database"]) == 0
+    log = rows_of(database.read(AUDIT_LOG))
+    assert len(log) == 14 and log[:7] == rows_of(stored.read(AUDIT_LOG))
+
 
 def test_faults_show_in_the_exit_status(spark, data_dir, tmp_path):
     places = ["--warehouse", f"{tmp_path}/w", "--output", f"{tmp_path}/out"]

@@ -49,6 +49,13 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert len(fast.unused_folders()) == 1
 
 
+def test_a_staged_write_is_neither_visible_nor_unused(spark, tmp_path):
+    staged = Table(spark, tmp_path).replace(spark.range(1)).stage(spark.range(5))
+    onlooker = Table(spark, tmp_path)
+    assert (onlooker.read().count(), onlooker.unused_folders()) == (1, [])
+    assert staged.publish().unused_folders() == onlooker.folders
+
+
 def test_a_replayed_batch_is_skipped_even_after_compaction(spark, tmp_path):
     numbers = Table(spark, tmp_path).append(spark.range(1), 0).append(spark.range(2), 1).compact()
     assert len(numbers.folders) == 1

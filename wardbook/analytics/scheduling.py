@@ -126,6 +126,7 @@ def _enclosing_counts(bookings: DataFrame) -> DataFrame:
     slots = bookings.groupBy(_SLOT).agg(
         F.min("appointment_id").alias("appointment_id"), F.count("*").alias("appointments")
     )
+    slots = materialize(slots, "slots")
     return (
         overlap_join(slots, slots.where(~_takes_time()))
         .groupBy("doctor_id", "later.start_time", "later.end_time")

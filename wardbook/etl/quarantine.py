@@ -51,22 +51,26 @@ def duplicate_conflicts(raw: Sources) -> DataFrame:
 
     ``loses_complete_row`` means that the first row is incomplete and a later one is not.
     """
-    conflicts = {}
-    for spec, table in raw.with_specs():
-        versions = (
-            normalize_nulls(table)
-            .groupBy(*spec.columns)
-            .agg(F.count("*").alias("copies"), F.min(LINE_NO).alias(LINE_NO))
-            .withColumn("complete", is_complete(spec))
-        )
-        ids = versions.groupBy(F.col(spec.key).alias("record_id")).agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("version_count"),
-            F.min(LINE_NO).alias("first_line_no"),
-            (F.max("complete") & ~F.min_by("complete", LINE_NO)).alias("loses_complete_row"),
-        )
-        conflicts[spec.name] = ids.where(F.col("row_count") > 1)
-    return stack_labelled(conflicts, "table_name")
+    conflicts = in_parallel(raw.spark, (partial(_conflicts, *pair) for pair in raw.with_specs()))
+    return stack_labelled(Sources(*conflicts).by_name(), "table_name")
+
+
+def _conflicts(spec: SourceSpec, table: DataFrame) -> DataFrame:
+    """Ids are counted first, so that only the few repeated rows are compared and parsed."""
+    repeated = table.groupBy(spec.key).count().where(F.col("count") > 1).select(spec.key)
+    rows = skew_join(table, materialize(repeated, "ids"), [spec.key], spread_by=[LINE_NO])
+    versions = (
+        normalize_nulls(rows)
+        .groupBy(*spec.columns)
+        .agg(F.count("*").alias("copies"), F.min(LINE_NO).alias(LINE_NO))
+        .withColumn("complete", is_complete(spec))
+    )
+    return versions.groupBy(F.col(spec.key).alias("record_id")).agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("version_count"),
+        F.min(LINE_NO).alias("first_line_no"),
+        (F.max("complete") & ~F.min_by("complete", LINE_NO)).alias("loses_complete_row"),
+    )
 
 
 def _judge_first_rows(spec: SourceSpec, table: DataFrame, parents: DataFrame | None) -> DataFrame:

@@ -58,9 +58,9 @@ def key_status(text: Column) -> Column:
 def _significant_digits(text: Column) -> tuple[Column, Column, Column]:
     """A number's sign, its digits without outer zeros, and the power of ten that scales them."""
     sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, n) for n in range(1, 5))
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.regexp_extract(F.concat(whole, fraction), r"\A\d*[1-9]", 0)
     shift = F.when(exponent != "", exponent.try_cast("double")).otherwise(0.0)
-    return sign, F.ltrim(digits, F.lit("0")), shift + F.length(whole) - F.length(digits)
+    return sign, F.btrim(digits, F.lit("0")), shift + F.length(whole) - F.length(digits)
 
 
 def nan_to_null(value: Column) -> Column:

@@ -13,7 +13,7 @@ earlier keeps its rows. Nothing is deleted; :meth:`Table.unused_folders` tells w
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -38,12 +38,23 @@ class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one opened it."""
 
 
+class _Version(NamedTuple):
+    """The content of a version file. Number 0 stands for a table that was never published."""
+
+    number: int = 0
+    schema: dict | None = None
+    file_format: Sequence = PARQUET
+    partition_by: str | None = None
+    folders: Sequence[str] = ()
+    last_batch_id: int = -1
+
+
 class Table:
     """The table at ``path``, as published when it was opened or last written through here.
 
-    Values of the ``partition_by`` column must read the same in a folder name, as dates and
-    numbers do. A write that names a streaming ``batch_id`` is skipped if the table already holds
-    that batch, so replaying one is harmless.
+    ``partition_by`` and ``file_format`` are needed only to create it. Values of the partition
+    column must read the same in a folder name, as dates and numbers do. A write that names a
+    streaming ``batch_id`` is skipped if the table already holds that batch.
     """
 
     def __init__(
@@ -55,33 +66,37 @@ class Table:
     ):
         self.spark = spark
         self.path = FilePath(spark, path)
-        self._format = file_format
         self._data = self.path / "data"
         self._versions = self.path / "versions"
-        self._state = {"version": 0, "folders": [], "batch_id": -1}
+        self._current = _Version(file_format=file_format, partition_by=partition_by)
         if names := self._versions.names():
-            self._state = json.loads((self._versions / names[-1]).read_text())
-        self.partition_by = partition_by or self._state.get("partition_by")
+            self._current = _Version(**json.loads((self._versions / names[-1]).read_text()))
+        self._format = FileFormat(*self._current.file_format)
+        self.partition_by = self._current.partition_by
 
     @property
     def exists(self) -> bool:
-        return self._state["version"] > 0
+        return self._current.number > 0
+
+    @property
+    def schema(self) -> StructType:
+        if not self.exists:
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        return StructType.fromJson(self._current.schema)
 
     @property
     def folders(self) -> list[str]:
         """Where the table's rows are."""
-        return [str(self._data / folder) for folder in self._state["folders"]]
+        return [str(self._data / folder) for folder in self._current.folders]
 
     @property
     def partitions(self) -> set[str]:
-        return {_partition(folder) for folder in self._state["folders"]}
+        return {_folder_value(folder) for folder in self._current.folders}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of the given ``partitions``."""
-        if not self.exists:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema = StructType.fromJson(self._state["schema"])
-        folders = [f for f in self.folders if partitions is None or _partition(f) in partitions]
+        schema = self.schema
+        folders = [f for f in self.folders if partitions is None or _folder_value(f) in partitions]
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls)
@@ -91,8 +106,7 @@ class Table:
 
     def reset(self, ddl: str) -> Table:
         """Make this an empty table with the given columns, whatever it held."""
-        empty = StagedWrite(self, self._state["version"] + 1, StructType.fromDDL(ddl), [])
-        return empty.publish(batch_id=-1)
+        return self._next_version(StructType.fromDDL(ddl), []).publish(batch_id=-1)
 
     def create_if_absent(self, ddl: str) -> Table:
         return self if self.exists else self.reset(ddl)
@@ -114,16 +128,15 @@ class Table:
         """
         kept = []
         if replacing is not None and self.exists:
-            kept = [f for f in self._state["folders"] if _partition(f) not in replacing]
-            rows = rows.to(StructType.fromJson(self._state["schema"]))
-        write = f"write={self._state['version'] + 1:08d}-{uuid4().hex[:8]}"
+            kept = [f for f in self._current.folders if _folder_value(f) not in replacing]
+            rows = rows.to(self.schema)
+        write = f"{self._next_write()}-{uuid4().hex[:8]}"
         writer = rows.write
         if self.partition_by:
             # Rebalancing gathers a small partition into one file and splits a large one.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         writer.save(str(self._data / write), self._format.name, **self._format.options)
-        folders = kept + self._folders_of(write)
-        return StagedWrite(self, self._state["version"] + 1, rows.schema, folders)
+        return self._next_version(rows.schema, kept + self._folders_of(write))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in: one value for each folder they would fill."""
@@ -136,31 +149,35 @@ class Table:
         return self.replace(rows if self.partition_by else rows.hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
-        """Folders that only earlier versions, or writes that were never published, refer to."""
-        written = (f for write in self._data.names() for f in self._folders_of(write))
-        return sorted({str(self._data / folder) for folder in written} - set(self.folders))
+        """The folders of earlier versions and abandoned writes, but of no write still under way."""
+        settled = (write for write in self._data.names() if write < self._next_write())
+        written = {str(self._data / f) for write in settled for f in self._folders_of(write)}
+        return sorted(written - set(self.folders))
 
     def _holds(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self._state["batch_id"]
+        return batch_id is not None and batch_id <= self._current.last_batch_id
+
+    def _next_write(self) -> str:
+        return f"write={self._current.number + 1:08d}"
 
     def _folders_of(self, write: str) -> list[str]:
         if self.partition_by:
             return [f"{write}/{name}" for name in (self._data / write).names()]
         return [write]
 
-    def _publish(self, write: StagedWrite, batch_id: int | None) -> Table:
-        state = {
-            "version": write.version,
-            "schema": write.schema.toNullable().jsonValue(),
-            "partition_by": self.partition_by,
-            "folders": write.folders,
-            "batch_id": self._state["batch_id"] if batch_id is None else batch_id,
-        }
+    def _next_version(self, schema: StructType, folders: list[str]) -> StagedWrite:
+        version = self._current._replace(
+            number=self._current.number + 1, schema=schema.toNullable().jsonValue(), folders=folders
+        )
+        return StagedWrite(self, version)
+
+    def _publish(self, version: _Version) -> Table:
+        file = self._versions / f"{version.number:08d}.json"
         try:
-            (self._versions / f"{write.version:08d}.json").create_text(json.dumps(state))
+            file.create_text(json.dumps(version._asdict()))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.path} has changed; run the job again") from taken
-        self._state = state
+        self._current = version
         return self
 
 
@@ -168,12 +185,11 @@ class StagedWrite(NamedTuple):
     """A table's next version, written but not yet visible."""
 
     table: Table
-    version: int
-    schema: StructType
-    folders: list[str]
+    version: _Version
 
     def publish(self, batch_id: int | None = None) -> Table:
-        return self.table._publish(self, batch_id)
+        progress = {} if batch_id is None else {"last_batch_id": batch_id}
+        return self.table._publish(self.version._replace(**progress))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -181,5 +197,5 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return Table(rows.sparkSession, path).replace(rows).read()
 
 
-def _partition(folder: str) -> str:
+def _folder_value(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import datetime
+from decimal import Decimal
 from functools import reduce
 from operator import or_
 
@@ -47,11 +49,17 @@ def _limit_rules(batch: DataFrame, spec: TableSpec) -> dict[str, Column]:
             too_long = F.length(value) > field.max_length
             rules[f"{field.name}_length"] = value.isNotNull() & too_long
         elif field.data_type.startswith("decimal"):
-            lost = value.try_cast(field.data_type).isNull()
-            rules[f"{field.name}_range"] = value.isNotNull() & ~F.isnan(value) & lost
+            too_large = F.abs(value) >= F.lit(_overflows_from(field.data_type))
+            rules[f"{field.name}_range"] = value.isNotNull() & ~F.isnan(value) & too_large
     return rules
 
 
+def _overflows_from(decimal_type: str) -> Decimal:
+    """The smallest number that rounds to more digits than the type has."""
+    precision, scale = map(int, re.findall(r"\d+", decimal_type))
+    return (10**precision - Decimal("0.5")).scaleb(-scale)
+
+
 def fits_limits(batch: DataFrame, spec: TableSpec) -> Column:
     """Whether a row's text and numbers are within the table's limits."""
     return ~reduce(or_, _limit_rules(batch, spec).values(), F.lit(False))
