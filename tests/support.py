@@ -3,6 +3,8 @@
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +15,7 @@ from wardbook.scratch import materialize
 from wardbook.sources.extract import Sources
 
 TABLES = ("csv_lines", *(spec.name for spec in (*SOURCES, *WAREHOUSE_TABLES)))
+BOOKINGS = "appointment_id long, doctor_id long, start_time timestamp_ntz, end_time timestamp_ntz"
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -31,6 +34,18 @@ def sources(spark: SparkSession, patients=(), appointments=(), treatments=()) ->
     return Sources(*(source(spark, spec, rows) for spec, rows in tables))
 
 
+def at(hour: float | None) -> datetime | None:
+    return None if hour is None else datetime(2026, 1, 5) + timedelta(hours=hour)
+
+
+def deliver(folder: Path, files: dict[str, str]) -> str:
+    """Write each text below ``folder`` under its name, with its line ends as they are."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def evaluate(spark: SparkSession, function, values: Sequence, data_type: str = "string") -> list:
     """``function``, which maps a column to a column, applied to each of ``values``."""
     frame = spark.createDataFrame(list(enumerate(values)), f"n int, value {data_type}")

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import settings as search
 from hypothesis import strategies as st
 
-from tests.support import evaluate, rows_of, settings, table
+from tests.support import deliver, evaluate, rows_of, settings, table
 from wardbook.sources import csv_archive, csv_files
 from wardbook.sources.drift import schema_drift
 from wardbook.sources.extract import extract_csv
@@ -19,13 +19,6 @@ from wardbook.sources.tables import Table
 LINES = "line_no bigint, source_name string, file_name string, line_text string"
 
 
-def deliver(folder, files: dict[str, str]) -> str:
-    for name, text in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
-    return str(folder)
-
-
 @search(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.text('",\\ \r#aé'), min_size=1, max_size=5), min_size=30))
 def test_fields_survive_quoting(spark, records):

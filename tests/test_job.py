@@ -4,8 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import rows_of, sources
-from tests.test_csv import deliver
+from tests.support import deliver, rows_of, sources
 from wardbook.cli import main
 from wardbook.etl.job import EtlRun
 from wardbook.schemas import AUDIT_LOG, DIM_APPOINTMENT, STAR_TABLES, WAREHOUSE_TABLES
@@ -100,3 +99,27 @@ def test_faults_show_in_the_exit_status(spark, data_dir, tmp_path):
     without_id = {**FILES, "patients.csv": FILES["patients.csv"] + "\n,Cy,1990-05-17,X"}
     assert main(["run", "--sources", deliver(tmp_path / "raw", without_id), *places]) == 1
     assert rows_of(Warehouse(spark, places[1]).read(AUDIT_LOG)) == log
+
+
+def test_feeds_can_be_followed_from_the_command_line(spark, tmp_path, capsys):
+    times = "2026-01-05 09:00", "2026-01-05 10:00"
+    visits = [(10, 1, 7, *times), (11, 1, 7, *times), (12, 1, 7, None, None), (12, 1, 7, *times)]
+    raw = sources(spark, [(1, "ana", "1990-05-17", "F")], visits, [(100, 10, "Checkup", 5.0, 2.5)])
+    for name, rows in raw.by_name().items():
+        rows.write.parquet(f"{tmp_path}/parquet/{name}")
+    deliver(tmp_path / "csv", FILES)
+    expected_rows = {
+        "csv": 3,
+        "patients": 1,
+        "quality": 7,
+        "visits": 1,
+        "overlaps": 1,
+        "treatments": 1,
+        "facts": 1,
+    }
+    places = ["--warehouse", f"{tmp_path}/w", "--output", f"{tmp_path}/out"]
+    for job, count in expected_rows.items():
+        inbox = tmp_path / ("csv" if job == "csv" else "parquet")
+        assert main(["follow", job, "--inbox", str(inbox), *places]) == 0
+        _, *shown = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+        assert len(shown) == count

@@ -5,17 +5,11 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tests.support import rows_of, table
+from tests.support import BOOKINGS, at, rows_of, table
 from wardbook.analytics import reports, scheduling
 from wardbook.operators.overlaps import flag_overlaps_previous
 from wardbook.warehouse.star import Star
 
-BOOKINGS = "appointment_id long, doctor_id long, start_time timestamp_ntz, end_time timestamp_ntz"
-
-
-def at(hour: float | None) -> datetime | None:
-    return None if hour is None else datetime(2026, 1, 5) + timedelta(hours=hour)
-
 
 def diary(spark, rows):
     return table(spark, BOOKINGS, [(n, d, at(s), at(e)) for n, (d, s, e) in enumerate(rows, 1)])

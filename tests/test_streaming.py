@@ -7,9 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, rows_of, source, table
-from tests.test_csv import deliver
-from tests.test_overlaps import BOOKINGS, at
+from tests.support import BOOKINGS, assert_matches_sql, at, deliver, rows_of, source, table
 from wardbook.plans import feeds, feeds_sql
 from wardbook.schemas import APPOINTMENTS, LINE_NO, TREATMENTS
 from wardbook.sources.tables import Table

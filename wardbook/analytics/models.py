@@ -11,8 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.analytics.patients import billed_appointments
-from wardbook.analytics.reports import MONEY_TOTAL
+from wardbook.analytics.billing import MONEY_TOTAL, billed_appointments
 from wardbook.operators.rows import total
 from wardbook.schemas import DIM_APPOINTMENT
 from wardbook.scratch import materialize

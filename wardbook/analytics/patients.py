@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.analytics.reports import MONEY_TOTAL
+from wardbook.analytics.billing import MONEY_TOTAL
 from wardbook.etl.measures import FREQUENT_VISITS
 from wardbook.functions.times import age_on, month_of, months_apart
 from wardbook.operators.skew import skew_join
@@ -15,16 +15,6 @@ from wardbook.schemas import DIM_APPOINTMENT, DIM_PATIENT, FACT_TREATMENT
 from wardbook.warehouse.star import Star
 
 
-def billed_appointments(star: Star) -> DataFrame:
-    """Each appointment with the number of its ``treatments`` and their ``cost``, null if none."""
-    billed = (
-        star.unique(FACT_TREATMENT)
-        .groupBy("appointment_id")
-        .agg(F.count("*").alias("treatments"), F.sum("cost").alias("cost"))
-    )
-    return star.unique(DIM_APPOINTMENT).join(billed, "appointment_id", "left")
-
-
 def patient_profile(star: Star, as_of: date | None = None) -> DataFrame:
     """One row per known patient: age on ``as_of``, visits, spend and most common treatment."""
     appointments = star.unique(DIM_APPOINTMENT)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.analytics.patients import billed_appointments
-from wardbook.analytics.reports import MONEY_TOTAL
+from wardbook.analytics.billing import MONEY_TOTAL, billed_appointments
 from wardbook.functions.times import month_of
 from wardbook.operators.ordered import OrderedGroups
 from wardbook.operators.overlaps import overlap_join, timed_bookings

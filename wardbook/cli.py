@@ -17,17 +17,22 @@ from wardbook.analytics import audit, reports
 from wardbook.etl import cleaning, quarantine, validation
 from wardbook.etl.job import EtlRun
 from wardbook.operators.rows import count_rows
-from wardbook.schemas import WAREHOUSE_TABLES
+from wardbook.schemas import APPOINTMENTS, PATIENTS, TREATMENTS, WAREHOUSE_TABLES, SourceSpec
 from wardbook.session import start_session
 from wardbook.sources.csv_files import read_delivery
 from wardbook.sources.database import Database, DatabaseSettings
 from wardbook.sources.extract import Extract, extract_csv, extract_parquet
 from wardbook.sources.tables import publish
+from wardbook.streaming.feed_job import FeedJob, watch_files
+from wardbook.streaming.landing import CsvIngest
+from wardbook.streaming.loads import FactLoad, PatientUpserts, TreatmentDedup
+from wardbook.streaming.monitors import MonthlyVisits, OverlapAlerts, QualityCounts
 from wardbook.warehouse import loading, upkeep
 from wardbook.warehouse.star import Star
 from wardbook.warehouse.store import Warehouse
 
 _ROWS_SHOWN = 100
+_FEED_JOBS = ("csv", "quality", "visits", "overlaps", "treatments", "patients", "facts")
 
 
 def create(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -108,6 +113,17 @@ def tidy(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def follow(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Run a streaming job on the files that have arrived since its last run."""
+    job = _feed_job(spark, options)
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up()
+    _show(job.result())
+    return True
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -143,6 +159,10 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", check, warehouse, output)
     add("sql", sql, warehouse).add_argument("query")
     add("tidy", tidy, warehouse)
+    feeds = add("follow", follow, warehouse, output)
+    feeds.add_argument("job", choices=_FEED_JOBS)
+    feeds.add_argument("--inbox", required=True, help="folder with a subfolder for each source")
+    feeds.add_argument("--every", help='keep running, with a batch every e.g. "1 minute"')
     return parser
 
 
@@ -152,5 +172,29 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> Extract:
     return extract_csv(read_delivery(spark, options.sources))
 
 
+def _feed_job(spark: SparkSession, options: argparse.Namespace) -> FeedJob:
+    """The csv job reads CSV files; the others read Parquet files in the sources' schemas."""
+    warehouse, folder = Warehouse(spark, options.warehouse), f"{options.output}/{options.job}"
+
+    def feed(spec: SourceSpec) -> DataFrame:
+        return watch_files(spark).schema(spec.ddl).parquet(f"{options.inbox}/{spec.name}")
+
+    match options.job:
+        case "csv":
+            return CsvIngest(spark, options.inbox, folder)
+        case "quality":
+            return QualityCounts(feed(APPOINTMENTS), folder)
+        case "visits":
+            return MonthlyVisits(feed(APPOINTMENTS), warehouse.star().patients, folder)
+        case "overlaps":
+            return OverlapAlerts(cleaning.parse_values(feed(APPOINTMENTS)), folder)
+        case "treatments":
+            return TreatmentDedup(feed(TREATMENTS), folder)
+        case "patients":
+            return PatientUpserts(feed(PATIENTS), warehouse.create_if_absent(), folder)
+        case _:
+            return FactLoad(feed(APPOINTMENTS), feed(TREATMENTS), warehouse.star().patients, folder)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)

@@ -13,7 +13,7 @@ from wardbook.functions.free_form import parse_any_time
 from wardbook.functions.times import age_on
 from wardbook.operators import references, rows
 from wardbook.operators.overlaps import flag_overlaps_previous
-from wardbook.plans.workspace import output_folder
+from wardbook.plans.workspace import kept_appointments, kept_patients, output_folder
 from wardbook.schemas import APPOINTMENTS, LINE_NO, PATIENTS, TREATMENTS, SourceSpec
 from wardbook.scratch import materialize
 from wardbook.sources.extract import read_source, read_sources
@@ -118,41 +118,41 @@ def overlaps_previous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients that cleaning keeps."""
-    return cleaning.kept_patients(read_source(spark, data_dir, PATIENTS)).drop(LINE_NO)
+    return kept_patients(spark, data_dir).drop(LINE_NO)
 
 
 def processed_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appointments that cleaning keeps, with their duration and overlap flag."""
     raw = read_source(spark, data_dir, APPOINTMENTS)
-    return transform.processed_appointments(raw, processed_patients(spark, data_dir)).drop(LINE_NO)
+    return transform.processed_appointments(raw, kept_patients(spark, data_dir)).drop(LINE_NO)
 
 
 def processed_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treatments that cleaning keeps, with their cost's z-score and outlier flag."""
     raw = read_source(spark, data_dir, TREATMENTS)
-    scored = transform.processed_treatments(raw, _kept_appointments(spark, data_dir))
+    scored = transform.processed_treatments(raw, kept_appointments(spark, data_dir))
     return transform.without_bookkeeping(scored)
 
 
 def cost_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, count and mean of the costs of each patient's kept treatments."""
     treatments = cleaning.complete_records(read_source(spark, data_dir, TREATMENTS), TREATMENTS)
-    return measures.cost_per_patient(_kept_appointments(spark, data_dir), treatments)
+    return measures.cost_per_patient(kept_appointments(spark, data_dir), treatments)
 
 
 def frequent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's number of kept appointments, flagged if it is above five."""
-    return measures.frequent_visitors(_kept_appointments(spark, data_dir))
+    return measures.frequent_visitors(kept_appointments(spark, data_dir))
 
 
 def monthly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of kept appointments in each month."""
-    return measures.monthly_visits(_kept_appointments(spark, data_dir))
+    return measures.monthly_visits(kept_appointments(spark, data_dir))
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median, standard deviation and count of the kept costs and durations."""
-    appointments = materialize(_kept_appointments(spark, data_dir), "appointments")
+    appointments = materialize(kept_appointments(spark, data_dir), "appointments")
     treatments = cleaning.kept_treatments(read_source(spark, data_dir, TREATMENTS), appointments)
     treatments = materialize(treatments.select("cost", "duration_minutes"), "treatments")
     return measures.summary_statistics(appointments, treatments)
@@ -184,8 +184,3 @@ def export_processed_csv(
 
 def _parsed(spark: SparkSession, data_dir: str, spec: SourceSpec) -> DataFrame:
     return cleaning.parse_values(read_source(spark, data_dir, spec))
-
-
-def _kept_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_source(spark, data_dir, APPOINTMENTS)
-    return cleaning.kept_appointments(raw, processed_patients(spark, data_dir))

@@ -10,8 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.etl.cleaning import kept_patients
-from wardbook.plans.workspace import RUN_TIME, warehouse_copy
+from wardbook.plans.workspace import RUN_TIME, kept_patients, warehouse_copy
 from wardbook.schemas import APPOINTMENTS, DIM_PATIENT, LINE_NO, PATIENTS, TREATMENTS
 from wardbook.scratch import materialize, scratch_path
 from wardbook.sources.csv_archive import lay_out, read_archive
@@ -97,5 +96,4 @@ def stream_overlap_alerts(
 
 
 def _kept_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = kept_patients(read_source(spark, data_dir, PATIENTS))
-    return materialize(kept.select("patient_id"), "patients")
+    return materialize(kept_patients(spark, data_dir).select("patient_id"), "patients")

@@ -13,7 +13,13 @@ from wardbook.analytics import audit, reports
 from wardbook.etl import cleaning, transform
 from wardbook.operators.checks import null_counts
 from wardbook.operators.rows import stack_labelled
-from wardbook.plans.workspace import RUN_TIME, output_folder, warehouse_copy
+from wardbook.plans.workspace import (
+    RUN_TIME,
+    kept_appointments,
+    kept_patients,
+    output_folder,
+    warehouse_copy,
+)
 from wardbook.schemas import (
     APPOINTMENTS,
     DIM_APPOINTMENT,
@@ -51,7 +57,7 @@ def load_dim_patient(
     """Upsert the kept patients, and give the whole patient dimension."""
 
     def batch() -> DataFrame:
-        return materialize(_kept_patients(spark, data_dir), "patients")
+        return materialize(kept_patients(spark, data_dir), "patients")
 
     return _load_alone(spark, data_dir, output_dir, run_time, DIM_PATIENT, batch)
 
@@ -62,7 +68,7 @@ def load_dim_doctor(
     """Add the unknown doctors of the kept appointments, and give the whole doctor dimension."""
 
     def batch() -> DataFrame:
-        return materialize(loading.doctor_batch(_kept_appointments(spark, data_dir)), "doctors")
+        return materialize(loading.doctor_batch(kept_appointments(spark, data_dir)), "doctors")
 
     return _load_alone(spark, data_dir, output_dir, run_time, DIM_DOCTOR, batch)
 
@@ -74,7 +80,7 @@ def load_dim_appointment(
 
     def batch() -> DataFrame:
         raw = read_source(spark, data_dir, APPOINTMENTS)
-        flagged = transform.processed_appointments(raw, _kept_patients(spark, data_dir))
+        flagged = transform.processed_appointments(raw, kept_patients(spark, data_dir))
         return materialize(flagged, "appointments")
 
     return _load_alone(spark, data_dir, output_dir, run_time, DIM_APPOINTMENT, batch)
@@ -87,7 +93,7 @@ def load_fact_treatment(
 
     def batch() -> DataFrame:
         raw = read_source(spark, data_dir, TREATMENTS)
-        return transform.processed_treatments(raw, _kept_appointments(spark, data_dir))
+        return transform.processed_treatments(raw, kept_appointments(spark, data_dir))
 
     return _load_alone(spark, data_dir, output_dir, run_time, FACT_TREATMENT, batch)
 
@@ -167,7 +173,7 @@ def database_upsert(
         database.create_if_absent(DIM_PATIENT)
         database.upsert(DIM_PATIENT, constraints.conform(stored, DIM_PATIENT, run_time), [])
 
-    kept = loading.batch_for(DIM_PATIENT, _kept_patients(spark, data_dir))
+    kept = loading.batch_for(DIM_PATIENT, kept_patients(spark, data_dir))
     _, batch = in_parallel(spark, [seed, partial(materialize, kept, "patients")])
     loading.load_database_table(database, DIM_PATIENT, batch, run_time)
     return database.read(DIM_PATIENT)
@@ -200,15 +206,6 @@ def purge_stale_facts(
     return upkeep.purge_stale_facts(warehouse, appointments)
 
 
-def _kept_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.kept_patients(read_source(spark, data_dir, PATIENTS))
-
-
-def _kept_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_source(spark, data_dir, APPOINTMENTS)
-    return cleaning.kept_appointments(raw, _kept_patients(spark, data_dir))
-
-
 def _load_alone(
     spark: SparkSession,
     data_dir: str,

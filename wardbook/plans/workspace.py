@@ -1,14 +1,16 @@
-"""Where and when the ready-made jobs work, unless they are told otherwise."""
+"""What the ready-made jobs share: their default time and place, and common inputs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.schemas import WAREHOUSE_TABLES, TableSpec
+from wardbook.etl import cleaning
+from wardbook.schemas import APPOINTMENTS, PATIENTS, WAREHOUSE_TABLES, TableSpec
 from wardbook.scratch import scratch_path
+from wardbook.sources.extract import read_source
 from wardbook.warehouse.star import Star
 from wardbook.warehouse.store import Warehouse
 
@@ -29,3 +31,12 @@ def warehouse_copy(
     """A writable warehouse that starts as the data folder's tables, with repeated rows once."""
     warehouse = Warehouse(spark, f"{output_folder(spark, output_dir)}/warehouse")
     return warehouse.restore(Star.from_parquet(spark, data_dir), specs)
+
+
+def kept_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.kept_patients(read_source(spark, data_dir, PATIENTS))
+
+
+def kept_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_source(spark, data_dir, APPOINTMENTS)
+    return cleaning.kept_appointments(raw, kept_patients(spark, data_dir))

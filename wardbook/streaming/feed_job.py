@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wardbook.scratch import scratch_path, scratch_scope
 from wardbook.sources.tables import Table
@@ -22,6 +22,11 @@ STATE_DEFAULTS = {
 }
 
 
+def watch_files(spark: SparkSession) -> DataStreamReader:
+    """A reader for arriving files. By default, Spark ignores those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 class FeedJob(ABC):
     """A streaming job that keeps its progress and its tables below ``folder``.
 

@@ -11,7 +11,7 @@ from wardbook.schemas import LINE_NO, SOURCES, SourceSpec
 from wardbook.session import in_parallel
 from wardbook.sources.csv_archive import parse_laid_out, scan_laid_out
 from wardbook.sources.csv_files import FILE, Delivery, parse_lines, scan_lines
-from wardbook.streaming.feed_job import FeedJob
+from wardbook.streaming.feed_job import FeedJob, watch_files
 
 _COUNTS = ("record_count", "incomplete_records")
 _LEDGER = "source_name string, file_name string, record_count bigint, incomplete_records bigint"
@@ -34,8 +34,7 @@ class CsvIngest(FeedJob):
         self.ledger = self.table("ledger", _LEDGER)
 
     def stream(self) -> DataFrame:
-        # By default, Spark ignores a late file that is a week older than the newest one.
-        return self._scan(self.spark.readStream.option("maxFileAge", "36500d"), self._inbox)
+        return self._scan(watch_files(self.spark), self._inbox)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         delivery = self._parse(batch)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from wardbook.etl import cleaning, measures
 from wardbook.operators.checks import literal_count
-from wardbook.operators.overlaps import overlap_join, timed_bookings
+from wardbook.operators.overlaps import BOOKING, overlap_join, timed_bookings
 from wardbook.operators.references import drop_orphans
 from wardbook.operators.rows import drop_required_nulls, total
-from wardbook.schemas import APPOINTMENTS
+from wardbook.schemas import APPOINTMENTS, LINE_NO
 from wardbook.streaming.arrivals import first_arrivals, is_new, with_batch_time
 from wardbook.streaming.feed_job import FeedJob
 
@@ -98,19 +98,22 @@ class MonthlyVisits(FeedJob):
 class OverlapAlerts(FeedJob):
     """Appends an alert for each pair of overlapping appointments, in the batch that completes it.
 
-    The feed has parsed times and may come in any order; a repeated id must be a copy.
+    The feed has parsed times and may come in any order. Only an id's first row counts; without a
+    ``line_no`` to say which that is, repeats must be copies.
     """
 
     def __init__(self, appointments: DataFrame, folder: str):
         super().__init__(appointments.sparkSession, folder)
-        self._feed = timed_bookings(appointments)
-        self.bookings = self.table("bookings", self._feed.schema.toDDL())
+        self._feed = appointments
+        self.bookings = self.table("bookings", timed_bookings(appointments).schema.toDDL())
         self.alerts = self.table(
             "alerts", "doctor_id bigint, appointment_1 bigint, appointment_2 bigint"
         )
 
     def stream(self) -> DataFrame:
-        return first_arrivals(self._feed, "appointment_id", order="start_time")
+        place = F.col(LINE_NO) if LINE_NO in self._feed.columns else F.lit(0)
+        rows = self._feed.select(*BOOKING, place.alias(LINE_NO))
+        return timed_bookings(first_arrivals(rows, APPOINTMENTS.key))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         known = self._known_near(batch)
