@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_data
-from tests.support import settings
+from tests.support import NO_BROADCASTS, settings
 from wardbook.session import start_session
 
 
@@ -16,6 +16,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving exposes any result that depends on the zone.
@@ -46,5 +47,5 @@ def awkward_dir(tmp_path_factory, data_dir) -> str:
 @pytest.fixture
 def nothing_is_small(spark) -> Iterator[None]:
     """Take the paths meant for large tables: no broadcasts, and hot keys are split."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS):
         yield

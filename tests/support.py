@@ -16,6 +16,7 @@ from wardbook.sources.extract import Sources
 
 TABLES = ("csv_lines", *(spec.name for spec in (*SOURCES, *WAREHOUSE_TABLES)))
 BOOKINGS = "appointment_id long, doctor_id long, start_time timestamp_ntz, end_time timestamp_ntz"
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

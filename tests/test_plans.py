@@ -1,11 +1,13 @@
 """Every ready-made job against the plain SQL statement of its result."""
 
 import re
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests import awkward_data
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import NO_BROADCASTS, assert_matches_sql, executed_plan, settings
 from wardbook.plans import (
     analytics,
     analytics_sql,
@@ -135,28 +137,32 @@ def each(jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
 
-@each(SQL)
-def test_on_typical_data(spark, data_dir, job):
-    result = job(spark, data_dir)
-    assert_matches_sql(result, SQL[job], data_dir)
-    assert not re.search(SLOW_NODES, executed_plan(result))
-
-
-@each(SQL)
-@pytest.mark.usefixtures("nothing_is_small")
-def test_on_awkward_data_without_broadcasts(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), SQL[job], awkward_dir)
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory, data_dir) -> str:
     tables = {name: [] for name in awkward_data.build()}
     return awkward_data.write(tables, tmp_path_factory.mktemp("empty"), data_dir)
 
 
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark) -> dict[Callable, Future]:
+    """The outcome for each selected job. On tables this small, several can share the cores."""
+    folder = request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+
+    def compare(job: Callable) -> None:
+        result = job(spark, folder)
+        assert_matches_sql(result, SQL[job], folder)
+        assert not re.search(SLOW_NODES, executed_plan(result))
+
+    with settings(spark, NO_BROADCASTS if request.param == "awkward_dir" else {}):
+        with ThreadPoolExecutor(4) as pool:
+            return {job: pool.submit(compare, job) for job in selected}
+
+
 @each(SQL)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), SQL[job], empty_dir)
+def test_the_result_matches_its_sql(comparisons, job):
+    comparisons[job].result()
 
 
 @pytest.fixture(scope="module")

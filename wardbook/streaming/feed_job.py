@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -20,6 +21,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 def watch_files(spark: SparkSession) -> DataStreamReader:
@@ -58,7 +60,7 @@ class FeedJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._apply_copy)
         )
-        with _defaults(self.spark, STATE_DEFAULTS):
+        with _starting, _defaults(self.spark, STATE_DEFAULTS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
