@@ -100,5 +100,5 @@ def test_free_form_times_survive_a_round_trip_through_many_notations(spark):
 
 def test_free_form_parsing_invents_nothing(spark):
     texts = ["invalid_timestamp", "now", "10:30", "5 Jan", "2026-02-30", "0000-00-00 00:00:00"]
-    texts += ["2026-01-05 25:00", "9" * 400, "room 12 or so", "", None]
+    texts += ["2026-01-05 25:00", "9" * 400, "room 12 or so", "99", "45.5", "-2026", "", None]
     assert evaluate(spark, parse_any_time, texts) == [None] * len(texts)

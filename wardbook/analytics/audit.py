@@ -88,7 +88,7 @@ def missing_parents(star: Star, check: str) -> DataFrame:
     key = F.col(parent.key[0]).alias("missing_id")
     referred_to = star[child].groupBy(key).agg(F.count("*").alias("orphan_rows"))
     parents = star[parent].select(key).distinct().withColumn("exists", F.lit(True))
-    # The optimizer would move an anti join ahead of the counting, and so bring back hot keys.
+    # The optimizer may move an anti join ahead of the counting, and so bring back hot keys.
     matched = referred_to.join(parents, "missing_id", "left")
     return matched.where(F.col("exists").isNull()).drop("exists")
 

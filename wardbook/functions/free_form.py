@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.times import parse_time
 
+# Plain quantities, which the parser would take for a year.
+_QUANTITY = r"\A\s*(?:[+-]\d+|\d{1,3})(?:[.,]\d*)?\s*\z"
+
 
 def parse_any_time(text: Column) -> Column:
     """Read a time in whatever notation it uses, such as ``5 Jan 2026 3pm`` or ``20260105T1500``.
@@ -36,5 +39,5 @@ def parse_any_time(text: Column) -> Column:
         return values.map(guesses.get, na_action="ignore")
 
     agreed = parse_time(text)
-    leftover = F.when(agreed.isNull() & text.rlike(r"\d"), text)
+    leftover = F.when(agreed.isNull() & text.rlike(r"\d") & ~text.rlike(_QUANTITY), text)
     return F.coalesce(agreed, guess_batch(leftover).cast("timestamp_ntz"))

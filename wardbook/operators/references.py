@@ -37,7 +37,7 @@ def without_parent(
 ) -> DataFrame:
     """Of ``groups``, an aggregate with one row per ``reference``, those that have no parent.
 
-    This is an outer join on purpose. The optimizer would move an anti join ahead of the
+    This is an outer join on purpose. The optimizer may move an anti join ahead of the
     aggregation, where all rows of a hot key would meet in one task.
     """
     keys = parent.select(F.col(parent_key or reference).alias("_parent")).distinct()

@@ -75,6 +75,8 @@ class FactLoad(FeedJob):
     A stream-to-stream join would hold every treatment for ever, and those of a standing
     appointment all in one task. Here only treatments that come before their appointment are set
     aside. An appointment is new just once, so it releases them just once.
+
+    ``patients`` are the kept patients, with one row per id.
     """
 
     _VISIT = "patient_id bigint, doctor_id bigint, treatment_month date"

@@ -10,7 +10,9 @@ from wardbook.operators.checks import literal_count
 from wardbook.operators.overlaps import BOOKING, overlap_join, timed_bookings
 from wardbook.operators.references import drop_orphans
 from wardbook.operators.rows import drop_required_nulls, total
+from wardbook.operators.skew import skew_join
 from wardbook.schemas import APPOINTMENTS, LINE_NO
+from wardbook.scratch import materialize
 from wardbook.streaming.arrivals import first_arrivals, is_new, with_batch_time
 from wardbook.streaming.feed_job import FeedJob
 
@@ -116,7 +118,7 @@ class OverlapAlerts(FeedJob):
         return timed_bookings(first_arrivals(rows, APPOINTMENTS.key))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._known_near(batch)
+        known = materialize(self._known_near(batch).select(batch.columns), "known")
         pairs = overlap_join(known, batch).union(overlap_join(batch, known.unionByName(batch)))
         ids = "earlier.appointment_id", "later.appointment_id"
         ordered = {"appointment_1": F.least(*ids), "appointment_2": F.greatest(*ids)}
@@ -131,9 +133,7 @@ class OverlapAlerts(FeedJob):
         """The earlier bookings that share a doctor with the batch and reach into its span."""
         span = batch.select(F.min("start_time").cast("string"), F.max("end_time").cast("string"))
         opens, closes = (F.lit(time).cast("timestamp_ntz") for time in span.first())
-        return (
-            self.bookings.read()
-            .where((F.col("start_time") < closes) & (F.col("end_time") > opens))
-            .join(batch.select("doctor_id").distinct(), "doctor_id", "left_semi")
-            .select(batch.columns)
-        )
+        in_span = (F.col("start_time") < closes) & (F.col("end_time") > opens)
+        known = self.bookings.read().where(in_span)
+        doctors = batch.select("doctor_id").distinct()
+        return skew_join(known, doctors, ["doctor_id"], "left_semi", spread_by=["appointment_id"])
