@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import executed_plan, rows_of, settings
 from wardbook.operators.ordered import OrderedGroups
 from wardbook.operators.rows import keep_first, sort_and_repeat
-from wardbook.operators.skew import hot_keys, skew_join
+from wardbook.operators.skew import gather_for_write, hot_keys, skew_join
 from wardbook.scratch import materialize
 
 ROWS = 12_000
@@ -55,6 +55,14 @@ class TestLargeTables:
         assert largest_share(lopsided.join(lookup, "key", "left")) > 0.33
         assert largest_share(skew_join(lopsided, lookup, ["key"], "left", spread_by=["id"])) < 0.22
 
+    def test_a_write_spreads_dominant_values_and_gathers_the_others(self, spark, lopsided):
+        assert largest_share(gather_for_write(lopsided, "key")) < 0.22
+        placed = gather_for_write(lopsided, "key").withColumn("task", F.spark_partition_id())
+        with settings(spark, NO_COALESCING):
+            rows = rows_of(placed)
+        assert [row[:-1] for row in rows] == rows_of(lopsided)
+        assert len({(key, task) for _, key, *_, task in rows if key not in (1, None)}) == 999
+
     def test_running_values_equal_a_plain_window_and_are_balanced(self, lopsided):
         earlier = Window.partitionBy("key").orderBy("time", "id")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,4 +1,4 @@
-"""Joins that stay parallel when one key holds much of a table.
+"""Joins and writes that stay parallel when one key holds much of a table.
 
 A standing appointment, the duty desk or the walk-in account can own a third of all rows, and a
 plain shuffle join would hand those to one task. Adaptive execution splits such a task only if
@@ -16,6 +16,7 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 5
 # Below this size, adaptive execution would give a whole table to one task anyway.
 _WORTH_SPLITTING_BYTES = 1 << 20
+_DOMINANT_SHARE = 0.15
 _SALT = "_salt"
 
 
@@ -33,17 +34,17 @@ def is_small(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str | Column]) -> list[int]:
-    """The ``xxhash64`` of each key that would fill over half a shuffle partition by itself.
+def hot_keys(df: DataFrame, keys: Sequence[str | Column], share: float | None = None) -> list[int]:
+    """The ``xxhash64`` of each key with over a ``share`` of the rows: fewer than ``1 / share``.
 
-    So there are fewer than two for each partition. They are found in a sample, which is safe
+    By default that is half of a shuffle partition. The keys are found in a sample, which is safe
     because they decide only how work is spread, never what a result holds.
     """
     if estimated_bytes(df) < _WORTH_SPLITTING_BYTES and is_small(df):
         return []
     hashes = df.select(F.xxhash64(*keys).alias("hash"))
     counts = hashes.sample(_SAMPLE_FRACTION, seed=0).groupBy("hash").count()
-    limit = counts.select(F.sum("count") / (2 * shuffle_partitions(df))).scalar()
+    limit = counts.select(F.sum("count") * (share or 0.5 / shuffle_partitions(df))).scalar()
     hot = counts.where((F.col("count") > limit) & (F.col("count") >= _MIN_SAMPLED_ROWS))
     return sorted(row.hash for row in hot.collect())
 
@@ -80,3 +81,17 @@ def skew_join(
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def gather_for_write(df: DataFrame, column: str, sample_from: DataFrame | None = None) -> DataFrame:
+    """Arrange ``df`` for a write partitioned by ``column``, in few files of even size.
+
+    Rebalancing brings a rare value's rows into one task and cuts a common one's by size. A value
+    that dominates the table is salted over all tasks. ``sample_from`` is as in :func:`skew_join`.
+    """
+    hot = hot_keys(df if sample_from is None else sample_from, [column], _DOMINANT_SHARE)
+    if not hot:
+        return df.hint("rebalance", column)
+    # The partition that a row comes from tells its identical copies apart.
+    salt = F.when(F.xxhash64(column).isin(hot), F.hash(F.spark_partition_id(), *df.columns))
+    return df.withColumn(_SALT, salt).hint("rebalance", column, _SALT).drop(_SALT)

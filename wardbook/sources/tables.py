@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardbook.operators.skew import gather_for_write
 from wardbook.sources.filesystem import FilePath
 
 
@@ -121,21 +122,26 @@ class Table:
         """Swap ``partitions`` for ``rows``. The files of all other partitions stay in place."""
         return self.stage(rows, partitions).publish()
 
-    def stage(self, rows: DataFrame, replacing: Collection[str] | None = None) -> StagedWrite:
+    def stage(
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] | None = None,
+        sample_from: DataFrame | None = None,
+    ) -> StagedWrite:
         """Write ``rows`` to take the place of the partitions ``replacing``, or of everything.
 
-        Readers do not see them until the write is published.
+        Readers do not see them until the write is published. ``sample_from`` is a table that is
+        cheaper to read than ``rows`` and spreads over the partitions in much the same way.
         """
         kept = []
         if replacing is not None and self.exists:
             kept = [f for f in self._current.folders if _folder_value(f) not in replacing]
             rows = rows.to(self.schema)
         write = f"{self._next_write()}-{uuid4().hex[:8]}"
-        writer = rows.write
         if self.partition_by:
-            # Rebalancing gathers a small partition into one file and splits a large one.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.save(str(self._data / write), self._format.name, **self._format.options)
+            rows = gather_for_write(rows, self.partition_by, sample_from)
+        writer = rows.write.format(self._format.name).options(**self._format.options)
+        writer.save(str(self._data / write), partitionBy=self.partition_by)
         return self._next_version(rows.schema, kept + self._folders_of(write))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:

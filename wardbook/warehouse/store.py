@@ -54,7 +54,8 @@ class Warehouse:
         """
 
         def restore_table(spec: TableSpec) -> None:
-            self.table(spec).replace(conform(copy.unique(spec), spec, datetime.now()))
+            rows = conform(copy.unique(spec), spec, datetime.now())
+            self.table(spec).stage(rows, sample_from=copy[spec]).publish()
 
         in_parallel(self.spark, (partial(restore_table, spec) for spec in specs))
         return self
@@ -104,4 +105,5 @@ class Warehouse:
         # Rows for a partition that does not exist yet have nothing to be matched with.
         meets_stored = F.col(spec.partition_by).cast("string").isin(touched)
         merged = merge(stored, batch.where(meets_stored), spec.key, update_columns)
-        return table.stage(merged.unionByName(batch.where(~meets_stored)), replacing=touched)
+        rows = merged.unionByName(batch.where(~meets_stored))
+        return table.stage(rows, replacing=touched, sample_from=stored.unionByName(batch))
