@@ -77,7 +77,7 @@ def test_quoted_line_breaks_stay_inside_their_record(spark, tmp_path):
 
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_long_file_is_laid_out_as_headed_parts_that_keep_every_place(spark, tmp_path):
-    name = "../long file é%.csv"
+    name = "../long file é%~41*=.csv"
     lines = [(-5, "patients", name, "id")] + [(n * n, "patients", name, f"{n}") for n in range(900)]
     csv_archive.lay_out(table(spark, LINES, lines), str(tmp_path), lines_per_part=200)
     parts = list(tmp_path.rglob("part-*"))
@@ -86,7 +86,7 @@ def test_a_long_file_is_laid_out_as_headed_parts_that_keep_every_place(spark, tm
     assert rows_of(delivery.records(["id"]).drop("is_incomplete")) == lines[1:]
 
 
-def test_drift_is_judged_file_by_file(spark, tmp_path):
+def test_drift_is_found_file_by_file(spark, tmp_path):
     header = "treatment_id,appointment_id,treatment_type,duration_minutes,cost"
     files = {
         "treatments/fine.csv": f"extra,{header}\nx,1, -2 ,A,,1e2\n",

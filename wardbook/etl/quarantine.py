@@ -23,13 +23,13 @@ def rejected_rows(raw: Sources) -> Sources:
     The reasons are ``duplicate_id``, ``missing_required``, ``null_reference``,
     ``unknown_parent`` (not in the raw parent) and ``removed_parent`` (there, but not kept).
     """
-    verdicts, rejected = {}, []
+    reasons, rejected = {}, []
     for spec, table in raw.with_specs():
-        parents = verdicts[spec.parent.name] if spec.parent else None
-        verdicts[spec.name] = materialize(_judge_first_rows(spec, table, parents), "verdicts")
+        parents = reasons[spec.parent.name] if spec.parent else None
+        reasons[spec.name] = materialize(_first_row_reasons(spec, table, parents), "reasons")
         # Line numbers are unique, so this join has no hot key even if an id has.
-        judged = table.join(verdicts[spec.name].drop(spec.key), LINE_NO, "left")
-        explained = judged.fillna({"reason": "duplicate_id"})
+        matched = table.join(reasons[spec.name].drop(spec.key), LINE_NO, "left")
+        explained = matched.fillna({"reason": "duplicate_id"})
         rejected.append(explained.where(F.col("reason") != "kept"))
     return Sources(*rejected)
 
@@ -73,7 +73,7 @@ def _conflicts(spec: SourceSpec, table: DataFrame) -> DataFrame:
     )
 
 
-def _judge_first_rows(spec: SourceSpec, table: DataFrame, parents: DataFrame | None) -> DataFrame:
+def _first_row_reasons(spec: SourceSpec, table: DataFrame, parents: DataFrame | None) -> DataFrame:
     """Each id's first ``line_no`` with its ``reason``, which is ``kept`` if it passes."""
     rows = keep_first(table.withColumn("complete", is_complete(spec)), spec.key)
     reason = F.when(~F.col("complete"), "missing_required")

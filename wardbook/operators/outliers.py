@@ -112,8 +112,8 @@ def _trim_by_aggregation(counts: DataFrame, deviations: int) -> Iterator[DataFra
         if shrinking.isEmpty():
             return
         yield shrinking.withColumn("number", F.lit(number))
-        judged = skew_join(counts, shrinking, ["group"], spread_by=["value"])
-        remaining = judged.where("value between low and high").select(counts.columns)
+        limited = skew_join(counts, shrinking, ["group"], spread_by=["value"])
+        remaining = limited.where("value between low and high").select(counts.columns)
 
 
 def _trim_in_tasks(counts: DataFrame, deviations: int) -> DataFrame:

@@ -176,10 +176,10 @@ FROM fact_treatment WHERE treatment_month BETWEEN '2025-10-01' AND '2025-12-31'
 
 PURGE_STALE_FACTS = f"""
 WITH {STORED_TABLES},
-judged AS (
+dated AS (
     SELECT *, date_trunc('month', start_time)::DATE AS correct_month,
            coalesce(correct_month <> treatment_month, false) AS stale
     FROM stored_fact_treatment LEFT JOIN stored_dim_appointment USING (appointment_id))
 SELECT treatment_id, treatment_month, appointment_id, correct_month, cost,
        NOT bool_and(stale) OVER (PARTITION BY treatment_id) AS is_deleted
-FROM judged QUALIFY stale"""
+FROM dated QUALIFY stale"""

@@ -55,7 +55,7 @@ def lay_out(lines: DataFrame, folder: str, lines_per_part: int | None = None) ->
     own_part = F.array(F.pmod(F.xxhash64(LINE_NO), part_count))
     number = F.when(is_header, LINE_NO).otherwise(F.col(LINE_NO).cast("string"))
     parts = skew_join(lines, materialize(files, "files"), FILE, spread_by=[LINE_NO]).select(
-        *(F.url_encode(name).alias(name) for name in FILE),
+        *(_to_folder_name(name).alias(name) for name in FILE),
         F.explode(F.when(is_header, all_parts).otherwise(own_part)).alias("part"),
         LINE_NO,
         F.concat_ws(",", number, "line_text").alias("value"),
@@ -74,13 +74,18 @@ def parse_laid_out(lines: DataFrame) -> Delivery:
     number = F.substring_index("line_text", ",", 1)
     text = F.substr("line_text", F.length(number) + 2)
     is_header = number == LINE_NO
-    files = lines.where(is_header).select("path", *map(_folder_value, FILE), split_fields(text))
+    names = map(_from_folder_name, FILE)
+    files = lines.where(is_header).select("path", *names, split_fields(text))
     rows = lines.where(~is_header & (text != "")).withColumn(LINE_NO, number.try_cast("bigint"))
     headers = materialize(files.toDF("path", *FILE, "header"), "headers")
     return Delivery(headers, rows, split_fields(text))
 
 
-def _folder_value(name: str) -> Column:
-    """Undo the three escapings of a name: by :func:`lay_out`, by Spark's writer and in the URI."""
-    value = F.regexp_extract("path", f".*/{name}=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/", 1)
-    return F.url_decode(F.url_decode(F.url_decode(value)))
+def _to_folder_name(column: str) -> Column:
+    """URL encoding with ``~`` for ``%``, which neither Spark's writer nor a URI escapes again."""
+    return F.translate(F.replace(F.url_encode(column), F.lit("*"), F.lit("%2A")), "%", "~")
+
+
+def _from_folder_name(column: str) -> Column:
+    name = F.regexp_extract("path", f".*/{column}=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/", 1)
+    return F.url_decode(F.translate(name, "~", "%"))

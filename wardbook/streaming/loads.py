@@ -117,7 +117,7 @@ class FactLoad(FeedJob):
         return first_arrivals(both, "is_treatment", "id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new_visits = self._judge_visits(batch.where(~F.col("is_treatment")))
+        new_visits = self._mark_kept(batch.where(~F.col("is_treatment")))
         treatments = batch.where(F.col("is_treatment") & F.col("is_complete")).select(
             F.col("id").alias("treatment_id"), "appointment_id", "treatment_type", "cost"
         )
@@ -142,7 +142,7 @@ class FactLoad(FeedJob):
             "treatment_month",
         )
 
-    def _judge_visits(self, rows: DataFrame) -> DataFrame:
+    def _mark_kept(self, rows: DataFrame) -> DataFrame:
         found = skew_join(rows, self._patients, ["patient_id"], "left", spread_by=["id"])
         return found.select(
             F.col("id").alias("appointment_id"),

@@ -50,7 +50,7 @@ class Warehouse:
         """Recreate tables from their declared schemas, filled from ``copy``.
 
         Repeated rows are stored once, and columns that the copy lacks take their defaults. No
-        constraint is applied: history is kept as it is, for the audit to judge.
+        constraint is applied: history is kept as it is, for the audit to examine.
         """
 
         def restore_table(spec: TableSpec) -> None:
