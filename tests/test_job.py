@@ -101,6 +101,12 @@ def test_faults_show_in_the_exit_status(spark, data_dir, tmp_path):
     assert rows_of(Warehouse(spark, places[1]).read(AUDIT_LOG)) == log
 
 
+def test_a_missing_source_is_not_taken_for_an_empty_one(spark, tmp_path):
+    raw = deliver(tmp_path / "raw", {"patients.csv": FILES["patients.csv"]})
+    with pytest.raises(FileNotFoundError, match="appointments"):
+        main(["validate", "--sources", raw, "--output", f"{tmp_path}/out"])
+
+
 def test_feeds_can_be_followed_from_the_command_line(spark, tmp_path, capsys):
     times = "2026-01-05 09:00", "2026-01-05 10:00"
     visits = [(10, 1, 7, *times), (11, 1, 7, *times), (12, 1, 7, None, None), (12, 1, 7, *times)]

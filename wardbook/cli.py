@@ -17,7 +17,14 @@ from wardbook.analytics import audit, reports
 from wardbook.etl import cleaning, quarantine, validation
 from wardbook.etl.job import EtlRun
 from wardbook.operators.rows import count_rows
-from wardbook.schemas import APPOINTMENTS, PATIENTS, TREATMENTS, WAREHOUSE_TABLES, SourceSpec
+from wardbook.schemas import (
+    APPOINTMENTS,
+    PATIENTS,
+    SOURCES,
+    TREATMENTS,
+    WAREHOUSE_TABLES,
+    SourceSpec,
+)
 from wardbook.session import start_session
 from wardbook.sources.csv_files import read_delivery
 from wardbook.sources.database import Database, DatabaseSettings
@@ -169,7 +176,11 @@ def _parser() -> argparse.ArgumentParser:
 def _extract(spark: SparkSession, options: argparse.Namespace) -> Extract:
     if options.format == "parquet":
         return extract_parquet(spark, options.sources)
-    return extract_csv(read_delivery(spark, options.sources))
+    delivery = read_delivery(spark, options.sources)
+    for spec in SOURCES:
+        if delivery.files.where(F.col("source_name") == spec.name).isEmpty():
+            raise FileNotFoundError(f"{options.sources} holds no file of {spec.name}")
+    return extract_csv(delivery)
 
 
 def _feed_job(spark: SparkSession, options: argparse.Namespace) -> FeedJob:

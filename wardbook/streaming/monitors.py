@@ -107,7 +107,7 @@ class OverlapAlerts(FeedJob):
     def __init__(self, appointments: DataFrame, folder: str):
         super().__init__(appointments.sparkSession, folder)
         self._feed = appointments
-        self.bookings = self.table("bookings", timed_bookings(appointments).schema.toDDL())
+        self.bookings = self.table("bookings", self.stream().schema.toDDL())
         self.alerts = self.table(
             "alerts", "doctor_id bigint, appointment_1 bigint, appointment_2 bigint"
         )
@@ -115,7 +115,9 @@ class OverlapAlerts(FeedJob):
     def stream(self) -> DataFrame:
         place = F.col(LINE_NO) if LINE_NO in self._feed.columns else F.lit(0)
         rows = self._feed.select(*BOOKING, place.alias(LINE_NO))
-        return timed_bookings(first_arrivals(rows, APPOINTMENTS.key))
+        bookings = timed_bookings(first_arrivals(rows, APPOINTMENTS.key))
+        # Parquet scans skip old bookings by a date, but cannot by a time without a zone.
+        return bookings.withColumn("end_day", F.col("end_time").cast("date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         known = materialize(self._known_near(batch).select(batch.columns), "known")
@@ -134,6 +136,6 @@ class OverlapAlerts(FeedJob):
         span = batch.select(F.min("start_time").cast("string"), F.max("end_time").cast("string"))
         opens, closes = (F.lit(time).cast("timestamp_ntz") for time in span.first())
         in_span = (F.col("start_time") < closes) & (F.col("end_time") > opens)
-        known = self.bookings.read().where(in_span)
+        known = self.bookings.read().where(in_span & (F.col("end_day") >= opens.cast("date")))
         doctors = batch.select("doctor_id").distinct()
         return skew_join(known, doctors, ["doctor_id"], "left_semi", spread_by=["appointment_id"])
