@@ -53,6 +53,12 @@ class FilePath:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._text)
 
+    def rename(self, name: str) -> None:
+        """Give the file another name in its folder. No file may have that name yet."""
+        target = FilePath(self._spark, f"{self._text.rpartition('/')[0]}/{name}")
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(str(target))
+
     def make_temporary_folder(self) -> None:
         """Create the folder, to be removed when the process ends. An existing one is left alone."""
         if not self.exists():
