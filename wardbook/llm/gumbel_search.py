@@ -123,6 +123,7 @@ def _branches(
     steps, path, taken, onward = (np.repeat(c, others) for c in (steps, path, taken, onward))
     edges += edges >= taken
     noise = _gumbel(_numbered(seeds, np.bincount(path, minlength=len(first))))
-    keys = -np.logaddexp(-best.key[path], (spent[steps] + lattice.costs[edges]) / UNIT - noise)
     origin = paths.offsets[path]
+    costs = (spent[steps] - spent[origin] + lattice.costs[edges]) / UNIT
+    keys = -np.logaddexp(-best.key[path], costs - noise)
     return _Agenda(best.text[path], keys, origin, steps - origin, edges, onward)
