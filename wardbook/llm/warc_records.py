@@ -12,8 +12,9 @@ from typing import NamedTuple
 
 END = b"\r\n\r\n"
 MAGIC = b"WARC/"
-# What stands between any two records. A block may hold it too.
-BOUNDARY = END + MAGIC
+# What joins any two records; a block may hold it too. It takes only the last byte of END, since
+# Hadoop's line reader can overlook a separator whose beginning repeats.
+BOUNDARY = END[-1:] + MAGIC
 
 _HTTP_STATUS = re.compile(rb"HTTP/[\d.]+ (\d{3})")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
@@ -64,23 +65,23 @@ def parse(pieces: Iterable[bytes]) -> Iterator[Record]:
         return unread.pop() if unread else next(pieces, None)
 
     while (piece := next_piece()) is not None:
-        head, _, block = piece.partition(END)
+        head = piece.partition(END[:-1])[0]
         version, _, lines = head.removeprefix(MAGIC).partition(b"\r\n")
-        headers = _named_fields(lines)
+        headers, start = _named_fields(lines), len(head) + len(END)
         stated = "".join(headers["content-length"][:1])
         if not version[:1].isdigit() or not _LENGTH.fullmatch(stated):
-            yield _record(headers, block, "bad header")
+            yield _record(headers, piece[start:], "bad header")
             continue
-        length, parts, size = int(stated), [block], len(block)
-        while size < length and (piece := next_piece()) is not None:
-            parts.append(piece)
-            size += len(BOUNDARY) + len(piece)
+        end, parts, size = start + int(stated), [piece], len(piece)
+        while size < end and (further := next_piece()) is not None:
+            parts.append(further)
+            size += len(BOUNDARY) + len(further)
         whole = BOUNDARY.join(parts)
-        if size >= length and not whole[length:].strip(b"\r\n"):
-            yield _record(headers, whole[:length], None)
+        if size >= end and not whole[end:].strip(END):
+            yield _record(headers, whole[start:end], None)
         else:
             unread += reversed(parts[1:])
-            yield _record(headers, block, "wrong length")
+            yield _record(headers, piece[start:], "wrong length")
 
 
 def _named_fields(lines: bytes) -> dict[str, list[str]]:
