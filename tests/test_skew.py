@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import executed_plan, rows_of, settings
 from wardbook.operators.ordered import OrderedGroups
 from wardbook.operators.rows import keep_first, sort_and_repeat
-from wardbook.operators.skew import gather_for_write, hot_keys, skew_join
+from wardbook.operators.skew import _salt_counts, gather_for_write, hot_keys, skew_join
 from wardbook.scratch import materialize
 
 ROWS = 12_000
@@ -55,6 +55,11 @@ class TestLargeTables:
         assert largest_share(lopsided.join(lookup, "key", "left")) > 0.33
         assert largest_share(skew_join(lopsided, lookup, ["key"], "left", spread_by=["id"])) < 0.22
 
+    def test_many_hot_keys_share_a_bounded_number_of_salts(self, spark):
+        shares = {0: 0.5, **dict.fromkeys(range(1, 501), 0.001)}
+        salts = spark.range(502).select(_salt_counts(F.col("id"), shares, partitions=1000))
+        assert [count for (count,) in salts.collect()] == [4096, *[8] * 500, 1]
+
     def test_a_write_spreads_dominant_values_and_gathers_the_others(self, spark, lopsided):
         assert largest_share(gather_for_write(lopsided, "key")) < 0.22
         placed = gather_for_write(lopsided, "key").withColumn("task", F.spark_partition_id())

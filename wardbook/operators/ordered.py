@@ -14,13 +14,14 @@ from wardbook.scratch import materialize
 
 _SLICE = "_slice"
 _SLICES_PER_PARTITION = 4
+_UNSLICED = -1
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys``, each of which can look back on those before it in ``order``.
 
-    Without a hot group this is an ordinary window. With one, the table is cut into ranges of
+    For most groups this is an ordinary window. The rows of hot groups are cut into ranges of
     about equal size, the window runs within each such slice, and a group that continues from
     earlier slices is handed their outcome. The cuts may fall between any two rows, so even a
     crowd that ties on the first ordering column is split.
@@ -39,11 +40,13 @@ class OrderedGroups:
         sample_from: DataFrame | None = None,
     ) -> OrderedGroups:
         """``order`` ascends, nulls first, and must tell all rows of a group apart."""
-        if hot_keys(df if sample_from is None else sample_from, keys):
+        if hot := hot_keys(df if sample_from is None else sample_from, keys):
+            is_hot = F.xxhash64(*keys).isin(hot)
             slices = _SLICES_PER_PARTITION * shuffle_partitions(df)
-            ranged = df.repartitionByRange(slices, *keys, *order)
+            ranged = df.where(is_hot).repartitionByRange(slices, *keys, *order)
             # The cuts come from a sample, so they are written down before anything relies on them.
-            df = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
+            sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
+            df = sliced.union(df.where(~is_hot).withColumn(_SLICE, F.lit(_UNSLICED)))
         return cls(df, tuple(keys), tuple(order))
 
     @property
@@ -80,7 +83,8 @@ class OrderedGroups:
         near = running(value).over(earlier.partitionBy(_SLICE, *self.keys).orderBy(*self.order))
         far = running(F.col("_outcome")).over(earlier.partitionBy(*self.keys).orderBy(_SLICE))
         piece = F.struct(_SLICE, *self.keys)
-        outcomes = self._rows.groupBy(_SLICE, *self.keys).agg(slice_outcome.alias("_outcome"))
+        sliced = self._rows.where(F.col(_SLICE) != _UNSLICED)
+        outcomes = sliced.groupBy(_SLICE, *self.keys).agg(slice_outcome.alias("_outcome"))
         # Only a slice's first group can continue from another, so this has one row per slice.
         carried = outcomes.select(piece.alias("_piece"), far.alias("_far"))
         carried = F.broadcast(carried.where(F.col("_far").isNotNull()))

@@ -7,7 +7,9 @@ both sides come straight from a shuffle, which a freshly deduplicated parent doe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ _MIN_SAMPLED_ROWS = 5
 # Below this size, adaptive execution would give a whole table to one task anyway.
 _WORTH_SPLITTING_BYTES = 1 << 20
 _DOMINANT_SHARE = 0.15
+_SALTS_PER_PARTITION = 8
 _SALT = "_salt"
 
 
@@ -40,13 +43,31 @@ def hot_keys(df: DataFrame, keys: Sequence[str | Column], share: float | None =
     By default that is half of a shuffle partition. The keys are found in a sample, which is safe
     because they decide only how work is spread, never what a result holds.
     """
+    return sorted(_hot_shares(df, keys, share))
+
+
+def _hot_shares(
+    df: DataFrame, keys: Sequence[str | Column], share: float | None = None
+) -> dict[int, float]:
     if estimated_bytes(df) < _WORTH_SPLITTING_BYTES and is_small(df):
-        return []
-    hashes = df.select(F.xxhash64(*keys).alias("hash"))
-    counts = hashes.sample(_SAMPLE_FRACTION, seed=0).groupBy("hash").count()
-    limit = counts.select(F.sum("count") * (share or 0.5 / shuffle_partitions(df))).scalar()
-    hot = counts.where((F.col("count") > limit) & (F.col("count") >= _MIN_SAMPLED_ROWS))
-    return sorted(row.hash for row in hot.collect())
+        return {}
+    share = share or 0.5 / shuffle_partitions(df)
+    hashes = df.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
+    # The rollup's total sorts ahead of the single keys, so that one pass yields both.
+    counts = hashes.rollup("hash").count().orderBy(F.desc("count"), "hash")
+    leading = dict(counts.limit(math.ceil(1 / share) + 1).collect())
+    sampled = leading.pop(None, 0)
+    least = max(share * sampled, _MIN_SAMPLED_ROWS - 1)
+    return {key: count / sampled for key, count in leading.items() if count > least}
+
+
+def _salt_counts(key: Column, shares: Mapping[int, float], partitions: int) -> Column:
+    """Salts in proportion to each key's share, so there are at most 16 a partition in all."""
+    by_count = defaultdict(list)
+    for hot, share in shares.items():
+        by_count[2 ** math.ceil(math.log2(share * partitions * _SALTS_PER_PARTITION))].append(hot)
+    tiers = (F.when(key.isin(hot), count) for count, hot in by_count.items())
+    return F.coalesce(*tiers, F.lit(1))
 
 
 def skew_join(
@@ -74,10 +95,10 @@ def skew_join(
         return rows.join(lookup, keys, how)
     common = rows.select(keys).union(lookup.select(keys)).schema
     comparable = [F.col(field.name).cast(field.dataType) for field in common]
-    hot = hot_keys(rows if sample_from is None else sample_from, comparable)
+    hot = _hot_shares(rows if sample_from is None else sample_from, comparable)
     if not hot:
         return rows.join(lookup, keys, how)
-    salts = F.when(F.xxhash64(*comparable).isin(hot), 2 * shuffle_partitions(rows)).otherwise(1)
+    salts = _salt_counts(F.xxhash64(*comparable), hot, shuffle_partitions(rows))
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
