@@ -6,11 +6,13 @@ never grows, and a chain of n nodes takes about log n passes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.skew import skew_join
-from wardbook.scratch import materialize
+from wardbook.scratch import materialize, materialize_alone
 
 
 def lowest_connected(links: DataFrame) -> DataFrame:
@@ -24,11 +26,14 @@ def lowest_connected(links: DataFrame) -> DataFrame:
     )
     edges = materialize(edges.distinct(), "links")
     while not _only_stars(edges):
-        shortened = materialize(_large_star(edges), "links")
-        edges = materialize(_small_star(shortened).distinct(), "links")
+        edges = materialize_alone(links.sparkSession, partial(_contract, edges), "links")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(edges), "links")).distinct()
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -51,7 +51,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     The copy cuts the lineage, outlives lost executors, lets each reader skip the columns it does
     not need, and tells the optimizer its true size.
     """
-    path = scratch_path(df.sparkSession, label)
+    return _copy(df, scratch_path(df.sparkSession, label))
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``compute`` returns, and free all the scratch space that it took."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return _copy(compute(), path)
+
+
+def _copy(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
