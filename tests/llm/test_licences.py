@@ -56,7 +56,9 @@ def test_notices_are_found_on_lines_of_their_own(spark):
 def test_a_catalogue_can_be_a_folder(spark, tmp_path, nothing_is_small):
     folder = deliver(tmp_path, {"House-1.0.txt": "Copyright <year> <name>\nDo us a favour: share."})
     texts = ["(C) 2020 Ana\ndo us a FAVOR - share"] * 2000
-    assert entire(spark, texts, licences.read_catalogue(spark, folder)) == ["House-1.0"] * 2000
+    catalogue = licences.read_catalogue(spark, folder)
+    shuffled = licences.scan(numbered(spark, texts), catalogue, max_broadcast=0).where("line = 0")
+    assert rows_of(shuffled.select("licence")) == [("House-1.0",)] * 2000
 
 
 def test_odd_rows(spark):
@@ -64,6 +66,7 @@ def test_odd_rows(spark):
     entries = [("b", rows[3][1]), ("a", rows[3][1].upper()), ("blank", None), (None, rows[4][1])]
     catalogue = table(spark, "licence string, text string", entries)
     results = licences.scan(documents(spark, rows), catalogue).collect()
-    assert len(results) == 12 and {(r.doc_id, r.licence) for r in results if r.licence} == {(4, "a")}
+    assert len(results) == 12
+    assert {(r.doc_id, r.licence) for r in results if r.licence} == {(4, "a")}
     assert licences.scan(documents(spark, rows), catalogue.limit(0)).count() == 11
     assert licences.scan(documents(spark, []), catalogue).isEmpty()

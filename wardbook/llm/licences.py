@@ -63,9 +63,9 @@ _ASCII_PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum() and chr
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """The short licences and common notices that the library knows, as ``licence`` and ``text``."""
+    """The ``licence`` and ``text`` of the short licences and notices that the library knows."""
     licences, wordings = zip(*known_wordings())
-    return spark.createDataFrame(pa.table({"licence": licences, "text": wordings})).coalesce(1)
+    return spark.createDataFrame(pa.table({"licence": licences, "text": wordings}))
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,23 +74,27 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True).select(name, "value").toDF("licence", "text")
 
 
-def scan(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
+def scan(docs: DataFrame, catalogue: DataFrame, max_broadcast: int = 100_000) -> DataFrame:
     """Look up each entire text, and each of its lines, in a catalogue of ``licence`` and ``text``.
 
     Returns ``doc_id``, ``line``, ``digest`` and ``licence``. Every row of ``docs``, repeated or
     not, has a result with line 0 for its entire text, whose licence is null if it is unknown, as
     an empty text always is. Each line that is a known notice adds a result, counted from line 1.
-    If licences share a wording, the first by name is reported.
+    If licences share a wording, the first by name is reported. A catalogue of more than
+    ``max_broadcast`` wordings is joined by a salted shuffle.
     """
     known = catalogue.select(F.col("licence").cast("string"), whole_text().alias("text")).dropna()
     known = known.mapInArrow(_digests, "licence string, digests array<binary>")
-    known = known.groupBy(F.col("digests")[0].alias("digest")).agg(F.min("licence").alias("licence"))
+    known = known.select(F.col("digests")[0].alias("digest"), "licence")
     known = known.where(F.col("digest") != F.lit(xxhash.xxh3_128_digest(b"")))
-    known = materialize(known.repartition(1), "licences")
+    known = materialize(known.groupBy("digest").agg(F.min("licence").alias("licence")), "licences")
 
     found = texts(docs).drop("text_hash").mapInArrow(_digests, "doc_id long, digests array<binary>")
     found = found.select("doc_id", F.posexplode("digests").alias("line", "digest"))
-    found = skew_join(found, known, ["digest"], "left", spread_by=["doc_id", "line"])
+    if known.count() <= max_broadcast:
+        found = found.join(F.broadcast(known), "digest", "left")
+    else:
+        found = skew_join(found, known, ["digest"], "left", spread_by=["doc_id", "line"])
     found = found.where((F.col("line") == 0) | F.col("licence").isNotNull())
     return found.select("doc_id", "line", F.lower(F.hex("digest")).alias("digest"), "licence")
 
@@ -110,9 +114,12 @@ def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = pc.if_else(is_wording | ~has_wording[of_text.owners], lines, "")
         entire = pc.binary_join(pa.ListArray.from_arrays(split.offsets, counted), "")
 
-        order = np.insert(np.arange(len(lines)), of_text.offsets[:-1], np.arange(len(entire)) + len(lines))
-        digests = _digest(pa.concat_arrays([lines, entire])).take(order)
-        digests = pa.ListArray.from_arrays(pa.array(offsets_of(of_text.lengths + 1), pa.int32()), digests)
+        wholes = len(lines) + np.arange(len(entire))
+        order = np.insert(np.arange(len(lines)), of_text.offsets[:-1], wholes)
+        digests = pa.ListArray.from_arrays(
+            pa.array(offsets_of(of_text.lengths + 1), pa.int32()),
+            _digest(pa.concat_arrays([lines, entire])).take(order),
+        )
         yield batch.drop_columns("text").append_column("digests", digests)
 
 
