@@ -34,7 +34,7 @@ _MIN_ASSIGNED = 12
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{16,})\.[\w-]*\.([\w-]{43,})", re.ASCII)
-_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:(?!-----).)*)-----END \1-----", re.DOTALL)
+_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([^-]*)-----END \1-----")
 # White space, and line breaks as string literals spell them.
 _PEM_LAYOUT = re.compile(r"""\\+[nr]|[\s"']""")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{43,}={0,2}")
@@ -73,7 +73,8 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = batch["text"][row].as_py()
             found = [*_by_pattern(text), *_by_structure(text, _MAX_WRAPPINGS)]
             spans[row] = sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))})
+        listed = pa.array(spans, pa.list_(_SPAN))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "spans": listed})
 
 
 def _by_pattern(text: str) -> Iterator[Span]:
