@@ -1,11 +1,16 @@
 from datetime import date, datetime
+from functools import partial
 
 import pytest
+from dateutil import parser
 from pyspark.sql import functions as F
 
-from tests.support import evaluate, settings
+from tests.support import evaluate, executed_plan, rows_of, settings
 from wardbook.functions import times
 from wardbook.functions.free_form import parse_any_time
+from wardbook.functions.notations import parse_notation
+from wardbook.plans.cleaning import parse_partner_times
+from wardbook.plans.workspace import partner_appointments
 
 UNREADABLE = [
     "invalid_date",
@@ -101,4 +106,61 @@ def test_free_form_times_survive_a_round_trip_through_many_notations(spark):
 def test_free_form_parsing_invents_nothing(spark):
     texts = ["invalid_timestamp", "now", "10:30", "5 Jan", "2026-02-30", "0000-00-00 00:00:00"]
     texts += ["2026-01-05 25:00", "9" * 400, "room 12 or so", "99", "45.5", "-2026", "", None]
+    texts += ["1500.00", "at 100", "1234", "2026", "2026/13/5 9:30", "Jan 5 2026 13:00 pm"]
+    texts += ["January 5 11:49", "2026-01-05 23:59:60", "5 Jan 2026 9:00 10:00", "maybe 5 2026"]
     assert evaluate(spark, parse_any_time, texts) == [None] * len(texts)
+
+
+def test_ambiguous_dates_follow_the_settings(spark):
+    texts = ["Jan 5 68", "Jan 5 69", "02.03.26", "13/2/2026", "2/13/2026", "March 2026"]
+    settled = [datetime(2026, 2, 13)] * 2 + [datetime(2026, 3, 1)]
+    by_default = [datetime(2068, 1, 5), datetime(1969, 1, 5), datetime(2026, 2, 3)]
+    assert evaluate(spark, parse_any_time, texts) == by_default + settled
+    otherwise = [datetime(1968, 1, 5), datetime(1969, 1, 5), datetime(1926, 3, 2)]
+    found = evaluate(spark, partial(parse_any_time, day_first=True, first_year=1900), texts)
+    assert found == otherwise + settled
+
+
+class FixedCentury(parser.parserinfo):
+    def convertyear(self, year: int, century_specified: bool = False) -> int:
+        return year if year >= 100 else 1969 + (year - 1969) % 100
+
+
+def test_partner_times_are_read_natively_as_a_general_parser_reads_them(spark, data_root):
+    def guess(text: str | None) -> datetime | None:
+        """Two different defaults expose a missing year or month."""
+        try:
+            defaults = datetime(2001, 1, 1), datetime(2003, 3, 1)
+            parse = partial(parser.parse, (text or "").upper(), FixedCentury(), ignoretz=True)
+            found = {parse(default=default) for default in defaults}
+        except ValueError:
+            return None
+        return found.pop() if len(found) == 1 else None
+
+    folder = f"{data_root}/sf0.01"
+    raw = partner_appointments(spark, folder).select("line_no", "start_time", "end_time")
+    parsed = parse_partner_times(spark, folder).drop("appointment_id")
+    assert rows_of(parsed) == [(n, guess(start), guess(end)) for n, start, end in rows_of(raw)]
+    assert "Python" not in executed_plan(parsed)
+
+
+@pytest.mark.parametrize(
+    ("notation", "good", "bad"),
+    [
+        ("M/d/yyyy H:mm", " 3/08/2026 0:30 ", ["3/8/2026  0:30", "3/8/26 0:30", "3/8/2026 24:00"]),
+        ("dd.MM.yyyy HH:mm", "08.03.2026 00:30", ["8.03.2026 00:30", "30.02.2026 00:30"]),
+        ("dd.MM.yyyy HH:mm", "08.03.2026 00:30", ["08x03x2026 00:30", "08.03.2026 00:30\n"]),
+        ("MMM d, yyyy h:mm a", "mAR 8, 2026 12:30 am", ["Mar 8, 2026 0:30 AM"]),
+        ("d MMM yyyy HH:mm", "8 MAR 2026 00:30", ["8 Mrz 2026 00:30", "8 March 2026 00:30"]),
+        ("yyyyMMdd'T'HHmmss", "20260308t003000", ["20260308T003060", "00000308T003000", None]),
+    ],
+)
+def test_a_declared_notation_must_match_wholly(spark, notation, good, bad):
+    found = evaluate(spark, lambda text: parse_notation(text, notation), [good, *bad])
+    assert found == [datetime(2026, 3, 8, 0, 30)] + [None] * len(bad)
+
+
+@pytest.mark.parametrize("notation", ["M/d/yy", "yyyy-MM", "M/d/yyyy h:mm", "d d M yyyy"])
+def test_a_notation_that_needs_guessing_is_refused(spark, notation):
+    with pytest.raises(ValueError, match="notation"):
+        parse_notation(F.lit(""), notation)

@@ -2,42 +2,90 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable
 
-from dateutil import parser
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardbook.functions.notations import clock_hour, month_number
 from wardbook.functions.times import parse_time
 
-# Plain quantities, which the parser would take for a year.
-_QUANTITY = r"\A\s*(?:[+-]\d+|\d{1,3})(?:[.,]\d*)?\s*\z"
+_LONGEST = 200
+_MONTH = (
+    "(?:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
+    "|sep(?:t|tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
+)
+# Weekdays, ordinal endings and small words, none of which change the time.
+_FILLER = (
+    r"\b(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?|at|on|of|the)\b\.?"
+    r"|(?<=\d)(?:st|nd|rd|th)\b"
+)
+_COMPACT_CLOCK = r"(?<=\A\d{8})[t ]?(\d\d)(\d\d)(\d\d)?(?!\d)"
+# Hour, minute, seconds, half of the day, and then perhaps a zone.
+_CLOCK = (
+    r"(?:(?<=\d)t|(?<![\d:]))(\d\d?)(?=[:h]\d| ?[ap]\.?m\b)(?:[:h](\d\d?))?"
+    r"(?::(\d\d?(?:\.\d{1,6})?)?(?:(?<=\.\d{6})\d+)?)?(?!\d)(?: ?([ap])\.?m\b\.?)?"
+    r"(?: ?(?:z|utc|gmt|[ecmp][sd]t|ces?t)\b)?(?: ?[+-](?:[01]?\d|2[0-3])(?::?[0-5]\d)?(?!\d))?"
+)
+_YEAR, _DAY, _NAME = r"(?<y>\d{4})", r"(?<d>\d\d?)", f"(?<m>{_MONTH})"
+_ANY_YEAR, _GAP = r"(?<y>\d{4}|\d\d)", r"[ ./,'-]"
+# The shapes of a date, each with its rewriting as year, month and day.
+_DATES = {
+    rf"{_YEAR}(?<m>\d\d)(?<d>\d\d)": "${y} ${m} ${d}",
+    rf"{_YEAR}{_GAP}+(?<m>\d\d?|{_MONTH}){_GAP}+{_DAY}": "${y} ${m} ${d}",
+    rf"{_NAME}{_GAP}*{_DAY}{_GAP}+{_ANY_YEAR}": "${y} ${m} ${d}",
+    rf"{_DAY}{_GAP}*{_NAME}{_GAP}*{_ANY_YEAR}": "${y} ${m} ${d}",
+    rf"{_NAME}{_GAP}*{_YEAR}": "${y} ${m} 1",
+    rf"{_YEAR}[ /-](?<m>{_MONTH}|(?<! )\d\d?)": "${y} ${m} 1",
+    rf"(?<m>\d\d?)[/-]{_YEAR}": "${y} ${m} 1",
+}
+_MONTH_FIRST = rf"(?<m>0?\d|1[0-2])([ ./-]){_DAY}\2{_ANY_YEAR}"
+_DAY_FIRST = rf"{_DAY}([ ./-])(?<m>0?\d|1[0-2])\2{_ANY_YEAR}"
 
 
-def parse_any_time(text: Column) -> Column:
+def parse_any_time(text: Column, day_first: bool = False, first_year: int = 1969) -> Column:
     """Read a time in whatever notation it uses, such as ``5 Jan 2026 3pm`` or ``20260105T1500``.
 
-    An ambiguous date is read month first, a missing month or day is the first, and a zone is
-    dropped in favour of the wall clock. Text without a year, or that is no time at all, becomes
-    null. The agreed notations are read natively; only other text with a digit reaches Python.
+    A date that can be read both ways is read month first, unless ``day_first``. A two-digit year
+    lies in the hundred years from ``first_year``. A missing day is the first, a missing clock is
+    midnight, and a zone is dropped in favour of the wall clock. Text that lacks a year or a
+    month, names no real time, or says anything more becomes null.
     """
+    numeric = (_DAY_FIRST, _MONTH_FIRST) if day_first else (_MONTH_FIRST, _DAY_FIRST)
+    shapes = {**dict.fromkeys(numeric, "${y} ${m} ${d}"), **_DATES}
 
-    def guess(value: str) -> str | None:
-        try:
-            # The parser fills gaps from its default, so two defaults expose a missing year.
-            one, other = (
-                parser.parse(value, default=datetime(year, 1, 1), ignoretz=True)
-                for year in (2000, 2004)
-            )
-        except (ValueError, ArithmeticError):
-            return None
-        return one.isoformat() if one == other else None
-
-    @F.pandas_udf("string")
-    def guess_batch(values):
-        guesses = {value: guess(value) for value in values.dropna().unique()}
-        return values.map(guesses.get, na_action="ignore")
-
-    agreed = parse_time(text)
-    leftover = F.when(agreed.isNull() & text.rlike(r"\d") & ~text.rlike(_QUANTITY), text)
-    return F.coalesce(agreed, guess_batch(leftover).cast("timestamp_ntz"))
+    def tidy(raw: Column) -> Column:
+        words = F.regexp_replace(F.regexp_replace(F.lower(raw), _FILLER, " "), r"(?U)\s+", " ")
+        return F.regexp_replace(F.trim(words), _COMPACT_CLOCK, " $1:$2:$3")
+
+    def date_fields(day: Column) -> Column:
+        anchored = {rf"\A{shape}\z": order for shape, order in shapes.items()}
+        rewritten = (F.when(day.rlike(s), F.regexp_replace(day, s, o)) for s, o in anchored.items())
+        return F.split(F.coalesce(*rewritten), " ")
+
+    def fields(words: Column) -> Column:
+        day = F.btrim(F.array_join(F.split(words, _CLOCK, 2), " "), F.lit(" ,."))
+        clock = F.array([F.regexp_extract(words, _CLOCK, group) for group in range(1, 5)])
+        return F.concat(_let(day, date_fields), clock)
+
+    def assemble(parts: Column) -> Column:
+        year, month, day, hour, minute, seconds, half = (parts[n] for n in range(7))
+        hour, minute, seconds = (F.concat(F.lit("0"), part) for part in (hour, minute, seconds))
+        number = year.cast("int")
+        in_century = first_year + F.pmod(number - first_year, 100)
+        return F.try_make_timestamp_ntz(
+            F.when(F.length(year) == 2, in_century).when(number > 0, number),
+            month_number(month),
+            day.cast("int"),
+            F.when(half == "", hour.cast("int")).otherwise(clock_hour(hour.cast("int"), half)),
+            minute.cast("int"),
+            F.when(seconds.cast("double") < 60, seconds.cast("decimal(8,6)")),
+        )
+
+    leftover = F.when(F.length(text) <= _LONGEST, text)
+    return F.coalesce(parse_time(text), _let(_let(tidy(leftover), fields), assemble))
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]

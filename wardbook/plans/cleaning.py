@@ -13,7 +13,12 @@ from wardbook.functions.free_form import parse_any_time
 from wardbook.functions.times import age_on
 from wardbook.operators import references, rows
 from wardbook.operators.overlaps import flag_overlaps_previous
-from wardbook.plans.workspace import kept_appointments, kept_patients, output_folder
+from wardbook.plans.workspace import (
+    kept_appointments,
+    kept_patients,
+    output_folder,
+    partner_appointments,
+)
 from wardbook.schemas import APPOINTMENTS, LINE_NO, PATIENTS, TREATMENTS, SourceSpec
 from wardbook.scratch import materialize
 from wardbook.sources.extract import read_source, read_sources
@@ -54,8 +59,12 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw appointment row's times, in whatever notation they are written."""
-    times = (parse_any_time(F.col(name)).alias(name) for name in _TIMES)
-    return read_source(spark, data_dir, APPOINTMENTS).select(LINE_NO, "appointment_id", *times)
+    return _free_form_times(read_source(spark, data_dir, APPOINTMENTS))
+
+
+def parse_partner_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times of the partner practices' appointments, whose notations nobody has declared."""
+    return _free_form_times(partner_appointments(spark, data_dir))
 
 
 def visit_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,5 +191,10 @@ def export_processed_csv(
     )
 
 
+def _free_form_times(appointments: DataFrame) -> DataFrame:
+    times = (parse_any_time(F.col(name)).alias(name) for name in _TIMES)
+    return appointments.select(LINE_NO, "appointment_id", *times)
+
+
 def _parsed(spark: SparkSession, data_dir: str, spec: SourceSpec) -> DataFrame:
     return cleaning.parse_values(read_source(spark, data_dir, spec))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +41,7 @@ def kept_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def kept_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_source(spark, data_dir, APPOINTMENTS)
     return cleaning.kept_appointments(raw, kept_patients(spark, data_dir))
+
+
+def partner_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_source(spark, data_dir, replace(APPOINTMENTS, name="partner_appointments"))
