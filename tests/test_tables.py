@@ -1,14 +1,15 @@
 import os
+import shutil
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, table
+from tests.support import deliver, rows_of, table
 from wardbook.scratch import materialize, scratch_path, scratch_scope
 from wardbook.session import in_parallel
-from wardbook.sources.tables import ConcurrentWriteError, Table
+from wardbook.sources.tables import MAX_FOLDERS, ConcurrentWriteError, Table
 
 JAN, FEB, LONG_AGO = date(2026, 1, 1), date(2026, 2, 1), date(1, 1, 1)
 
@@ -72,6 +73,33 @@ def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     assert [folder[-10:] for folder in reopened.unused_folders()] == ["2026-01-01", "2026-02-01"]
 
 
+def test_a_vacuum_frees_only_unused_folders_that_this_process_wrote(spark, tmp_path):
+    Table(spark, tmp_path / "earlier run", "month").replace(dated(spark, (JAN, 1)))
+    folder = shutil.copytree(tmp_path / "earlier run", tmp_path / "facts")
+    deliver(folder, {"notes.txt": "mine", "data/write=mine/notes.txt": "mine"})
+    facts = Table(spark, folder)
+    inherited = facts.folders
+    facts.replace(dated(spark, (JAN, 2), (FEB, 3)))
+    facts.replace_partitions(dated(spark, (JAN, 4)), ["2026-01-01"])
+    assert len(facts.vacuum(keep=1).unused_folders()) == 2
+    assert facts.vacuum().unused_folders() == inherited
+    assert rows_of(facts.read()) == [(JAN, 4), (FEB, 3)]
+
+    facts.reset("month date, id bigint").vacuum()
+    assert len(list(folder.glob("data/*"))) == len(list(folder.rglob("notes.txt"))) == 2
+    with pytest.raises(PermissionError):
+        facts.path.free()
+
+
+def test_small_appends_are_gathered_without_rewriting_the_large_one(spark, tmp_path):
+    numbers = Table(spark, tmp_path).append(spark.range(100_000))
+    [large] = numbers.folders
+    for batch_id in range(MAX_FOLDERS):
+        numbers.append(spark.range(1, numPartitions=1), batch_id).gather_small_folders()
+    assert len(numbers.folders) == 2 and large in numbers.folders
+    assert numbers.append(spark.range(5), 0).read().count() == 100_000 + MAX_FOLDERS
+
+
 def test_scratch_space_is_in_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_path(spark, "test").startswith(shared)

@@ -22,6 +22,7 @@ from wardbook.schemas import (
     TableSpec,
 )
 from wardbook.warehouse import constraints, loading, upkeep
+from wardbook.warehouse.star import Star
 from wardbook.warehouse.store import Warehouse
 
 MONDAY, TUESDAY = datetime(2027, 1, 4), datetime(2027, 1, 5)
@@ -81,6 +82,28 @@ def test_a_batch_acts_like_its_rows_one_by_one(spark, warehouse, update_columns,
     assert rows_of(stored) == [(*key, *expected[key].values()) for key in sorted(expected)]
 
 
+@pytest.mark.parametrize("patients", [20_000, 400_000])
+def test_a_load_rewrites_only_the_ranges_that_hold_its_keys(spark, warehouse, patients):
+    everyone = spark.range(0, patients, 2).toDF("patient_id")
+    before = set(warehouse.upsert(DIM_PATIENT, everyone, MONDAY).inputFiles())
+    batch = table(spark, "patient_id long, gender string", [(5000, "X"), (15_001, "new")])
+    stored = warehouse.upsert(DIM_PATIENT, batch, TUESDAY)
+    assert len(before) > 4 and len(before - set(stored.inputFiles())) == 1
+    written = spark.read.parquet(*set(stored.inputFiles()) - before)
+    assert written.count() == len(range(4096, 9216, 2)) + 1
+    changed = stored.select("patient_id", "gender", "loaded_at").dropna()
+    assert rows_of(changed) == [(5000, "X", MONDAY), (15_001, "new", TUESDAY)]
+    assert stored.count() == patients // 2 + 1
+
+
+def test_rebuilding_and_dropping_free_the_earlier_files(spark, warehouse, data_dir, tmp_path):
+    for _ in range(2):
+        warehouse.restore(Star.from_parquet(spark, data_dir), [DIM_PATIENT])
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(warehouse.read(DIM_PATIENT).inputFiles())
+    warehouse.create()
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
 def test_a_small_batch_merges_like_a_large_one(spark):
     stored = table(spark, "id long, x long", [(n, n) for n in range(5000)])
     batch = table(spark, "id long, x long", [(1, None), (-1, 7)])

@@ -80,3 +80,15 @@ def exact_quotient(total: Column, count: Column) -> Column:
 def rounded_mean(total: Column, count: Column) -> Column:
     """``total / count`` to two decimals, halves away from zero."""
     return F.round(exact_quotient(total, count), 2).cast("decimal(18,2)")
+
+
+def id_range(key: Column) -> Column:
+    """Which range of neighbouring ids a key is stored in. Null lies in the same one as 0.
+
+    Ranges widen with the square root of the id, up to 2^26 ids, so their number and their size
+    both grow slowly: 14 for 200,000 ids, 1,000 for a billion. The numbers wrap at 16,384, which
+    bounds them even for scattered ids.
+    """
+    key = F.coalesce(key, F.lit(0)).cast("bigint")
+    size = F.when(key < 0, F.bitwise_not(key)).otherwise(key)
+    return ((F.floor(F.sqrt(size) / 32) + F.shiftright(size, 26)) % 16_384).cast("int")

@@ -86,12 +86,13 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table."""
+    """A warehouse table, stored by the values of ``partition_by`` or by ranges of ``range_by``."""
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
     partition_by: str | None = None
+    range_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -124,6 +125,7 @@ DIM_PATIENT = TableSpec(
         Field("gender", "string", max_length=10),
         LOADED_AT,
     ),
+    range_by="patient_id",
 )
 DIM_DOCTOR = TableSpec(
     name="dim_doctor",
@@ -143,6 +145,7 @@ DIM_APPOINTMENT = TableSpec(
         Field("overlaps_previous", "boolean", default=False),
         LOADED_AT,
     ),
+    range_by="appointment_id",
 )
 FACT_TREATMENT = TableSpec(
     name="fact_treatment",

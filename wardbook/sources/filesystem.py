@@ -9,6 +9,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. No others are ever removed.
+_claimed: set[str] = set()
+
 
 class FilePath:
     """A path on HDFS, an object store or a local disk."""
@@ -53,12 +56,42 @@ class FilePath:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._text)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def rename(self, name: str) -> None:
         """Give the file another name in its folder. No file may have that name yet."""
-        target = FilePath(self._spark, f"{self._text.rpartition('/')[0]}/{name}")
+        self.move(FilePath(self._spark, f"{self._text.rpartition('/')[0]}/{name}"))
+
+    def move(self, target: FilePath) -> None:
+        """Move the file or folder to a place where nothing is yet."""
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(str(target))
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def claim(self) -> FilePath:
+        """Note that this process is about to make the folder, so that it may free it again."""
+        if self.exists():
+            raise FileExistsError(self._text)
+        _claimed.add(self._text)
+        return self
+
+    @property
+    def is_own(self) -> bool:
+        """Whether this is a folder that this process claimed, or lies directly in one."""
+        return bool(_claimed & {self._text, self._text.rpartition("/")[0]})
+
+    def free(self) -> None:
+        """Remove a folder of this process's own. Any other is refused."""
+        if not self.is_own:
+            raise PermissionError(f"{self} was not made by this process")
+        self._fs.delete(self._path, True)
+        _claimed.discard(self._text)
+
     def make_temporary_folder(self) -> None:
         """Create the folder, to be removed when the process ends. An existing one is left alone."""
         if not self.exists():
@@ -68,10 +101,8 @@ class FilePath:
     @contextmanager
     def borrowed_folder(self) -> Iterator[FilePath]:
         """Create the folder, which must be new, and remove it again when the block ends."""
-        if self.exists():
-            raise FileExistsError(self._text)
-        self._fs.mkdirs(self._path)
+        self.claim().make_folder()
         try:
             yield self
         finally:
-            self._fs.delete(self._path, True)
+            self.free()

@@ -7,23 +7,34 @@ goes to a new folder, and a small numbered file then publishes the folders that
     fact_treatment/versions/00000002.json
 
 A job that stops before that last step leaves the table as it was, and a DataFrame that was read
-earlier keeps its rows. Nothing is deleted; :meth:`Table.unused_folders` tells what can be retired.
+earlier keeps its rows until :meth:`Table.vacuum` frees them. That removes only folders which the
+same process wrote; :meth:`Table.unused_folders` tells what earlier runs have left.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardbook.functions.numbers import id_range
 from wardbook.operators.skew import gather_for_write
 from wardbook.sources.filesystem import FilePath
 
+# A partition in more folders than this is worth gathering.
+MAX_FOLDERS = 8
+
+_ID_RANGE = "id_range"
+_WRITE = re.compile(r"write=\d{8}-[0-9a-f]{8}")
+
 
 class FileFormat(NamedTuple):
     """A Spark data source, with the options for both writing and reading it."""
@@ -48,14 +59,15 @@ class _Version(NamedTuple):
     partition_by: str | None = None
     folders: Sequence[str] = ()
     last_batch_id: int = -1
+    range_by: str | None = None
 
 
 class Table:
     """The table at ``path``, as published when it was opened or last written through here.
 
-    ``partition_by`` and ``file_format`` are needed only to create it. Values of the partition
-    column must read the same in a folder name, as dates and numbers do. A write that names a
-    streaming ``batch_id`` is skipped if the table already holds that batch.
+    Its layout is needed only to create it. It may be partitioned by a column, whose values must
+    read the same in a folder name, as dates and numbers do, or by ranges of the id ``range_by``.
+    A write that names a streaming ``batch_id`` is skipped if the table already holds that batch.
     """
 
     def __init__(
@@ -64,12 +76,14 @@ class Table:
         path: str,
         partition_by: str | None = None,
         file_format: FileFormat = PARQUET,
+        range_by: str | None = None,
     ):
         self.spark = spark
         self.path = FilePath(spark, path)
         self._data = self.path / "data"
         self._versions = self.path / "versions"
-        self._current = _Version(file_format=file_format, partition_by=partition_by)
+        layout = {"partition_by": _ID_RANGE if range_by else partition_by, "range_by": range_by}
+        self._current = _Version(file_format=file_format, **layout)
         if names := self._versions.names():
             self._current = _Version(**json.loads((self._versions / names[-1]).read_text()))
         self._format = FileFormat(*self._current.file_format)
@@ -96,14 +110,10 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of the given ``partitions``."""
-        schema = self.schema
-        folders = [f for f in self.folders if partitions is None or _folder_value(f) in partitions]
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls)
-        reader = self.spark.read.format(self._format.name).options(**self._format.options)
-        rows = reader.schema(schema).option("basePath", str(self._data)).load(folders)
-        return rows.select(schema.names)
+        folders = self._current.folders
+        if partitions is not None:
+            folders = [folder for folder in folders if _folder_value(folder) in partitions]
+        return self._read(folders)
 
     def reset(self, ddl: str) -> Table:
         """Make this an empty table with the given columns, whatever it held."""
@@ -118,9 +128,11 @@ class Table:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Table:
         return self if self._holds(batch_id) else self.stage(rows, ()).publish(batch_id)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> Table:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None
+    ) -> Table:
         """Swap ``partitions`` for ``rows``. The files of all other partitions stay in place."""
-        return self.stage(rows, partitions).publish()
+        return self if self._holds(batch_id) else self.stage(rows, partitions).publish(batch_id)
 
     def stage(
         self,
@@ -137,28 +149,99 @@ class Table:
         if replacing is not None and self.exists:
             kept = [f for f in self._current.folders if _folder_value(f) not in replacing]
             rows = rows.to(self.schema)
-        write = f"{self._next_write()}-{uuid4().hex[:8]}"
-        if self.partition_by:
-            rows = gather_for_write(rows, self.partition_by, sample_from)
-        writer = rows.write.format(self._format.name).options(**self._format.options)
-        writer.save(str(self._data / write), partitionBy=self.partition_by)
-        return self._next_version(rows.schema, kept + self._folders_of(write))
+        return self._next_version(rows.schema, kept + self._write(rows, sample_from))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in: one value for each folder they would fill."""
-        values = rows.select(self.partition_by).distinct()
-        return {row[0] for row in values.select(values[0].cast("string")).collect()}
+        values = rows.select(self._partition.cast("string")).distinct()
+        return {value for (value,) in values.collect()}
+
+    def is_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs in one of ``partitions``."""
+        return self._partition.cast("string").isin(list(partitions))
 
     def compact(self) -> Table:
         """Rewrite a table that many small appends have scattered."""
         rows = self.read()
         return self.replace(rows if self.partition_by else rows.hint("rebalance"))
 
-    def unused_folders(self) -> list[str]:
-        """The folders of earlier versions and abandoned writes, but of no write still under way."""
-        settled = (write for write in self._data.names() if write < self._next_write())
-        written = {str(self._data / f) for write in settled for f in self._folders_of(write)}
-        return sorted(written - set(self.folders))
+    def gather_small_folders(self) -> Table:
+        """Merge the smaller folders of each partition that has over :data:`MAX_FOLDERS`.
+
+        A folder is merged only with others that together are as large, so over all appends each
+        row is rewritten a logarithmic number of times.
+        """
+        partitions, small = defaultdict(list), []
+        for folder in self._current.folders:
+            partitions[folder.partition("/")[2]].append(folder)
+        for folders in (f for f in partitions.values() if len(f) > MAX_FOLDERS):
+            sizes, folders = zip(*sorted(((self._data / f).size(), f) for f in folders))
+            totals = enumerate(accumulate(sizes), 1)
+            fitting = [count for count, total in totals if 2 * sizes[count - 1] <= total]
+            small += folders[: max(fitting, default=0)]
+        if not small:
+            return self
+        rows = self._read(small)
+        merged = self._write(rows if self.partition_by else rows.hint("rebalance"))
+        kept = sorted(set(self._current.folders) - set(small))
+        return self._next_version(self.schema, kept + merged).publish()
+
+    def unused_folders(self, keep: int = 0) -> list[str]:
+        """The folders that neither this version nor the ``keep`` before it need.
+
+        Abandoned writes are among them, but no write that is still under way.
+        """
+        return [str(self._data / folder) for folder in self._unused(keep)]
+
+    def vacuum(self, keep: int = 0) -> Table:
+        """Remove those :meth:`unused_folders` that this process wrote. No other file is touched."""
+        for folder in self._unused(keep, own_only=True):
+            write = self._data / folder.partition("/")[0]
+            (self._data / folder).free()
+            if write.is_own and not write.names():
+                write.free()
+        return self
+
+    def archive_unused(self, archive: str) -> Table:
+        """Move the :meth:`unused_folders` below ``archive``, where they are kept as they are."""
+        for folder in self._unused(keep=0):
+            (self._data / folder).move(FilePath(self.spark, archive) / folder)
+        return self
+
+    def _unused(self, keep: int, own_only: bool = False) -> list[str]:
+        number, needed = self._current.number, set(self._current.folders)
+        for earlier in range(max(number - keep, 1), number):
+            needed.update(json.loads(self._version_file(earlier).read_text())["folders"])
+        writes = (w for w in self._data.names() if _WRITE.fullmatch(w) and w < self._next_write())
+        writes = (write for write in writes if not own_only or (self._data / write).is_own)
+        return sorted({f for write in writes for f in self._folders_of(write) or [write]} - needed)
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        schema = self.schema
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls)
+        reader = self.spark.read.format(self._format.name).options(**self._format.options)
+        reader = reader.schema(schema).option("basePath", str(self._data))
+        return reader.load([str(self._data / folder) for folder in folders]).select(schema.names)
+
+    def _write(self, rows: DataFrame, sample_from: DataFrame | None = None) -> list[str]:
+        write = f"{self._next_write()}-{uuid4().hex[:8]}"
+        if self._current.range_by:
+            rows = rows.withColumn(_ID_RANGE, self._partition).hint("rebalance", _ID_RANGE)
+        elif self.partition_by:
+            rows = gather_for_write(rows, self.partition_by, sample_from)
+        writer = rows.write.format(self._format.name).options(**self._format.options)
+        writer.save(str((self._data / write).claim()), partitionBy=self.partition_by)
+        return self._folders_of(write)
+
+    @property
+    def _partition(self) -> Column:
+        key = self._current.range_by
+        return id_range(F.col(key)) if key else F.col(self.partition_by)
+
+    def _version_file(self, number: int) -> FilePath:
+        return self._versions / f"{number:08d}.json"
 
     def _holds(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self._current.last_batch_id
@@ -178,9 +261,8 @@ class Table:
         return StagedWrite(self, version)
 
     def _publish(self, version: _Version) -> Table:
-        file = self._versions / f"{version.number:08d}.json"
         try:
-            file.create_text(json.dumps(version._asdict()))
+            self._version_file(version.number).create_text(json.dumps(version._asdict()))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.path} has changed; run the job again") from taken
         self._current = version
@@ -200,7 +282,7 @@ class StagedWrite(NamedTuple):
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Save ``rows`` in place of what the table at ``path`` held, and return them as read back."""
-    return Table(rows.sparkSession, path).replace(rows).read()
+    return Table(rows.sparkSession, path).replace(rows).vacuum().read()
 
 
 def _folder_value(folder: str) -> str:

@@ -7,7 +7,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardbook.operators.upsert import absent_rows, merge, net_effect
 from wardbook.schemas import WAREHOUSE_TABLES, TableSpec
@@ -16,6 +15,9 @@ from wardbook.sources.tables import StagedWrite, Table
 from wardbook.warehouse.constraints import conform
 from wardbook.warehouse.star import Star
 
+# The keys of so few partitions are searched without first asking where the batch belongs.
+_FEW_PARTITIONS = 16
+
 
 class Warehouse:
     """The tables below ``root``. Each change to a table is published wholly or not at all."""
@@ -25,7 +27,8 @@ class Warehouse:
         self.root = root
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{spec.name}", spec.partition_by)
+        path = f"{self.root}/{spec.name}"
+        return Table(self.spark, path, spec.partition_by, range_by=spec.range_by)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -39,6 +42,12 @@ class Warehouse:
         """Drop whatever the five tables held and create them empty."""
         for spec in WAREHOUSE_TABLES:
             self.table(spec).reset(spec.ddl)
+        return self.vacuum()
+
+    def vacuum(self, specs: Sequence[TableSpec] = WAREHOUSE_TABLES) -> Warehouse:
+        """Free the files that this process wrote and that no table needs any more."""
+        for spec in specs:
+            self.table(spec).vacuum()
         return self
 
     def create_if_absent(self) -> Warehouse:
@@ -58,7 +67,7 @@ class Warehouse:
             self.table(spec).stage(rows, sample_from=copy[spec]).publish()
 
         in_parallel(self.spark, (partial(restore_table, spec) for spec in specs))
-        return self
+        return self.vacuum(specs)
 
     def upsert(
         self,
@@ -72,8 +81,9 @@ class Warehouse:
 
         Known keys take ``update_columns``, by default all that the batch supplies, and keep
         their ``loaded_at``. The batch has one row per key, unless ``order`` names a column by
-        which its rows apply one after another. Only the partitions that the batch touches are
-        read and written. Constraints are the concern of :mod:`wardbook.warehouse.loading`.
+        which its rows apply one after another. Only the partitions that hold one of its keys are
+        rewritten; all other rows are appended. Constraints are the concern of
+        :mod:`wardbook.warehouse.loading`.
         """
         return self.stage_upsert(spec, batch, loaded_at, update_columns, order).publish().read()
 
@@ -95,15 +105,16 @@ class Warehouse:
             batch = net_effect(batch.select(order, *supplied), spec.key, update_columns, order)
         batch = conform(batch, spec, loaded_at)
 
-        table = self.table(spec)
-        touched = table.partitions_of(batch) & table.partitions if spec.partition_by else None
-        stored = table.read(touched)
+        table = self.table(spec).gather_small_folders()
+        is_wide = table.partition_by and len(table.partitions) > _FEW_PARTITIONS
+        stored = table.read(table.partitions_of(batch) if is_wide else None)
         if not update_columns:
             return table.stage(absent_rows(stored, batch, spec.key), replacing=())
-        if not spec.partition_by:
+        if not table.partition_by:
             return table.stage(merge(stored, batch, spec.key, update_columns))
-        # Rows for a partition that does not exist yet have nothing to be matched with.
-        meets_stored = F.col(spec.partition_by).cast("string").isin(touched)
+
+        touched = table.partitions_of(stored.join(batch, list(spec.key), "left_semi"))
+        stored, meets_stored = table.read(touched), table.is_in(touched)
         merged = merge(stored, batch.where(meets_stored), spec.key, update_columns)
         rows = merged.unionByName(batch.where(~meets_stored))
         return table.stage(rows, replacing=touched, sample_from=stored.unionByName(batch))
