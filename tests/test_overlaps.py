@@ -97,3 +97,15 @@ def test_a_crowd_at_one_time_is_counted_without_listing_its_pairs(spark):
     )
     counts = scheduling.overlap_methods_compared(Star.of(dim_appointment=crowd)).first()
     assert counts.overlapping_pairs == 200_000 * 199_999 // 2
+
+
+def test_enclosed_visits_are_counted_without_listing_their_pairs(spark):
+    """100,000 long visits overlap each other, and enclose as many empty or reversed ones."""
+    nested = spark.range(200_000).selectExpr(
+        "id as appointment_id",
+        "1L as doctor_id",
+        "timestampadd(second, id, timestamp_ntz'2026-01-05') as start_time",
+        "timestampadd(second, if(id < 100000, 300000, -(id % 2)), start_time) as end_time",
+    )
+    counts = scheduling.overlap_methods_compared(Star.of(dim_appointment=nested)).first()
+    assert counts.overlapping_pairs == 100_000 * 99_999 // 2 + 100_000**2

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardbook.analytics.billing import MONEY_TOTAL, billed_appointments
 from wardbook.functions.times import month_of
 from wardbook.operators.ordered import OrderedGroups
-from wardbook.operators.overlaps import overlap_join, timed_bookings
+from wardbook.operators.overlaps import count_enclosing, timed_bookings
 from wardbook.operators.rows import total
 from wardbook.scratch import materialize
 from wardbook.warehouse.star import Star
@@ -66,8 +66,8 @@ def overlap_methods_compared(star: Star) -> DataFrame:
     """Per doctor, what checking only the previous appointment finds, and what it misses.
 
     An appointment overlaps exactly the earlier ones in progress when it starts, so pairs are
-    counted rather than listed. Only empty and reversed appointments, which overlap just those
-    that enclose them, need a join.
+    counted rather than listed. Empty and reversed appointments overlap just those that enclose
+    them, which are counted too.
     """
     bookings = materialize(_bookings(star), "bookings")
     end_of_started = F.when(F.col("is_start"), F.col("end_time"))
@@ -85,7 +85,7 @@ def overlap_methods_compared(star: Star) -> DataFrame:
             total(partners).alias("pairs"),
             F.count_if((partners > 0) & ~adjacent).alias("missed"),
         )
-        .join(_enclosing_counts(bookings), _SLOT, "left")
+        .join(count_enclosing(bookings), _SLOT, "left")
     )
     enclosed_pairs = F.col("enclosing") * F.col("appointments")
     enclosed_missed = F.when(F.col("enclosing") > 0, F.col("appointments") - F.col("adjacent"))
@@ -118,16 +118,3 @@ def _timeline(bookings: DataFrame, sample_from: DataFrame) -> OrderedGroups:
     order = ["at", "is_start", "appointment_id"]
     timeline = OrderedGroups.of(events, ["doctor_id"], order, sample_from)
     return timeline.sum_before("in_progress", step)
-
-
-def _enclosing_counts(bookings: DataFrame) -> DataFrame:
-    """For each empty or reversed time slot, the number of appointments that overlap it."""
-    slots = bookings.groupBy(_SLOT).agg(
-        F.min("appointment_id").alias("appointment_id"), F.count("*").alias("appointments")
-    )
-    slots = materialize(slots, "slots")
-    return (
-        overlap_join(slots, slots.where(~_takes_time()))
-        .groupBy("doctor_id", "later.start_time", "later.end_time")
-        .agg(F.sum("earlier.appointments").alias("enclosing"))
-    )

@@ -88,3 +88,35 @@ def overlap_join(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
     overlap = (second.start_time < first.end_time) & (first.start_time < second.end_time)
     return near.where(follows & overlap).select("doctor_id", "earlier", "later")
+
+
+def count_enclosing(bookings: DataFrame) -> DataFrame:
+    """For each empty or reversed time slot of a doctor, the appointments that are ``enclosing`` it.
+
+    Those begin before both its times and end after both. They are counted without pairs, as in a
+    Fenwick tree. The slots are ranked from the latest back, so those that lie after an
+    appointment's start are the ranks below some k, which fall into one block for each set bit of
+    k. Within a block, a sweep then counts the appointments that end later than each slot.
+    """
+    start, end, is_odd = F.col("start_time"), F.col("end_time"), F.col("is_odd")
+    origin = time_literal(_GRID_ORIGIN)
+    slots = bookings.groupBy(*BOOKING[1:]).agg(
+        F.count("*").alias("appointments"),
+        (start >= end).alias("is_odd"),
+        micros_between(F.least(start, end), origin).alias("opened_ago"),
+        micros_between(F.greatest(start, end), origin).alias("closed_ago"),
+    )
+    latest_first = ["opened_ago", "is_odd", "closed_ago"]
+    ranked = OrderedGroups.of(slots, ["doctor_id"], latest_first, sample_from=bookings)
+    ranked = ranked.sum_before("rank", is_odd.cast("int")).last_before("next", F.when(is_odd, end))
+    ranked = materialize(ranked.rows.where(is_odd | (F.col("next") < end)), "ranked")
+
+    bits = (ranked.agg(F.max("rank")).first()[0] or 1).bit_length()
+    blocks = ranked.withColumn("bit", F.explode(F.lit(list(range(bits)))))
+    blocks = blocks.where((F.bit_get("rank", "bit") == 0) == is_odd).withColumns(
+        {"block": F.expr("shiftright(rank, bit + 1)"), "takes_time": ~is_odd}
+    )
+    swept = OrderedGroups.of(
+        blocks, ["doctor_id", "bit", "block"], ["closed_ago", "takes_time", "opened_ago"]
+    ).sum_before("around", F.when(~is_odd, F.col("appointments")))
+    return swept.rows.where(is_odd).groupBy(*BOOKING[1:]).agg(F.sum("around").alias("enclosing"))
