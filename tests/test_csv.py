@@ -3,15 +3,18 @@
 import csv
 import io
 import math
+import random
 from datetime import date, datetime
 
 import pytest
 from hypothesis import given
 from hypothesis import settings as search
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tests.support import deliver, evaluate, rows_of, settings, table
 from wardbook.sources import csv_archive, csv_files
+from wardbook.sources.csv_quoting import split_fields
 from wardbook.sources.drift import schema_drift
 from wardbook.sources.extract import extract_csv
 from wardbook.sources.tables import Table
@@ -27,12 +30,12 @@ def test_fields_survive_quoting(spark, records):
         text = io.StringIO()
         csv.writer(text).writerow(record)
         lines.append(text.getvalue().removesuffix("\r\n"))
-    assert evaluate(spark, csv_files.split_fields, lines) == records
+    assert evaluate(spark, split_fields, lines) == records
 
 
 def test_a_huge_quoted_field_is_read_whole(spark):
     line = 'a,"' + 'x"",' * 100_000 + '",b'
-    assert evaluate(spark, csv_files.split_fields, [line]) == [["a", 'x",' * 100_000, "b"]]
+    assert evaluate(spark, split_fields, [line]) == [["a", 'x",' * 100_000, "b"]]
 
 
 def test_records_are_read_by_their_own_header(spark, tmp_path):
@@ -75,6 +78,42 @@ def test_quoted_line_breaks_stay_inside_their_record(spark, tmp_path):
     ]
 
 
+def test_a_record_that_breaks_off_in_a_quote_swallows_no_other(spark, tmp_path):
+    names = {3: '"Lee, An', 500: '"Vek, Bo",F', 600: '"\nKral",M', 700: '"odd"ly,F', 1000: '"end'}
+    lines = [f"{n},{names.get(n, 'Ana,F')}" for n in range(1, 1001)]
+    files = {"patients.csv": "\r\n".join(["", "", "id,name,gender", *lines])}
+    delivery = csv_files.read_delivery(spark, deliver(tmp_path, files))
+    found = [row[3:6] for row in rows_of(delivery.records(["id", "name", "gender"]))]
+    unusual = {3: (None, None), 500: ("Vek, Bo", "F"), 600: ("\nKral", "M")}
+    unusual |= {700: (None, None), 1000: (None, None)}
+    assert found == [(str(n), *unusual.get(n, ("Ana", "F"))) for n in range(1, 1001)]
+    assert rows_of(delivery.broken.select("file_name", "line_in_file", "raw_text")) == [
+        ("patients.csv", 6, '3,"Lee, An'),
+        ("patients.csv", 704, '700,"odd"ly,F'),
+        ("patients.csv", 1004, '1000,"end'),
+    ]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("width", [1, 3])
+def test_records_that_span_lines_are_read_across_splits(spark, tmp_path, width):
+    rng, header = random.Random(width), list("abc"[:width])
+    rows = [tuple("".join(rng.choices('",\n\n\rx', k=3)) for _ in header) for _ in range(2000)]
+    text = io.StringIO()
+    csv.writer(text).writerows([header, *rows])
+    folder = deliver(tmp_path, {"patients.csv": text.getvalue()})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert csv_files.scan_lines(spark.read, folder).select("offset").distinct().count() > 4
+        delivery = csv_files.read_delivery(spark, folder)
+    assert [row[3:-1] for row in rows_of(delivery.records(header))] == rows
+    assert delivery.broken.isEmpty()
+
+
+def test_a_file_without_line_feeds_is_refused(spark, tmp_path):
+    with pytest.raises(PySparkException, match="patients.csv does not end its lines"):
+        csv_files.read_delivery(spark, deliver(tmp_path, {"patients.csv": "id\r1\r2\r"}))
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_long_file_is_laid_out_as_headed_parts_that_keep_every_place(spark, tmp_path):
     name = "../long file é%~41*=.csv"
@@ -82,7 +121,7 @@ def test_a_long_file_is_laid_out_as_headed_parts_that_keep_every_place(spark, tm
     csv_archive.lay_out(table(spark, LINES, lines), str(tmp_path), lines_per_part=200)
     parts = list(tmp_path.rglob("part-*"))
     assert [part.read_text().split("\n")[0] for part in parts] == ["line_no,id"] * 5
-    delivery = csv_archive.parse_laid_out(csv_archive.scan_laid_out(spark.read, str(tmp_path)))
+    delivery = csv_archive.parse_laid_out(csv_files.scan_lines(spark.read, str(tmp_path)))
     assert rows_of(delivery.records(["id"]).drop("is_incomplete")) == lines[1:]
 
 

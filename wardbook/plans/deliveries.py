@@ -1,4 +1,4 @@
-"""Reading and checking the archived CSV delivery."""
+"""Reading and checking CSV deliveries."""
 
 from __future__ import annotations
 
@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import key_status, parse_key
-from wardbook.schemas import APPOINTMENTS, LINE_NO
-from wardbook.scratch import scratch_path
+from wardbook.operators.ordered import OrderedGroups
+from wardbook.plans.workspace import output_folder
+from wardbook.schemas import APPOINTMENTS, LINE_NO, SourceSpec
+from wardbook.scratch import materialize, scratch_path
 from wardbook.sources import csv_archive
-from wardbook.sources.csv_files import Delivery
+from wardbook.sources.csv_files import Delivery, read_delivery, scan_lines
 from wardbook.sources.drift import ALL_COLUMNS, schema_drift
+from wardbook.sources.extract import from_text
+from wardbook.sources.tables import publish
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> Delivery:
     """Lay the archived delivery out as CSV files in scratch space, and read those."""
     folder = scratch_path(spark, "delivery")
     csv_archive.lay_out(csv_archive.read_archive(spark, data_dir), folder)
-    return csv_archive.parse_laid_out(csv_archive.scan_laid_out(spark.read, folder))
+    return csv_archive.parse_laid_out(scan_lines(spark.read, folder))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +45,22 @@ def nullable_int_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_key(text).alias("patient_id"),
         key_status(text).alias("status"),
     )
+
+
+def recover_records(
+    spark: SparkSession, folder: str, spec: SourceSpec, output_dir: str | None = None
+) -> DataFrame:
+    """Every record of a source in a folder of CSV files, numbered, and whether it ``is_broken``.
+
+    The broken ones are also saved as ``broken_records``, with their file, line and raw text.
+    """
+    delivery = read_delivery(spark, folder)
+    broken = publish(delivery.broken, f"{output_folder(spark, output_dir)}/broken_records")
+    records = materialize(delivery.records(list(spec.columns), spec.name), "records")
+    in_order = OrderedGroups.of(records, ["source_name"], [LINE_NO])
+    numbered = in_order.sum_before("earlier", F.lit(1)).rows
+    return numbered.join(broken.select(LINE_NO, "raw_text"), LINE_NO, "left").select(
+        (F.col("earlier") + 1).alias("record_no"),
+        *(from_text(F.col(name), kind).alias(name) for name, kind in spec.columns.items()),
+        F.col("raw_text").isNotNull().alias("is_broken"),
+    )

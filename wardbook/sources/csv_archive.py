@@ -6,14 +6,14 @@ is its header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from wardbook.operators.skew import shuffle_partitions, skew_join
 from wardbook.schemas import LINE_NO
 from wardbook.scratch import materialize
-from wardbook.sources.csv_files import FILE, Delivery, scan_lines, split_fields
+from wardbook.sources.csv_files import FILE, Delivery
+from wardbook.sources.csv_quoting import split_fields
 
 _DDL = "line_no bigint, source_name string, file_name string, line_text string"
 _MIN_LINES_PER_PART = 20_000
@@ -64,13 +64,8 @@ def lay_out(lines: DataFrame, folder: str, lines_per_part: int | None = None) ->
     ordered.drop(LINE_NO).write.mode("append").partitionBy(*FILE, "part").text(folder)
 
 
-def scan_laid_out(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines that :func:`lay_out` wrote. A carriage return inside one does not end it."""
-    return scan_lines(reader.option("lineSep", "\n"), folder)
-
-
 def parse_laid_out(lines: DataFrame) -> Delivery:
-    """Parse the output of :func:`scan_laid_out`, restoring file names and line numbers."""
+    """Parse the scanned lines that :func:`lay_out` wrote, restoring file names and line numbers."""
     number = F.substring_index("line_text", ",", 1)
     text = F.substr("line_text", F.length(number) + 2)
     is_header = number == LINE_NO

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import is_number, parse_integer
+from wardbook.operators.types import COLUMN_MISSING
 from wardbook.sources.csv_files import FILE, Delivery
 
-COLUMN_MISSING = "COLUMN MISSING"
-
 # The types agreed for each source's columns; "|" separates alternatives.
 AGREED_TYPES = {
     "patients": {
@@ -39,13 +38,20 @@ ALL_COLUMNS = tuple(dict.fromkeys(name for types in AGREED_TYPES.values() for na
 _WIDENING_TYPES = ["int64", "float64", "string"]
 
 
-def schema_drift(delivery: Delivery) -> DataFrame:
+def value_types() -> Column:
+    """The narrowest type of each of a record's texts, as the struct ``types``."""
+    return F.struct([_narrowest_type(F.col(n)).alias(n) for n in ALL_COLUMNS]).alias("types")
+
+
+def schema_drift(delivery: Delivery, typed: DataFrame | None = None) -> DataFrame:
     """One row for each agreed column that a file with records lacks or fills with another type.
 
     A column's type is the narrowest that holds all its values, and int64 cannot hold a null.
+    A table that has each record's file and :func:`value_types` already can be given as ``typed``.
     """
-    needed = [F.max(_narrowest_type(F.col(name))).alias(name) for name in ALL_COLUMNS]
-    profiles = delivery.records(ALL_COLUMNS).groupBy(*FILE).agg(*needed)
+    if typed is None:
+        typed = delivery.records(ALL_COLUMNS).select(*FILE, value_types())
+    profiles = typed.groupBy(*FILE).agg(*(F.max(f"types.{n}").alias(n) for n in ALL_COLUMNS))
     headers = delivery.files.groupBy(*FILE).agg(F.min("header").alias("header"))
     findings = [
         F.struct(

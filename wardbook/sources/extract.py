@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import parse_key, parse_number
+from wardbook.operators.types import COLUMN_MISSING
 from wardbook.schemas import LINE_NO, SOURCES, SourceSpec
 from wardbook.scratch import materialize
-from wardbook.session import in_parallel
-from wardbook.sources.csv_files import Delivery
-from wardbook.sources.drift import ALL_COLUMNS, COLUMN_MISSING, schema_drift
+from wardbook.sources.csv_files import FILE, Delivery
+from wardbook.sources.drift import ALL_COLUMNS, schema_drift, value_types
 from wardbook.sources.file_order import number_rows, with_split
 
 
@@ -43,10 +43,11 @@ class TypeMismatch(NamedTuple):
 
 
 class Extract(NamedTuple):
-    """Raw rows in their declared types, and the columns that did not arrive that way."""
+    """Raw rows in their declared types, and the columns and records that did not arrive well."""
 
     sources: Sources
     mismatches: tuple[TypeMismatch, ...] = ()
+    broken_records: DataFrame | None = None
 
 
 def read_source(spark: SparkSession, data_dir: str, spec: SourceSpec) -> DataFrame:
@@ -74,33 +75,37 @@ def extract_parquet(spark: SparkSession, data_dir: str) -> Extract:
             if actual != expected:
                 mismatches.append(TypeMismatch(spec.name, name, expected, actual))
                 text = (F.col(name) if name in found else F.lit(None)).cast("string")
-                table = table.withColumn(name, _from_text(text, expected))
+                table = table.withColumn(name, from_text(text, expected))
         tables.append(table.select(LINE_NO, *spec.columns))
     return Extract(Sources(*tables), tuple(mismatches))
 
 
 def extract_csv(delivery: Delivery) -> Extract:
-    """Type a delivery's records. An id that is not whole, or a bad number, becomes null.
-
-    The text is parsed into a columnar copy, which the later stages read instead.
-    """
+    """Type a delivery's records. The text is parsed once, into a copy that later stages read."""
     types = {name: data_type for spec in SOURCES for name, data_type in spec.columns.items()}
-    typed = delivery.records(ALL_COLUMNS).select(
-        LINE_NO, "source_name", *(_from_text(F.col(n), types[n]).alias(n) for n in ALL_COLUMNS)
-    )
+    values = (from_text(F.col(name), types[name]).alias(name) for name in ALL_COLUMNS)
+    typed = delivery.records(ALL_COLUMNS).select(LINE_NO, *FILE, *values, value_types())
+    records = materialize(typed, "records")
     # At most one row for each agreed column and kind of drift, however many files there are.
-    drift = schema_drift(delivery).select(*TypeMismatch._fields).distinct()
-    records, drifted = in_parallel(
-        typed.sparkSession, [lambda: materialize(typed, "records"), drift.collect]
-    )
+    drift = schema_drift(delivery, records).select(*TypeMismatch._fields).distinct().collect()
     tables = (
         records.where(F.col("source_name") == spec.name).select(LINE_NO, *spec.columns)
         for spec in SOURCES
     )
-    return Extract(Sources(*tables), tuple(sorted(TypeMismatch(*row) for row in drifted)))
+    return Extract(Sources(*tables), tuple(sorted(map(TypeMismatch._make, drift))), delivery.broken)
+
+
+def followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two tables of one source as one, with the lines of ``second`` numbered after the others."""
+    last = first.agg(F.max(LINE_NO)).first()[0] or 0
+    low, high = (bound or 0 for bound in second.agg(F.min(LINE_NO), F.max(LINE_NO)).first())
+    numbers = F.col(LINE_NO).cast("decimal(19,0)") - low + last + 1
+    fits = high - low + last + 1 < 2**63
+    return first.unionByName(second.withColumn(LINE_NO, numbers.cast("long") if fits else numbers))
 
 
-def _from_text(text: Column, data_type: str) -> Column:
+def from_text(text: Column, data_type: str) -> Column:
+    """A source column's value. An id that is not whole, or a bad number, becomes null."""
     if data_type == "bigint":
         return parse_key(text)
     return parse_number(text) if data_type == "double" else text

@@ -9,36 +9,39 @@ from pyspark.sql import functions as F
 
 from wardbook.schemas import LINE_NO, SOURCES, SourceSpec
 from wardbook.session import in_parallel
-from wardbook.sources.csv_archive import parse_laid_out, scan_laid_out
+from wardbook.sources.csv_archive import parse_laid_out
 from wardbook.sources.csv_files import FILE, Delivery, parse_lines, scan_lines
 from wardbook.streaming.feed_job import FeedJob, watch_files
 
 _COUNTS = ("record_count", "incomplete_records")
+_BROKEN = "source_name string, file_name string, line_in_file bigint, raw_text string"
 _LEDGER = "source_name string, file_name string, record_count bigint, incomplete_records bigint"
 
 
 class CsvIngest(FeedJob):
     """Appends each record of the files in ``inbox`` to its source's landing table, as text.
 
-    A ledger lists every file with its records and incomplete records. Files must appear whole
-    and hold one record per line. Their lines are numbered batch by batch, so records are in order
+    A ledger lists every file with its records and incomplete records, and another table the broken
+    ones. Files must appear whole. Their lines are numbered batch by batch, so records are in order
     by ``batch_id`` and then ``line_no``. Files ``laid_out`` from an archive keep its numbers.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, laid_out: bool = False):
         super().__init__(spark, folder)
         self._inbox = inbox
-        self._scan = scan_laid_out if laid_out else scan_lines
         self._parse = parse_laid_out if laid_out else parse_lines
         self.landing = {spec: self.table(spec.name, _landing_ddl(spec)) for spec in SOURCES}
+        self.broken = self.table("broken_records", _BROKEN)
         self.ledger = self.table("ledger", _LEDGER)
 
     def stream(self) -> DataFrame:
-        return self._scan(watch_files(self.spark), self._inbox)
+        return scan_lines(watch_files(self.spark), self._inbox)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         delivery = self._parse(batch)
         in_parallel(self.spark, (partial(self._land, s, delivery, batch_id) for s in SOURCES))
+        if delivery.broken is not None:
+            self.broken.append(delivery.broken, batch_id)
         # A file is listed only once its records have landed.
         self.ledger.append(_ledger_entries(delivery), batch_id)
 
