@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import BOOKINGS, assert_matches_sql, at, deliver, rows_of, source, table
 from wardbook.plans import feeds, feeds_sql
-from wardbook.schemas import APPOINTMENTS, LINE_NO, TREATMENTS
+from wardbook.schemas import APPOINTMENTS, LINE_NO, PATIENTS, TREATMENTS
 from wardbook.sources.tables import Table
 from wardbook.streaming.feed_job import STATE_DEFAULTS, FeedJob
 from wardbook.streaming.landing import CsvIngest
@@ -112,6 +112,75 @@ def test_a_running_job_alerts_as_soon_as_a_pair_is_complete(spark, tmp_path):
     assert alerts == [[], [(7, 3, 5)], [(7, 3, 5)]]
 
 
+@pytest.fixture
+def rows_read(monkeypatch) -> list[int]:
+    """The rows of every table, or part of one, that is opened from now on."""
+    counts, read = [], Table._read
+
+    def read_and_count(table, folders):
+        counts.append((rows := read(table, folders)).count())
+        return rows
+
+    monkeypatch.setattr(Table, "_read", read_and_count)
+    return counts
+
+
+def reads_by_batch(job: FeedJob, replays: list[Replay], rows_read: list[int]) -> list[int]:
+    totals = []
+    while all([replay.deliver() for replay in replays]):
+        rows_read.clear()
+        job.catch_up()
+        totals.append(sum(rows_read))
+    return totals
+
+
+def test_fact_batches_read_no_history_and_released_treatments_leave(spark, tmp_path, rows_read):
+    """Each batch releases the 50 treatments of the one before, and reads them again to go."""
+    ids = [n // 50 * 10**6 + n for n in range(250)]
+    visits = source(spark, APPOINTMENTS, [(n, 1, 7, *JANUARY) for n in ids[:200]])
+    bills = source(spark, TREATMENTS, [(n, n, "A", 5.0, 2.5) for n in ids[50:]])
+    replays = [Replay(rows, LINE_NO, deliveries=4) for rows in (visits, bills)]
+    patients = spark.range(2).toDF("patient_id")
+    job = FactLoad(replays[0].feed, replays[1].feed, patients, str(tmp_path))
+    assert reads_by_batch(job, replays, rows_read) == [0, 100, 100, 100]
+    assert (job.result().count(), job.early.read().count()) == (150, 50)
+    assert len(job.early.unused_folders()) == job.kept_versions
+
+
+def test_a_late_booking_does_not_pull_in_the_time_in_between(spark, tmp_path, rows_read):
+    hours = [n // 50 * 24 * 365 + n % 50 for n in range(199)] + [0.5]
+    rows = [(n, 7, at(hour), at(hour + 1)) for n, hour in enumerate(hours)]
+    replay = Replay(table(spark, BOOKINGS, rows), "appointment_id", deliveries=4)
+    job = OverlapAlerts(replay.feed, str(tmp_path))
+    assert reads_by_batch(job, [replay], rows_read) == [0, 0, 0, 50]
+    assert rows_of(job.result()) == [(7, 0, 199), (7, 1, 199)]
+
+
+def test_a_backfill_resumes_from_its_output_folder(spark, awkward_dir, tmp_path, monkeypatch):
+    deliver_next, delivered = Replay.deliver, []
+
+    def stop_after_one(replay):
+        if delivered:
+            raise InterruptedError
+        delivered.append(deliver_next(replay))
+        return True
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Replay, "deliver", stop_after_one)
+        feeds.stream_upsert_patients(spark, awkward_dir, str(tmp_path))
+    resumed = feeds.stream_upsert_patients(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(resumed, feeds_sql.STREAM_UPSERT_PATIENTS, awkward_dir)
+
+
+def test_landing_reads_quotes_as_a_batch_run_does(spark, tmp_path):
+    files = {"patients/p.csv": 'patient_id,patient_name\n1,"A\nB"\n2,"cut\n3,C\n'}
+    job = CsvIngest(spark, deliver(tmp_path / "inbox", files), f"{tmp_path}/job")
+    job.catch_up()
+    landed = job.landing[PATIENTS].read().select("patient_id", "patient_name")
+    assert rows_of(landed) == [("1", "A\nB"), ("2", None), ("3", "C")]
+    assert rows_of(job.broken.read()) == [("patients", "p.csv", 4, '2,"cut')]
+
+
 def test_plain_files_land_once_however_old_they_are(spark, tmp_path):
     arrivals = [
         {"treatments/b.csv": "cost,treatment_id\n1.5,1\n\nNA,2\n"},

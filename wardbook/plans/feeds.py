@@ -1,98 +1,115 @@
 """The streaming jobs, backfilled from the data folder.
 
 The tables arrive in ``deliveries`` portions. After each, the job resumes from its saved progress.
+Inboxes, progress and tables lie in ``output_dir``, so a new process that is given the same one,
+and the same number of deliveries, goes on where a stopped one left off.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.plans.workspace import RUN_TIME, kept_patients, warehouse_copy
-from wardbook.schemas import APPOINTMENTS, DIM_PATIENT, LINE_NO, PATIENTS, TREATMENTS
-from wardbook.scratch import materialize, scratch_path
+from wardbook.plans.workspace import RUN_TIME, kept_patients, output_folder
+from wardbook.schemas import APPOINTMENTS, DIM_PATIENT, LINE_NO, PATIENTS, TREATMENTS, SourceSpec
+from wardbook.scratch import materialize
 from wardbook.sources.csv_archive import lay_out, read_archive
 from wardbook.sources.csv_files import FILE
 from wardbook.sources.extract import read_source
 from wardbook.streaming.landing import CsvIngest
 from wardbook.streaming.loads import FactLoad, PatientUpserts, TreatmentDedup
 from wardbook.streaming.monitors import MonthlyVisits, OverlapAlerts, QualityCounts
-from wardbook.streaming.replay import DELIVERIES, Replay, backfill, new_inbox, portions
+from wardbook.streaming.replay import DELIVERIES, Inbox, Replay, backfill, portions
 from wardbook.warehouse.star import Star
+from wardbook.warehouse.store import Warehouse
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Land the CSV delivery as its files arrive, and give the ledger of those files."""
-    lines = read_archive(spark, data_dir)
-    inbox = new_inbox(lines)
-    job = CsvIngest(spark, inbox, scratch_path(spark, "landing"), laid_out=True)
-    for whole_files in portions(lines, F.hash(*FILE), deliveries):
-        lay_out(whole_files, inbox)
+    folder, lines = output_folder(spark, output_dir), read_archive(spark, data_dir)
+    inbox = Inbox(spark, f"{folder}/inbox")
+    job = CsvIngest(spark, str(inbox), folder, laid_out=True)
+    for number, whole_files in enumerate(portions(lines, F.hash(*FILE), deliveries)):
+        inbox.receive(number, partial(lay_out, whole_files))
         job.catch_up()
     return job.result()
 
 
 def stream_quality_counts(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Follow the appointment feed's nulls, bad literals and duplicates."""
-    appointments = Replay(read_source(spark, data_dir, APPOINTMENTS), LINE_NO, deliveries)
-    job = QualityCounts(appointments.feed, scratch_path(spark, "quality"))
-    return backfill(job, [appointments])
+    folder = output_folder(spark, output_dir)
+    appointments = _replay(spark, data_dir, APPOINTMENTS, folder, deliveries)
+    return backfill(QualityCounts(appointments.feed, folder), [appointments])
 
 
 def stream_dedup_treatments(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Pass on the first row of each treatment in the feed."""
-    treatments = Replay(read_source(spark, data_dir, TREATMENTS), LINE_NO, deliveries)
-    job = TreatmentDedup(treatments.feed, scratch_path(spark, "treatments"))
-    return backfill(job, [treatments])
+    folder = output_folder(spark, output_dir)
+    treatments = _replay(spark, data_dir, TREATMENTS, folder, deliveries)
+    return backfill(TreatmentDedup(treatments.feed, folder), [treatments])
 
 
 def stream_monthly_visits(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep the monthly counts of kept appointments current."""
-    appointments = Replay(read_source(spark, data_dir, APPOINTMENTS), LINE_NO, deliveries)
-    patients = _kept_patient_ids(spark, data_dir)
-    job = MonthlyVisits(appointments.feed, patients, scratch_path(spark, "visits"))
+    folder = output_folder(spark, output_dir)
+    appointments = _replay(spark, data_dir, APPOINTMENTS, folder, deliveries)
+    job = MonthlyVisits(appointments.feed, _kept_patient_ids(spark, data_dir), folder)
     return backfill(job, [appointments])
 
 
 def stream_upsert_patients(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Apply the patient feed's usable records to a copy of the patient dimension."""
-    patients = Replay(read_source(spark, data_dir, PATIENTS), LINE_NO, deliveries)
-    folder = scratch_path(spark, "patients")
-    warehouse = warehouse_copy(spark, data_dir, folder, [DIM_PATIENT])
+    folder = output_folder(spark, output_dir)
+    patients = _replay(spark, data_dir, PATIENTS, folder, deliveries)
+    warehouse = Warehouse(spark, f"{folder}/warehouse")
+    if not warehouse.table(DIM_PATIENT).exists:
+        warehouse.restore(Star.from_parquet(spark, data_dir), [DIM_PATIENT])
     return backfill(PatientUpserts(patients.feed, warehouse, folder, lambda: run_time), [patients])
 
 
 def stream_load_facts(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Match the treatment feed with the appointment feed, and store the facts by month."""
-    appointments = Replay(read_source(spark, data_dir, APPOINTMENTS), LINE_NO, deliveries)
-    treatments = Replay(read_source(spark, data_dir, TREATMENTS), LINE_NO, deliveries)
-    patients = _kept_patient_ids(spark, data_dir)
-    job = FactLoad(appointments.feed, treatments.feed, patients, scratch_path(spark, "facts"))
+    folder = output_folder(spark, output_dir)
+    appointments = _replay(spark, data_dir, APPOINTMENTS, folder, deliveries)
+    treatments = _replay(spark, data_dir, TREATMENTS, folder, deliveries)
+    job = FactLoad(appointments.feed, treatments.feed, _kept_patient_ids(spark, data_dir), folder)
     return backfill(job, [appointments, treatments])
 
 
 def stream_overlap_alerts(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Raise an alert for each double booking as the stored appointments come in."""
+    folder = output_folder(spark, output_dir)
     stored = Star.from_parquet(spark, data_dir).appointments
-    appointments = Replay(stored, "appointment_id", deliveries)
-    job = OverlapAlerts(appointments.feed, scratch_path(spark, "alerts"))
-    return backfill(job, [appointments])
+    appointments = Replay(stored, "appointment_id", deliveries, f"{folder}/inbox")
+    return backfill(OverlapAlerts(appointments.feed, folder), [appointments])
+
+
+def _replay(
+    spark: SparkSession, data_dir: str, spec: SourceSpec, folder: str, deliveries: int
+) -> Replay:
+    rows = read_source(spark, data_dir, spec)
+    return Replay(rows, LINE_NO, deliveries, f"{folder}/inbox/{spec.name}")
 
 
 def _kept_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,11 +34,17 @@ class FeedJob(ABC):
 
     A new job on the same folder resumes where the last one stopped. Spark then repeats the
     unfinished batch, and each table skips it if it already has it, so no row is lost or doubled.
+
+    After each batch, the tables' small folders are merged, and the files that the job wrote are
+    freed unless one of the last ``kept_versions`` before the current one still needs them.
     """
 
+    kept_versions = 1
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[Table] = []
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -67,8 +73,11 @@ class FeedJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
-    def table(self, name: str, ddl: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", partition_by).create_if_absent(ddl)
+    def table(self, name: str, ddl: str, **layout: str) -> Table:
+        """Open or create one of the job's tables, and take over its upkeep."""
+        table = Table(self.spark, f"{self.folder}/{name}", **layout).create_if_absent(ddl)
+        self._tables.append(table)
+        return table
 
     def _apply_copy(self, batch: DataFrame, batch_id: int) -> None:
         """Reading a batch updates the stream's state, so it is read just once, into a copy."""
@@ -76,6 +85,8 @@ class FeedJob(ABC):
             path = scratch_path(self.spark, "batch")
             batch.write.parquet(path)
             self.apply(self.spark.read.schema(batch.schema).parquet(path), batch_id)
+        for table in self._tables:
+            table.gather_small_folders().vacuum(self.kept_versions)
 
 
 @contextmanager

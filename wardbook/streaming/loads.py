@@ -64,6 +64,7 @@ class PatientUpserts(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(fits_limits(batch, DIM_PATIENT) & F.col("patient_id").isNotNull())
         self._warehouse.upsert(DIM_PATIENT, usable, self._clock(), order=LINE_NO)
+        self._warehouse.table(DIM_PATIENT).vacuum(self.kept_versions)
 
     def result(self) -> DataFrame:
         return self._warehouse.read(DIM_PATIENT)
@@ -74,7 +75,8 @@ class FactLoad(FeedJob):
 
     A stream-to-stream join would hold every treatment for ever, and those of a standing
     appointment all in one task. Here only treatments that come before their appointment are set
-    aside. An appointment is new just once, so it releases them just once.
+    aside, until it comes. They and the appointments are stored by ranges of appointment ids, and
+    a batch reads only the ranges that it mentions.
 
     ``patients`` are the kept patients, with one row per id.
     """
@@ -89,9 +91,11 @@ class FactLoad(FeedJob):
         self._appointments = appointments
         self._treatments = treatments
         self._patients = patients.select("patient_id", F.lit(True).alias("has_patient"))
-        self.visits = self.table("visits", f"appointment_id bigint, {self._VISIT}, is_kept boolean")
-        self.early = self.table("early_treatments", self._TREATMENT)
-        self.facts = self.table("facts", f"{self._TREATMENT}, {self._VISIT}", "treatment_month")
+        visit = f"appointment_id bigint, {self._VISIT}, is_kept boolean"
+        fact = f"{self._TREATMENT}, {self._VISIT}"
+        self.visits = self.table("visits", visit, range_by="appointment_id")
+        self.early = self.table("early_treatments", self._TREATMENT, range_by="appointment_id")
+        self.facts = self.table("facts", fact, partition_by="treatment_month")
 
     def stream(self) -> DataFrame:
         """The first rows of both feeds, told apart by ``is_treatment``."""
@@ -117,19 +121,25 @@ class FactLoad(FeedJob):
         return first_arrivals(both, "is_treatment", "id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new_visits = self._mark_kept(batch.where(~F.col("is_treatment")))
+        new_visits = materialize(self._mark_kept(batch.where(~F.col("is_treatment"))), "visits")
         treatments = batch.where(F.col("is_treatment") & F.col("is_complete")).select(
             F.col("id").alias("treatment_id"), "appointment_id", "treatment_type", "cost"
         )
         treatments = treatments.where(F.col("appointment_id").isNotNull())
         wanted = treatments.select("appointment_id").distinct()
-        all_visits = self.visits.append(new_visits, batch_id).read()
-        known = all_visits.join(wanted, "appointment_id", "left_semi")
-
+        self.visits.append(new_visits, batch_id)
+        near = self.visits.read(self.visits.partitions_of(treatments))
+        known = near.join(wanted, "appointment_id", "left_semi")
         matched = materialize(self._match(treatments, known, "left"), "matched")
-        released = self._match(self.early.read(), new_visits, "inner")
+
+        waiting = self.early.read(self.early.partitions_of(new_visits))
+        released = materialize(self._match(waiting, new_visits, "inner"), "released")
+        # Facts go first: once the released treatments have left, a replay would not find them.
         self.facts.append(matched.unionByName(released).where("is_kept"), batch_id)
-        self.early.append(matched.where(F.col("is_kept").isNull()), batch_id)
+        settled = self.early.partitions_of(released)
+        staying = self._match(self.early.read(settled), new_visits, "left_anti")
+        unmatched = matched.where(F.col("is_kept").isNull()).select(staying.columns)
+        self.early.replace_partitions(staying.union(unmatched), settled, batch_id)
 
     def result(self) -> DataFrame:
         return self.facts.read().select(

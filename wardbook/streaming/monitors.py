@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.etl import cleaning, measures
@@ -16,6 +16,9 @@ from wardbook.scratch import materialize
 from wardbook.streaming.arrivals import first_arrivals, is_new, with_batch_time
 from wardbook.streaming.feed_job import FeedJob
 
+# The widths of the grids in which bookings are stored. The last one holds any two times.
+_CELL_DAYS = [32 * 8**grid for grid in range(9)]
+
 
 class QualityCounts(FeedJob):
     """Publishes the raw appointment feed's null, bad-literal and duplicate counts per batch."""
@@ -102,12 +105,15 @@ class OverlapAlerts(FeedJob):
 
     The feed has parsed times and may come in any order. Only an id's first row counts; without a
     ``line_no`` to say which that is, repeats must be copies.
+
+    A booking is stored in the cell where it begins, in the finest of several grids of days whose
+    cells are as long as it is. A batch reads only the cells that can reach into its own bookings.
     """
 
     def __init__(self, appointments: DataFrame, folder: str):
         super().__init__(appointments.sparkSession, folder)
         self._feed = appointments
-        self.bookings = self.table("bookings", self.stream().schema.toDDL())
+        self.bookings = self.table("bookings", self.stream().schema.toDDL(), partition_by="cell")
         self.alerts = self.table(
             "alerts", "doctor_id bigint, appointment_1 bigint, appointment_2 bigint"
         )
@@ -116,8 +122,9 @@ class OverlapAlerts(FeedJob):
         place = F.col(LINE_NO) if LINE_NO in self._feed.columns else F.lit(0)
         rows = self._feed.select(*BOOKING, place.alias(LINE_NO))
         bookings = timed_bookings(first_arrivals(rows, APPOINTMENTS.key))
-        # Parquet scans skip old bookings by a date, but cannot by a time without a zone.
-        return bookings.withColumn("end_day", F.col("end_time").cast("date"))
+        first, last = _days()
+        width = F.coalesce(*(F.when(last - first <= days, days) for days in _CELL_DAYS))
+        return bookings.withColumn("cell", F.concat_ws("_", first - F.pmod(first, width), width))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         known = materialize(self._known_near(batch).select(batch.columns), "known")
@@ -132,10 +139,21 @@ class OverlapAlerts(FeedJob):
         return self.alerts.read()
 
     def _known_near(self, batch: DataFrame) -> DataFrame:
-        """The earlier bookings that share a doctor with the batch and reach into its span."""
-        span = batch.select(F.min("start_time").cast("string"), F.max("end_time").cast("string"))
-        opens, closes = (F.lit(time).cast("timestamp_ntz") for time in span.first())
-        in_span = (F.col("start_time") < closes) & (F.col("end_time") > opens)
-        known = self.bookings.read().where(in_span & (F.col("end_day") >= opens.cast("date")))
+        """The earlier bookings that share a doctor with the batch and lie near one of its own."""
+        first, last = _days()
+        # One row for each folder that the batch fills.
+        spans = batch.groupBy("cell").agg(F.min(first), F.max(last)).drop("cell").collect()
+
+        def is_near(cell: str) -> bool:
+            begins, width = map(int, cell.split("_"))
+            return any(begins <= closes and opens < begins + 2 * width for opens, closes in spans)
+
+        known = self.bookings.read(set(filter(is_near, self.bookings.partitions)))
         doctors = batch.select("doctor_id").distinct()
         return skew_join(known, doctors, ["doctor_id"], "left_semi", spread_by=["appointment_id"])
+
+
+def _days() -> tuple[Column, Column]:
+    """The first and last day that a booking's two times fall on, counted from 1970."""
+    days = [F.unix_date(F.col(name).cast("date")) for name in ("start_time", "end_time")]
+    return F.least(*days), F.greatest(*days)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.scratch import scratch_path
@@ -22,26 +23,42 @@ def portions(table: DataFrame, order: Column, deliveries: int = DELIVERIES) -> l
     return [table.where(order.between(start, stop - 1)) for start, stop in pairwise(cuts)]
 
 
-def new_inbox(table: DataFrame) -> str:
-    """An empty scratch folder for a stream to watch."""
-    inbox = scratch_path(table.sparkSession, "inbox")
-    FilePath(table.sparkSession, inbox).make_temporary_folder()
-    return inbox
+class Inbox:
+    """A folder for a stream to watch, in which each numbered portion appears whole and once."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self._folder = FilePath(spark, folder or scratch_path(spark, "inbox"))
+        self._folder.make_folder()
+
+    def __str__(self) -> str:
+        return str(self._folder)
+
+    def receive(self, number: int, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a folder with the portion, unless an earlier run delivered it."""
+        name = f"portion-{number:05d}"
+        if not (self._folder / name).exists():
+            draft = self._folder / f"_draft-{uuid4().hex}"
+            write(str(draft))
+            draft.rename(name)
 
 
 class Replay:
     """A stored table that comes out of the stream ``feed`` portion by portion, in ``order``."""
 
-    def __init__(self, table: DataFrame, order: str, deliveries: int = DELIVERIES):
-        self._inbox = new_inbox(table)
-        self._portions = portions(table, F.col(order), deliveries)
-        self.feed = table.sparkSession.readStream.schema(table.schema).parquet(self._inbox)
+    def __init__(
+        self, table: DataFrame, order: str, deliveries: int = DELIVERIES, inbox: str | None = None
+    ):
+        self._inbox = Inbox(table.sparkSession, inbox)
+        self._portions = list(enumerate(portions(table, F.col(order), deliveries)))
+        reader = table.sparkSession.readStream.schema(table.schema)
+        self.feed = reader.parquet(str(self._inbox), recursiveFileLookup=True)
 
     def deliver(self) -> bool:
         """Hand the next portion to the feed, if one is left."""
         if not self._portions:
             return False
-        self._portions.pop(0).write.mode("append").parquet(self._inbox)
+        number, rows = self._portions.pop(0)
+        self._inbox.receive(number, rows.write.parquet)
         return True
 
 
