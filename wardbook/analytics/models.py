@@ -106,5 +106,5 @@ def _fit_centres(placed: DataFrame, distinct: int, segments: int, seed: int) ->
     for attempt in range(_STARTS):
         model = learner.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(points)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise RuntimeError(f"All {_STARTS} starts left one of the {segments} segments empty")
