@@ -37,6 +37,9 @@ NAMES = [
 DAYS = ["1990-05-17", "05/17/1990", " 2000-02-29 ", "1900-01-01", "2090-12-31", "0999-03-01"]
 BAD_DAYS = ["invalid_date", "invalid_date ", "2001-02-29", "1990-5-17", "0000-01-01", "", None]
 BAD_TIMES = ["invalid_timestamp", "INVALID_TIMESTAMP", "2026-03-08 24:00", "2026-02-30", "", None]
+PARTNER_TIMES = 4 * ["3/8/2026 2:30", " 08.03.2026 03:15 ", "mAR 8, 2026 12:05 am", "03/04/2026"]
+PARTNER_TIMES += ["3/8/2026  2:30", "8.03.2026 03:15", "Mar 8, 2026 0:05 AM", "2/30/2026 9:00"]
+PARTNER_TIMES += BAD_TIMES[-2:]
 TYPES = ["Checkup", "Checkup", "checkup ", 'Lab, "fast"', "É" * 50, "", "NA", None]
 NUMBERS = [2.675, -0.125, 0.0, -0.0, 30.0, 30.0, 1e-7, 54.625, 99999999.99, math.nan, None]
 LENGTHS = [0, 1e-6, 0.3, 900, 1800, 1800, 3600, 7200, 86400 * 400, -1800, -86400]
@@ -114,6 +117,13 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
         **{name: rows + rng.choices(rows[:9], k=12) for name, rows in stored.items()},
         "dim_doctor": [(1, loaded_at), (2, loaded_at), (77, loaded_at)],
         "etl_audit_log": log,
+        "partner_appointments": _numbered(
+            [
+                (pick_id(210), refer(65, True), refer(4), *rng.choices(PARTNER_TIMES, k=2))
+                for _ in range(200)
+            ],
+            rng,
+        ),
     }
 
 

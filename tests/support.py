@@ -14,7 +14,7 @@ from wardbook.schemas import SOURCES, WAREHOUSE_TABLES, SourceSpec
 from wardbook.scratch import materialize
 from wardbook.sources.extract import Sources
 
-TABLES = ("csv_lines", *(spec.name for spec in (*SOURCES, *WAREHOUSE_TABLES)))
+TABLES = ("csv_lines", "partner_appointments", *(s.name for s in (*SOURCES, *WAREHOUSE_TABLES)))
 BOOKINGS = "appointment_id long, doctor_id long, start_time timestamp_ntz, end_time timestamp_ntz"
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}

@@ -1,6 +1,9 @@
 """Whole runs, also through the command line. All people and records here are made up."""
 
+import csv
+import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -63,6 +66,48 @@ def test_a_stage_can_run_alone(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("*/*")] == ["processed"]
 
 
+def test_an_export_leaves_no_row_of_an_earlier_one_and_no_other_file_changed(spark, tmp_path):
+    def export(name: str, folder: Path) -> None:
+        EtlRun(Extract(sources(spark, [(1, name, "1990-05-17", "F")])), None, str(folder)).export()
+
+    def names(folder: Path) -> list[str]:
+        files = (csv.DictReader(file.read_text().splitlines()) for file in folder.rglob("*.csv"))
+        return [record["patient_name"] for records in files for record in records]
+
+    export("Ana", tmp_path / "earlier run")
+    output = shutil.copytree(tmp_path / "earlier run", tmp_path / "output")
+    deliver(output, {"processed/patients/data/notes.txt": "mine"})
+    export("Bo", output)
+    export("Cy", output)
+    assert names(output / "processed/patients") == ["Cy"]
+    assert names(output / "earlier_exports/patients") == ["Ana"]
+    assert (output / "processed/patients/data/notes.txt").read_text() == "mine"
+
+
+def test_settings_apply_to_the_whole_run_and_a_refusal_can_be_repaired(spark, tmp_path):
+    files = {
+        "patients.csv": FILES["patients.csv"].replace("invalid_date,M", "17.05.1990,undisclosed"),
+        "appointments.csv": FILES["appointments.csv"] + '12,1,7,1/5/2026 9:00,1/5/2026 9:45\n13,"1',
+        "treatments.csv": FILES["treatments.csv"] + "102,12,Checkup,,\n103,12,Checkup,5.0,1e10\n",
+    }
+    places = ["--warehouse", f"{tmp_path}/w", "--output", f"{tmp_path}/out"]
+    notations = ["--time-notation", "M/d/yyyy H:mm", "--dob-notation", "dd.MM.yyyy"]
+    raw = ["--sources", deliver(tmp_path / "raw", files), "--require", "treatments="]
+    assert main(["run", *raw, *notations, *places, "--repair"]) == 0
+
+    def saved(name: str, *columns: str) -> list[tuple]:
+        return rows_of(Table(spark, f"{tmp_path}/{name}").read().select(*columns))
+
+    assert saved("w/fact_treatment", "treatment_id") == [(100,), (102,)]
+    assert len(saved("w/etl_audit_log", "audit_id")) == 7
+    aside = saved("out/set_aside/patients", "gender", "faults")
+    assert aside == [("undisclosed", ["gender_length"])]
+    aside = saved("out/set_aside/treatments", "treatment_id", "cost", "faults")
+    assert aside == [(101, 9.0, ["parent_set_aside"]), (103, 1e10, ["cost_range"])]
+    assert saved("out/broken_records", "raw_text") == [('13,"1',)]
+    assert saved("out/row_counts", "generated_at") == saved("w/etl_audit_log", "run_started_at")[:3]
+
+
 def test_from_csv_files_to_reports_on_the_command_line(spark, tmp_path, capsys, monkeypatch):
     settings = DatabaseSettings.embedded()
     monkeypatch.setenv("DB_URL", settings.url)
@@ -89,6 +134,11 @@ def test_from_csv_files_to_reports_on_the_command_line(spark, tmp_path, capsys,
     log = rows_of(database.read(AUDIT_LOG))
     assert len(log) == 14 and log[:7] == rows_of(stored.read(AUDIT_LOG))
 
+    in_database = ["--database", "--output", f"{tmp_path}/db"]
+    assert main(["report", *in_database]) == main(["audit", *in_database]) == 0
+    assert Table(spark, f"{tmp_path}/db/total_cost_per_patient").read().first() == spend
+    assert main(["create", "--database"]) == 0 and database.read(AUDIT_LOG).isEmpty()
+
 
 def test_faults_show_in_the_exit_status(spark, data_dir, tmp_path):
     places = ["--warehouse", f"{tmp_path}/w", "--output", f"{tmp_path}/out"]

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests import awkward_data
 from tests.support import NO_BROADCASTS, assert_matches_sql, executed_plan, settings
@@ -31,6 +32,11 @@ SQL = {
     runs.etl_run: runs_sql.ETL_RUN,
     runs.etl_run_from_csv: runs_sql.ETL_RUN_FROM_CSV,
     runs.etl_restart_after_stop: runs_sql.ETL_RESTART_AFTER_STOP,
+    runs.ingest_partner_appointments: runs_sql.INGEST_PARTNER_APPOINTMENTS,
+    runs.repair_refused_load: runs_sql.REPAIR_REFUSED_LOAD,
+    runs.database_run_and_report: runs_sql.DATABASE_RUN_AND_REPORT,
+    quality.quality_against_history: runs_sql.QUALITY_AGAINST_HISTORY,
+    quality.check_expected_types: quality_sql.CHECK_EXPECTED_TYPES,
     runs.run_metrics: runs_sql.RUN_METRICS,
     runs.audit_log_append: runs_sql.AUDIT_LOG_APPEND,
     quality.source_row_counts: quality_sql.SOURCE_ROW_COUNTS,
@@ -130,13 +136,23 @@ SQL = {
     feeds.stream_load_facts: feeds_sql.STREAM_LOAD_FACTS,
     feeds.stream_overlap_alerts: feeds_sql.STREAM_OVERLAP_ALERTS,
 }
-SLOW_NODES = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+SLOW_NODES = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 
 
 def each(jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
 
+def checking_the_plan(open_writer: Callable) -> Callable:
+    """Extend the search for slow nodes to every table that a job writes on its way."""
+
+    def open_checked(writer: DataFrameWriter, df: DataFrame) -> None:
+        assert not re.search(SLOW_NODES, df._jdf.queryExecution().executedPlan().toString())
+        open_writer(writer, df)
+
+    return open_checked
+
+
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory, data_dir) -> str:
     tables = {name: [] for name in awkward_data.build()}
@@ -155,7 +171,11 @@ def comparisons(request, spark) -> dict[Callable, Future]:
         assert_matches_sql(result, SQL[job], folder)
         assert not re.search(SLOW_NODES, executed_plan(result))
 
-    with settings(spark, NO_BROADCASTS if request.param == "awkward_dir" else {}):
+    as_if_large = request.param == "awkward_dir"
+    overrides = NO_BROADCASTS if as_if_large else {}
+    with settings(spark, overrides), pytest.MonkeyPatch.context() as patch:
+        if as_if_large:
+            patch.setattr(DataFrameWriter, "__init__", checking_the_plan(DataFrameWriter.__init__))
         with ThreadPoolExecutor(4) as pool:
             return {job: pool.submit(compare, job) for job in selected}
 
@@ -173,7 +193,16 @@ def unfit_dir(tmp_path_factory, data_dir) -> str:
     return awkward_data.write(tables, tmp_path_factory.mktemp("unfit"), data_dir)
 
 
-@each([loads.load_dim_appointment, loads.load_warehouse, loads.load_change_preview, runs.etl_run])
+@each(
+    [
+        loads.load_dim_appointment,
+        loads.load_warehouse,
+        loads.load_change_preview,
+        runs.etl_run,
+        runs.repair_refused_load,
+        runs.database_run_and_report,
+    ]
+)
 def test_on_a_batch_that_is_refused(spark, unfit_dir, job):
     assert_matches_sql(job(spark, unfit_dir), SQL[job], unfit_dir)
 

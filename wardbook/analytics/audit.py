@@ -6,11 +6,15 @@ a fault twice. A repeated stored row counts again.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.rows import count_rows, stack_labelled, total
 from wardbook.schemas import DIM_APPOINTMENT, DIM_DOCTOR, DIM_PATIENT, FACT_TREATMENT
+from wardbook.session import in_parallel
+from wardbook.sources.tables import publish
 from wardbook.warehouse.star import Star
 
 # Child table and parent table.
@@ -82,6 +86,14 @@ def reconciliation(star: Star) -> DataFrame:
     return count_rows(stored, "table_name", "actual_row_count").join(logged, "table_name", "left")
 
 
+def save_audits(star: Star, output_dir: str) -> dict[str, DataFrame]:
+    """Publish the summary, the reconciliation and all findings, and return them as read back."""
+    audits = (summary, reconciliation, orphan_keys, duplicate_keys, negative_values)
+    results = {f"audit_{audit.__name__}": audit(star) for audit in audits}
+    writes = (partial(publish, rows, f"{output_dir}/{name}") for name, rows in results.items())
+    return dict(zip(results, in_parallel(star.facts.sparkSession, writes)))
+
+
 def missing_parents(star: Star, check: str) -> DataFrame:
     """``(missing_id, orphan_rows)`` for an orphan check. A null reference counts as missing."""
     child, parent = ORPHAN_CHECKS[check]

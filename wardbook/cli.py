@@ -8,14 +8,15 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.analytics import audit, reports
-from wardbook.etl import cleaning, quarantine, validation
+from wardbook.etl import cleaning, history, quarantine, validation
 from wardbook.etl.job import EtlRun
+from wardbook.etl.policy import Policy
 from wardbook.operators.rows import count_rows
 from wardbook.schemas import (
     APPOINTMENTS,
@@ -25,11 +26,12 @@ from wardbook.schemas import (
     WAREHOUSE_TABLES,
     SourceSpec,
 )
+from wardbook.scratch import scratch_scope
 from wardbook.session import start_session
 from wardbook.sources.csv_files import read_delivery
 from wardbook.sources.database import Database, DatabaseSettings
 from wardbook.sources.extract import Extract, extract_csv, extract_parquet
-from wardbook.sources.tables import publish
+from wardbook.sources.tables import Table
 from wardbook.streaming.feed_job import FeedJob, watch_files
 from wardbook.streaming.landing import CsvIngest
 from wardbook.streaming.loads import FactLoad, PatientUpserts, TreatmentDedup
@@ -39,72 +41,78 @@ from wardbook.warehouse.star import Star
 from wardbook.warehouse.store import Warehouse
 
 _ROWS_SHOWN = 100
+_DATABASE_HELP = "the database named by the DB_* variables"
 _FEED_JOBS = ("csv", "quality", "visits", "overlaps", "treatments", "patients", "facts")
 
 
 def create(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Drop and create the warehouse tables, empty or filled from a copy."""
-    warehouse = Warehouse(spark, options.warehouse)
-    if options.from_copy:
-        warehouse.restore(Star.from_parquet(spark, options.from_copy))
+    copy = options.from_copy and Star.from_parquet(spark, options.from_copy)
+    if options.database and copy:
+        loading.restore_database(_database(spark), copy)
+    elif options.database:
+        _database(spark).reset(WAREHOUSE_TABLES)
+    elif copy:
+        Warehouse(spark, options.warehouse).restore(copy)
     else:
-        warehouse.create()
+        Warehouse(spark, options.warehouse).create()
     return True
 
 
 def validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Check the sources, and save the quality report and the rows that cleaning would reject."""
-    extract = _extract(spark, options)
-    results = validation.run_checks(extract)
-    _show(validation.report(validation.save_results(results, options.output, datetime.now())))
-    rejected = quarantine.save_rejected_rows(extract.sources, options.output)
+    job = EtlRun(_extract(spark, options), None, options.output, policy=_policy(options))
+    _show_quality(job)
+    rejected = quarantine.save_rejected_rows(job.extract.sources, options.output, job.policy)
     _show(rejected.groupBy("table_name", "reason").count().orderBy("table_name", "reason"))
+    if options.warehouse or options.database:
+        _show(history.against_history(job.validate(), _star(spark, options).audit_log))
     return True
 
 
 def preview(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Show what loading the sources would add and change, without writing."""
-    kept = cleaning.kept_rows(_extract(spark, options).sources)
-    _show(loading.preview_load(Warehouse(spark, options.warehouse).star(), kept))
+    kept = cleaning.kept_rows(_extract(spark, options).sources, _policy(options))
+    _show(loading.preview_load(_star(spark, options), kept))
     return True
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Validate, clean, export and load the sources, and log the run."""
-    database = Database(spark, DatabaseSettings.from_environment()) if options.database else None
-    warehouse = Warehouse(spark, options.warehouse).create_if_absent()
-    job = EtlRun(_extract(spark, options), warehouse, options.output)
-    logged = job.run()
-    _show(validation.report(job.validate()))
+    if not (options.warehouse or options.database):
+        raise ValueError("Name a --warehouse, a --database or both")
+    database = options.database and _database(spark)
+    warehouse = options.warehouse and Warehouse(spark, options.warehouse).create_if_absent()
+    job = EtlRun(_extract(spark, options), warehouse, options.output, policy=_policy(options))
+    is_loaded = _load(job, options.repair) if warehouse else True
+    if database and is_loaded:
+        is_loaded = job.run_into(database)
+    _show_quality(job)
     _show(job.compare()["row_counts"])
     _show(job.transform().summary_stats)
-    _show(job.load().report())
     for name, table in job.export().items():
         print(f"Processed {name}:", *table.folders)
-    if database and job.load().succeeded:
-        return loading.load_database(database, job.transform().tables, logged, job.started_at)
-    return job.load().succeeded
+    return is_loaded
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Save the ten standing reports."""
-    saved = reports.save_reports(Warehouse(spark, options.warehouse).star(), options.output)
+    saved = reports.save_reports(_star(spark, options, read_often=True), options.output)
     _show(count_rows(saved, "report"))
     return True
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Audit the warehouse, and reconcile it with the log."""
-    star = Warehouse(spark, options.warehouse).star()
-    summary = publish(audit.summary(star), f"{options.output}/audit_summary")
-    _show(summary.orderBy(F.desc("failing_row_count"), "check_name"))
-    _show(audit.reconciliation(star))
-    return summary.where(F.col("failing_row_count") > 0).isEmpty()
+    saved = audit.save_audits(_star(spark, options, read_often=True), options.output)
+    _show(saved["audit_summary"].orderBy(F.desc("failing_row_count"), "check_name"))
+    _show(saved["audit_reconciliation"])
+    return saved["audit_summary"].where(F.col("failing_row_count") > 0).isEmpty()
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Show the first rows of a Spark SQL query on the warehouse tables."""
-    Warehouse(spark, options.warehouse).star().create_views()
+    _star(spark, options).create_views()
     _show(spark.sql(options.query))
     return True
 
@@ -135,16 +143,29 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardbook").setLevel(logging.INFO)
-    return 0 if options.command(start_session(options.master), options) else 1
+    spark = start_session(options.master)
+    with scratch_scope(spark):
+        return 0 if options.command(spark, options) else 1
 
 
 def _parser() -> argparse.ArgumentParser:
     sources, warehouse, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     sources.add_argument("--sources", required=True, help="folder with the three raw sources")
     sources.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    repeatable = partial(sources.add_argument, action="append", default=[])
+    repeatable("--time-notation", help='a further notation of times, e.g. "M/d/yyyy H:mm"')
+    repeatable("--dob-notation", help='a further notation of dates of birth, e.g. "dd.MM.yyyy"')
+    repeatable("--require", metavar="SOURCE=COLUMNS", help="the columns that a row must have")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
     output.add_argument("--output", required=True, help="folder for reports and exports")
 
+    def stores(required: bool) -> argparse.ArgumentParser:
+        parent = argparse.ArgumentParser(add_help=False)
+        either = parent.add_mutually_exclusive_group(required=required)
+        either.add_argument("--warehouse", help="folder of the warehouse tables")
+        either.add_argument("--database", action="store_true", help=_DATABASE_HELP)
+        return parent
+
     parser = argparse.ArgumentParser(prog="wardbook", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True)
@@ -154,17 +175,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add("create", create, warehouse).add_argument(
+    add("create", create, stores(True)).add_argument(
         "--from-copy", help="folder with one <table>.parquet for each warehouse table"
     )
-    add("validate", validate, sources, output)
-    add("preview", preview, sources, warehouse)
-    add("run", run, sources, warehouse, output).add_argument(
-        "--database", action="store_true", help="also load the database named by the DB_* variables"
-    )
-    add("report", report, warehouse, output)
-    add("audit", check, warehouse, output)
-    add("sql", sql, warehouse).add_argument("query")
+    add("validate", validate, sources, stores(False), output)
+    add("preview", preview, sources, stores(True))
+    runs = add("run", run, sources, output)
+    runs.add_argument("--warehouse", help="folder of the warehouse tables")
+    either = runs.add_mutually_exclusive_group()
+    either.add_argument("--database", action="store_true", help=_DATABASE_HELP)
+    either.add_argument("--repair", action="store_true", help="set refused rows aside and go on")
+    add("report", report, stores(True), output)
+    add("audit", check, stores(True), output)
+    add("sql", sql, stores(True)).add_argument("query")
     add("tidy", tidy, warehouse)
     feeds = add("follow", follow, warehouse, output)
     feeds.add_argument("job", choices=_FEED_JOBS)
@@ -183,6 +206,38 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> Extract:
     return extract_csv(delivery)
 
 
+def _policy(options: argparse.Namespace) -> Policy:
+    settings = (setting.partition("=") for setting in options.require)
+    required = {source: names.replace(",", " ").split() for source, _, names in settings}
+    return Policy(options.time_notation, options.dob_notation, required)
+
+
+def _database(spark: SparkSession) -> Database:
+    return Database(spark, DatabaseSettings.from_environment())
+
+
+def _star(spark: SparkSession, options: argparse.Namespace, read_often: bool = False) -> Star:
+    if not options.database:
+        return Warehouse(spark, options.warehouse).star()
+    star = Star(_database(spark).read)
+    return star.snapshot() if read_often else star
+
+
+def _load(job: EtlRun, repair: bool) -> bool:
+    job.run()
+    result = job.repair().load if repair and not job.load().succeeded else job.load()
+    _show(result.report())
+    job.warehouse.vacuum()
+    return result.succeeded
+
+
+def _show_quality(job: EtlRun) -> None:
+    _show(validation.report(job.validate()))
+    if job.extract.broken_records is not None:
+        saved = Table(job.spark, f"{job.output_dir}/broken_records")
+        print(f"Broken records: {saved.read().count()}, listed in {saved.path}")
+
+
 def _feed_job(spark: SparkSession, options: argparse.Namespace) -> FeedJob:
     """The csv job reads CSV files; the others read Parquet files in the sources' schemas."""
     warehouse, folder = Warehouse(spark, options.warehouse), f"{options.output}/{options.job}"

@@ -1,7 +1,8 @@
 """Cleaning, in a fixed order: repeated ids go first, then incomplete rows, then orphans.
 
-The order is policy. An id whose first row is incomplete is lost even if a later row is complete,
-and a dropped parent takes its children with it. All results keep ``line_no``.
+The order matters. An id whose first row is incomplete is lost even if a later row is complete,
+and a dropped parent takes its children with it. All results keep ``line_no``. A
+:class:`~wardbook.etl.policy.Policy` can add notations and change which columns are required.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.numbers import nan_to_null
+from wardbook.etl.policy import AGREED, Policy
 from wardbook.functions.text import tidy_name
-from wardbook.functions.times import minutes_between, month_of, parse_date, parse_time
+from wardbook.functions.times import minutes_between, month_of
 from wardbook.operators.references import drop_orphans
 from wardbook.operators.rows import drop_required_nulls, keep_first
 from wardbook.operators.skew import skew_join
@@ -22,23 +23,16 @@ from wardbook.schemas import APPOINTMENTS, PATIENTS, TREATMENTS, SourceSpec
 from wardbook.scratch import materialize
 from wardbook.sources.extract import Sources
 
-_READERS = {
-    "dob": parse_date,
-    "start_time": parse_time,
-    "end_time": parse_time,
-    "duration_minutes": nan_to_null,
-    "cost": nan_to_null,
-}
 
-
-def parse_values(raw: DataFrame) -> DataFrame:
+def parse_values(raw: DataFrame, policy: Policy = AGREED) -> DataFrame:
     """Parse a source's dates and times. Unreadable text and NaN become null."""
-    return raw.withColumns({name: _read(name) for name in raw.columns if name in _READERS})
+    return raw.withColumns({name: policy.read(name) for name in raw.columns})
 
 
-def is_complete(spec: SourceSpec) -> Column:
+def is_complete(spec: SourceSpec, policy: Policy = AGREED) -> Column:
     """Whether a raw row has a readable value in every required column."""
-    return reduce(and_, (_read(name).isNotNull() for name in spec.required))
+    present = (policy.read(name).isNotNull() for name in policy.required_of(spec))
+    return reduce(and_, present, F.lit(True))
 
 
 def with_tidy_names(patients: DataFrame) -> DataFrame:
@@ -65,23 +59,23 @@ def clean_treatments(raw: DataFrame) -> DataFrame:
     return _first_records(raw, TREATMENTS)
 
 
-def complete_records(raw: DataFrame, spec: SourceSpec) -> DataFrame:
+def complete_records(raw: DataFrame, spec: SourceSpec, policy: Policy = AGREED) -> DataFrame:
     """The first records that have every required value, whether or not their parent is kept."""
-    return drop_required_nulls(_first_records(raw, spec), spec.required)
+    return drop_required_nulls(_first_records(raw, spec, policy), policy.required_of(spec))
 
 
-def kept_patients(raw: DataFrame) -> DataFrame:
+def kept_patients(raw: DataFrame, policy: Policy = AGREED) -> DataFrame:
     """The patients whose first record has a name, a gender and a readable date of birth."""
-    return with_tidy_names(complete_records(raw, PATIENTS))
+    return with_tidy_names(complete_records(raw, PATIENTS, policy))
 
 
-def kept_appointments(raw: DataFrame, patients: DataFrame) -> DataFrame:
+def kept_appointments(raw: DataFrame, patients: DataFrame, policy: Policy = AGREED) -> DataFrame:
     """The appointments whose first record has two readable times and one of ``patients``."""
-    complete = complete_records(raw, APPOINTMENTS)
+    complete = complete_records(raw, APPOINTMENTS, policy)
     return with_duration(drop_orphans(complete, "patient_id", patients, sample_from=raw))
 
 
-def kept_treatments(raw: DataFrame, appointments: DataFrame) -> DataFrame:
+def kept_treatments(raw: DataFrame, appointments: DataFrame, policy: Policy = AGREED) -> DataFrame:
     """The treatments whose first record has a cost, a duration and one of ``appointments``.
 
     The join that drops the orphans also brings the appointment's month as ``treatment_month``,
@@ -89,7 +83,7 @@ def kept_treatments(raw: DataFrame, appointments: DataFrame) -> DataFrame:
     """
     month = month_of(F.col("start_time")).alias("treatment_month")
     return skew_join(
-        complete_records(raw, TREATMENTS),
+        complete_records(raw, TREATMENTS, policy),
         appointments.select("appointment_id", month),
         ["appointment_id"],
         spread_by=["treatment_id"],
@@ -97,20 +91,17 @@ def kept_treatments(raw: DataFrame, appointments: DataFrame) -> DataFrame:
     ).select(*raw.columns, "treatment_month")
 
 
-def kept_rows(raw: Sources) -> Sources:
+def kept_rows(raw: Sources, policy: Policy = AGREED) -> Sources:
     """The rows of all three sources that cleaning keeps.
 
     The appointments are both a result and a parent, so they are computed once, into scratch space.
     """
-    patients = kept_patients(raw.patients)
-    appointments = materialize(kept_appointments(raw.appointments, patients), "appointments")
-    return Sources(patients, appointments, kept_treatments(raw.treatments, appointments))
+    patients = kept_patients(raw.patients, policy)
+    appointments = kept_appointments(raw.appointments, patients, policy)
+    appointments = materialize(appointments, "appointments")
+    return Sources(patients, appointments, kept_treatments(raw.treatments, appointments, policy))
 
 
-def _first_records(raw: DataFrame, spec: SourceSpec) -> DataFrame:
+def _first_records(raw: DataFrame, spec: SourceSpec, policy: Policy = AGREED) -> DataFrame:
     """Parsing comes first, so that the shuffle carries times instead of their longer text."""
-    return keep_first(parse_values(raw), spec.key)
-
-
-def _read(name: str) -> Column:
-    return _READERS[name](F.col(name)) if name in _READERS else F.col(name)
+    return keep_first(parse_values(raw, policy), spec.key)

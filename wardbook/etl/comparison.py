@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import exact_quotient
-from wardbook.operators.checks import check_nulls
-from wardbook.operators.rows import count_rows, stack_labelled, total
+from wardbook.operators.rows import normalize_nulls, stack_labelled, total
 from wardbook.sources.extract import Sources
 
 
-def compare_row_counts(raw: Sources, processed: Sources) -> DataFrame:
-    """Each source's rows before and after cleaning, and the percentage removed."""
-    counts = [count_rows(side.by_name(), "table_name", "n") for side in (raw, processed)]
+def count_values(sources: Sources) -> DataFrame:
+    """Each source's ``table_name``, its ``rows``, and its ``nulls`` by column, in one pass."""
+    counts = {}
+    for spec, table in sources.with_specs():
+        names = [name for name in spec.columns if name in table.columns]
+        nulls = F.array([F.count_if(F.col(name).isNull()) for name in names])
+        by_column = F.map_from_arrays(F.lit(names), nulls).alias("nulls")
+        counts[spec.name] = normalize_nulls(table).agg(F.count("*").alias("rows"), by_column)
+    return stack_labelled(counts, "table_name")
+
+
+def compare_row_counts(raw: DataFrame, processed: DataFrame) -> DataFrame:
+    """Given :func:`count_values` before and after cleaning, the rows and the share removed."""
+    counts = [side.withColumnRenamed("rows", "n") for side in (raw, processed)]
     removed = F.col("raw_rows") - F.col("processed_rows")
     percent = F.bround(exact_quotient(removed * 100, F.col("raw_rows")), 1)
     return _side_by_side(*counts, ["table_name"], "rows").select(
@@ -23,19 +33,15 @@ def compare_row_counts(raw: Sources, processed: Sources) -> DataFrame:
     )
 
 
-def compare_null_counts(raw: Sources, processed: Sources) -> DataFrame:
-    """Nulls before and after cleaning, for each source column that has any."""
-
-    def nulls(side: Sources) -> DataFrame:
-        found = {spec.name: check_nulls(df.select(*spec.columns)) for spec, df in side.with_specs()}
-        return stack_labelled(found, "table_name").withColumnRenamed("null_count", "n")
-
-    keys = ["table_name", "column_name"]
-    return _side_by_side(nulls(raw), nulls(processed), keys, "nulls")
+def compare_null_counts(raw: DataFrame, processed: DataFrame) -> DataFrame:
+    """Given :func:`count_values` before and after cleaning, the columns that have any nulls."""
+    by_column = F.explode("nulls").alias("column_name", "n")
+    counts = [side.select("table_name", by_column).where("n > 0") for side in (raw, processed)]
+    return _side_by_side(*counts, ["table_name", "column_name"], "nulls")
 
 
 def _side_by_side(raw: DataFrame, processed: DataFrame, keys: list[str], unit: str) -> DataFrame:
     """The two sides' counts ``n`` as ``raw_<unit>`` and ``processed_<unit>``, 0 where absent."""
     sides = {"raw": raw, "processed": processed}
     counts = [total(F.when(F.col("side") == s, F.col("n"))).alias(f"{s}_{unit}") for s in sides]
-    return stack_labelled(sides, "side").groupBy(keys).agg(*counts)
+    return stack_labelled(sides, "side").coalesce(1).groupBy(keys).agg(*counts)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.etl.cleaning import is_complete
+from wardbook.etl.policy import AGREED, Policy
 from wardbook.operators.rows import keep_first, normalize_nulls, stack_labelled
 from wardbook.operators.skew import skew_join
 from wardbook.schemas import LINE_NO, SourceSpec
@@ -17,7 +18,7 @@ from wardbook.sources.extract import Sources
 from wardbook.sources.tables import publish
 
 
-def rejected_rows(raw: Sources) -> Sources:
+def rejected_rows(raw: Sources, policy: Policy = AGREED) -> Sources:
     """Every raw row that cleaning removes, unchanged, with the first ``reason`` that applies.
 
     The reasons are ``duplicate_id``, ``missing_required``, ``null_reference``,
@@ -26,7 +27,8 @@ def rejected_rows(raw: Sources) -> Sources:
     reasons, rejected = {}, []
     for spec, table in raw.with_specs():
         parents = reasons[spec.parent.name] if spec.parent else None
-        reasons[spec.name] = materialize(_first_row_reasons(spec, table, parents), "reasons")
+        first_rows = _first_row_reasons(spec, table, parents, policy)
+        reasons[spec.name] = materialize(first_rows, "reasons")
         # Line numbers are unique, so this join has no hot key even if an id has.
         matched = table.join(reasons[spec.name].drop(spec.key), LINE_NO, "left")
         explained = matched.fillna({"reason": "duplicate_id"})
@@ -34,9 +36,9 @@ def rejected_rows(raw: Sources) -> Sources:
     return Sources(*rejected)
 
 
-def save_rejected_rows(raw: Sources, output_dir: str) -> DataFrame:
+def save_rejected_rows(raw: Sources, output_dir: str, policy: Policy = AGREED) -> DataFrame:
     """Publish each source's rejects below ``<output_dir>/rejected``, and list them all."""
-    rejected = rejected_rows(raw).by_name().items()
+    rejected = rejected_rows(raw, policy).by_name().items()
     writes = (partial(publish, df, f"{output_dir}/rejected/{name}") for name, df in rejected)
     saved = Sources(*in_parallel(raw.spark, writes))
     listed = {
@@ -73,9 +75,11 @@ def _conflicts(spec: SourceSpec, table: DataFrame) -> DataFrame:
     )
 
 
-def _first_row_reasons(spec: SourceSpec, table: DataFrame, parents: DataFrame | None) -> DataFrame:
+def _first_row_reasons(
+    spec: SourceSpec, table: DataFrame, parents: DataFrame | None, policy: Policy
+) -> DataFrame:
     """Each id's first ``line_no`` with its ``reason``, which is ``kept`` if it passes."""
-    rows = keep_first(table.withColumn("complete", is_complete(spec)), spec.key)
+    rows = keep_first(table.withColumn("complete", is_complete(spec, policy)), spec.key)
     reason = F.when(~F.col("complete"), "missing_required")
     if parents is not None:
         reference = spec.parent.key

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.etl import cleaning, measures
+from wardbook.etl.policy import AGREED, Policy
 from wardbook.operators.overlaps import flag_overlaps_previous
 from wardbook.operators.rows import stack_labelled
 from wardbook.schemas import LINE_NO
@@ -55,25 +56,31 @@ class Transformed:
         return stack_labelled(counts, "result_name")
 
 
-def transform(raw: Sources) -> Transformed:
+def transform(raw: Sources, policy: Policy = AGREED) -> Transformed:
     """Clean the sources and flag overlaps and cost outliers among the kept rows.
 
     Each table is written to scratch space once, since every later stage reads it.
     """
-    patients = materialize(cleaning.kept_patients(raw.patients), "patients")
-    appointments = materialize(processed_appointments(raw.appointments, patients), "appointments")
-    treatments = processed_treatments(raw.treatments, appointments)
+    patients = materialize(cleaning.kept_patients(raw.patients, policy), "patients")
+    appointments = processed_appointments(raw.appointments, patients, policy)
+    appointments = materialize(appointments, "appointments")
+    treatments = processed_treatments(raw.treatments, appointments, policy)
     return Transformed(Sources(patients, appointments, treatments))
 
 
-def processed_appointments(raw: DataFrame, patients: DataFrame) -> DataFrame:
+def processed_appointments(
+    raw: DataFrame, patients: DataFrame, policy: Policy = AGREED
+) -> DataFrame:
     """The kept appointments, flagged where they overlap their doctor's previous one."""
-    return flag_overlaps_previous(cleaning.kept_appointments(raw, patients), sample_from=raw)
+    kept = cleaning.kept_appointments(raw, patients, policy)
+    return flag_overlaps_previous(kept, sample_from=raw)
 
 
-def processed_treatments(raw: DataFrame, appointments: DataFrame) -> DataFrame:
+def processed_treatments(
+    raw: DataFrame, appointments: DataFrame, policy: Policy = AGREED
+) -> DataFrame:
     """The kept treatments, with each cost scored against all of them."""
-    kept = materialize(cleaning.kept_treatments(raw, appointments), "treatments")
+    kept = materialize(cleaning.kept_treatments(raw, appointments, policy), "treatments")
     return measures.flag_cost_outliers(kept)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,3 +78,50 @@ def check_orphans(
         total(F.when(F.col(reference).isNull(), F.col("rows"))).alias("orphan_row_count"),
         F.array_compact(ids).alias("orphan_id_sample"),
     )
+
+
+class Census(NamedTuple):
+    """``flagged`` has the number of rows for each condition that was asked about."""
+
+    rows: int
+    flagged: dict[str, int]
+    duplicate_rows: int
+    duplicate_ids: int
+    orphan_rows: int
+    orphan_sample: list
+
+
+def take_census(
+    table: DataFrame,
+    key: str,
+    conditions: Mapping[str, Column],
+    child: DataFrame | None = None,
+    order: str = LINE_NO,
+) -> Census:
+    """All the checks above on ``table``, and that for orphans on its ``child``, in one shuffle.
+
+    The table's rows and the child's references to them meet under their ``key``.
+    """
+    flags = {f"flag_{n}": condition for n, condition in enumerate(conditions.values())}
+    tallies = {"rows": F.lit(1), **{name: flag.cast("int") for name, flag in flags.items()}}
+    own = normalize_nulls(table).withColumns(tallies).select(key, *tallies)
+    child = table.limit(0) if child is None else normalize_nulls(child)
+    referring = child.where(F.col(key).isNotNull()).select(key, F.col(order).alias("at"))
+    ids = own.unionByName(referring, allowMissingColumns=True).groupBy(key)
+    sums = [total(name).alias(name) for name in tallies]
+    ids = ids.agg(*sums, F.count("at").alias("n"), F.min("at").alias("at"))
+
+    is_repeated, is_missing = F.col("rows") > 1, F.col("rows") == 0
+    counts = ids.rollup(F.when(is_missing, F.col(key)).alias("missing_id")).agg(
+        F.grouping_id().alias("is_total"),
+        F.min(F.when(is_missing, F.col("at"))).alias("first_at"),
+        total(F.when(is_repeated, F.col("rows"))),
+        F.count_if(is_repeated & F.col(key).isNotNull()),
+        total(F.when(is_missing, F.col("n"))),
+        *map(total, tallies),
+    )
+    leading = counts.orderBy(F.desc("is_total"), F.asc_nulls_last("first_at"))
+    found = leading.limit(ORPHAN_SAMPLE_SIZE + 1).collect()
+    totals = found[0][3:] if found else [0] * (3 + len(tallies))
+    sample = [row.missing_id for row in found if row.missing_id is not None]
+    return Census(totals[3], dict(zip(conditions, totals[4:])), *totals[:3], sample)

@@ -1,5 +1,7 @@
 """The results of :mod:`wardbook.plans.cleaning` in DuckDB SQL."""
 
+from collections.abc import Callable
+
 _ISO_DAY = r"regexp_replace(trim({0}, ' '), '^(\d\d)/(\d\d)/(\d\d\d\d)', '\3-\1-\2')"
 _DAY_SHAPE = r"\d{4}-\d\d-\d\d"
 _TIME_SHAPE = _DAY_SHAPE + r"([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?)?"
@@ -20,16 +22,30 @@ _TIDY_NAME = f"""array_to_string(list_transform(
                        '[{_CASED}]+|[^{_CASED}]*'),
     lambda run: upper(run[1]) || lower(run[2:])), '')"""
 
-# Every stage of cleaning, as common table expressions for the statements below.
-CLEANING_STAGES = f"""
+
+def readable_date(column: str) -> str:
+    return _readable(column, _DAY_SHAPE, "DATE")
+
+
+def readable_time(column: str) -> str:
+    return _readable(column, _TIME_SHAPE, "TIMESTAMP")
+
+
+def cleaning_stages(
+    appointments: str = "appointments",
+    read_time: Callable[[str], str] = readable_time,
+    is_billed: str = "cost IS NOT NULL AND duration_minutes IS NOT NULL",
+) -> str:
+    """Every stage of cleaning, as common table expressions for the statements below."""
+    return f"""
 parsed_patients AS (
-    SELECT * REPLACE ({_TIDY_NAME} AS patient_name, {_readable("dob", _DAY_SHAPE, "DATE")} AS dob)
+    SELECT * REPLACE ({_TIDY_NAME} AS patient_name, {readable_date("dob")} AS dob)
     FROM patients),
 parsed_appointments AS (
     SELECT *, date_diff('microsecond', start_time, end_time) / 60e6 AS duration_minutes
-    FROM (SELECT * REPLACE ({_readable("start_time", _TIME_SHAPE, "TIMESTAMP")} AS start_time,
-                            {_readable("end_time", _TIME_SHAPE, "TIMESTAMP")} AS end_time)
-          FROM appointments)),
+    FROM (SELECT * REPLACE ({read_time("start_time")} AS start_time,
+                            {read_time("end_time")} AS end_time)
+          FROM {appointments})),
 parsed_treatments AS (
     SELECT * REPLACE (if(isnan(duration_minutes), NULL, duration_minutes) AS duration_minutes,
                       if(isnan(cost), NULL, cost) AS cost)
@@ -50,8 +66,10 @@ kept_appointments AS (
     WINDOW diary AS (PARTITION BY doctor_id ORDER BY start_time, line_no)),
 kept_treatments AS (
     SELECT * FROM first_treatments
-    WHERE cost IS NOT NULL AND duration_minutes IS NOT NULL
-      AND appointment_id IN (SELECT appointment_id FROM kept_appointments))"""
+    WHERE {is_billed} AND appointment_id IN (SELECT appointment_id FROM kept_appointments))"""
+
+
+CLEANING_STAGES = cleaning_stages()
 
 
 def scored(table: str) -> str:

@@ -33,9 +33,9 @@ from wardbook.schemas import (
     WAREHOUSE_TABLES,
     TableSpec,
 )
-from wardbook.scratch import materialize
+from wardbook.scratch import materialize, materialize_alone, scratch_scope
 from wardbook.session import in_parallel
-from wardbook.sources.database import Database, DatabaseSettings
+from wardbook.sources.database import DatabaseSettings, open_database
 from wardbook.sources.extract import read_source, read_sources
 from wardbook.sources.tables import Table
 from wardbook.warehouse import constraints, loading, upkeep
@@ -102,22 +102,23 @@ def load_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Load all four tables, parents first, and give each one's status and row counts."""
-    return _load_all(spark, data_dir, output_dir, run_time).report()
+    load = partial(_load_all, spark, data_dir, output_folder(spark, output_dir), run_time)
+    return materialize_alone(spark, lambda: load().report(), "report")
 
 
 def load_then_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Load all four tables, and give the audit's counts before and after."""
-    result = _load_all(spark, data_dir, output_dir, run_time)
-    return audit.compare_audits(result.before, result.after)
+    return audit.compare_audits(*_before_and_after(spark, data_dir, output_dir, run_time))
 
 
 def load_then_total_cost(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Load all four tables, and give each patient's lifetime spend from the result."""
-    return reports.total_cost_per_patient(_load_all(spark, data_dir, output_dir, run_time).after)
+    _, loaded = _before_and_after(spark, data_dir, output_dir, run_time)
+    return reports.total_cost_per_patient(loaded)
 
 
 def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,18 +166,17 @@ def database_upsert(
     The database first gets the stored patients that it lacks. Its address comes from ``settings``
     or the environment; without one, an embedded database stands in.
     """
-    settings = settings or DatabaseSettings.from_environment(fallback=DatabaseSettings.embedded())
-    database = Database(spark, settings)
+    with open_database(spark, settings) as database:
 
-    def seed() -> None:
-        stored = Star.from_parquet(spark, data_dir).unique(DIM_PATIENT)
-        database.create_if_absent(DIM_PATIENT)
-        database.upsert(DIM_PATIENT, constraints.conform(stored, DIM_PATIENT, run_time), [])
+        def seed() -> None:
+            stored = Star.from_parquet(spark, data_dir).unique(DIM_PATIENT)
+            database.create_if_absent(DIM_PATIENT)
+            database.upsert(DIM_PATIENT, constraints.conform(stored, DIM_PATIENT, run_time), [])
 
-    kept = loading.batch_for(DIM_PATIENT, kept_patients(spark, data_dir))
-    _, batch = in_parallel(spark, [seed, partial(materialize, kept, "patients")])
-    loading.load_database_table(database, DIM_PATIENT, batch, run_time)
-    return database.read(DIM_PATIENT)
+        kept = loading.batch_for(DIM_PATIENT, kept_patients(spark, data_dir))
+        _, batch = in_parallel(spark, [seed, partial(materialize, kept, "patients")])
+        loading.load_database_table(database, DIM_PATIENT, batch, run_time)
+        return materialize(database.read(DIM_PATIENT), "patients")
 
 
 def fact_month_range(
@@ -215,10 +215,20 @@ def _load_alone(
     make_batch: Callable[[], DataFrame],
 ) -> DataFrame:
     """Load one table and read it back. Cleaning has already vouched for the batch's parents."""
-    copy = partial(warehouse_copy, spark, data_dir, output_dir, [spec])
-    warehouse, batch = in_parallel(spark, [copy, make_batch])
-    loading.load_table(warehouse, spec, batch, run_time, check_references=False)
-    return warehouse.read(spec)
+    copy = partial(warehouse_copy, spark, data_dir, output_folder(spark, output_dir), [spec])
+    with scratch_scope(spark):
+        warehouse, batch = in_parallel(spark, [copy, make_batch])
+        loading.load_table(warehouse, spec, batch, run_time, check_references=False)
+    return warehouse.vacuum([spec]).read(spec)
+
+
+def _before_and_after(
+    spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime
+) -> tuple[Star, Star]:
+    output_dir = output_folder(spark, output_dir)
+    with scratch_scope(spark):
+        result = _load_all(spark, data_dir, output_dir, run_time)
+    return result.before, result.after
 
 
 def _load_all(

@@ -80,7 +80,7 @@ _BEFORE_LOAD = f"WITH {CLEANING_STAGES}, {STORED_TABLES}, {BATCHES}"
 AFTER_LOAD = f"{_BEFORE_LOAD}, {LOADED_TABLES}"
 
 
-def _on(state: str, statement: str) -> str:
+def on_state(state: str, statement: str) -> str:
     """A statement about the warehouse, run on its stored or loaded state."""
     tables = ", ".join(f"{t.name} AS (SELECT * FROM {state}_{t.name})" for t in STAR_TABLES)
     return f"(WITH {tables} SELECT * FROM ({statement}))"
@@ -96,7 +96,7 @@ LOAD_DIM_APPOINTMENT = _loaded_alone(DIM_APPOINTMENT)
 LOAD_FACT_TREATMENT = _loaded_alone(FACT_TREATMENT)
 DATABASE_UPSERT = LOAD_DIM_PATIENT
 
-_LOAD_REPORTS = union(
+LOAD_REPORTS = union(
     f"""
     SELECT '{table.name}' AS table_name,
            CASE WHEN NOT ({_all_fit(STAR_TABLES[:place])}) THEN 'skipped'
@@ -106,13 +106,13 @@ _LOAD_REPORTS = union(
     FROM accepted_{table.name} LEFT JOIN stored_{table.name} s USING ({", ".join(table.key)})"""
     for place, table in enumerate(STAR_TABLES)
 )
-LOAD_WAREHOUSE = f"{AFTER_LOAD} SELECT * FROM ({_LOAD_REPORTS})"
+LOAD_WAREHOUSE = f"{AFTER_LOAD} SELECT * FROM ({LOAD_REPORTS})"
 
 LOAD_THEN_AUDIT = f"""{AFTER_LOAD}
-SELECT * FROM {_on("stored", AUDIT_SUMMARY)} AS earlier(check_name, failing_before)
-JOIN {_on("loaded", AUDIT_SUMMARY)} AS later(check_name, failing_after) USING (check_name)"""
+SELECT * FROM {on_state("stored", AUDIT_SUMMARY)} AS earlier(check_name, failing_before)
+JOIN {on_state("loaded", AUDIT_SUMMARY)} AS later(check_name, failing_after) USING (check_name)"""
 
-LOAD_THEN_TOTAL_COST = f"{AFTER_LOAD} SELECT * FROM {_on('loaded', TOTAL_COST_PER_PATIENT)}"
+LOAD_THEN_TOTAL_COST = f"{AFTER_LOAD} SELECT * FROM {on_state('loaded', TOTAL_COST_PER_PATIENT)}"
 
 _COMPARED = {
     "dim_patient": ["patient_name", "dob", "gender"],

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.etl import cleaning, comparison, quarantine, rehearsal, validation
+from wardbook.etl import cleaning, comparison, history, quarantine, rehearsal, validation
 from wardbook.operators import checks
 from wardbook.operators.rows import count_rows, stack_labelled
+from wardbook.operators.types import check_types
 from wardbook.plans.workspace import RUN_TIME, output_folder
 from wardbook.schemas import DIM_APPOINTMENT, DIM_PATIENT, FACT_TREATMENT, LINE_NO, TREATMENTS
 from wardbook.sources.extract import extract_parquet, read_source, read_sources
@@ -17,6 +19,15 @@ from wardbook.sources.tables import publish
 from wardbook.warehouse import constraints
 from wardbook.warehouse.star import Star
 
+# The types that readers of these tables rely on; "|" separates alternatives.
+EXPECTED_TYPES = {
+    "patients": {"patient_id": "int|bigint", "dob": "date", "gender": "string"},
+    "appointments": {"start_time": "timestamp_ntz", "end_time": "timestamp_ntz|string"},
+    "treatments": {"duration_minutes": "bigint", "cost": "double"},
+    "dim_appointment": {"start_time": "timestamp_ntz", "overlaps_previous": "boolean"},
+    "fact_treatment": {"cost": "decimal(12,2)"},
+}
+
 
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each raw source."""
@@ -58,6 +69,20 @@ def check_invalid_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled(found, "table_name")
 
 
+def check_expected_types(
+    spark: SparkSession, data_dir: str, expected: Mapping[str, Mapping[str, str]] = EXPECTED_TYPES
+) -> DataFrame:
+    """Each expected column type beside the actual one, with the values that would not convert."""
+    tables = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in expected}
+    return check_types(tables, expected)
+
+
+def quality_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting extract's failure rates beside those of the logged runs, flagged if unusual."""
+    results = validation.run_checks(extract_parquet(spark, data_dir))
+    return history.against_history(results, Star.from_parquet(spark, data_dir).audit_log)
+
+
 def validation_suite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -76,8 +101,7 @@ def compare_row_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save and give how many rows of each source cleaning removes."""
-    raw = read_sources(spark, data_dir)
-    counts = comparison.compare_row_counts(raw, cleaning.kept_rows(raw))
+    counts = comparison.compare_row_counts(*_counts_around_cleaning(spark, data_dir))
     return publish(counts, f"{output_folder(spark, output_dir)}/row_counts")
 
 
@@ -85,8 +109,7 @@ def compare_null_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save and give each column's nulls before and after cleaning."""
-    raw = read_sources(spark, data_dir)
-    counts = comparison.compare_null_counts(raw, cleaning.kept_rows(raw))
+    counts = comparison.compare_null_counts(*_counts_around_cleaning(spark, data_dir))
     saved = publish(counts, f"{output_folder(spark, output_dir)}/null_counts")
     return saved.orderBy("table_name", "column_name")
 
@@ -132,6 +155,11 @@ def inject_defects(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFra
     return rehearsal.corrupt_appointments(star.unique(DIM_APPOINTMENT), star.patients, seed)
 
 
+def _counts_around_cleaning(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    raw = read_sources(spark, data_dir)
+    return [comparison.count_values(side) for side in (raw, cleaning.kept_rows(raw))]
+
+
 def _saved_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from wardbook.plans.cleaning_sql import after_cleaning
+from wardbook.plans.cleaning_sql import after_cleaning, readable_date, readable_time
 from wardbook.schemas import SOURCES, SourceSpec
 
 _CHILDREN = [source for source in SOURCES if source.parent]
@@ -206,3 +206,24 @@ _BREACH_COUNTS = union(
 CONSTRAINT_VIOLATIONS = f"""
 SELECT *, max(violating_rows) OVER (PARTITION BY table_name) > 0 AS batch_refused
 FROM ({_BREACH_COUNTS})"""
+
+CHECK_EXPECTED_TYPES = f"""
+SELECT * EXCLUDE (unfit_values),
+       NOT list_contains(split(expected_type, '|'), actual_type) AS is_mismatch,
+       unfit_values
+FROM (VALUES
+    ('patients', 'patient_id', 'int|bigint', 'bigint', 0),
+    ('patients', 'dob', 'date', 'string',
+     (SELECT count(dob) - count({readable_date("dob")}) FROM patients)),
+    ('patients', 'gender', 'string', 'string', 0),
+    ('appointments', 'start_time', 'timestamp_ntz', 'string',
+     (SELECT count(start_time) - count({readable_time("start_time")}) FROM appointments)),
+    ('appointments', 'end_time', 'timestamp_ntz|string', 'string', 0),
+    ('treatments', 'duration_minutes', 'bigint', 'double',
+     (SELECT count(*) FROM treatments WHERE NOT isnan(duration_minutes)
+      AND try_cast(duration_minutes AS BIGINT) IS DISTINCT FROM duration_minutes)),
+    ('treatments', 'cost', 'double', 'double', 0),
+    ('dim_appointment', 'start_time', 'timestamp_ntz', 'timestamp_ntz', 0),
+    ('dim_appointment', 'overlaps_previous', 'boolean', 'COLUMN MISSING', NULL),
+    ('fact_treatment', 'cost', 'decimal(12,2)', 'decimal(12,2)', 0)
+) AS found(table_name, column_name, expected_type, actual_type, unfit_values)"""

@@ -1,10 +1,21 @@
 """The results of :mod:`wardbook.plans.runs` in DuckDB SQL."""
 
-from wardbook.plans.cleaning_sql import CLEANING_STAGES
+from wardbook.plans.analytics_sql import ANALYTICS_REPORT
+from wardbook.plans.audits_sql import AUDIT_RECONCILIATION, AUDIT_SUMMARY
+from wardbook.plans.cleaning_sql import CLEANING_STAGES, cleaning_stages, readable_time
 from wardbook.plans.deliveries_sql import CSV_RECORDS, number, whole_number
-from wardbook.plans.loads_sql import AFTER_LOAD, BATCHES, LOAD_SUCCEEDS, RUN_TIME
+from wardbook.plans.loads_sql import (
+    AFTER_LOAD,
+    BATCHES,
+    LOAD_REPORTS,
+    LOAD_SUCCEEDS,
+    LOADED_TABLES,
+    RUN_TIME,
+    STORED_TABLES,
+    on_state,
+)
 from wardbook.plans.quality_sql import COMPARE_ROW_COUNTS, NAMED_CHECKS, union
-from wardbook.schemas import SOURCES, SourceSpec
+from wardbook.schemas import DIM_DOCTOR, SOURCES, STAR_TABLES, SourceSpec
 
 _ORDERED_METRICS = f"""
 WITH {NAMED_CHECKS},
@@ -71,3 +82,84 @@ _ATTEMPTS = union(
     + [_log_after_attempt(n) for n in (1, 2, 3)]
 )
 ETL_RESTART_AFTER_STOP = f"{AFTER_LOAD} SELECT * FROM ({_ATTEMPTS})"
+
+QUALITY_AGAINST_HISTORY = f"""
+SELECT table_name, check_name, rows_in, invalid_records,
+       if(rows_in = 0, 0, invalid_records / rows_in) AS invalid_share,
+       coalesce(runs, 0) AS logged_runs, usual_share,
+       if(shares > 1, (invalid_share - usual_share) / deviation, 0) AS share_zscore,
+       abs(share_zscore) > 3 AS is_unusual
+FROM ({RUN_METRICS}) LEFT JOIN (
+    SELECT table_name, check_name, count(share) AS runs, count(DISTINCT share) AS shares,
+           avg(share) AS usual_share, stddev_pop(share) AS deviation
+    FROM (SELECT *, invalid_records / rows_in AS share FROM etl_audit_log WHERE rows_in > 0)
+    GROUP BY ALL
+) USING (table_name, check_name)"""
+
+# The partners' notations, each with the shape that a value must have.
+_DECLARED = {
+    "%m/%d/%Y %H:%M": r"\d\d?/\d\d?/\d{4} \d\d?:\d\d",
+    "%d.%m.%Y %H:%M": r"\d\d\.\d\d\.\d{4} \d\d:\d\d",
+    "%b %d, %Y %I:%M %p": r"(?i)[a-z]{3} \d\d?, \d{4} \d\d?:\d\d [ap]m",
+}
+
+
+def _declared_time(column: str) -> str:
+    text = f"trim({column}, ' ')"
+    declared = (
+        f"if(regexp_full_match({text}, '{shape}'), try_strptime({text}, '{notation}'), NULL)"
+        for notation, shape in _DECLARED.items()
+    )
+    return f"coalesce({readable_time(column)}, {', '.join(declared)})"
+
+
+INGEST_PARTNER_APPOINTMENTS = f"""
+WITH all_appointments AS (
+    SELECT * REPLACE ([1, line_no] AS line_no) FROM appointments
+    UNION ALL SELECT * REPLACE ([2, line_no] AS line_no) FROM partner_appointments),
+{cleaning_stages("all_appointments", _declared_time)}, {BATCHES}
+SELECT appointment_id, patient_id, doctor_id, start_time, end_time, duration_minutes,
+       overlaps_previous, if({LOAD_SUCCEEDS}, coalesce(facts, 0), 0) AS treatment_count
+FROM batch_dim_appointment
+LEFT JOIN (SELECT appointment_id, count(*) AS facts FROM batch_fact_treatment GROUP BY ALL)
+    USING (appointment_id)
+WHERE NOT EXISTS (SELECT 1 FROM batch_dim_patient WHERE unfit)
+  AND NOT EXISTS (SELECT 1 FROM batch_dim_appointment WHERE unfit)"""
+
+_REPAIR_REPORTS = union(
+    f"""
+    SELECT 2, '{table.name}', 'loaded', count(*), count(*) - count(s.loaded_at),
+           count(*) - count(s.loaded_at) + (SELECT count(*) FROM loaded_{table.name}),
+           if({table == DIM_DOCTOR}, 0, (SELECT count(*) FROM batch_{table.name}) - count(*))
+    FROM fit_{table.name} LEFT JOIN loaded_{table.name} s USING ({", ".join(table.key)})"""
+    for table in STAR_TABLES
+)
+REPAIR_REFUSED_LOAD = f"""
+WITH {cleaning_stages(is_billed="true")}, {STORED_TABLES}, {BATCHES}, {LOADED_TABLES},
+fit_dim_patient AS (SELECT * FROM batch_dim_patient WHERE NOT unfit),
+fit_dim_appointment AS (
+    SELECT * FROM batch_dim_appointment SEMI JOIN fit_dim_patient USING (patient_id)
+    WHERE NOT unfit),
+fit_dim_doctor AS (SELECT DISTINCT doctor_id FROM fit_dim_appointment),
+fit_fact_treatment AS (
+    SELECT * FROM batch_fact_treatment SEMI JOIN fit_dim_appointment USING (appointment_id)
+    WHERE NOT unfit)
+SELECT 1 AS attempt, *, 0::BIGINT AS rows_set_aside FROM ({LOAD_REPORTS})
+UNION ALL {_REPAIR_REPORTS}"""
+
+DATABASE_RUN_AND_REPORT = f"""{AFTER_LOAD},
+log AS (SELECT * FROM etl_audit_log UNION SELECT * FROM ({AUDIT_LOG_APPEND}) WHERE {LOAD_SUCCEEDS}),
+reconciled AS (
+    WITH etl_audit_log AS (SELECT * FROM log)
+    SELECT * FROM {on_state("loaded", AUDIT_RECONCILIATION)})
+SELECT 'report' AS section, query_name AS item_name, row_count AS item_count
+FROM {on_state("loaded", ANALYTICS_REPORT)}
+UNION ALL SELECT 'audit', * FROM {on_state("loaded", AUDIT_SUMMARY)}
+UNION ALL SELECT 'stored', table_name, actual_row_count FROM reconciled
+UNION ALL SELECT 'logged', table_name, last_logged_rows_out FROM reconciled
+UNION ALL SELECT 'default', 'overlaps_previous', count(*) FILTER (NOT overlaps_previous)
+          FROM loaded_dim_appointment
+UNION ALL SELECT 'default', 'is_cost_outlier', count(*) FILTER (NOT is_cost_outlier)
+          FROM loaded_fact_treatment
+UNION ALL SELECT 'default', 'cost_zscore', count(*) - count(cost_zscore)
+          FROM loaded_fact_treatment"""

@@ -54,7 +54,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return _copy(df, scratch_path(df.sparkSession, label))
 
 
-def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+def materialize_alone(
+    spark: SparkSession, compute: Callable[[], DataFrame], label: str
+) -> DataFrame:
     """Materialize what ``compute`` returns, and free all the scratch space that it took."""
     path = scratch_path(spark, label)
     with scratch_scope(spark):

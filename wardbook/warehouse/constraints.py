@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.times import time_literal
-from wardbook.operators.references import without_parent
-from wardbook.operators.rows import stack, total
+from wardbook.operators.rows import total
 from wardbook.schemas import LOADED_AT, Field, TableSpec
 
+# How the name of a constraint on a reference ends.
+REFERENCE = "_reference"
+
 
 def stored_values(batch: DataFrame, spec: TableSpec, loaded_at: datetime) -> dict[str, Column]:
     """What the table would store for ``batch``, by column.
@@ -65,6 +67,13 @@ def fits_limits(batch: DataFrame, spec: TableSpec) -> Column:
     return ~reduce(or_, _limit_rules(batch, spec).values(), F.lit(False))
 
 
+def row_rules(batch: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    """For each constraint that a row can break by itself, whether it does."""
+    required = [f.name for f in spec.fields if f.not_null and f.name in batch.columns]
+    rules = {f"{name}_not_null": F.col(name).isNull() for name in required}
+    return rules | _limit_rules(batch, spec)
+
+
 def violations(
     batch: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
@@ -73,19 +82,32 @@ def violations(
     ``parents`` gives, for each reference to check, a table that holds the valid ids under the
     same column name. ``unique_id`` counts the rows beyond the first of each key.
     """
-    required = [f.name for f in spec.fields if f.not_null and f.name in batch.columns]
-    rules = {f"{name}_not_null": F.col(name).isNull() for name in required}
-    rules |= _limit_rules(batch, spec)
-    per_key = batch.groupBy([name for name in spec.key if name in batch.columns]).count()
-    counts = [
-        per_key.agg(total(F.col("count") - 1).alias("unique_id")),
-        batch.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items())),
-    ]
-    for name, parent in (parents or {}).items():
-        wanted = batch.where(F.col(name).isNotNull()).groupBy(name).count()
-        dangling = without_parent(wanted, name, parent)
-        counts.append(dangling.agg(total("count").alias(f"{name}_reference")))
-    return stack(df.unpivot([], None, "constraint_name", "violating_rows") for df in counts)
+    rules, parents = row_rules(batch, spec), dict(parents or {})
+    # In a single shuffle, each row is counted under its own key and under each of its references,
+    # where it meets the parent's id.
+    key, by = [name for name in spec.key if name in batch.columns], F.col("_by")
+    entries = batch.withColumn("_by", F.explode(F.lit(["", *parents]))).select(
+        "_by",
+        F.when(by == "", F.struct(key)).alias("_key"),
+        *(F.when(by == name, F.col(name)).alias(name) for name in parents),
+        *(((by == "") & broken).alias(name) for name, broken in rules.items()),
+        F.lit(True).alias("_in_batch"),
+    )
+    for name, parent in parents.items():
+        ids = parent.select(F.lit(name).alias("_by"), name, F.lit(False).alias("_in_batch"))
+        entries = entries.unionByName(ids, allowMissingColumns=True)
+    groups = entries.groupBy("_by", "_key", *parents).agg(
+        F.count_if("_in_batch").alias("rows"),
+        F.every("_in_batch").alias("dangles"),
+        *(F.count_if(name).alias(name) for name in rules),
+    )
+    dangling = {n: F.when(F.col(n).isNotNull() & F.col("dangles"), F.col("rows")) for n in parents}
+    counts = groups.agg(
+        total(F.when(by == "", F.col("rows") - 1)).alias("unique_id"),
+        *(total(name).alias(name) for name in rules),
+        *(total(rows).alias(f"{name}{REFERENCE}") for name, rows in dangling.items()),
+    )
+    return counts.unpivot([], None, "constraint_name", "violating_rows")
 
 
 def breaches(

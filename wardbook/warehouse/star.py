@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from wardbook.schemas import (
     WAREHOUSE_TABLES,
     TableSpec,
 )
+from wardbook.scratch import materialize
+from wardbook.session import in_parallel
 
 
 class Star:
@@ -45,6 +48,12 @@ class Star:
         """Tables given by name, for instance from a catalog."""
         return cls(lambda spec: tables[spec.name])
 
+    def snapshot(self) -> Star:
+        """The same tables, each copied to scratch space once. It spares a database many scans."""
+        spark = self.audit_log.sparkSession
+        copies = (partial(materialize, self[spec], spec.name) for spec in WAREHOUSE_TABLES)
+        return Star(dict(zip(WAREHOUSE_TABLES, in_parallel(spark, copies))).get)
+
     def __getitem__(self, spec: TableSpec) -> DataFrame:
         if spec.name not in self._opened:
             self._opened[spec.name] = self._read(spec)
