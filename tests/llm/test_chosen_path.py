@@ -37,7 +37,9 @@ def texts() -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "join", [ChosenPathJoin(), ChosenPathJoin(bucket_size=16, bucket_shingles=2000)], ids=["flat", "deep"]
+    "join",
+    [ChosenPathJoin(), ChosenPathJoin(bucket_size=16, bucket_shingles=2000)],
+    ids=["flat", "deep"],
 )
 @pytest.mark.usefixtures("nothing_is_small")
 def test_classes_and_links_equal_brute_force(spark, texts, join):
@@ -69,7 +71,8 @@ def test_odd_rows(spark):
     )
     kept = ChosenPathJoin().drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept.select(docs.columns[:3])) == in_order({r for r in rows if r[0] not in (2, 3, 7)})
+    expected = {row for row in rows if row[0] not in (2, 3, 7)}
+    assert rows_of(kept.select(docs.columns[:3])) == in_order(expected)
 
 
 def test_an_empty_table(spark):

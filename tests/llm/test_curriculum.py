@@ -22,7 +22,7 @@ def corpus(spark, **sizes: list[int]):
 
 def test_excess_is_reshared_until_no_source_is_above_its_limit(spark):
     docs = corpus(spark, a=[5] * 2, b=[5] * 8, c=[5] * 30, d=[5] * 40, unlisted=[5] * 20)
-    weights = schedules(spark, ("a", [4.0]), ("b", [1.0]), ("c", [0.0, 4.0]), ("d", [1.0]), ("e", [9.0]))
+    weights = schedules(spark, *zip("abcde", [[4.0], [1.0], [0.0, 4.0], [1.0], [9.0]]))
     plan = plan_mix(measure(docs), weights, budget=1.1, max_epochs=2)
     assert rows_of(plan.groupBy("source", "source_size", "target").sum("taken")) == [
         ("a", 10, 20, 20),
@@ -37,7 +37,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit(spark):
 def test_words_are_drawn_as_fast_as_each_schedule_demands(spark):
     rng = random.Random(6)
     shapes = {"hot": [0.0, 3.0, 0.0, 0.0, 1.0], "fading": [1.0, 0.0]}
-    docs = corpus(spark, hot=rng.choices(range(1, 9), k=3000), fading=rng.choices(range(1, 9), k=1000))
+    hot, fading = (rng.choices(range(1, 9), k=count) for count in (3000, 1000))
+    docs = corpus(spark, hot=hot, fading=fading)
     weights = schedules(spark, *shapes.items())
     plan = plan_mix(measure(docs), weights, 1.3, max_epochs=2).collect()
     times = np.linspace(0, 1, 40_001)

@@ -20,9 +20,10 @@ def test_unseen_prose_is_kept_and_junk_is_not(spark):
 
 
 def test_weights_are_the_ratio_of_two_multinomials(spark):
-    raw, target = numbered(spark, ["a"] * 2 + ["b"] * 6 + ["A, a"]), numbered(spark, ["a"] * 3 + ["b"])
+    raw, target = numbered(spark, [*"aabbbbbb", "A, a"]), numbered(spark, "aaab")
     log_ratios = importance.fit_log_ratios(raw.where("doc_id < 8"), target, prior=1e-9)
-    weights = rows_of(importance.resample(raw, log_ratios, 1).select("doc_id", "n_grams", "log_weight"))
+    sample = importance.resample(raw, log_ratios, share=1)
+    weights = rows_of(sample.select("doc_id", "n_grams", "log_weight"))
     assert weights[0] == (0, 1, pytest.approx(math.log(3)))
     assert weights[2] == (2, 1, pytest.approx(math.log(1 / 3)))
     assert weights[8] == (8, 5, pytest.approx(2 * math.log(3)))

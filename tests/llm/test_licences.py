@@ -29,7 +29,7 @@ def test_layout_case_copyright_lines_and_spelling_do_not_matter(spark):
         f"The MIT Licence (MIT)\n\nCopyright (c) 2021 Ana Vek\n© Bo Kral{mit.upper()}",
         mit.replace('"', "”").replace(" and ", " & ").replace("fi", "\N{LATIN SMALL LIGATURE FI}"),
         f"/* Copyright 1999, Vek Ltd.\n * All rights reserved.{textwrap.indent(bsd, ' * ')} */",
-        bsd.replace("1.", "a)").replace("2.", "•").replace("3.", "(iii)").replace("HOLDER", "OWNER"),
+        bsd.replace("1.", "a)").replace("2.", "•").replace("3.", "iii.").replace("HOLDER", "OWNER"),
         commented.replace(" 1.", "").replace(" 2.", "").replace(" 3.", ""),
         FULL_TEXTS["Apache-2.0"].replace("http:", "https:"),
     ]

@@ -31,7 +31,7 @@ def test_recall_against_brute_force_over_several_shards_and_blocks(spark):
     cosines = units[:100] @ units.T
     nearest = np.argsort(-cosines, axis=1)[:, 1:6]
     assert [row[:2] for row in found] == [(q, rank) for q in range(100) for rank in range(1, 6)]
-    assert [row[3] for row in found] == pytest.approx([cosines[q, v] for q, _, v, _ in found], 1e-12)
+    assert all(score == pytest.approx(cosines[q, v], 1e-12) for q, _, v, score in found)
     assert np.mean([v in nearest[q] for q, _, v, _ in found]) >= 0.95
     assert index.entries.count() == 6000 and 0.95 <= index.recall(queries, 5) <= 1
 

@@ -2,6 +2,7 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from wardbook.llm import queries, queries_sql
@@ -28,7 +29,8 @@ def test_the_result_matches_its_sql(spark, corpus_dir, query):
 
 def test_held_out_toxicity_is_found(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    scores = queries.toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    labels = read_table(spark, folder, "labels")
+    scores = queries.toxicity_scores(spark, folder).join(labels, "doc_id")
     flagged = dict(rows_of(scores.where("held_out").groupBy("toxic").avg("predicted")))
     assert flagged[0] < 0.01 and flagged[1] > 0.8
 
@@ -36,7 +38,8 @@ def test_held_out_toxicity_is_found(spark, data_root):
 def test_held_out_quality_is_told_apart(spark, corpus_dir):
     docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     sample = queries.sample_like_good(docs, labels.where("doc_id % 3 > 0"))
-    kept = dict(sample.join(labels.where("doc_id % 3 = 0"), "doc_id").selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
+    held_out = sample.join(labels.where("doc_id % 3 = 0"), "doc_id")
+    kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[0] < 0.2 and kept[1] > 0.95
 
 

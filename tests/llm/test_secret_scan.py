@@ -33,7 +33,8 @@ def b64(data: bytes) -> str:
 
 
 def pem(data: bytes, line_end: str = "\n") -> str:
-    lines = "-----BEGIN PRIVATE KEY-----", *textwrap.wrap(b64(data), 64), "-----END PRIVATE KEY-----"
+    body = textwrap.wrap(b64(data), 64)
+    lines = "-----BEGIN PRIVATE KEY-----", *body, "-----END PRIVATE KEY-----"
     return line_end.join(lines)
 
 
@@ -104,8 +105,9 @@ def test_pattern_findings_equal_a_plain_scan(spark, tmp_path):
     parts += ["AKIA", "ABCDEFG", "0123abcd", "9" * 7, "passwd = '", "SECRET:"]
     texts = ["".join(rng.choices(parts, k=60)) for _ in range(400)] + [None]
     numbered(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    names = "password|passwd|secret|token|api_?key"
     rules = {
-        "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+        "assign": (rf"""(?ai)({names})["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
         "access": ("AKIA[A-Z0-9]+", 0, 18),
         "hex": ("[0-9a-f]+", 0, 16),
     }
@@ -129,5 +131,6 @@ def test_odd_rows(spark):
     long = rows[3][1]
     found = secret_scan.scan(documents(spark, [*rows, (7, f"{long} {'ab' * 8}", "web")])).collect()
     assert len(found) == 12
-    assert [row for row in found if row.spans] == [(7, [("hex", len(long) + 1, len(long) + 17, None)])]
+    at_the_end = ("hex", len(long) + 1, len(long) + 17, None)
+    assert [row for row in found if row.spans] == [(7, [at_the_end])]
     assert secret_scan.scan(documents(spark, [])).isEmpty()

@@ -59,7 +59,8 @@ def test_samples_follow_the_law_of_drawing_without_replacement(model, vocabulary
         assert abs(seen.pop((first, second), 0) - expected) < 5 * np.sqrt(expected) + 2
     assert not seen
 
-    weights = [np.exp(r.log_probabilities - log_inclusion(r.log_probabilities, thresholds)) for r in ranks]
+    scores = [rank.log_probabilities for rank in ranks]
+    weights = [np.exp(score - log_inclusion(score, thresholds)) for score in scores]
     estimate = sum(weight * rank.pieces.lengths for weight, rank in zip(weights, ranks)).mean()
     assert estimate == pytest.approx(sum(len(path) * p for path, p in chances.items()), rel=0.02)
 

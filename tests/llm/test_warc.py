@@ -19,7 +19,7 @@ def pages(spark, rows):
     return with_clashing_columns(table(spark, "page_id long, url string, html string", rows))
 
 
-def record(kind: str, name: str | None, *tied_to: str, block: bytes = b"", extra: str = "") -> bytes:
+def record(kind: str, name: str | None, *tied_to: str, block=b"", extra="") -> bytes:
     lines = [f"WARC-Record-ID: <{name}>"] * bool(name)
     lines += [f"warc-concurrent-to:\r\n <{other}>" for other in tied_to]
     lines += ["Content-Type: text/plain", f"{extra}Content-Length: {len(block)}"]
@@ -34,17 +34,18 @@ def outline(captures) -> list[tuple]:
 
 def test_odd_pages_come_back_exactly(spark, tmp_path):
     inner = record("response", "inner").decode()
-    htmls = ["<p>é😀\0</p>", "\r\n\r\n", f"a\r\n\r\n{inner}{inner}", "\r\n\r\nWARC", "x" * 20_000_000]
+    htmls = ["<p>é😀\0</p>", "\r\n\r\n", f"{inner}{inner}", "\r\n\r\nWARC", "x" * 20_000_000]
     rows = [(n, f"http://example.com/{n}", html) for n, html in enumerate(htmls)]
     rows += [rows[0], (None, "http://example.com/a b\r\nc", "no id"), (9, None, None)]
     warc.write_archives(pages(spark, rows), f"{tmp_path}/out", NOON)
     captures = assemble(warc.read_archives(spark, f"{tmp_path}/out")).collect()
 
-    found = {c.metadata[0].fields.get("page-id"): (c.target_uri, c.response.payload) for c in captures}
+    by_id = {capture.metadata[0].fields.get("page-id"): capture for capture in captures}
+    found = {page_id: (c.target_uri, c.response.payload) for page_id, c in by_id.items()}
     expected = {str(n): (url, html.encode()) for n, url, html in rows[:5]}
     expected |= {None: ("http://example.com/a%20b%0D%0Ac", b"no id"), "9": ("about:blank", b"")}
     assert found == expected and len(captures) == 7
-    facts = {(c.response.status, c.response.date, c.response.fault, len(c.requests)) for c in captures}
+    facts = {(r.status, r.date, r.fault, len(requests)) for *_, r, requests, _ in captures}
     assert facts == {(200, "2026-05-01T12:00:00Z", None, 1)}
 
 
@@ -67,17 +68,19 @@ def test_equal_payloads_revisit_the_first_unless_they_are_small(spark, tmp_path)
     warc.write_archives(pages(spark, rows), f"{tmp_path}/out", NOON, min_revisit_bytes=3)
     records = warc.read_archives(spark, f"{tmp_path}/out", payloads=False)
     [first] = records.where("payload_bytes = 10 and record_type = 'response'").collect()
-    revisits = records.where("record_type = 'revisit'").groupBy("refers_to", "payload_digest").count()
+    revisits = records.where("record_type = 'revisit'")
+    revisits = revisits.groupBy("refers_to", "payload_digest").count()
     assert (first.target_uri, first.payload) == ("http://example.com/2", None)
     assert rows_of(revisits) == [(first.record_id, digest(b"a hot page"), 999)]
 
 
 def test_ties_are_followed_both_ways_and_across_files(spark, tmp_path):
-    one = [record("warcinfo", "i"), record("response", "a", "a-q", "gone"), record("request", "b-q", "b")]
-    one += [record("metadata", "a-m2", "a"), record("metadata", "a-m1", "a-q"), record("request", "lone")]
-    two = [record("request", "a-q", "a"), record("revisit", "b"), record("metadata", "ab", "a", "b")]
+    one = [record("warcinfo", "i"), record("response", "a", "a-q", "gone")]
+    one += [record("request", "b-q", "b"), record("request", "lone")]
+    one += [record("metadata", "a-m2", "a"), record("metadata", "a-m1", "a-q")]
+    two = record("request", "a-q", "a") + record("revisit", "b") + record("metadata", "ab", *"ab")
     (tmp_path / "one.warc").write_bytes(b"".join(one))
-    (tmp_path / "two.warc.gz").write_bytes(gzip.compress(b"".join(two * 2 + [record("resource", None)])))
+    (tmp_path / "two.warc.gz").write_bytes(gzip.compress(two * 2 + record("resource", None)))
     *named, unnamed = outline(assemble(warc.read_archives(spark, str(tmp_path))))
     assert named == [
         ("<a>", "response", ["<a-q>"], ["<a-m1>", "<a-m2>", "<ab>"]),
@@ -97,11 +100,12 @@ def test_a_capture_with_very_many_records_is_spread_over_parts(spark, tmp_path):
 
 
 def test_a_damaged_record_hides_no_other(spark, tmp_path):
+    of_another = f"WARC-Payload-Digest: sha1:{digest(b'a')}\r\n"
     records = [
         record("response", "long", block=b"x" * 900).replace(b"x" * 900, b"cut"),
         record("resource", "fine", block=record("response", "archived")),
         record("response", "unsized").replace(b"Length: 0", b"Length: some"),
-        record("response", "altered", block=b"b", extra=f"WARC-Payload-Digest: sha1:{digest(b'a')}\r\n"),
+        record("response", "altered", block=b"b", extra=of_another),
         record("response", "last", block=b"broken off")[:-9],
     ]
     (tmp_path / "damaged.warc").write_bytes(b"".join(records))

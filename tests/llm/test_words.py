@@ -28,7 +28,8 @@ def test_long_words_differ_by_any_byte_and_by_order():
 
 
 def test_punctuation_can_stand_apart():
-    assert hash_words(pa.array(["Well,done!! so", "", "..."]), PUNCTUATION_APART).lengths.tolist() == [5, 0, 1]
+    words = hash_words(pa.array(["Well,done!! so", "", "..."]), PUNCTUATION_APART)
+    assert words.lengths.tolist() == [5, 0, 1]
 
 
 def test_a_short_text_is_one_shingle():
@@ -50,7 +51,7 @@ def test_tokens_agree_as_often_as_sets_do():
 
 def test_overlaps_equal_those_of_python_sets():
     rng = random.Random(2)
-    rows = [[int(rng.paretovariate(0.4)) % 500 for _ in range(rng.randrange(60))] for _ in range(70)]
+    rows = [[int(rng.paretovariate(0.4)) % 500 for _ in range(size)] for size in range(70)]
     found = overlaps(Ragged.of_lists(pa.array(rows)))
     assert found.tolist() == [[len(set(a) & set(b)) for b in rows] for a in rows]
 

@@ -73,7 +73,8 @@ def _distinct(records: DataFrame) -> DataFrame:
 def _homes(records: DataFrame) -> DataFrame:
     """The ``id`` of each request and metadata record, with each ``capture`` that it belongs to."""
     types = records.select("id", F.col("record.record_type").alias("type"))
-    named = records.select("id", "record.record_type", F.explode("record.concurrent_to").alias("to"))
+    partners = F.explode("record.concurrent_to").alias("to")
+    named = records.select("id", "record.record_type", partners)
     named = named.select(F.col("id").alias("from"), "record_type", _key(F.col("to")).alias("id"))
     one = F.struct(F.col("from").alias("id"), F.col("record_type").alias("type"))
     other = F.struct("id", "type")
@@ -85,7 +86,8 @@ def _homes(records: DataFrame) -> DataFrame:
         return ties.where(F.col("far.type").isin(*far_types)).select("near.id", "far.id")
 
     direct = tied_to(*_ANSWERS).toDF("id", "capture")
-    through = tied_to("request").toDF("id", "request").join(direct.toDF("request", "capture"), "request")
+    requests = direct.toDF("request", "capture")
+    through = tied_to("request").toDF("id", "request").join(requests, "request")
     return direct.union(through.select("id", "capture")).distinct()
 
 

@@ -131,8 +131,10 @@ class ChosenPathJoin:
             if crowded.isEmpty():
                 break
             if tokens is None:
-                tokens = sieve(sets, crowded, "set_id").suspects.select("set_id", "shingles", "tokens")
-            children = materialize(_split(crowded.join(tokens, "set_id"), self.branches), "children")
+                suspects = sieve(sets, crowded, "set_id").suspects
+                tokens = suspects.select("set_id", "shingles", "tokens")
+            children = _split(crowded.join(tokens, "set_id"), self.branches)
+            children = materialize(children, "children")
             buckets = self._buckets(children)
             stuck = buckets.where("stuck").select("parent")
             leaves += [members.where(~is_crowded), crowded.join(stuck.toDF("path"), "path", "semi")]
@@ -164,7 +166,8 @@ class ChosenPathJoin:
         visits = visits.select("*", F.posexplode("leaves").alias("number", "leaf"))
         block = F.pmod(F.xxhash64("set_id", "leaf.path"), F.col("leaf.blocks"))
         other = F.col("other")
-        tiles = visits.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("leaf.blocks") - 1)))
+        all_blocks = F.sequence(F.lit(0), F.col("leaf.blocks") - 1)
+        tiles = visits.withColumn("other", F.explode(all_blocks))
         tiles = tiles.select(
             F.xxhash64("leaf.path", F.least(block, other), F.greatest(block, other)).alias("tile"),
             F.when(block < other, 1).when(block > other, 2).otherwise(0).alias("side"),
@@ -181,7 +184,8 @@ class ChosenPathJoin:
         """Bring each cluster's texts together and compare them."""
         wanted = candidates.join(sets.select("set_id", "copies", *ROW_KEY), "set_id")
         fetched = texts(sieve(docs, wanted).suspects).dropDuplicates(list(ROW_KEY))
-        clusters = wanted.join(fetched, list(ROW_KEY)).withColumn("cluster", F.xxhash64("tile", "first"))
+        cluster = F.xxhash64("tile", "first")
+        clusters = wanted.join(fetched, list(ROW_KEY)).withColumn("cluster", cluster)
         clusters = _gather(clusters.drop("tile", "first", "text_hash"), "cluster", "place")
         verify = partial(tasks.verify, width=self.width, threshold=self.threshold)
         return materialize(clusters.mapInArrow(verify, tasks.VERIFIED), "verified")

@@ -76,7 +76,8 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     suspects, cleared = sieve(docs, verdicts)
     packed = suspects.select(row_key().alias("key"), F.struct("*").alias("row"))
     dropped = verdicts.where(~F.col("kept")).select(F.struct(*ROW_KEY).alias("key")).distinct()
-    return cleared.union(packed.dropDuplicates(["key"]).join(dropped, "key", "anti").select("row.*"))
+    kept = packed.dropDuplicates(["key"]).join(dropped, "key", "anti")
+    return cleared.union(kept.select("row.*"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int = 0) -> DataFrame:

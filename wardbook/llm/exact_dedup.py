@@ -55,7 +55,8 @@ class ExactDedup:
             (F.max if self.keep_largest else F.min)("doc_id").alias("keep_id"),
             F.count("*").alias("group_size"),
         )
-        compared = skew_join(suspects, materialize(groups, "groups"), same_bytes, spread_by=["doc_id"])
+        groups = materialize(groups, "groups")
+        compared = skew_join(suspects, groups, same_bytes, spread_by=["doc_id"])
         return alone.unionByName(compared.drop("content")).select(
             "doc_id",
             "keep_id",
@@ -69,7 +70,8 @@ class ExactDedup:
         suspects, cleared = sieve(docs, self._sharing_a_hash(self._digests(docs)))
         ids = F.col("doc_id")
         preference = F.struct(ids.isNull(), F.bitwise_not(ids) if self.keep_largest else ids)
-        groups = self._contents(suspects, F.struct("*").alias("row")).groupBy(self._hash(), "content")
+        contents = self._contents(suspects, F.struct("*").alias("row"))
+        groups = contents.groupBy(self._hash(), "content")
         return cleared.union(groups.agg(F.min_by("row", preference).alias("row")).select("row.*"))
 
     def _contents(self, docs: DataFrame, *others: Column) -> DataFrame:

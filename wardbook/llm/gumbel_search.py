@@ -54,7 +54,7 @@ class _Agenda(NamedTuple):
 
 
 def sample_paths(lattice: Lattice, seeds: np.ndarray, k: int) -> tuple[list[Samples], np.ndarray]:
-    """Up to ``k`` ranks of samples, and each text's next best key, or minus infinity if it has none."""
+    """Up to ``k`` ranks of samples, and each text's next best key, or else minus infinity."""
     texts, zeros = np.arange(len(seeds)), np.zeros(len(seeds), np.int64)
     agenda = _Agenda(texts, _gumbel(seeds), zeros, zeros, zeros - 1, lattice.stretches.offsets[:-1])
     found, ranks = np.empty(0, np.int64), []
@@ -108,7 +108,7 @@ def _complete(lattice: Lattice, best: _Agenda, found: np.ndarray, seeds: np.ndar
 def _branches(
     lattice: Lattice, best: _Agenda, paths: Ragged, spent: np.ndarray, seeds: np.ndarray
 ) -> _Agenda:
-    """The edges that each path could have taken after its prefix. ``spent`` sums the paths' costs."""
+    """The edges that each path passed after its prefix. ``spent`` sums the paths' costs."""
     first = paths.offsets[:-1] + best.shared + (best.edge >= 0)
     counts = np.minimum(np.searchsorted(spent, spent[first] + _HORIZON), paths.offsets[1:]) - first
     steps, path = ranges(first, counts), np.repeat(np.arange(len(first)), counts)

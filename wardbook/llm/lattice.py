@@ -24,7 +24,7 @@ _MULTIPLIER, _INCREMENT = np.uint64(6364136223846793005), np.uint64(144269504088
 class Lattice(NamedTuple):
     """``stretches`` lists, for each text, the node at which each of its stretches begins.
 
-    Nodes below ``end_nodes`` end a stretch. The edges of a node are those from ``first_edges[node]``
+    Nodes below ``end_nodes`` end a stretch. A node's edges are those from ``first_edges[node]``
     on, longest piece first. An edge's cost is the negative log probability of taking it, given
     all that can follow, and its limit is the running probability of the node's edges up to it.
     """
@@ -62,7 +62,7 @@ class Lattice(NamedTuple):
 
 
 def build_lattice(texts: pa.Array, vocabulary: Vocabulary, alpha: float) -> Lattice:
-    """A path's probability follows the product of its pieces' probabilities, raised to ``alpha``."""
+    """A path is as likely as the product of its pieces' probabilities, raised to ``alpha``."""
     stretches, distinct = _stretches(texts, vocabulary)
     # Each stretch is followed by symbol 0, at which the trie stops. Nodes are numbered by their
     # distance from that end, so all the edges of one distance are next to each other.
@@ -82,7 +82,8 @@ def build_lattice(texts: pa.Array, vocabulary: Vocabulary, alpha: float) -> Latt
     for low, high in zip(layers[1:], layers[2:]):
         edges = slice(first_edges[low], first_edges[high])
         weights[edges] += onward[targets[edges]]
-        onward[low:high] = np.logaddexp.reduceat(weights[edges], first_edges[low:high] - edges.start)
+        firsts = first_edges[low:high] - edges.start
+        onward[low:high] = np.logaddexp.reduceat(weights[edges], firsts)
     costs = np.repeat(onward, degrees) - weights
     running = offsets_of((np.exp(-costs) * UNIT).astype(np.int64))
     limits = running[1:] - np.repeat(running[first_edges[:-1]], degrees)

@@ -90,10 +90,11 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_by_source(docs: DataFrame) -> DataFrame:
-    """Plan a mix in which the sources, by code point and null last, take :data:`SCHEDULES` in turn."""
+    """Plan a mix whose sources, by code point and null last, take :data:`SCHEDULES` in turn."""
     sizes = curriculum.measure(docs)
     sources = sizes.select(F.lit(0).alias("all"), F.isnull("source").alias("last"), "source")
-    in_turn = OrderedGroups.of(materialize(sources.distinct(), "names"), ["all"], ["last", "source"])
+    sources = materialize(sources.distinct(), "names")
+    in_turn = OrderedGroups.of(sources, ["all"], ["last", "source"])
     turn = F.col("before") % len(SCHEDULES)
     weights = F.array(*map(F.lit, SCHEDULES))[turn].alias("weights")
     schedules = in_turn.sum_before("before", F.lit(1)).rows.select("source", weights)
@@ -101,7 +102,7 @@ def mix_by_source(docs: DataFrame) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes of each document, and when in training it first and last does."""
+    """How many words the mix takes of each document, and when it first and last draws it."""
     return mix_by_source(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "size",
@@ -129,7 +130,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     responses, revisits = captures.where(~is_revisit), captures.where(is_revisit)
     payload = ["payload_bytes", "payload_digest"]
     stored = responses.select("stored_in", F.col("page_id").alias("refers_to"), *payload)
-    revisits = skew_join(revisits.drop(*payload), stored, ["stored_in"], "left", spread_by=["page_id"])
+    revisits = revisits.drop(*payload)
+    revisits = skew_join(revisits, stored, ["stored_in"], "left", spread_by=["page_id"])
     pages = responses.unionByName(revisits, allowMissingColumns=True)
     return pages.select("page_id", *payload, "record_type", "refers_to", "n_requests")
 

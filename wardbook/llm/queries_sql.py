@@ -18,7 +18,8 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, hash(unnest([words[n:n + 4] FOR n IN range(1, greatest(len(words) - 3, 2))])) AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([words[n:n + 4] FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM worded
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
@@ -30,7 +31,7 @@ WITH RECURSIVE worded AS (
 ), reached AS (
     SELECT doc_id, other_id FROM linked
     UNION
-    SELECT reached.doc_id, linked.other_id FROM reached JOIN linked ON linked.doc_id = reached.other_id
+    SELECT r.doc_id, l.other_id FROM reached r JOIN linked l ON l.doc_id = r.other_id
 )
 SELECT doc_id, class_id, links
 FROM (SELECT doc_id, min(other_id) AS class_id FROM reached GROUP BY doc_id)

@@ -25,7 +25,7 @@ _SEGMENTATIONS = (
 def sample_segmentations(
     docs: DataFrame, vocabulary: Vocabulary, samples: int = 2, alpha: float = 0.5, seed: int = 0
 ) -> DataFrame:
-    """Draw ``samples`` segmentations of each whole text without replacement, or all if it has fewer.
+    """Draw ``samples`` segmentations of each text without replacement, or all if it has fewer.
 
     A segmentation's probability follows that of its pieces, raised to ``alpha``: 0 makes all
     equally likely, and more favours the best. The draws depend only on the seed, the id and the

@@ -32,7 +32,8 @@ def overlaps(sets: Ragged) -> np.ndarray:
     rare = np.flatnonzero(~common)
     followers = np.cumsum(frequency)[elements[rare]] - rare - 1
     one, other = np.repeat(holders[rare], followers), holders[ranges(rare + 1, followers)]
-    np.add.at(shared.ravel(), np.concatenate([one * count + other, other * count + one]), np.int32(1))
+    cells = np.concatenate([one * count + other, other * count + one])
+    np.add.at(shared.ravel(), cells, np.int32(1))
     np.fill_diagonal(shared, np.bincount(holders, minlength=count))
     return shared
 

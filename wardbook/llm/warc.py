@@ -70,7 +70,7 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """The ``file`` and the fields of each record of the ``.warc`` and ``.warc.gz`` files at ``path``.
+    """The ``file`` and fields of each record of the ``.warc`` and ``.warc.gz`` files at ``path``.
 
     Size and digest are those of the payload as read, which is kept only with ``payloads``; a
     revisit has the digest that it states. A damaged record has a ``fault`` and hides no other.
@@ -99,7 +99,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     sharing = skew_join(index, firsts, ["content"], "left_semi", spread_by=["page"])
     suspects, cleared = sieve(pages, sharing.select(F.col("page.id").alias("page_id")), "page_id")
     suspects = described(suspects).dropDuplicates(["page", "content"])
-    suspects = skew_join(suspects, firsts, ["content"], "left", spread_by=["page"], sample_from=index)
+    suspects = skew_join(
+        suspects, firsts, ["content"], "left", spread_by=["page"], sample_from=index
+    )
     revisits = (F.col("first") != F.col("page")) & (F.octet_length("text") >= min_revisit_bytes)
     suspects = suspects.withColumn("original", F.when(revisits, F.col("first"))).drop("first")
     return described(cleared).unionByName(suspects, allowMissingColumns=True)
