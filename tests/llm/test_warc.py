@@ -95,7 +95,7 @@ def test_a_capture_with_very_many_records_is_spread_over_parts(spark, tmp_path):
     (tmp_path / "hot.warc").write_bytes(record("response", "hot") + b"".join(notes))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
         parts = outline(assemble(warc.read_archives(spark, str(tmp_path)), max_nested=500))
-    assert len(parts) == 6 and sum(part[1] == "response" for part in parts) == 1
+    assert [part[:2] for part in parts] == [("<hot>", None)] * 5 + [("<hot>", "response")]
     assert len({name for part in parts for name in part[3]}) == 3000 > 5 * len(parts[0][3])
 
 

@@ -32,24 +32,28 @@ def assemble(records: DataFrame, max_nested: int = 1000) -> DataFrame:
     homes = materialize(_homes(records), "homes")
     parts = homes.groupBy("capture").agg(F.ceil(F.count("*") / max_nested).alias("parts"))
     parts = materialize(parts.where(F.col("parts") > 1), "parts")
-    homes = homes.join(parts, "capture", "left")
+    names = records.select(F.col("id").alias("capture"), _name(F.col("record")).alias("name"))
+    homes = homes.join(materialize(parts.join(names, "capture"), "parts"), "capture", "left")
     placed = records.join(homes, "id", "left").select(
         F.coalesce("capture", "id").alias("capture"),
         F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)).alias("part"),
+        "name",
         "record",
     )
-    nested = placed.groupBy("capture", "part").agg(F.collect_list("record").alias("records"))
+    nested = placed.groupBy("capture", "part").agg(
+        F.collect_list("record").alias("records"), F.max("name").alias("name")
+    )
 
     def of_type(*types: str) -> Column:
         found = F.filter("records", lambda record: record.record_type.isin(*types))
         return F.array_sort(found, _by_id)
 
     response = F.get(of_type(*_ANSWERS), 0)
-    leading = F.coalesce(response, F.col("records")[0])
+    name = F.coalesce("name", _name(F.coalesce(response, F.col("records")[0])))
     return nested.select(
-        leading.record_id.alias("capture_id"),
+        name.record_id.alias("capture_id"),
         "part",
-        leading.target_uri.alias("target_uri"),
+        name.target_uri.alias("target_uri"),
         response.alias("response"),
         of_type("request").alias("requests"),
         of_type("metadata").alias("metadata"),
@@ -61,6 +65,10 @@ def _key(record_id: Column) -> Column:
     return F.unhex(F.md5(record_id))
 
 
+def _name(record: Column) -> Column:
+    return F.struct(record.record_id.alias("record_id"), record.target_uri.alias("target_uri"))
+
+
 def _distinct(records: DataFrame) -> DataFrame:
     contents = F.to_json(F.struct("record_type", "target_uri", "date", "payload_digest"))
     made_up = F.concat(F.lit("<urn:sha256:"), F.sha2(contents, 256), F.lit(">"))
