@@ -1,3 +1,5 @@
+"""All texts here are made up, and the junk is garbled on purpose."""
+
 import math
 import random
 

@@ -94,7 +94,7 @@ class ChosenPathJoin:
         """The row with the lowest id of each class, once, with all its columns."""
         linked = self.classes(docs).where(F.col("links") > 0)
         kept = F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")
-        return keep_once(docs, materialize(linked.select(*ROW_KEY, kept), "verdicts"))
+        return keep_once(docs, materialize(linked.select(*ROW_KEY, kept), "decisions"))
 
     @property
     def branches(self) -> int:

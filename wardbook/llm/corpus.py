@@ -68,14 +68,14 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return cleared.union(packed.join(keys, "key", "anti").select("row.*"))
 
 
-def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Apply ``verdicts``, which have a :data:`ROW_KEY` and say whether that row is ``kept``.
+def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Apply ``decisions``, which have a :data:`ROW_KEY` and say whether that row is ``kept``.
 
-    A kept row stays once, however often it is repeated. Rows without a verdict stay too.
+    A kept row stays once, however often it is repeated. Rows without a decision stay too.
     """
-    suspects, cleared = sieve(docs, verdicts)
+    suspects, cleared = sieve(docs, decisions)
     packed = suspects.select(row_key().alias("key"), F.struct("*").alias("row"))
-    dropped = verdicts.where(~F.col("kept")).select(F.struct(*ROW_KEY).alias("key")).distinct()
+    dropped = decisions.where(~F.col("kept")).select(F.struct(*ROW_KEY).alias("key")).distinct()
     kept = packed.dropDuplicates(["key"]).join(dropped, "key", "anti")
     return cleared.union(kept.select("row.*"))
 

@@ -42,7 +42,7 @@ class ExactDedup:
     def groups(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-        A repeated row is listed and counted each time, with the same verdict.
+        A repeated row is listed and counted each time, with the same decision.
         """
         digests = self._digests(docs)
         sharing = self._sharing_a_hash(digests)
