@@ -23,10 +23,12 @@ from wardbook.schemas import APPOINTMENTS, PATIENTS, TREATMENTS, SourceSpec
 from wardbook.scratch import materialize
 from wardbook.sources.extract import Sources
 
+_PARSED = ("dob", "start_time", "end_time", "duration_minutes", "cost")
+
 
 def parse_values(raw: DataFrame, policy: Policy = AGREED) -> DataFrame:
     """Parse a source's dates and times. Unreadable text and NaN become null."""
-    return raw.withColumns({name: policy.read(name) for name in raw.columns})
+    return raw.withColumns({name: policy.read(name) for name in raw.columns if name in _PARSED})
 
 
 def is_complete(spec: SourceSpec, policy: Policy = AGREED) -> Column:
