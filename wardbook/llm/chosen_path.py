@@ -7,7 +7,7 @@ See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2
    split again, twice over, by tokens that its own path chooses, and so on. Runs are added until
    a pair at the threshold stays together in one of them with the wanted probability.
 3. Small buckets are brute-forced. So are large ones whose sets are too alike to be split; they
-   are cut into blocks, and each two blocks make a tile of bounded size.
+   are united across runs and cut into blocks, and each two blocks make a tile of bounded size.
 4. A tile first compares sketches, and only the texts that pass are fetched and compared exactly.
    A pair belongs to the first bucket that it shares, so links are counted without being listed.
 
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm import chosen_path_tasks as tasks
@@ -139,7 +139,10 @@ class ChosenPathJoin:
             stuck = buckets.where("stuck").select("parent")
             leaves += [members.where(~is_crowded), crowded.join(stuck.toDF("path"), "path", "semi")]
             members = _members(children, buckets.join(stuck, "parent", "anti"))
-        return reduce(DataFrame.unionByName, leaves, members)
+        if not leaves:
+            return members
+        members = reduce(DataFrame.unionByName, leaves, members)
+        return members.where(~is_crowded).unionByName(_united(members.where(is_crowded)))
 
     def _buckets(self, children: DataFrame) -> DataFrame:
         """The buckets of two or more sets. Of a parent's equal small ones, one is enough."""
@@ -220,6 +223,22 @@ def _members(children: DataFrame, buckets: DataFrame) -> DataFrame:
     return materialize(found, "members")
 
 
+def _united(members: DataFrame) -> DataFrame:
+    """Merge each large bucket into the largest one that most of its sets are also in.
+
+    Every run finds a crowd of near copies again, and their union need be brute-forced only once.
+    """
+    largest = F.max(F.struct("size", "path")).over(Window.partitionBy("set_id"))
+    votes = members.withColumn("home", largest["path"]).groupBy("path", "size", "home").count()
+    homes = votes.where(2 * F.col("count") > F.col("size")).select("path", "home")
+    moved = members.join(homes, "path", "left").withColumn("path", F.coalesce("home", "path"))
+    mean_weight = F.max(F.ceil(F.col("weight") / F.col("size"))).alias("shingles")
+    moved = materialize(moved.groupBy("path", "set_id").agg(mean_weight), "united")
+    totals = F.count("*").alias("size"), F.sum("shingles").alias("weight")
+    buckets = materialize(moved.groupBy("path").agg(*totals), "buckets")
+    return moved.drop("shingles").join(buckets, "path")
+
+
 def _gather(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Comparing costs far more than the bytes suggest, so the partitions must not be merged."""
     return rows.repartition(shuffle_partitions(rows), key).sortWithinPartitions(key, order)
