@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.operators.skew import is_small
 from wardbook.operators.upsert import absent_rows, merge, net_effect
 from wardbook.schemas import WAREHOUSE_TABLES, TableSpec
 from wardbook.session import in_parallel
@@ -15,7 +16,6 @@ from wardbook.sources.tables import StagedWrite, Table
 from wardbook.warehouse.constraints import conform
 from wardbook.warehouse.star import Star
 
-# The keys of so few partitions are searched without first asking where the batch belongs.
 _FEW_PARTITIONS = 16
 
 
@@ -106,8 +106,7 @@ class Warehouse:
         batch = conform(batch, spec, loaded_at)
 
         table = self.table(spec).gather_small_folders()
-        is_wide = table.partition_by and len(table.partitions) > _FEW_PARTITIONS
-        stored = table.read(table.partitions_of(batch) if is_wide else None)
+        stored = _rows_near(table, batch)
         if not update_columns:
             return table.stage(absent_rows(stored, batch, spec.key), replacing=())
         if not table.partition_by:
@@ -118,3 +117,12 @@ class Warehouse:
         merged = merge(stored, batch.where(meets_stored), spec.key, update_columns)
         rows = merged.unionByName(batch.where(~meets_stored))
         return table.stage(rows, replacing=touched, sample_from=stored.unionByName(batch))
+
+
+def _rows_near(table: Table, batch: DataFrame) -> DataFrame:
+    """The stored rows that may have a key of ``batch``. A small table is not worth narrowing."""
+    if not table.partition_by:
+        return table.read()
+    if len(table.partitions) <= _FEW_PARTITIONS and is_small(whole := table.read()):
+        return whole
+    return table.read(table.partitions_of(batch))
