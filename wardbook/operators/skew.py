@@ -110,7 +110,8 @@ def gather_for_write(df: DataFrame, column: str, sample_from: DataFrame | None =
     Rebalancing brings a rare value's rows into one task and cuts a common one's by size. A value
     that dominates the table is salted over all tasks. ``sample_from`` is as in :func:`skew_join`.
     """
-    hot = hot_keys(df if sample_from is None else sample_from, [column], _DOMINANT_SHARE)
+    alike = df if sample_from is None else sample_from
+    hot = [] if is_small(alike) else hot_keys(alike, [column], _DOMINANT_SHARE)
     if not hot:
         return df.hint("rebalance", column)
     # The partition that a row comes from tells its identical copies apart.
