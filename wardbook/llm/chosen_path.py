@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm import chosen_path_tasks as tasks
 from wardbook.llm.chosen_path_tasks import TOKEN_BYTES, TOKENS
-from wardbook.llm.corpus import ROW_KEY, keep_once, sieve, texts
+from wardbook.llm.corpus import ROW_KEY, keep_once, map_batches, sieve, texts
 from wardbook.operators.components import lowest_connected
 from wardbook.operators.skew import shuffle_partitions
 from wardbook.scratch import materialize
@@ -73,7 +73,7 @@ class ChosenPathJoin:
         several texts, their classes may merge.
         """
         sketch = partial(tasks.sketch, width=self.width, seed=self.seed)
-        sketches = materialize(texts(docs).mapInArrow(sketch, tasks.SKETCHES), "sketches")
+        sketches = materialize(map_batches(texts(docs), sketch, tasks.SKETCHES), "sketches")
         sets = _distinct_sets(sketches)
         named = sets.where(F.col("doc_id").isNotNull())
         candidates = self._screen(self._leaves(named), named)
@@ -180,7 +180,7 @@ class ChosenPathJoin:
         )
         min_agreement = int(np.searchsorted(np.cumsum(self._agreement_odds()), _SKETCH_MISS))
         screen = partial(tasks.screen, min_agreement=min_agreement)
-        found = _gather(tiles, "tile", "set_id").mapInArrow(screen, tasks.CANDIDATES)
+        found = map_batches(_gather(tiles, "tile", "set_id"), screen, tasks.CANDIDATES)
         return materialize(found, "candidates")
 
     def _verify(self, candidates: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ class ChosenPathJoin:
         clusters = wanted.join(fetched, list(ROW_KEY)).withColumn("cluster", cluster)
         clusters = _gather(clusters.drop("tile", "first", "text_hash"), "cluster", "place")
         verify = partial(tasks.verify, width=self.width, threshold=self.threshold)
-        return materialize(clusters.mapInArrow(verify, tasks.VERIFIED), "verified")
+        return materialize(map_batches(clusters, verify, tasks.VERIFIED), "verified")
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:

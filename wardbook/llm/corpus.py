@@ -1,17 +1,21 @@
-"""Picking documents out of a corpus without shuffling all of its text."""
+"""Reading a corpus, and picking documents out of it without shuffling all of its text."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardbook.scratch import materialize
 
 # What tells documents apart even where ids repeat or are null.
 ROW_KEY = ("doc_id", "text_hash")
 _SIEVE_WORDS = 1 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
 
 
 def doc_id() -> Column:
@@ -35,6 +39,17 @@ def row_key() -> Column:
     return F.struct(doc_id().alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def map_batches(rows: DataFrame, task: Callable, schema: str | StructType) -> DataFrame:
+    """``rows.mapInArrow(task, schema)``, in small batches unless the session has set their size.
+
+    A batch is held twice outside the JVM's heap and once more in Python, and by default may have
+    64 MB. The limit is a setting of the session, and stays in force.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    return rows.mapInArrow(task, schema)
+
+
 class Sieved(NamedTuple):
     suspects: DataFrame
     cleared: DataFrame

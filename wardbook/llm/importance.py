@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import Ragged, text_slices
-from wardbook.llm.corpus import ROW_KEY, texts, without
+from wardbook.llm.corpus import ROW_KEY, map_batches, texts, without
 from wardbook.llm.words import PUNCTUATION_APART, hash_words, ngrams
 from wardbook.operators.ranks import values_at_ranks
 from wardbook.scratch import materialize
@@ -52,7 +52,7 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
     """
     if not 0 <= share <= 1:
         raise ValueError("The share to keep must lie between 0 and 1")
-    weights = texts(docs).mapInArrow(partial(_weigh, log_ratios=log_ratios), _WEIGHTS)
+    weights = map_batches(texts(docs), partial(_weigh, log_ratios=log_ratios), _WEIGHTS)
     keyed = weights.withColumn("gumbel_key", F.col("log_weight") + _gumbel_noise(seed))
     keyed = materialize(keyed, "weights")
     cutoff = values_at_ranks(keyed, "gumbel_key", lambda n: [n - round(share * n) + 1])
@@ -72,7 +72,7 @@ def _gumbel_noise(seed: int) -> Column:
 def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
     """Each task counts its own texts, so a row per bucket and task is shuffled."""
     count = partial(_count, buckets=buckets)
-    counted = texts(docs).select("text").mapInArrow(count, "bucket long, n long")
+    counted = map_batches(texts(docs).select("text"), count, "bucket long, n long")
     totals = counted.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(buckets, np.int64)
     counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()

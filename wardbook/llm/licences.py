@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import Ragged, offsets_of, text_slices
-from wardbook.llm.corpus import texts, whole_text
+from wardbook.llm.corpus import map_batches, texts, whole_text
 from wardbook.llm.licence_texts import known_wordings
 from wardbook.operators.skew import skew_join
 from wardbook.scratch import materialize
@@ -58,6 +58,7 @@ _COPYRIGHT_LINE = (
     r"|©|\(c\)\s*(?:\d{4}|copyright)|all rights reserved[^\pL\pN]*$)"
 )
 _CLAUSE_NUMBER = r"^[^\pL\pN]*(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s+(\S)"
+_DIGESTS = "digests array<binary>"
 _NOT_ALPHANUMERIC = r"[^\pL\pN\n]"
 _ASCII_PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum() and chr(c) != "\n")
 
@@ -84,12 +85,12 @@ def scan(docs: DataFrame, catalogue: DataFrame, max_broadcast: int = 100_000) ->
     ``max_broadcast`` wordings is joined by a salted shuffle.
     """
     known = catalogue.select(F.col("licence").cast("string"), whole_text().alias("text")).dropna()
-    known = known.mapInArrow(_digests, "licence string, digests array<binary>")
+    known = map_batches(known, _digests, f"licence string, {_DIGESTS}")
     known = known.select(F.col("digests")[0].alias("digest"), "licence")
     known = known.where(F.col("digest") != F.lit(xxhash.xxh3_128_digest(b"")))
     known = materialize(known.groupBy("digest").agg(F.min("licence").alias("licence")), "licences")
 
-    found = texts(docs).drop("text_hash").mapInArrow(_digests, "doc_id long, digests array<binary>")
+    found = map_batches(texts(docs).drop("text_hash"), _digests, f"doc_id long, {_DIGESTS}")
     found = found.select("doc_id", F.posexplode("digests").alias("line", "digest"))
     if known.count() <= max_broadcast:
         found = found.join(F.broadcast(known), "digest", "left")

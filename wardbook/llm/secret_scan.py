@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wardbook.llm.corpus import texts
+from wardbook.llm.corpus import map_batches, texts
 from wardbook.llm.key_formats import decode_base64, is_signed_token, private_key_format
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -63,7 +63,7 @@ def scan(docs: DataFrame) -> DataFrame:
     A span covers its whole match, an assignment's name included. Spans of different kinds may
     overlap. A confirmed one has the ``format`` that it parsed as. An empty text has no spans.
     """
-    return texts(docs).drop("text_hash").mapInArrow(_scan, _FINDINGS)
+    return map_batches(texts(docs).drop("text_hash"), _scan, _FINDINGS)
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

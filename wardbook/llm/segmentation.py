@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import Ragged, text_slices
-from wardbook.llm.corpus import ROW_KEY, texts
+from wardbook.llm.corpus import ROW_KEY, map_batches, texts
 from wardbook.llm.gumbel_search import log_inclusion, sample_paths
 from wardbook.llm.lattice import build_lattice
 from wardbook.llm.vocabulary import Vocabulary
@@ -62,7 +62,7 @@ def sample_segmentations(
                 )
 
     seeded = texts(docs).select("doc_id", "text", F.xxhash64(F.lit(seed), *ROW_KEY).alias("seed"))
-    return seeded.mapInArrow(encode, _SEGMENTATIONS)
+    return map_batches(seeded, encode, _SEGMENTATIONS)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import Ragged, offsets_of, ranges, text_slices
-from wardbook.llm.corpus import labelled_sample, texts
+from wardbook.llm.corpus import labelled_sample, map_batches, texts
 from wardbook.llm.words import PUNCTUATION_DROPPED, hash_words, min_hashes, shingles
 from wardbook.scratch import materialize
 
@@ -69,10 +69,10 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Tox
     """
     sample = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), max_examples)
     sample = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    examples = materialize(sample.mapInArrow(_describe, _EXAMPLES), "examples")
+    examples = materialize(map_batches(sample, _describe, _EXAMPLES), "examples")
     examples = _one_per_family(examples).withColumn("fold", F.pmod(F.xxhash64("doc_id"), _FOLDS))
     *by_fold, overall = _train_dictionaries(examples)
-    unseen = examples.mapInArrow(partial(_unseen_gains, by_fold=by_fold), "gain long, label int")
+    unseen = map_batches(examples, partial(_unseen_gains, by_fold=by_fold), "gain long, label int")
     counts = unseen.groupBy("gain", "label").count().collect()
     return ToxicityModel(overall, *_calibrate(np.array(sorted(counts), float).reshape(-1, 3)))
 
@@ -84,7 +84,7 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> Data
     the threshold alone. An empty text is one empty window. Only the text affects a score.
     """
     scored = partial(_score, model=model, threshold=threshold)
-    scores = texts(docs).drop("text_hash").mapInArrow(scored, _SCORES)
+    scores = map_batches(texts(docs).drop("text_hash"), scored, _SCORES)
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scores.select("doc_id", "score", predicted, "gain", "windows", "toxic_windows")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardbook.llm.arrays import text_slices
-from wardbook.llm.corpus import sieve
+from wardbook.llm.corpus import map_batches, sieve
 from wardbook.llm.warc_records import BOUNDARY, compressed_record, digest, parse
 from wardbook.operators.skew import skew_join
 from wardbook.scratch import materialize
@@ -62,7 +62,7 @@ def write_archives(
     """
     rows = _with_originals(pages, min_revisit_bytes)
     date = captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
-    members = rows.mapInArrow(partial(_members, date=date), "value binary")
+    members = map_batches(rows, partial(_members, date=date), "value binary")
     members.select(F.col("value").cast("string")).write.text(folder, "none", lineSep="\0")
     written = FilePath(pages.sparkSession, folder)
     for name in written.names():
@@ -80,7 +80,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     pieces = spark.read.text(path, lineSep=BOUNDARY.decode())
     pieces = pieces.select(F.col("_metadata.file_path"), F.col("value").cast("binary"))
     read = partial(_records, payloads=payloads)
-    return pieces.toDF("file", "text").mapInArrow(read, from_arrow_schema(_RECORDS))
+    return map_batches(pieces.toDF("file", "text"), read, from_arrow_schema(_RECORDS))
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
