@@ -23,6 +23,7 @@ from wardbook.llm.arrays import Ragged, binary_rows, offsets_of
 from wardbook.operators.skew import shuffle_partitions
 from wardbook.scratch import materialize
 
+_MAX_PIVOTS = 1 << 16
 _ROWS_AT_ONCE = 1024
 _ENTRIES = "vec_id long, vector binary, pivots binary"
 _NEIGHBOURS = "query_id long, vec_id long, score double"
@@ -45,14 +46,17 @@ class PermutationIndex:
     def build(
         cls, vectors: DataFrame, pivots: int = 1024, depth: int = 96, seed: int = 0
     ) -> PermutationIndex:
-        """Sample at most ``pivots`` distinct vectors, and list the ``depth`` nearest for every row."""
+        """Sample at most ``pivots`` of the vectors, and list each row's ``depth`` nearest."""
+        if not 0 < depth <= pivots <= _MAX_PIVOTS:
+            raise ValueError(f"The depth must not exceed the pivots, nor those {_MAX_PIVOTS}")
         usable = _usable(vectors)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         commonest = lengths.orderBy(F.desc("count"), "length").first()
         dimension = commonest.length if commonest else 1
-        sample = usable.where(F.size("vector") == dimension).select("vector").distinct()
-        sample = sample.orderBy(F.xxhash64(F.lit(seed), "vector")).limit(pivots).collect()
-        chosen = _unit(np.array([row.vector for row in sample]).reshape(-1, dimension))
+        sample = usable.where(F.size("vector") == dimension)
+        sample = sample.orderBy(F.xxhash64(F.lit(seed), "vec_id", "vector")).limit(pivots).collect()
+        distinct = sorted({tuple(row.vector) for row in sample})
+        chosen = _unit(np.array(distinct, np.float64).reshape(-1, dimension))
         depth = min(depth, len(chosen))
         return cls(chosen, depth, _encode(vectors, chosen, depth))
 
@@ -64,7 +68,7 @@ class PermutationIndex:
         shard_rows: int = 4096,
         block_rows: int = 2048,
     ) -> DataFrame:
-        """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and cosine ``score``.
+        """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         A query's own id is never among them, and ties go to the smaller id. In each shard a query
         reranks the ``first_round`` vectors with the lowest footrule, then as many again, and goes
@@ -81,8 +85,10 @@ class PermutationIndex:
             rows = rows.repartition(shuffle_partitions(rows), "shard", "block")
             return rows.groupBy("shard", "block")
 
+        dimension = self.pivots.shape[1]
+
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return _search_shard(block, shard, k, first_round)
+            return _search_shard(block, shard, dimension, k, first_round)
 
         tiles = dealt(asked, "block", blocks, "shard", shards).cogroup(
             dealt(self.entries, "shard", shards, "block", blocks)
@@ -98,11 +104,14 @@ class PermutationIndex:
         pair = ["query_id", "vec_id"]
         found = self.search(queries, k).select(*pair, F.lit(1).alias("found"))
         exact = self.search(queries, k, first_round=2**62).join(found, pair, "left")
-        return exact.agg(F.coalesce(F.try_divide(F.count("found"), F.count("*")), F.lit(1.0))).first()[0]
+        hits, wanted = exact.agg(F.count("found"), F.count("*")).first()
+        return hits / wanted if wanted else 1.0
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    """Single-precision vectors stay so, which halves what is stored and shuffled."""
+    is_single = dict(vectors.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = vectors.where(is_finite & F.exists(vector, lambda x: x != 0))
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector")).dropna()
@@ -116,7 +125,8 @@ def _encode(vectors: DataFrame, pivots: np.ndarray, depth: int) -> DataFrame:
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Scale by a power of two, which changes no cosine and keeps squares within range."""
+    """Doubles, scaled by a power of two, which changes no cosine and keeps squares in range."""
+    vectors = vectors.astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -134,8 +144,8 @@ def _permutations(
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             rows = batch.slice(start, _ROWS_AT_ONCE)
-            vectors = _scaled(rows["vector"].flatten().to_numpy().reshape(len(rows), -1))
-            distances = -vectors @ pivots.T
+            vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
+            distances = -_scaled(vectors) @ pivots.T
             nearest = np.argpartition(distances, depth - 1, axis=1)[:, :depth]
             order = np.argsort(np.take_along_axis(distances, nearest, 1), axis=1)
             nearest = np.take_along_axis(nearest, order, 1).astype(np.uint16)
@@ -158,26 +168,31 @@ def footrule(queries: np.ndarray, entries: np.ndarray) -> np.ndarray:
     """
     depth, pivots = queries.shape[1], int(max(queries.max(), entries.max())) + 1
     distances = np.full((len(queries), len(entries)), depth * (depth + 1), np.int32)
-    for (asking, at), (posted, places) in zip(*(_inverted_files(x, pivots) for x in (queries, entries))):
+    files = _inverted_files(queries, pivots), _inverted_files(entries, pivots)
+    for (asking, at), (posted, places) in zip(*files):
         cells = np.add.outer(asking * len(entries), posted)
         saved = 2 * (depth - np.maximum.outer(at, places))
         np.subtract.at(distances.ravel(), cells.ravel(), saved.ravel())
     return distances
 
 
-def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    def matrix(name: str, kind: type) -> np.ndarray:
-        return Ragged.of_bytes(rows[name].combine_chunks()).values.view(kind).reshape(len(rows), -1)
-
-    return rows["vec_id"].to_numpy(), matrix("vector", np.float64), matrix("pivots", np.uint16)
+def _unpack(rows: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    vectors, pivots = (
+        Ragged.of_bytes(rows[name].combine_chunks()).values.reshape(len(rows), -1)
+        for name in ("vector", "pivots")
+    )
+    vectors = vectors.view(f"f{vectors.shape[1] // dimension}")
+    return rows["vec_id"].to_numpy(), _scaled(vectors), pivots.view(np.uint16)
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, first_round: int) -> pa.Table:
+def _search_shard(
+    block: pa.Table, shard: pa.Table, dimension: int, k: int, first_round: int
+) -> pa.Table:
     names = ["query_id", "vec_id", "score"]
     if not len(block) or not len(shard):
         return pa.table([np.empty(0, kind) for kind in (np.int64, np.int64, np.float64)], names)
-    query_ids, queries, query_pivots = _unpack(block)
-    ids, vectors, pivots = _unpack(shard.sort_by("vec_id"))
+    query_ids, queries, query_pivots = _unpack(block, dimension)
+    ids, vectors, pivots = _unpack(shard.sort_by("vec_id"), dimension)
     distances = footrule(query_pivots, pivots)
     norms, query_norms = _norms(vectors), _norms(queries)
     found = []
