@@ -46,6 +46,29 @@ def test_classes_and_links_equal_brute_force(spark, texts, join):
     assert rows_of(join.classes(numbered(spark, texts)).drop("text_hash")) == brute_force(texts)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many rows each join deals into tiles."""
+    counts, deal = [], ChosenPathJoin._tiles
+
+    def counted(*arguments):
+        tiles = deal(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(ChosenPathJoin, "_tiles", counted)
+    return counts
+
+
+def test_a_tight_crowd_is_linked_without_pairing_its_blocks(spark, tile_rows):
+    rng, size = random.Random(4), 6000
+    original = prose(rng, 300)
+    docs = numbered(spark, [edited(rng, original, 1) for _ in range(size)])
+    found = ChosenPathJoin(bucket_size=32).classes(docs).drop("text_hash")
+    assert rows_of(found) == [(n, 0, size - 1) for n in range(size)]
+    assert tile_rows[0] < 5 * size
+
+
 def test_the_threshold_itself_is_enough(spark):
     texts = ["a b c d", "a b c d e", "f g h", "f g h i", "d c b a a"]
     found = ChosenPathJoin(width=1).classes(numbered(spark, texts)).drop("text_hash")

@@ -6,8 +6,9 @@ See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2
 2. Each run splits all sets into buckets by two sampled tokens. A bucket that is still large is
    split again, twice over, by tokens that its own path chooses, and so on. Runs are added until
    a pair at the threshold stays together in one of them with the wanted probability.
-3. Small buckets are brute-forced. So are large ones whose sets are too alike to be split; they
-   are united across runs and cut into blocks, and each two blocks make a tile of bounded size.
+3. Small buckets are brute-forced. Large ones whose sets are too alike to be split are united
+   across runs into crowds. A crowd's core is linked in one pass (see :mod:`wardbook.llm.crowds`).
+   For all other pairs it is cut into blocks, and each two blocks make a tile of bounded size.
 4. A tile first compares sketches, and only the texts that pass are fetched and compared exactly.
    A pair belongs to the first bucket that it shares, so links are counted without being listed.
 
@@ -28,9 +29,10 @@ from pyspark.sql import functions as F
 from wardbook.llm import chosen_path_tasks as tasks
 from wardbook.llm.chosen_path_tasks import TOKEN_BYTES, TOKENS
 from wardbook.llm.corpus import ROW_KEY, keep_once, map_batches, sieve, texts
+from wardbook.llm.crowds import CORES, find_cores, links_within
 from wardbook.operators.components import lowest_connected
-from wardbook.operators.skew import shuffle_partitions
-from wardbook.scratch import materialize
+from wardbook.operators.skew import shuffle_partitions, skew_join
+from wardbook.scratch import materialize, materialize_alone
 
 _TOKENS_PER_SPLIT = 2
 _MAX_DEPTH = 10
@@ -76,8 +78,7 @@ class ChosenPathJoin:
         sketches = materialize(map_batches(texts(docs), sketch, tasks.SKETCHES), "sketches")
         sets = _distinct_sets(sketches)
         named = sets.where(F.col("doc_id").isNotNull())
-        candidates = self._screen(self._leaves(named), named)
-        verified = self._verify(candidates, named, docs)
+        verified = self._links(named, docs)
 
         links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
         roots = lowest_connected(verified.select("doc_id", "linked_id")).toDF("doc_id", "root")
@@ -119,8 +120,19 @@ class ChosenPathJoin:
         shared = range(TOKENS + 1)
         return np.array([math.comb(TOKENS, k) * p**k * (1 - p) ** (TOKENS - k) for k in shared])
 
-    def _leaves(self, sets: DataFrame) -> DataFrame:
-        """The members of all buckets that are to be brute-forced."""
+    def _links(self, sets: DataFrame, docs: DataFrame) -> DataFrame:
+        """Rows of a set, a number of its ``links``, and an id that they connect it with."""
+        small, crowds = self._leaves(sets)
+        if crowds is None:
+            no_cores = docs.sparkSession.createDataFrame([], CORES).limit(0)
+            return self._verify(self._screen(small, sets, no_cores), sets, docs)
+        cores = partial(self._cores, crowds, sets, docs)
+        cores = materialize_alone(docs.sparkSession, cores, "cores")
+        candidates = self._screen(small.unionByName(crowds), sets, cores)
+        return self._verify(candidates, sets, docs).unionByName(links_within(cores))
+
+    def _leaves(self, sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The members of the buckets that end up small, and of the crowds if there are any."""
         root = {"path": F.lit(self.seed).cast("long"), "size": F.lit(math.inf)}
         children = _split(sets.withColumns(root), self.runs)
         members = _members(children, self._buckets(children))
@@ -140,9 +152,9 @@ class ChosenPathJoin:
             leaves += [members.where(~is_crowded), crowded.join(stuck.toDF("path"), "path", "semi")]
             members = _members(children, buckets.join(stuck, "parent", "anti"))
         if not leaves:
-            return members
+            return members, None
         members = reduce(DataFrame.unionByName, leaves, members)
-        return members.where(~is_crowded).unionByName(_united(members.where(is_crowded)))
+        return members.where(~is_crowded), _united(members.where(is_crowded))
 
     def _buckets(self, children: DataFrame) -> DataFrame:
         """The buckets of two or more sets. Of a parent's equal small ones, one is enough."""
@@ -158,26 +170,49 @@ class ChosenPathJoin:
         distinct = buckets.groupBy("parent", "contents", "size", "weight", "stuck")
         return materialize(distinct.agg(F.min("path").alias("path")).drop("contents"), "buckets")
 
-    def _screen(self, leaves: DataFrame, sets: DataFrame) -> DataFrame:
-        """Deal the leaves out as tiles, and find the clusters of likely pairs in each."""
-        load = F.greatest(F.col("size") / self.bucket_size, F.col("weight") / self.bucket_shingles)
-        blocks = F.least(F.ceil(load), F.col("size"))
+    def _cores(self, crowds: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+        """A set may be in several crowds, but only in the core of the largest."""
+        largest = F.max(F.struct("size", "path"))["path"].alias("crowd")
+        members = _with_texts(crowds.groupBy("set_id").agg(largest), sets, docs)
+        return find_cores(materialize(members, "crowds"), self.width, self.threshold)
+
+    def _tiles(self, leaves: DataFrame, sets: DataFrame, cores: DataFrame) -> DataFrame:
+        """Cut each leaf into blocks, its core's last, and pair all blocks but two of the core."""
+        core_sizes = cores.groupBy(F.col("crowd").alias("path")).agg(F.count("*").alias("core"))
+        leaves = skew_join(leaves, core_sizes, ["path"], "left", spread_by=["set_id"])
+        leaves = leaves.fillna(0, "core")
+        by_weight = F.col("size") * self.bucket_shingles / F.col("weight")
+        block_size = F.greatest(F.least(F.lit(self.bucket_size), by_weight), F.lit(1))
         # Larger buckets come first, so that a group's texts are fetched for few of them.
-        leaf = F.struct((-F.col("size")).alias("order"), "path", blocks.alias("blocks"))
+        leaf = F.struct(
+            (-F.col("size")).alias("order"),
+            "path",
+            F.ceil((F.col("size") - F.col("core")) / block_size).alias("outer"),
+            F.ceil(F.col("core") / block_size).alias("inner"),
+        )
         visits = leaves.groupBy("set_id").agg(F.sort_array(F.collect_list(leaf)).alias("leaves"))
         visits = visits.join(sets.select("set_id", "sketch"), "set_id")
+        visits = visits.join(cores.select("set_id", "crowd"), "set_id", "left")
         visits = visits.select("*", F.posexplode("leaves").alias("number", "leaf"))
-        block = F.pmod(F.xxhash64("set_id", "leaf.path"), F.col("leaf.blocks"))
-        other = F.col("other")
-        all_blocks = F.sequence(F.lit(0), F.col("leaf.blocks") - 1)
-        tiles = visits.withColumn("other", F.explode(all_blocks))
-        tiles = tiles.select(
+
+        outer, inner, other = F.col("leaf.outer"), F.col("leaf.inner"), F.col("other")
+        in_core, lot = F.col("crowd") == F.col("leaf.path"), F.xxhash64("set_id", "leaf.path")
+        block = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+        blocks_met = F.when(in_core, outer).otherwise(outer + inner)
+        others = F.when(blocks_met > 0, F.sequence(F.lit(0), blocks_met - 1))
+        # A core counts as a bucket in which its sets have met before all others.
+        core = F.array_compact(F.array(F.bitwise_not("crowd")))
+        return visits.withColumn("other", F.explode(others)).select(
             F.xxhash64("leaf.path", F.least(block, other), F.greatest(block, other)).alias("tile"),
             F.when(block < other, 1).when(block > other, 2).otherwise(0).alias("side"),
-            F.slice(F.col("leaves.path"), 1, F.col("number")).alias("earlier"),
+            F.concat(core, F.slice(F.col("leaves.path"), 1, F.col("number"))).alias("earlier"),
             "set_id",
             "sketch",
         )
+
+    def _screen(self, leaves: DataFrame, sets: DataFrame, cores: DataFrame) -> DataFrame:
+        """Deal the leaves out as tiles, and find the clusters of likely pairs in each."""
+        tiles = self._tiles(leaves, sets, cores)
         min_agreement = int(np.searchsorted(np.cumsum(self._agreement_odds()), _SKETCH_MISS))
         screen = partial(tasks.screen, min_agreement=min_agreement)
         found = map_batches(_gather(tiles, "tile", "set_id"), screen, tasks.CANDIDATES)
@@ -185,11 +220,9 @@ class ChosenPathJoin:
 
     def _verify(self, candidates: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
         """Bring each cluster's texts together and compare them."""
-        wanted = candidates.join(sets.select("set_id", "copies", *ROW_KEY), "set_id")
-        fetched = texts(sieve(docs, wanted).suspects).dropDuplicates(list(ROW_KEY))
-        cluster = F.xxhash64("tile", "first")
-        clusters = wanted.join(fetched, list(ROW_KEY)).withColumn("cluster", cluster)
-        clusters = _gather(clusters.drop("tile", "first", "text_hash"), "cluster", "place")
+        clusters = candidates.withColumn("cluster", F.xxhash64("tile", "first"))
+        clusters = _with_texts(clusters.drop("tile", "first"), sets, docs)
+        clusters = _gather(clusters, "cluster", "place")
         verify = partial(tasks.verify, width=self.width, threshold=self.threshold)
         return materialize(map_batches(clusters, verify, tasks.VERIFIED), "verified")
 
@@ -202,6 +235,13 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return materialize(sets.drop("unnamed"), "sets")
 
 
+def _with_texts(rows: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``doc_id``, ``copies`` and ``text`` of each row's set."""
+    wanted = rows.join(sets.select("set_id", "copies", *ROW_KEY), "set_id")
+    fetched = texts(sieve(docs, wanted).suspects).dropDuplicates(list(ROW_KEY))
+    return wanted.join(fetched, list(ROW_KEY)).drop("text_hash")
+
+
 def _split(members: DataFrame, ways: int) -> DataFrame:
     """Extend each member's path in several ways, by its tokens at places that the path chooses."""
 
