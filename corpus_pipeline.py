@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.llm.chosen_path import ChosenPathJoin
-from wardbook.llm.curriculum import in_training_order
+from wardbook.llm.curriculum import in_training_order, number_draws
 from wardbook.llm.exact_dedup import ExactDedup, ascii_lower
 from wardbook.llm.importance import drop_rejected
 from wardbook.llm.queries import MAX_EPOCHS, mix_by_source, read_table, sample_like_good
 from wardbook.llm.segmentation import sample_segmentations
 from wardbook.llm.vocabulary import load_vocabulary
-from wardbook.scratch import scratch_path
+from wardbook.scratch import scratch_path, scratch_scope
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each drawn document distinct segmentations, as many as it can have epochs."""
-    return sample_segmentations(docs, load_vocabulary(), MAX_EPOCHS)
+    """Give each drawn document distinct segmentations, as many as it can have epochs.
+
+    ``draw`` counts the mix's rows from 0, so sorting by it gives the training order.
+    """
+    return sample_segmentations(number_draws(docs), load_vocabulary(), MAX_EPOCHS, keep=["draw"])
 
 
 STAGES = [
@@ -56,12 +59,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each one's table is written to a folder of its name.
 
-    The files of ``mix``, in the order of their names, hold the documents in training order.
+    The files of ``mix``, in the order of their names, hold the documents in training order. A
+    stage's scratch space is freed as soon as its table is written.
     """
     folder = output_dir or scratch_path(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests.llm.corpora import documents, odd_rows
 from tests.support import rows_of, table
-from wardbook.llm.curriculum import in_training_order, measure, plan_mix
+from wardbook.llm.curriculum import in_training_order, measure, number_draws, plan_mix
 from wardbook.llm.queries import mix_by_source
 
 
@@ -88,3 +88,14 @@ def test_an_empty_table(spark):
 def test_a_senseless_schedule_is_refused(spark, rows):
     with pytest.raises(PySparkException, match="one schedule"):
         plan_mix(measure(corpus(spark, a=[1])), schedules(spark, *rows))
+
+
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_draws_are_numbered_in_the_order_of_writing(spark, tmp_path, is_stored):
+    # Later files are larger, and Spark reads the largest first.
+    mixed = spark.range(0, 500, 1, 7).selectExpr("-id as doc_id", "repeat(id, id) as text")
+    if is_stored:
+        mixed.selectExpr("*", "1 as _metadata", "2 as draw").write.parquet(f"{tmp_path}/mix")
+        mixed = spark.read.parquet(f"{tmp_path}/mix")
+    draws = number_draws(mixed).select("draw", "doc_id")
+    assert rows_of(draws) == [(n, -n) for n in range(500)]

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -38,6 +39,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     decoded = decode(result, load_vocabulary()).collect()
     assert Counter(row.doc_id for row in decoded) == draws + draws
     assert all(row.text == good[row.doc_id] for row in decoded)
+    files = sorted((tmp_path / "out" / "mix").glob("*.parquet"))
+    in_training = [n for file in files for n in pq.read_table(file)["doc_id"].to_pylist()]
+    assert sorted({(row.draw, row.doc_id) for row in decoded}) == list(enumerate(in_training))
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

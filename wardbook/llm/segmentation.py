@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardbook.llm.arrays import Ragged, text_slices
 from wardbook.llm.corpus import ROW_KEY, map_batches, texts
@@ -23,7 +24,12 @@ _SEGMENTATIONS = (
 
 
 def sample_segmentations(
-    docs: DataFrame, vocabulary: Vocabulary, samples: int = 2, alpha: float = 0.5, seed: int = 0
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    samples: int = 2,
+    alpha: float = 0.5,
+    seed: int = 0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Draw ``samples`` segmentations of each text without replacement, or all if it has fewer.
 
@@ -34,11 +40,13 @@ def sample_segmentations(
     Returns ``doc_id``, ``rank`` from 1, ``ids``, ``n_pieces``, ``log_probability``, the perturbed
     ``gumbel_key``, and ``log_inclusion``, the log probability of being among the samples. Weighing
     them by probability over inclusion gives unbiased estimates. ``round_trip`` says that the ids
-    decode to the text. An empty text has one segmentation, with no ids.
+    decode to the text. An empty text has one segmentation, with no ids. The columns of ``docs``
+    that are named in ``keep`` follow.
     """
     if samples < 1 or not 0 <= alpha <= 100:
         raise ValueError("At least one sample is needed, and alpha must lie between 0 and 100")
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+    carried = {f"kept_{n}": name for n, name in enumerate(keep)}
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Vocabulary(*shared.value)
@@ -58,11 +66,14 @@ def sample_segmentations(
                         "gumbel_key": keys,
                         "log_inclusion": log_inclusion(log_probabilities, thresholds[rows]),
                         "round_trip": pc.equal(known.decode(pieces).to_binary(), originals),
+                        **{alias: batch[alias].take(rows) for alias in carried},
                     }
                 )
 
-    seeded = texts(docs).select("doc_id", "text", F.xxhash64(F.lit(seed), *ROW_KEY).alias("seed"))
-    return map_batches(seeded, encode, _SEGMENTATIONS)
+    rows = texts(docs, *(F.col(name).alias(alias) for alias, name in carried.items()))
+    seeded = rows.withColumn("seed", F.xxhash64(F.lit(seed), *ROW_KEY)).drop("text_hash")
+    schema = StructType([*StructType.fromDDL(_SEGMENTATIONS), *rows.select(*carried).schema])
+    return map_batches(seeded, encode, schema).withColumnsRenamed(carried)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
