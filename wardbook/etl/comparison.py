@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import exact_quotient
-from wardbook.operators.rows import normalize_nulls, stack_labelled, total
+from wardbook.operators.rows import literal_table, normalize_nulls, stack_labelled, total
+from wardbook.schemas import SourceSpec
 from wardbook.sources.extract import Sources
 
 
@@ -14,13 +15,34 @@ def count_values(sources: Sources) -> DataFrame:
     """Each source's ``table_name``, its ``rows``, and its ``nulls`` by column, in one pass."""
     counts = {}
     for spec, table in sources.with_specs():
-        names = [name for name in spec.columns if name in table.columns]
-        nulls = F.array([F.count_if(F.col(name).isNull()) for name in names])
-        by_column = F.map_from_arrays(F.lit(names), nulls).alias("nulls")
+        nulls = _null_counts(spec, table)
+        by_column = F.map_from_arrays(F.lit(list(nulls)), F.array(*nulls.values())).alias("nulls")
         counts[spec.name] = normalize_nulls(table).agg(F.count("*").alias("rows"), by_column)
     return stack_labelled(counts, "table_name")
 
 
+class ValueCounter:
+    """Takes :func:`count_values` while the tables are being written, without a pass of its own."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._observations: dict[str, Observation] = {}
+
+    def watch(self, spec: SourceSpec, table: DataFrame) -> DataFrame:
+        """``table``, with null for NaN. It must be written before :meth:`counts` is called."""
+        observation = self._observations[spec.name] = Observation()
+        nulls = (count.alias(name) for name, count in _null_counts(spec, table).items())
+        return normalize_nulls(table).observe(observation, F.count("*").alias("rows"), *nulls)
+
+    def counts(self) -> DataFrame:
+        rows = []
+        for name, observation in self._observations.items():
+            nulls = dict(observation.get)
+            rows.append({"table_name": name, "rows": nulls.pop("rows"), "nulls": nulls})
+        ddl = "table_name string, rows bigint, nulls map<string, bigint>"
+        return literal_table(self._spark, ddl, rows)
+
+
 def compare_row_counts(raw: DataFrame, processed: DataFrame) -> DataFrame:
     """Given :func:`count_values` before and after cleaning, the rows and the share removed."""
     counts = [side.withColumnRenamed("rows", "n") for side in (raw, processed)]
@@ -40,6 +62,11 @@ def compare_null_counts(raw: DataFrame, processed: DataFrame) -> DataFrame:
     return _side_by_side(*counts, ["table_name", "column_name"], "nulls")
 
 
+def _null_counts(spec: SourceSpec, table: DataFrame) -> dict[str, Column]:
+    names = (name for name in spec.columns if name in table.columns)
+    return {name: F.count(F.when(F.col(name).isNull(), 1)) for name in names}
+
+
 def _side_by_side(raw: DataFrame, processed: DataFrame, keys: list[str], unit: str) -> DataFrame:
     """The two sides' counts ``n`` as ``raw_<unit>`` and ``processed_<unit>``, 0 where absent."""
     sides = {"raw": raw, "processed": processed}

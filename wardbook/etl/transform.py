@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.etl import cleaning, measures
+from wardbook.etl.comparison import ValueCounter
 from wardbook.etl.policy import AGREED, Policy
 from wardbook.operators.overlaps import flag_overlaps_previous
 from wardbook.operators.rows import stack_labelled
-from wardbook.schemas import LINE_NO
+from wardbook.schemas import APPOINTMENTS, LINE_NO, PATIENTS, TREATMENTS, SourceSpec
 from wardbook.scratch import materialize
 from wardbook.sources.extract import Sources
 
@@ -24,6 +25,7 @@ class Transformed:
     """The processed tables, and the aggregates over them, which are computed when asked for."""
 
     tables: Sources
+    counter: ValueCounter
 
     @cached_property
     def cost_per_patient(self) -> DataFrame:
@@ -59,13 +61,19 @@ class Transformed:
 def transform(raw: Sources, policy: Policy = AGREED) -> Transformed:
     """Clean the sources and flag overlaps and cost outliers among the kept rows.
 
-    Each table is written to scratch space once, since every later stage reads it.
+    Each table is written to scratch space once, since every later stage reads it. Its rows and
+    nulls are counted on the way.
     """
-    patients = materialize(cleaning.kept_patients(raw.patients, policy), "patients")
-    appointments = processed_appointments(raw.appointments, patients, policy)
-    appointments = materialize(appointments, "appointments")
-    treatments = processed_treatments(raw.treatments, appointments, policy)
-    return Transformed(Sources(patients, appointments, treatments))
+    counter = ValueCounter(raw.spark)
+
+    def stored(spec: SourceSpec, rows: DataFrame) -> DataFrame:
+        return materialize(counter.watch(spec, rows), spec.name)
+
+    patients = stored(PATIENTS, cleaning.kept_patients(raw.patients, policy))
+    appointments = stored(APPOINTMENTS, processed_appointments(raw.appointments, patients, policy))
+    treatments = stored(TREATMENTS, cleaning.kept_treatments(raw.treatments, appointments, policy))
+    tables = Sources(patients, appointments, measures.flag_cost_outliers(treatments))
+    return Transformed(tables, counter)
 
 
 def processed_appointments(
