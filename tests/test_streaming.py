@@ -7,13 +7,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import BOOKINGS, assert_matches_sql, at, deliver, rows_of, source, table
+from tests.support import (
+    BOOKINGS,
+    assert_matches_sql,
+    at,
+    deliver,
+    rows_of,
+    settings,
+    source,
+    table,
+)
 from wardbook.plans import feeds, feeds_sql
 from wardbook.schemas import APPOINTMENTS, LINE_NO, PATIENTS, TREATMENTS
 from wardbook.sources.tables import Table
 from wardbook.streaming.feed_job import STATE_DEFAULTS, FeedJob
 from wardbook.streaming.landing import CsvIngest
-from wardbook.streaming.loads import FactLoad
+from wardbook.streaming.loads import FactLoad, TreatmentDedup
 from wardbook.streaming.monitors import MonthlyVisits, OverlapAlerts, QualityCounts
 from wardbook.streaming.replay import Replay, portions
 
@@ -81,6 +90,21 @@ def test_facts_do_not_depend_on_which_feed_comes_first(spark, tmp_path, order):
     assert rows_of(job.result()) == [(1, 10, 1, 7, "A", 2.5, date(2026, 1, 1))]
 
 
+def test_the_state_remembers_ids_but_not_their_rows(spark, tmp_path):
+    bills = [(id_, 10, f"type {n}", 5.0, 1.0) for n, id_ in enumerate([1, 1, 2, 2, 3, 1])]
+    replay = Replay(source(spark, TREATMENTS, bills), LINE_NO)
+    job = TreatmentDedup(replay.feed, str(tmp_path))
+    while replay.deliver():
+        job.catch_up()
+    kept = rows_of(job.result().select("treatment_id", "treatment_type"))
+    assert kept == [(1, "type 0"), (2, "type 2"), (3, "type 4")]
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    with settings(spark, {provider: STATE_DEFAULTS[provider]}):
+        state = spark.read.format("statestore").load(f"{tmp_path}/progress")
+        assert rows_of(state.select("key.*")) == [(1,), (2,), (3,)]
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"timestamp"}
+
+
 def test_counts_are_published_after_every_batch(spark, tmp_path):
     visits = [(1, 1, 7, *MARCH), (2, 1, 7, MARCH[0], None), (2, 1, 7, *MARCH), (3, 1, 7, *JANUARY)]
     replay = Replay(source(spark, APPOINTMENTS, visits), LINE_NO)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.schemas import LINE_NO
+from wardbook.streaming.feed_job import FeedJob
 
 _BATCH_TIME = "_batch_time"
+_IS_NEW = "_is_new"
 
 
 def with_batch_time(feed: DataFrame) -> DataFrame:
@@ -20,18 +24,30 @@ def is_new() -> Column:
     return F.min(_BATCH_TIME) == F.max(_BATCH_TIME)
 
 
-def first_arrivals(feed: DataFrame, *keys: str, order: str = LINE_NO) -> DataFrame:
-    """Each key's first row, given out once, in the batch that brings it.
+class FirstRowsJob(FeedJob):
+    """A job whose batches hold each key's first row, once, in the batch that brings it.
 
-    ``dropDuplicates`` would keep an arbitrary one of the repeats within a batch, and shuffle them
-    all. A running aggregate keeps the lowest ``order`` and reduces repeats before the shuffle.
-    There is no watermark, because a repeat may come at any time.
+    The stream's state holds the ``keys`` and when they were seen, but none of their rows. It adds
+    a marker for each new key to the batch, and the batch then yields that key's lowest
+    ``line_no``. ``dropDuplicates`` would keep an arbitrary one of the repeats within a batch, and
+    shuffle them all; both aggregates here reduce repeats before their shuffle. There is no
+    watermark, because a repeat may come at any time.
     """
-    values = [name for name in feed.columns if name not in keys]
-    return (
-        with_batch_time(feed)
-        .groupBy(*keys)
-        .agg(F.min_by(F.struct(values), order).alias("first"), is_new().alias("is_new"))
-        .where("is_new")
-        .select(*keys, "first.*")
-    )
+
+    keys: tuple[str, ...]
+
+    @abstractmethod
+    def rows(self) -> DataFrame:
+        """The streaming rows, repeats included, each with its ``line_no``."""
+
+    def stream(self) -> DataFrame:
+        rows = self.rows()
+        markers = with_batch_time(rows).groupBy(*self.keys).agg(is_new().alias(_IS_NEW))
+        return rows.unionByName(markers.where(F.col(_IS_NEW)), allowMissingColumns=True)
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        values = batch.drop(*self.keys, _IS_NEW).columns
+        # A marker has no line number, so it is never the first row.
+        first = F.min_by(F.struct(values), LINE_NO).alias("first")
+        by_key = batch.groupBy(*self.keys).agg(first, F.bool_or(_IS_NEW).alias(_IS_NEW))
+        return by_key.where(F.col(_IS_NEW)).select(*self.keys, "first.*")

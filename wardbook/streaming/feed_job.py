@@ -48,7 +48,11 @@ class FeedJob(ABC):
 
     @abstractmethod
     def stream(self) -> DataFrame:
-        """The streaming rows that :meth:`apply` gets in batches."""
+        """The streaming rows, which come in batches."""
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        """The rows that :meth:`apply` gets of a batch. They must take only one reading of it."""
+        return batch
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,8 +87,9 @@ class FeedJob(ABC):
         """Reading a batch updates the stream's state, so it is read just once, into a copy."""
         with scratch_scope(self.spark):
             path = scratch_path(self.spark, "batch")
-            batch.write.parquet(path)
-            self.apply(self.spark.read.schema(batch.schema).parquet(path), batch_id)
+            rows = self.prepare(batch)
+            rows.write.parquet(path)
+            self.apply(self.spark.read.schema(rows.schema).parquet(path), batch_id)
         for table in self._tables:
             table.gather_small_folders().vacuum(self.kept_versions)
 

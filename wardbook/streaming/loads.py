@@ -14,28 +14,30 @@ from wardbook.operators.rows import drop_required_nulls
 from wardbook.operators.skew import skew_join
 from wardbook.schemas import DIM_PATIENT, LINE_NO, PATIENTS, TREATMENTS
 from wardbook.scratch import materialize
-from wardbook.streaming.arrivals import first_arrivals
+from wardbook.streaming.arrivals import FirstRowsJob
 from wardbook.streaming.feed_job import FeedJob
 from wardbook.warehouse.constraints import fits_limits
 from wardbook.warehouse.store import Warehouse
 
 
-class TreatmentDedup(FeedJob):
+class TreatmentDedup(FirstRowsJob):
     """Appends each treatment's first row to a table, and drops its repeats however late."""
 
+    keys = (TREATMENTS.key,)
+
     def __init__(self, treatments: DataFrame, folder: str):
         super().__init__(treatments.sparkSession, folder)
         self._feed = treatments
         self.treatments = self.table("treatments", TREATMENTS.ddl)
 
-    def stream(self) -> DataFrame:
-        return first_arrivals(cleaning.parse_values(self._feed), TREATMENTS.key)
+    def rows(self) -> DataFrame:
+        return cleaning.parse_values(self._feed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.treatments.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.treatments.read().select(self.stream().columns)
+        return self.treatments.read().select(*self.keys, *self.rows().drop(*self.keys).columns)
 
 
 class PatientUpserts(FeedJob):
@@ -70,7 +72,7 @@ class PatientUpserts(FeedJob):
         return self._warehouse.read(DIM_PATIENT)
 
 
-class FactLoad(FeedJob):
+class FactLoad(FirstRowsJob):
     """Appends a fact, by month, once both a treatment and its kept appointment have arrived.
 
     A stream-to-stream join would hold every treatment for ever, and those of a standing
@@ -81,6 +83,7 @@ class FactLoad(FeedJob):
     ``patients`` are the kept patients, with one row per id.
     """
 
+    keys = ("is_treatment", "id")
     _VISIT = "patient_id bigint, doctor_id bigint, treatment_month date"
     _TREATMENT = "treatment_id bigint, appointment_id bigint, treatment_type string, cost double"
 
@@ -97,8 +100,8 @@ class FactLoad(FeedJob):
         self.early = self.table("early_treatments", self._TREATMENT, range_by="appointment_id")
         self.facts = self.table("facts", fact, partition_by="treatment_month")
 
-    def stream(self) -> DataFrame:
-        """The first rows of both feeds, told apart by ``is_treatment``."""
+    def rows(self) -> DataFrame:
+        """The rows of both feeds, told apart by ``is_treatment``."""
         visits = cleaning.parse_values(self._appointments).select(
             F.lit(False).alias("is_treatment"),
             F.col("appointment_id").alias("id"),
@@ -117,8 +120,7 @@ class FactLoad(FeedJob):
             "treatment_type",
             "cost",
         )
-        both = visits.unionByName(treatments, allowMissingColumns=True)
-        return first_arrivals(both, "is_treatment", "id")
+        return visits.unionByName(treatments, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_visits = materialize(self._mark_kept(batch.where(~F.col("is_treatment"))), "visits")

@@ -13,7 +13,7 @@ from wardbook.operators.rows import drop_required_nulls, total
 from wardbook.operators.skew import skew_join
 from wardbook.schemas import APPOINTMENTS, LINE_NO
 from wardbook.scratch import materialize
-from wardbook.streaming.arrivals import first_arrivals, is_new, with_batch_time
+from wardbook.streaming.arrivals import FirstRowsJob, is_new, with_batch_time
 from wardbook.streaming.feed_job import FeedJob
 
 # The widths of the grids in which bookings are stored. The last one holds any two times.
@@ -74,21 +74,25 @@ class QualityCounts(FeedJob):
         return metrics.drop("distinct_ids").unpivot([], None, "metric", "finding_count")
 
 
-class MonthlyVisits(FeedJob):
+class MonthlyVisits(FirstRowsJob):
     """Publishes the number of kept appointments per month after every batch.
 
     ``patients`` are the kept patients. A late row counts in its own month; a repeat never counts.
     """
 
+    keys = (APPOINTMENTS.key,)
+
     def __init__(self, appointments: DataFrame, patients: DataFrame, folder: str):
         super().__init__(appointments.sparkSession, folder)
         self._feed = appointments
         self._patients = patients
         self.counts = self.table("counts", "month string, appointment_count bigint")
 
-    def stream(self) -> DataFrame:
-        first = first_arrivals(cleaning.parse_values(self._feed), APPOINTMENTS.key)
-        return drop_required_nulls(first, APPOINTMENTS.required)
+    def rows(self) -> DataFrame:
+        return cleaning.parse_values(self._feed)
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return drop_required_nulls(super().prepare(batch), APPOINTMENTS.required)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         added = measures.monthly_visits(drop_orphans(batch, "patient_id", self._patients))
@@ -100,7 +104,7 @@ class MonthlyVisits(FeedJob):
         return self.counts.read().orderBy("month")
 
 
-class OverlapAlerts(FeedJob):
+class OverlapAlerts(FirstRowsJob):
     """Appends an alert for each pair of overlapping appointments, in the batch that completes it.
 
     The feed has parsed times and may come in any order. Only an id's first row counts; without a
@@ -110,18 +114,23 @@ class OverlapAlerts(FeedJob):
     cells are as long as it is. A batch reads only the cells that can reach into its own bookings.
     """
 
+    keys = (APPOINTMENTS.key,)
+
     def __init__(self, appointments: DataFrame, folder: str):
         super().__init__(appointments.sparkSession, folder)
         self._feed = appointments
-        self.bookings = self.table("bookings", self.stream().schema.toDDL(), partition_by="cell")
+        booking = self.prepare(self.stream()).schema.toDDL()
+        self.bookings = self.table("bookings", booking, partition_by="cell")
         self.alerts = self.table(
             "alerts", "doctor_id bigint, appointment_1 bigint, appointment_2 bigint"
         )
 
-    def stream(self) -> DataFrame:
+    def rows(self) -> DataFrame:
         place = F.col(LINE_NO) if LINE_NO in self._feed.columns else F.lit(0)
-        rows = self._feed.select(*BOOKING, place.alias(LINE_NO))
-        bookings = timed_bookings(first_arrivals(rows, APPOINTMENTS.key))
+        return self._feed.select(*BOOKING, place.alias(LINE_NO))
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        bookings = timed_bookings(super().prepare(batch))
         first, last = _days()
         width = F.coalesce(*(F.when(last - first <= days, days) for days in _CELL_DAYS))
         return bookings.withColumn("cell", F.concat_ws("_", first - F.pmod(first, width), width))
