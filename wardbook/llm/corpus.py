@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,9 +48,21 @@ def map_batches(rows: DataFrame, task: Callable, schema: str | StructType) -> Da
     A batch is held twice outside the JVM's heap and once more in Python, and by default may have
     64 MB. The limit is a setting of the session, and stays in force.
     """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        _return_free_memory()
+
     if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
         rows.sparkSession.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(run, schema)
+
+
+def _return_free_memory() -> None:
+    """A Python worker outlives its task, and Arrow and glibc would keep what it had at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 class Sieved(NamedTuple):
