@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, settings, table
@@ -144,6 +145,18 @@ def test_the_return_model_holds_up_on_patients_it_never_saw(star):
     assert_same_rows(retrained.collect(), [(row.patient_id, row.probability) for row in rows])
 
 
+def test_the_models_score_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    early = [(n, n % 12, datetime(2025, 1, n)) for n in range(1, 19)]
+    late = [(-n, n, datetime(2025, 8, n)) for n in range(1, 7)]
+    facts = "treatment_id long, treatment_month date, appointment_id long, cost decimal(12,2)"
+    visits = table(spark, VISITS, early + late)
+    star = Star.of(dim_appointment=visits, fact_treatment=table(spark, facts, []))
+    scored = models.return_probabilities(star, CUTOFF).collect()
+    assert len(scored) == 12 and all((row.probability > 0.5) == row.came_back for row in scored)
+    assert len({row.segment for row in models.patient_segments(star).collect()}) == 2
+
+
 def test_the_return_model_copes_with_a_single_outcome(spark):
     visits = table(spark, VISITS, [(n, n, datetime(2025, 1, n)) for n in range(1, 8)])
     scored = models.return_probabilities(Star.of(dim_appointment=visits), CUTOFF)

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +38,11 @@ def return_probabilities(star: Star, cutoff: date, horizon_months: int = 6) -> D
         # Without both outcomes there is nothing to learn beyond the rate itself.
         probability = F.lit(0.5 if return_rate is None else return_rate)
     else:
-        learner = LogisticRegression(regParam=0.001, tol=1e-5, probabilityCol="chances")
-        patients = learner.fit(training).transform(patients)
-        probability = vector_to_array(F.col("chances"))[1]
+        model = LogisticRegression(regParam=0.001, tol=1e-5).fit(training)
+        # The model's summary holds the session, which cannot be sent to a task once it has
+        # observed any metric. So only the coefficients are sent.
+        terms = (F.col("history")[n] * float(c) for n, c in enumerate(model.coefficients.toArray()))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return patients.select(
         "patient_id", "prior_visits", "came_back", "is_held_out", probability.alias("probability")
     )
