@@ -7,8 +7,8 @@ from pyspark.errors import PySparkException
 
 from tests.llm.corpora import documents, odd_rows
 from tests.support import rows_of, table
-from wardbook.llm.curriculum import in_training_order, measure, number_draws, plan_mix
-from wardbook.llm.queries import mix_by_source
+from wardbook.llm.curriculum import in_training_order, measure, number_draws, plan_mix, sort_draws
+from wardbook.llm.queries import curriculum_mix, mix_by_source
 
 
 def schedules(spark, *rows):
@@ -61,6 +61,44 @@ def test_documents_come_in_the_order_of_their_positions(spark):
     assert [row.doc_id for row in ordered.collect()] == [doc_id for _, doc_id in draws]
 
 
+def distance_from_words_read(plan) -> float:
+    draws = sorted((at, row.size) for row in plan.collect() for at in row.positions)
+    positions, sizes = np.array(draws).T
+    return np.abs((np.cumsum(sizes) - sizes / 2) / sizes.sum() - positions).max()
+
+
+def test_a_position_is_the_part_of_all_words_read_before_it(spark):
+    docs = corpus(spark, a=[3] * 400, b=[2] * 500, c=[4] * 100)
+    assert distance_from_words_read(mix_by_source(docs)) < 0.003
+
+
+def test_normalising_keeps_the_targets_and_the_pauses_of_unlike_schedules(spark):
+    sizes = measure(corpus(spark, late=[2] * 500, fading=[2] * 900, unlisted=[2] * 5))
+    weights = schedules(spark, ("late", [0.0, 0.0, 3.0, 1.0]), ("fading", [4.0, 1.0]))
+    plan = plan_mix(sizes, weights, normalise=True)
+    assert distance_from_words_read(plan) < 0.003
+    assert rows_of(plan.drop("positions")) == rows_of(plan_mix(sizes, weights).drop("positions"))
+    assert min(at for r in plan.collect() if r.source == "late" for at in r.positions) > 1 / 3
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_mix_tells_each_documents_places_in_the_training_order(spark, tmp_path):
+    docs = corpus(spark, a=[3] * 300, b=[2] * 700, c=[0, 7] * 50)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    places = {doc_id: [] for doc_id in range(1100)}
+    for place, row in enumerate(in_training_order(docs, mix_by_source(docs)).collect()):
+        places[row.doc_id].append(place)
+    found = curriculum_mix(spark, str(tmp_path)).select("doc_id", "first_draw", "last_draw")
+    ends = [(n, min(own, default=None), max(own, default=None)) for n, own in places.items()]
+    assert rows_of(found) == ends
+
+
+def test_repeated_rows_get_places_of_their_own(spark):
+    rows = sort_draws(mix_by_source(documents(spark, odd_rows()))).collect()
+    draws = sorted(pair for row in rows for pair in zip(row.positions, row.draws, strict=True))
+    assert len(rows) == 11 and [place for _, place in draws] == list(range(len(draws)))
+
+
 def test_sources_take_weights_by_code_point_with_null_last(spark):
     names = ["B", "a", "￿", "😀", None]
     docs = documents(spark, [(n, "a\xa0b\x0bc\x1cd " * 60, name) for n, name in enumerate(names)])

@@ -2,12 +2,15 @@
 
 Training runs from time 0 to time 1. A source's schedule lists its weight at evenly spaced times,
 with straight lines in between. The integral of the schedule sets how many words the source
-supplies, and its running integral says how many of them are demanded by each time. Inverting
-that demand gives every draw of a document its position in training.
+supplies. Normalising the schedules turns them into shares of what is read at each time, and a
+schedule's running integral says how many words are demanded by then. Inverting that demand gives
+every draw of a document its position in training, and a range sort by position gives the order.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +22,11 @@ from wardbook.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SLICES_PER_PARTITION = 4
+_DRAW_ORDER = ("position", "id", "key")
+# How finely schedules are normalised, and how closely their sum must come to 1.
+_MIN_STEPS, _MAX_COMMON_STEPS = 16, 1024
+_SHARE_TOLERANCE = 1e-3
+_MAX_RESCALINGS = 20
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -29,7 +37,12 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def plan_mix(
-    sizes: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: int = 1, seed: int = 0
+    sizes: DataFrame,
+    schedules: DataFrame,
+    budget: float = 1.0,
+    max_epochs: int = 1,
+    seed: int = 0,
+    normalise: bool = False,
 ) -> DataFrame:
     """Decide when each row of :func:`measure` is trained on.
 
@@ -38,6 +51,9 @@ def plan_mix(
     its own words; the others share the excess. Null is a source like any other, and a source
     without a schedule gives nothing.
 
+    Weights are rates, so more words fall into a time at which their sum is high. To ``normalise``
+    them makes them shares, and a position the part of all drawn words that is read before it.
+
     A source's documents are drawn whole, in a seeded order, epoch after epoch, as long as the
     middle of the next one is within the target. So the target is missed by at most half a
     document. Repeated rows are drawn separately, and empty texts never.
@@ -47,7 +63,8 @@ def plan_mix(
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("The budget must not be negative, and one epoch must be allowed")
-    rows = _queued(sizes, _targets(_sources(sizes, schedules), budget, max_epochs), seed)
+    sources = _targets(_sources(sizes, schedules), budget, max_epochs)
+    rows = _queued(sizes, _normalised(sources) if normalise else sources, seed)
 
     size, target = F.col("size"), F.col("target")
     middles = F.transform(
@@ -66,18 +83,24 @@ def plan_mix(
     )
 
 
-def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as the plan draws them, range-sorted by position."""
+def sort_draws(plan: DataFrame) -> DataFrame:
+    """Range-sort all draws by position, and add each row's places in that order as ``draws``.
 
-    def keys(row: Column) -> list[Column]:
-        """Plain numbers, so that the join reuses the shuffle that drops repeated rows."""
-        key = F.xxhash64(row, "source").alias("key")
-        return [F.coalesce(row.doc_id, F.lit(0)).alias("id"), key]
+    They count from 0, and are the places at which :func:`in_training_order` gives the document.
+    """
+    rows = materialize(plan.withColumn("row", F.monotonically_increasing_id()), "plan")
+    ordered = OrderedGroups.of(_draws(rows, "row", F.lit(0).alias("all")), ["all"], _DRAW_ORDER)
+    places = ordered.sum_before("draw", F.lit(1)).rows.groupBy("row")
+    places = places.agg(F.sort_array(F.collect_list("draw")).alias("draws"))
+    draws = F.coalesce("draws", F.array()).alias("draws")
+    return rows.join(places, "row", "left").select(*plan.columns, draws)
 
-    draws = plan.select(*keys(F.struct(*ROW_KEY)), F.explode("positions").alias("position"))
-    rows = docs.select(*keys(row_key()), F.struct("*").alias("row")).dropDuplicates(["id", "key"])
-    drawn = skew_join(materialize(draws, "draws"), rows, ["id", "key"], spread_by=["position"])
-    return drawn.orderBy("position", "id", "key").select("row.*")
+
+def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as the plan draws them, range-sorted by position."""
+    rows = docs.select(*_keys(row_key()), F.struct("*").alias("row")).dropDuplicates(["id", "key"])
+    drawn = skew_join(_draws(plan), rows, ["id", "key"], spread_by=["position"])
+    return drawn.orderBy(*_DRAW_ORDER).select("row.*")
 
 
 def number_draws(mixed: DataFrame) -> DataFrame:
@@ -99,6 +122,17 @@ def number_draws(mixed: DataFrame) -> DataFrame:
     return rows.join(files, "file").select("doc_id", "text", draw)
 
 
+def _keys(row: Column) -> list[Column]:
+    """Plain numbers, so that a join reuses the shuffle that drops repeated rows."""
+    key = F.xxhash64(row, "source").alias("key")
+    return [F.coalesce(row.doc_id, F.lit(0)).alias("id"), key]
+
+
+def _draws(plan: DataFrame, *others: str | Column) -> DataFrame:
+    position = F.explode("positions").alias("position")
+    return materialize(plan.select(*_keys(F.struct(*ROW_KEY)), position, *others), "draws")
+
+
 def _with_origin(scan: DataFrame) -> DataFrame:
     origin = scan.metadataColumn("_metadata")
     file, place = origin.file_path.alias("file"), origin.row_index.alias("place")
@@ -119,7 +153,10 @@ def _sources(sizes: DataFrame, schedules: DataFrame) -> DataFrame:
         .otherwise(F.raise_error("Each source needs one schedule of finite weights from 0 up"))
     )
     sources = sources.join(schedules, "key", "left").withColumn("weights", weights).drop("n")
+    return materialize(_with_demand(sources), "sources")
 
+
+def _with_demand(sources: DataFrame) -> DataFrame:
     weights = F.col("weights")
     steps = F.size(weights) - 1
     demand = F.aggregate(
@@ -127,8 +164,7 @@ def _sources(sizes: DataFrame, schedules: DataFrame) -> DataFrame:
         F.lit([0.0]).cast("array<double>"),
         lambda sums, i: F.array_append(sums, sums[i] + (weights[i] + weights[i + 1]) / 2 / steps),
     )
-    sources = sources.withColumn("demand", demand).withColumn("weight", F.element_at("demand", -1))
-    return materialize(sources, "sources")
+    return sources.withColumn("demand", demand).withColumn("weight", F.element_at("demand", -1))
 
 
 def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -146,6 +182,51 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
         level = raised
 
 
+def _normalised(sources: DataFrame) -> DataFrame:
+    """Rescale the schedules to the same sum at all times, while each one supplies its target.
+
+    Dividing by the sum alone would move the targets, so times and sources are scaled in turn. The
+    ratio of two sources then still changes as scheduled. Where zero weights allow no even sum, the
+    targets prevail.
+    """
+    sources, steps = _on_common_times(sources)
+    factors = [1.0] * (steps + 1)
+    for _ in range(_MAX_RESCALINGS):
+        by_time = F.zip_with("weights", F.lit(factors), lambda weight, factor: weight * factor)
+        scale = F.coalesce(F.try_divide("target", "weight"), F.lit(0.0))
+        by_source = F.zip_with("weights", F.array_repeat(scale, steps + 1), lambda w, s: w * s)
+        scaled = _with_demand(sources.withColumn("weights", by_time))
+        scaled = scaled.withColumn("weights", by_source)
+        # Decimal sums do not depend on the order of summing, so reruns agree to the last digit.
+        at_times = scaled.select(F.posexplode("weights")).groupBy("pos")
+        sums = at_times.agg(F.sum(F.col("col").cast("decimal(28,9)"))).collect()
+        busy = {time: float(words) for time, words in sums if words}
+        most = max(busy.values(), default=0.0)
+        if all(words >= (1 - _SHARE_TOLERANCE) * most for words in busy.values()):
+            break
+        factors = [factor * (most / busy.get(time, most)) for time, factor in enumerate(factors)]
+    return materialize(_with_demand(scaled), "shares")
+
+
+def _on_common_times(sources: DataFrame) -> tuple[DataFrame, int]:
+    """All schedules with the same number of steps, which keeps their corners if it can."""
+    weights = F.col("weights")
+    own = F.size(weights) - 1
+    counts = sources.agg(F.collect_set(own)).first()[0]
+    common = math.lcm(*counts)
+    if common > _MAX_COMMON_STEPS:
+        common = max(_MAX_COMMON_STEPS, 2 * max(counts))
+    steps = common * math.ceil(_MIN_STEPS / common)
+
+    def weight_at(time: Column) -> Column:
+        place = time.cast("long") * own / steps
+        step = F.least(F.floor(place).cast("int"), own - 1)
+        return weights[step] * (step + 1 - place) + weights[step + 1] * (place - step)
+
+    resampled = F.transform(F.sequence(F.lit(0), F.lit(steps)), weight_at)
+    return sources.withColumn("weights", resampled), steps
+
+
 def _queued(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Give each row its source's plan, and the words that come ``before`` it in each epoch.
 

@@ -98,12 +98,13 @@ def mix_by_source(docs: DataFrame) -> DataFrame:
     turn = F.col("before") % len(SCHEDULES)
     weights = F.array(*map(F.lit, SCHEDULES))[turn].alias("weights")
     schedules = in_turn.sum_before("before", F.lit(1)).rows.select("source", weights)
-    return curriculum.plan_mix(sizes, schedules, MIX_BUDGET, MAX_EPOCHS)
+    return curriculum.plan_mix(sizes, schedules, MIX_BUDGET, MAX_EPOCHS, normalise=True)
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, and when it first and last draws it."""
-    return mix_by_source(read_table(spark, data_dir, "documents")).select(
+    plan = mix_by_source(read_table(spark, data_dir, "documents"))
+    return curriculum.sort_draws(plan).select(
         "doc_id",
         "size",
         "source_size",
@@ -112,6 +113,8 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "source",
         F.array_min("positions").alias("first_position"),
         F.array_max("positions").alias("last_position"),
+        F.array_min("draws").alias("first_draw"),
+        F.array_max("draws").alias("last_draw"),
     )
 
 
