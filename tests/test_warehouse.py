@@ -96,6 +96,19 @@ def test_a_load_rewrites_only_the_ranges_that_hold_its_keys(spark, warehouse, pa
     assert stored.count() == patients // 2 + 1
 
 
+def test_a_repeated_load_rewrites_only_the_ranges_that_it_changes(spark, warehouse):
+    columns = "patient_id long, gender string"
+    rows = {1: "F", 2: None, 2000: "M", 5000: None, 10_000: "F"}
+    first = warehouse.upsert(DIM_PATIENT, table(spark, columns, rows.items()), MONDAY)
+    again = warehouse.upsert(DIM_PATIENT, table(spark, columns, rows.items()), TUESDAY)
+    assert set(again.inputFiles()) == set(first.inputFiles())
+
+    rows |= {2000: None, 5000: "X", 10_001: "M"}
+    changed = warehouse.upsert(DIM_PATIENT, table(spark, columns, rows.items()), TUESDAY)
+    assert len(set(changed.inputFiles()) & set(first.inputFiles())) == 1
+    assert rows_of(changed.select("patient_id", "gender")) == sorted(rows.items())
+
+
 def test_rebuilding_and_dropping_free_the_earlier_files(spark, warehouse, data_dir, tmp_path):
     for _ in range(2):
         warehouse.restore(Star.from_parquet(spark, data_dir), [DIM_PATIENT])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,3 +68,12 @@ def merge(
 def absent_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key is not stored yet."""
     return batch.join(stored, list(key), "left_anti")
+
+
+def changed_rows(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The rows of ``batch`` whose key is stored with another value in one of ``columns``."""
+    earlier = stored.select(*key, *(F.col(name).alias(f"_was_{name}") for name in columns))
+    equal = (F.col(name).eqNullSafe(F.col(f"_was_{name}")) for name in columns)
+    return batch.join(earlier, list(key)).where(~reduce(and_, equal)).select(batch.columns)

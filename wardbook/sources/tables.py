@@ -18,7 +18,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from itertools import accumulate
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,7 @@ from wardbook.sources.filesystem import FilePath
 MAX_FOLDERS = 8
 
 _ID_RANGE = "id_range"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _WRITE = re.compile(r"write=\d{8}-[0-9a-f]{8}")
 
 
@@ -153,12 +154,19 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in: one value for each folder they would fill."""
-        values = rows.select(self._partition.cast("string")).distinct()
-        return {value for (value,) in values.collect()}
+        return set(self.measure_partitions(rows, F.count("*")))
+
+    def measure_partitions(self, rows: DataFrame, aggregate: Column) -> dict[str, Any]:
+        """An ``aggregate`` over ``rows`` for each partition that they belong in."""
+        values = rows.groupBy(self._partition.alias("_partition")).agg(aggregate.alias("_value"))
+        return dict(values.select(F.col("_partition").cast("string"), "_value").collect())
 
     def is_in(self, partitions: Collection[str]) -> Column:
-        """Whether a row belongs in one of ``partitions``."""
-        return self._partition.cast("string").isin(list(partitions))
+        """Whether a row belongs in one of ``partitions``.
+
+        Spark converts the names once, which is far cheaper than writing each row's value as text.
+        """
+        return self._partition.isin([name for name in partitions if name != _NULL_FOLDER])
 
     def compact(self) -> Table:
         """Rewrite a table that many small appends have scattered."""

@@ -7,9 +7,10 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.operators.skew import is_small
-from wardbook.operators.upsert import absent_rows, merge, net_effect
+from wardbook.operators.upsert import absent_rows, changed_rows, merge, net_effect
 from wardbook.schemas import WAREHOUSE_TABLES, TableSpec
 from wardbook.session import in_parallel
 from wardbook.sources.tables import StagedWrite, Table
@@ -82,8 +83,8 @@ class Warehouse:
         Known keys take ``update_columns``, by default all that the batch supplies, and keep
         their ``loaded_at``. The batch has one row per key, unless ``order`` names a column by
         which its rows apply one after another. Only the partitions that hold one of its keys are
-        rewritten; all other rows are appended. Constraints are the concern of
-        :mod:`wardbook.warehouse.loading`.
+        rewritten, and not if they would stay the same; all other rows are appended. Constraints
+        are the concern of :mod:`wardbook.warehouse.loading`.
         """
         return self.stage_upsert(spec, batch, loaded_at, update_columns, order).publish().read()
 
@@ -112,13 +113,32 @@ class Warehouse:
         if not table.partition_by:
             return table.stage(merge(stored, batch, spec.key, update_columns))
 
-        touched = table.partitions_of(stored.join(batch, list(spec.key), "left_semi"))
-        stored, meets_stored = table.read(touched), table.is_in(touched)
-        merged = merge(stored, batch.where(meets_stored), spec.key, update_columns)
-        rows = merged.unionByName(batch.where(~meets_stored))
+        met, touched = _met_and_touched(table, stored, batch, spec.key, update_columns)
+        stored = table.read(touched)
+        merged = merge(stored, batch.where(table.is_in(touched)), spec.key, update_columns)
+        rows = merged.unionByName(batch.where(~table.is_in(met)))
         return table.stage(rows, replacing=touched, sample_from=stored.unionByName(batch))
 
 
+def _met_and_touched(
+    table: Table, stored: DataFrame, batch: DataFrame, key: Sequence[str], columns: Sequence[str]
+) -> tuple[set[str], set[str]]:
+    """The partitions that hold a key of ``batch``, and those of them that it changes.
+
+    Keys alone tell where it adds rows. Values are compared only in the remaining partitions.
+    """
+    if not table.partitions:
+        return set(), set()
+    known = stored.select(*key, F.lit(True).alias("_known"))
+    matched = batch.where(table.is_in(table.partitions)).join(known, list(key), "left")
+    shares = table.measure_partitions(matched, F.count("_known") / F.count("*"))
+    met = {partition for partition, share in shares.items() if share > 0}
+    if same := {partition for partition in met if shares[partition] == 1}:
+        repeated = batch.where(table.is_in(same))
+        same -= table.partitions_of(changed_rows(table.read(same), repeated, key, columns))
+    return met, met - same
+
+
 def _rows_near(table: Table, batch: DataFrame) -> DataFrame:
     """The stored rows that may have a key of ``batch``. A small table is not worth narrowing."""
     if not table.partition_by:
