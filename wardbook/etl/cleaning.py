@@ -17,13 +17,14 @@ from wardbook.etl.policy import AGREED, Policy
 from wardbook.functions.text import tidy_name
 from wardbook.functions.times import minutes_between, month_of
 from wardbook.operators.references import drop_orphans
-from wardbook.operators.rows import drop_required_nulls, keep_first
+from wardbook.operators.rows import drop_required_nulls, keep_first, split_off_repeats
 from wardbook.operators.skew import skew_join
 from wardbook.schemas import APPOINTMENTS, PATIENTS, TREATMENTS, SourceSpec
 from wardbook.scratch import materialize
 from wardbook.sources.extract import Sources
 
-_PARSED = ("dob", "start_time", "end_time", "duration_minutes", "cost")
+_TIMES = ("dob", "start_time", "end_time")
+_PARSED = (*_TIMES, "duration_minutes", "cost")
 
 
 def parse_values(raw: DataFrame, policy: Policy = AGREED) -> DataFrame:
@@ -105,5 +106,9 @@ def kept_rows(raw: Sources, policy: Policy = AGREED) -> Sources:
 
 
 def _first_records(raw: DataFrame, spec: SourceSpec, policy: Policy = AGREED) -> DataFrame:
-    """Parsing comes first, so that the shuffle carries times instead of their longer text."""
-    return keep_first(parse_values(raw, policy), spec.key)
+    """Only rows whose id may repeat are shuffled, and with times instead of their longer text."""
+    single, others = (parse_values(rows, policy) for rows in split_off_repeats(raw, spec.key))
+    if times := [name for name in raw.columns if name in _TIMES]:
+        # A later filter cannot move below a generator, where it would parse the text once more.
+        single = single.select(*single.drop(*times).columns, F.inline(F.array(F.struct(times))))
+    return keep_first(others, spec.key).unionByName(single)

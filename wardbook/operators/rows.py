@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import nan_to_null
+from wardbook.operators.skew import is_small
 from wardbook.schemas import LINE_NO
+from wardbook.scratch import materialize
 
 _COPIES_PER_CHUNK = 65_536
+# The bitmap of repeated keys has 2^25 bits, in at most 2^19 rows.
+_BITMAP_BITS = 25
 
 
 def keep_first(df: DataFrame, *keys: str, order: str = LINE_NO) -> DataFrame:
@@ -25,6 +29,25 @@ def keep_first(df: DataFrame, *keys: str, order: str = LINE_NO) -> DataFrame:
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def split_off_repeats(df: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into rows that are sure to be alone with their key, and all the others.
+
+    Only the keys are shuffled. Each repeated one sets a bit in a hashed bitmap of fixed size, and
+    a row whose bit is clear needs no comparing with any other. The fuller the bitmap, the more
+    single rows end up among the others. A small table is not worth splitting.
+    """
+    if is_small(df):
+        return df.limit(0), df
+    place = F.shiftrightunsigned(F.xxhash64(*keys), 64 - _BITMAP_BITS)
+    word = F.shiftright(place, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    repeated = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap = F.broadcast(materialize(bitmap, "repeats"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return df.join(bitmap, is_set, "left_anti"), df.join(bitmap, is_set, "left_semi")
+
+
 def normalize_nulls(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     floats = [name for name, data_type in df.dtypes if data_type in ("float", "double")]
