@@ -1,18 +1,28 @@
 """The paths that large tables take through a load. All records here are made up."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, rows_of, source
 from wardbook.etl import cleaning
 from wardbook.operators import rows as row_operators
-from wardbook.schemas import TREATMENTS
+from wardbook.schemas import FACT_TREATMENT, TREATMENTS
+from wardbook.sources.tables import MIN_ROWS_PER_FILE
+from wardbook.warehouse.store import Warehouse
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
+MONDAY = datetime(2027, 1, 4)
 IDS = [*range(-500, 500), 7, 7, -3, None, None]
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, f"{tmp_path}/warehouse").create()
+
+
 def treatments(spark):
     return source(spark, TREATMENTS, [(key, 1, "Checkup", 30.0, 1.0) for key in IDS])
 
@@ -28,3 +38,16 @@ def test_first_records_do_not_depend_on_how_full_the_bitmap_is(spark, monkeypatc
     monkeypatch.setattr(row_operators, "_BITMAP_BITS", bits)
     cleaned = cleaning.clean_treatments(treatments(spark)).select("treatment_id", "line_no")
     assert rows_of(cleaned) == in_order((key, IDS.index(key) + 1) for key in set(IDS))
+
+
+def test_new_rows_that_fill_their_files_are_written_where_they_are_read(spark, warehouse):
+    per_task = MIN_ROWS_PER_FILE + 1000
+    month = F.when(F.col("id") % 100 == 0, "2026-01-01").otherwise("2026-02-01").cast("date")
+    batch = spark.range(0, 2 * per_task, 1, 2).select("id", month).toDF(*FACT_TREATMENT.key)
+    batch = batch.withColumn("cost", F.lit(1.0))
+    stored = warehouse.upsert(FACT_TREATMENT, batch, MONDAY).withColumn("file", F.input_file_name())
+    files = stored.groupBy("file", F.month("treatment_month"))
+    spans = files.agg(F.min("treatment_id"), F.max("treatment_id")).drop("file")
+    in_place = [(2, 1, per_task - 1), (2, per_task + 1, 2 * per_task - 1)]
+    assert rows_of(spans) == [(1, 0, 2 * per_task - 100), *in_place]
+    assert stored.count() == 2 * per_task

@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.functions.numbers import id_range
-from wardbook.operators.skew import gather_for_write
+from wardbook.operators.skew import gather_for_write, is_small
 from wardbook.sources.filesystem import FilePath
 
 # A partition in more folders than this is worth gathering.
 MAX_FOLDERS = 8
+# Rows are shuffled before a write if their partition's files would average fewer than this.
+MIN_ROWS_PER_FILE = 30_000
 
 _ID_RANGE = "id_range"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -140,17 +142,26 @@ class Table:
         rows: DataFrame,
         replacing: Collection[str] | None = None,
         sample_from: DataFrame | None = None,
+        scanned: DataFrame | None = None,
     ) -> StagedWrite:
         """Write ``rows`` to take the place of the partitions ``replacing``, or of everything.
 
         Readers do not see them until the write is published. ``sample_from`` is a table that is
         cheaper to read than ``rows`` and spreads over the partitions in much the same way.
+
+        ``scanned`` are further rows to write, which are cheap to read again. Where they fill
+        large files as they lie, they are written without a shuffle.
         """
-        kept = []
+        kept, placed = [], None
+        if scanned is not None:
+            if filled := self._filled_by(scanned):
+                in_place = F.coalesce(self.is_in(filled), F.lit(False))
+                placed, scanned = scanned.where(in_place), scanned.where(~in_place)
+            rows = rows.unionByName(scanned)
         if replacing is not None and self.exists:
             kept = [f for f in self._current.folders if _folder_value(f) not in replacing]
             rows = rows.to(self.schema)
-        return self._next_version(rows.schema, kept + self._write(rows, sample_from))
+        return self._next_version(rows.schema, kept + self._write(rows, sample_from, placed))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in: one value for each folder they would fill."""
@@ -233,12 +244,25 @@ class Table:
         reader = reader.schema(schema).option("basePath", str(self._data))
         return reader.load([str(self._data / folder) for folder in folders]).select(schema.names)
 
-    def _write(self, rows: DataFrame, sample_from: DataFrame | None = None) -> list[str]:
-        write = f"{self._next_write()}-{uuid4().hex[:8]}"
+    def _filled_by(self, rows: DataFrame) -> set[str]:
+        """The partitions to which the tasks that read ``rows`` would write large enough files."""
+        if not self.partition_by or is_small(rows):
+            return set()
+        tasks = rows.withColumn("_task", F.spark_partition_id())
+        sizes = self.measure_partitions(tasks, F.count("*") / F.count_distinct("_task"))
+        return {partition for partition, size in sizes.items() if size >= MIN_ROWS_PER_FILE}
+
+    def _write(
+        self, rows: DataFrame, sample_from: DataFrame | None = None, placed: DataFrame | None = None
+    ) -> list[str]:
+        write, schema = f"{self._next_write()}-{uuid4().hex[:8]}", rows.schema
         if self._current.range_by:
             rows = rows.withColumn(_ID_RANGE, self._partition).hint("rebalance", _ID_RANGE)
         elif self.partition_by:
             rows = gather_for_write(rows, self.partition_by, sample_from)
+        if placed is not None:
+            placed = placed.to(schema).withColumn(self.partition_by, self._partition)
+            rows = placed.unionByName(rows)
         writer = rows.write.format(self._format.name).options(**self._format.options)
         writer.save(str((self._data / write).claim()), partitionBy=self.partition_by)
         return self._folders_of(write)

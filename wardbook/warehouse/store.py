@@ -116,8 +116,8 @@ class Warehouse:
         met, touched = _met_and_touched(table, stored, batch, spec.key, update_columns)
         stored = table.read(touched)
         merged = merge(stored, batch.where(table.is_in(touched)), spec.key, update_columns)
-        rows = merged.unionByName(batch.where(~table.is_in(met)))
-        return table.stage(rows, replacing=touched, sample_from=stored.unionByName(batch))
+        added = batch.where(~table.is_in(met))
+        return table.stage(merged, touched, sample_from=stored.unionByName(batch), scanned=added)
 
 
 def _met_and_touched(
