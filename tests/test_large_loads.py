@@ -5,11 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import in_order, rows_of, source
+from tests.support import executed_plan, in_order, rows_of, source, table
+from wardbook.analytics import audit
 from wardbook.etl import cleaning
 from wardbook.operators import rows as row_operators
 from wardbook.schemas import FACT_TREATMENT, TREATMENTS
 from wardbook.sources.tables import MIN_ROWS_PER_FILE
+from wardbook.warehouse.star import Star
 from wardbook.warehouse.store import Warehouse
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
@@ -51,3 +53,18 @@ def test_new_rows_that_fill_their_files_are_written_where_they_are_read(spark, w
     in_place = [(2, 1, per_task - 1), (2, per_task + 1, 2 * per_task - 1)]
     assert rows_of(spans) == [(1, 0, 2 * per_task - 100), *in_place]
     assert stored.count() == 2 * per_task
+
+
+def test_the_audit_shuffles_each_kind_of_id_once_and_counts_like_the_single_checks(spark):
+    visits = "appointment_id long, patient_id long, doctor_id long, duration_minutes int"
+    facts = "treatment_id long, appointment_id long, duration_minutes int, cost int"
+    star = Star.of(
+        dim_patient=table(spark, "patient_id long", [(1,), (1,), (None,), (None,)]),
+        dim_doctor=table(spark, "doctor_id long", [(7,)]),
+        dim_appointment=table(spark, visits, [(1, 1, 7, -1), (1, 2, 8, 0), (2, None, 7, None)]),
+        fact_treatment=table(spark, facts, [(1, 1, -1, -1), (1, 3, 1, -2), (2, None, 0, None)]),
+    )
+    plan = executed_plan(audit.summary(star))
+    assert plan.count("Exchange hashpartitioning") == 4 and "Join" not in plan
+    singly = {check: audit.failures(star, check).first()[0] for check in audit.CHECKS}
+    assert dict(audit.summary(star).collect()) == singly and all(singly.values())

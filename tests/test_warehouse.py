@@ -146,6 +146,19 @@ def test_numbers_round_from_their_shortest_form_or_do_not_fit(spark):
     assert [row[1:] for row in rows_of(found)] == [case[1:] for case in cases]
 
 
+def test_numbers_are_stored_as_a_plain_cast_would_round_them(spark):
+    rng = random.Random(8)
+    halves = [(rng.randrange(10**d) + 0.5) / s for d in range(14) for s in (100, 10_000) * 40]
+    near = [math.nextafter(half, to) for half in halves for to in (0, math.inf)]
+    numbers = [*halves, *near, *(half * rng.random() for half in halves), 0.0, 1e300, math.nan]
+    names = ["duration_minutes", "cost", "cost_zscore"]
+    rows = [[sign * number] * 3 for number in numbers for sign in (1, -1)]
+    batch = table(spark, ", ".join(f"{name} double" for name in names), rows)
+    plain = [batch[f.name].try_cast(f.data_type) for f in FACT_TREATMENT.fields if f.name in names]
+    stored = constraints.conform(batch, FACT_TREATMENT, MONDAY)
+    assert stored.select(names).collect() == batch.select(plain).collect()
+
+
 def test_a_refused_batch_names_its_faults_and_writes_nothing(spark, warehouse):
     rows = [(1, 5, 7), (1, None, 7), (None, 6, 7)]
     batch = table(spark, "appointment_id long, patient_id long, doctor_id long", rows)

@@ -11,8 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.rows import count_rows, stack_labelled, total
-from wardbook.schemas import DIM_APPOINTMENT, DIM_DOCTOR, DIM_PATIENT, FACT_TREATMENT
+from wardbook.operators.rows import count_rows, stack, stack_labelled, total
+from wardbook.schemas import (
+    DIM_APPOINTMENT,
+    DIM_DOCTOR,
+    DIM_PATIENT,
+    FACT_TREATMENT,
+    STAR_TABLES,
+    TableSpec,
+)
 from wardbook.session import in_parallel
 from wardbook.sources.tables import publish
 from wardbook.warehouse.star import Star
@@ -56,10 +63,33 @@ def negative_values(star: Star) -> DataFrame:
 
 def summary(star: Star) -> DataFrame:
     """All nine checks with their counts, worst first."""
-    counts = stack_labelled({check: failures(star, check) for check in CHECKS}, "check_name")
+    measured = dict.fromkeys(spec for spec, _ in NEGATIVE_CHECKS.values())
+    totals = [_id_failures(star, spec) for spec in STAR_TABLES]
+    totals += [_measure_failures(star, spec) for spec in measured]
+    counts = stack(row.unpivot([], None, "check_name", "failing_row_count") for row in totals)
     return counts.orderBy(F.desc("failing_row_count"), "check_name")
 
 
+def _id_failures(star: Star, spec: TableSpec) -> DataFrame:
+    """A count for each check on a table's ids. They meet all references to them in one shuffle."""
+    children = {c: star[child] for c, (child, parent) in ORPHAN_CHECKS.items() if parent == spec}
+    sides = {"stored": star[spec], **children}
+    key, side = F.col(spec.key[0]), F.col("side")
+    ids = stack(rows.select(key, F.lit(n).alias("side")) for n, rows in enumerate(sides.values()))
+    ids = ids.groupBy(key).agg(*(F.count_if(side == n).alias(name) for n, name in enumerate(sides)))
+    is_missing, is_repeated = key.isNull() | (F.col("stored") == 0), F.col("stored") > 1
+    return ids.agg(
+        *(total(F.when(is_missing, F.col(check))).alias(check) for check in children),
+        *(F.count_if(is_repeated).alias(c) for c, (s, _) in DUPLICATE_CHECKS.items() if s == spec),
+    )
+
+
+def _measure_failures(star: Star, spec: TableSpec) -> DataFrame:
+    """A count for each check on a table's measures, in one pass."""
+    columns = {check: column for check, (s, column) in NEGATIVE_CHECKS.items() if s == spec}
+    return star[spec].agg(*(F.count_if(F.col(name) < 0).alias(c) for c, name in columns.items()))
+
+
 def failures(star: Star, check: str) -> DataFrame:
     """One check's ``failing_row_count``. Duplicate checks count ids, the others rows."""
     if check in ORPHAN_CHECKS:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.times import time_literal
-from wardbook.operators.rows import total
+from wardbook.operators.rows import stack, total
 from wardbook.schemas import LOADED_AT, Field, TableSpec
 
 # How the name of a constraint on a reference ends.
@@ -32,7 +32,23 @@ def stored_values(batch: DataFrame, spec: TableSpec, loaded_at: datetime) -> dic
             return F.col(field.name)
         return time_literal(loaded_at) if field == LOADED_AT else F.lit(field.default)
 
-    return {f.name: value(f).try_cast(f.data_type).alias(f.name) for f in spec.fields}
+    def typed(field: Field) -> Column:
+        if field.data_type.startswith("decimal") and (field.name, "double") in batch.dtypes:
+            return _rounded(value(field), field.data_type)
+        return value(field).try_cast(field.data_type)
+
+    return {f.name: typed(f).alias(f.name) for f in spec.fields}
+
+
+def _rounded(number: Column, decimal_type: str) -> Column:
+    """``number.try_cast(decimal_type)``, which goes through text and is needed only near a half."""
+    precision, scale = map(int, re.findall(r"\d+", decimal_type))
+    units = number * float(10**scale)
+    whole = F.rint(units)
+    # Below 10^12, the product is off by less than 0.001.
+    is_clear = (F.abs(units - whole) < 0.499) & (F.abs(whole) < 10.0 ** min(precision, 12))
+    exact = whole.try_cast("long").try_cast("decimal(12,0)") * F.lit(Decimal(1).scaleb(-scale))
+    return F.when(is_clear, exact.try_cast(decimal_type)).otherwise(number.try_cast(decimal_type))
 
 
 def conform(batch: DataFrame, spec: TableSpec, loaded_at: datetime) -> DataFrame:
@@ -86,28 +102,30 @@ def violations(
     # In a single shuffle, each row is counted under its own key and under each of its references,
     # where it meets the parent's id.
     key, by = [name for name in spec.key if name in batch.columns], F.col("_by")
-    entries = batch.withColumn("_by", F.explode(F.lit(["", *parents]))).select(
+    own_key = {f"_key_{name}": F.when(by == 0, F.col(name)) for name in key}
+    entries = batch.withColumn("_by", F.explode(F.lit(list(range(len(parents) + 1))))).select(
         "_by",
-        F.when(by == "", F.struct(key)).alias("_key"),
-        *(F.when(by == name, F.col(name)).alias(name) for name in parents),
-        *(((by == "") & broken).alias(name) for name, broken in rules.items()),
+        *(value.alias(name) for name, value in own_key.items()),
+        *(F.when(by == n, F.col(name)).alias(name) for n, name in enumerate(parents, 1)),
         F.lit(True).alias("_in_batch"),
     )
-    for name, parent in parents.items():
-        ids = parent.select(F.lit(name).alias("_by"), name, F.lit(False).alias("_in_batch"))
+    for n, (name, parent) in enumerate(parents.items(), 1):
+        ids = parent.select(F.lit(n).alias("_by"), name, F.lit(False).alias("_in_batch"))
         entries = entries.unionByName(ids, allowMissingColumns=True)
-    groups = entries.groupBy("_by", "_key", *parents).agg(
-        F.count_if("_in_batch").alias("rows"),
-        F.every("_in_batch").alias("dangles"),
-        *(F.count_if(name).alias(name) for name in rules),
+    groups = entries.groupBy("_by", *own_key, *parents).agg(
+        F.count_if("_in_batch").alias("rows"), F.every("_in_batch").alias("dangles")
     )
     dangling = {n: F.when(F.col(n).isNotNull() & F.col("dangles"), F.col("rows")) for n in parents}
-    counts = groups.agg(
-        total(F.when(by == "", F.col("rows") - 1)).alias("unique_id"),
-        *(total(name).alias(name) for name in rules),
-        *(total(rows).alias(f"{name}{REFERENCE}") for name, rows in dangling.items()),
-    )
-    return counts.unpivot([], None, "constraint_name", "violating_rows")
+    counts = [
+        groups.agg(
+            total(F.when(by == 0, F.col("rows") - 1)).alias("unique_id"),
+            *(total(rows).alias(f"{name}{REFERENCE}") for name, rows in dangling.items()),
+        )
+    ]
+    # What a row breaks by itself needs no shuffle.
+    if rules:
+        counts.append(batch.agg(*(F.count_if(rule).alias(name) for name, rule in rules.items())))
+    return stack(row.unpivot([], None, "constraint_name", "violating_rows") for row in counts)
 
 
 def breaches(
