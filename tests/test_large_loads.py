@@ -5,12 +5,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, in_order, rows_of, source, table
+from tests.support import executed_plan, in_order, rows_of, source, sources, table
 from wardbook.analytics import audit
 from wardbook.etl import cleaning
+from wardbook.etl.transform import transform
 from wardbook.operators import rows as row_operators
-from wardbook.schemas import FACT_TREATMENT, TREATMENTS
+from wardbook.schemas import FACT_TREATMENT, STAR_TABLES, TREATMENTS
 from wardbook.sources.tables import MIN_ROWS_PER_FILE
+from wardbook.warehouse.loading import load_star
 from wardbook.warehouse.star import Star
 from wardbook.warehouse.store import Warehouse
 
@@ -29,6 +31,12 @@ def treatments(spark):
     return source(spark, TREATMENTS, [(key, 1, "Checkup", 30.0, 1.0) for key in IDS])
 
 
+def one_visit(spark, *costs: float):
+    visit = (1, 1, 7, "2026-01-05 09:00", "2026-01-05 09:30")
+    bills = [(n, 1, "Checkup", 30.0, cost) for n, cost in enumerate(costs)]
+    return sources(spark, [(1, "Ana", "1990-05-17", "F")], [visit], bills)
+
+
 def test_rows_whose_id_comes_once_are_cleaned_where_they_are_read(spark):
     raw = treatments(spark)
     single = raw.where(~F.col("treatment_id").isin(-3, 7)).collect()
@@ -68,3 +76,10 @@ def test_the_audit_shuffles_each_kind_of_id_once_and_counts_like_the_single_chec
     assert plan.count("Exchange hashpartitioning") == 4 and "Join" not in plan
     singly = {check: audit.failures(star, check).first()[0] for check in audit.CHECKS}
     assert dict(audit.summary(star).collect()) == singly and all(singly.values())
+
+
+def test_processed_and_stored_tables_are_densely_compressed(spark, warehouse):
+    processed = transform(one_visit(spark, 1.0)).tables
+    stored = load_star(warehouse, processed, MONDAY).after
+    for rows in (*processed, *(stored[spec] for spec in STAR_TABLES)):
+        assert {file.split(".")[-2] for file in rows.inputFiles()} == {"zstd"}

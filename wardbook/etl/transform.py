@@ -16,6 +16,7 @@ from wardbook.operators.rows import stack_labelled
 from wardbook.schemas import APPOINTMENTS, LINE_NO, PATIENTS, TREATMENTS, SourceSpec
 from wardbook.scratch import materialize
 from wardbook.sources.extract import Sources
+from wardbook.sources.tables import DENSE_PARQUET
 
 _FLAGS = ("overlaps_previous", "is_cost_outlier", "is_frequent_visitor")
 
@@ -67,7 +68,7 @@ def transform(raw: Sources, policy: Policy = AGREED) -> Transformed:
     counter = ValueCounter(raw.spark)
 
     def stored(spec: SourceSpec, rows: DataFrame) -> DataFrame:
-        return materialize(counter.watch(spec, rows), spec.name)
+        return materialize(counter.watch(spec, rows), spec.name, **DENSE_PARQUET.options)
 
     patients = stored(PATIENTS, cleaning.kept_patients(raw.patients, policy))
     appointments = stored(APPOINTMENTS, processed_appointments(raw.appointments, patients, policy))

@@ -47,6 +47,8 @@ class FileFormat(NamedTuple):
 
 
 PARQUET = FileFormat("parquet", {})
+# For large tables of ids and times, which Spark's default codec hardly shrinks.
+DENSE_PARQUET = FileFormat("parquet", {"compression": "zstd"})
 
 
 class ConcurrentWriteError(RuntimeError):

@@ -13,7 +13,7 @@ from wardbook.operators.skew import is_small
 from wardbook.operators.upsert import absent_rows, changed_rows, merge, net_effect
 from wardbook.schemas import WAREHOUSE_TABLES, TableSpec
 from wardbook.session import in_parallel
-from wardbook.sources.tables import StagedWrite, Table
+from wardbook.sources.tables import DENSE_PARQUET, StagedWrite, Table
 from wardbook.warehouse.constraints import conform
 from wardbook.warehouse.star import Star
 
@@ -29,7 +29,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         path = f"{self.root}/{spec.name}"
-        return Table(self.spark, path, spec.partition_by, range_by=spec.range_by)
+        return Table(self.spark, path, spec.partition_by, DENSE_PARQUET, spec.range_by)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
