@@ -10,7 +10,7 @@ from wardbook.analytics import audit
 from wardbook.etl import cleaning
 from wardbook.etl.transform import transform
 from wardbook.operators import rows as row_operators
-from wardbook.schemas import FACT_TREATMENT, STAR_TABLES, TREATMENTS
+from wardbook.schemas import DIM_PATIENT, FACT_TREATMENT, STAR_TABLES, TREATMENTS
 from wardbook.sources.tables import MIN_ROWS_PER_FILE
 from wardbook.warehouse.loading import load_star
 from wardbook.warehouse.star import Star
@@ -83,3 +83,14 @@ def test_processed_and_stored_tables_are_densely_compressed(spark, warehouse):
     stored = load_star(warehouse, processed, MONDAY).after
     for rows in (*processed, *(stored[spec] for spec in STAR_TABLES)):
         assert {file.split(".")[-2] for file in rows.inputFiles()} == {"zstd"}
+
+
+def test_a_restore_moves_only_the_rows_that_repeat(spark, warehouse):
+    per_task, first = MIN_ROWS_PER_FILE + 1000, 1 << 30
+    place = F.col("id")
+    key = F.when(place < 2, None).when(place < 5, first).otherwise(first + place)
+    copy = spark.range(0, 2 * per_task, 1, 2).select(key.alias("patient_id"))
+    stored = warehouse.restore(Star.of(dim_patient=copy), [DIM_PATIENT]).read(DIM_PATIENT)
+    files = stored.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert rows_of(files.select("count")) == [(1,), (1,), (per_task - 5,), (per_task,)]
+    assert rows_of(stored.select("patient_id")) == rows_of(copy.distinct())

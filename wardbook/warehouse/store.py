@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.operators.rows import split_off_repeats
 from wardbook.operators.skew import is_small
 from wardbook.operators.upsert import absent_rows, changed_rows, merge, net_effect
 from wardbook.schemas import WAREHOUSE_TABLES, TableSpec
@@ -64,8 +65,10 @@ class Warehouse:
         """
 
         def restore_table(spec: TableSpec) -> None:
-            rows = conform(copy.unique(spec), spec, datetime.now())
-            self.table(spec).stage(rows, sample_from=copy[spec]).publish()
+            single, others = split_off_repeats(copy[spec], *spec.key)
+            typed = partial(conform, spec=spec, loaded_at=datetime.now())
+            rows = typed(others.dropDuplicates(list(spec.key)))
+            self.table(spec).stage(rows, sample_from=copy[spec], scanned=typed(single)).publish()
 
         in_parallel(self.spark, (partial(restore_table, spec) for spec in specs))
         return self.vacuum(specs)
