@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tests.support import executed_plan, in_order, rows_of, source, sources, table
 from wardbook.analytics import audit
 from wardbook.etl import cleaning
+from wardbook.etl.job import EtlRun
 from wardbook.etl.transform import transform
 from wardbook.operators import rows as row_operators
 from wardbook.schemas import DIM_PATIENT, FACT_TREATMENT, STAR_TABLES, TREATMENTS
+from wardbook.sources.extract import Extract
 from wardbook.sources.tables import MIN_ROWS_PER_FILE
 from wardbook.warehouse.loading import load_star
 from wardbook.warehouse.star import Star
@@ -94,3 +96,12 @@ def test_a_restore_moves_only_the_rows_that_repeat(spark, warehouse):
     files = stored.select(F.input_file_name().alias("file")).groupBy("file").count()
     assert rows_of(files.select("count")) == [(1,), (1,), (per_task - 5,), (per_task,)]
     assert rows_of(stored.select("patient_id")) == rows_of(copy.distinct())
+
+
+def test_a_repair_does_not_rewrite_what_the_refused_load_stored(spark, warehouse, tmp_path):
+    run = EtlRun(Extract(one_visit(spark, 1.0, 1e10)), warehouse, str(tmp_path), MONDAY)
+    refused, repaired = run.load(), run.repair().load
+    assert not refused.succeeded and repaired.succeeded
+    assert repaired.after.patients.inputFiles() == refused.after.patients.inputFiles()
+    assert repaired.after.appointments.inputFiles() == refused.after.appointments.inputFiles()
+    assert rows_of(repaired.after.facts.select("treatment_id")) == [(0,)]
