@@ -1,6 +1,7 @@
 """The paths that large tables take through a load. All records here are made up."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,16 +12,19 @@ from wardbook.etl import cleaning
 from wardbook.etl.job import EtlRun
 from wardbook.etl.transform import transform
 from wardbook.operators import rows as row_operators
-from wardbook.schemas import DIM_PATIENT, FACT_TREATMENT, STAR_TABLES, TREATMENTS
+from wardbook.operators.checks import Census, take_census
+from wardbook.schemas import DIM_APPOINTMENT, DIM_PATIENT, FACT_TREATMENT, STAR_TABLES, TREATMENTS
 from wardbook.sources.extract import Extract
 from wardbook.sources.tables import MIN_ROWS_PER_FILE
+from wardbook.warehouse import constraints, store
 from wardbook.warehouse.loading import load_star
 from wardbook.warehouse.star import Star
 from wardbook.warehouse.store import Warehouse
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
-MONDAY = datetime(2027, 1, 4)
+MONDAY, TUESDAY = datetime(2027, 1, 4), datetime(2027, 1, 5)
+PEOPLE = "patient_id long, patient_name string, gender string"
 IDS = [*range(-500, 500), 7, 7, -3, None, None]
 
 
@@ -105,3 +109,57 @@ def test_a_repair_does_not_rewrite_what_the_refused_load_stored(spark, warehouse
     assert repaired.after.patients.inputFiles() == refused.after.patients.inputFiles()
     assert repaired.after.appointments.inputFiles() == refused.after.appointments.inputFiles()
     assert rows_of(repaired.after.facts.select("treatment_id")) == [(0,)]
+
+
+def test_an_upsert_moves_only_the_rows_whose_key_is_on_both_sides(spark, warehouse):
+    size, first = MIN_ROWS_PER_FILE + 1000, 1 << 30
+
+    def load(start: int, name: str, day: datetime):
+        batch = spark.range(start, start + size, 1, 1).toDF("patient_id")
+        return warehouse.upsert(DIM_PATIENT, batch.withColumn("patient_name", F.lit(name)), day)
+
+    load(first, "old", MONDAY)
+    stored = load(first + size - 3, "new", TUESDAY).withColumn("file", F.input_file_name())
+    files = stored.groupBy("file").agg(F.min("patient_name"), F.max("loaded_at"), F.count("*"))
+    expected = [("new", MONDAY, 3), ("new", TUESDAY, size - 3), ("old", MONDAY, size - 3)]
+    assert rows_of(files.drop("file")) == expected
+
+
+def test_a_partition_that_a_batch_repeats_is_not_compared_row_by_row(spark, warehouse, monkeypatch):
+    batch = table(spark, PEOPLE, [(1, "a", None), (2, None, "b")])
+    files = warehouse.upsert(DIM_PATIENT, batch, MONDAY).inputFiles()
+    monkeypatch.setattr(store, "changed_rows", compared := Mock(wraps=store.changed_rows))
+    assert warehouse.upsert(DIM_PATIENT, batch, TUESDAY).inputFiles() == files
+    assert not compared.called
+
+
+@pytest.mark.parametrize(
+    "moved", [[(1, None, "b"), (2, "a", None)], [(1, None, "a"), (2, None, "b")]]
+)
+def test_a_value_that_moves_to_another_row_or_column_is_a_change(spark, warehouse, moved):
+    warehouse.upsert(DIM_PATIENT, table(spark, PEOPLE, [(1, "a", None), (2, None, "b")]), MONDAY)
+    stored = warehouse.upsert(DIM_PATIENT, table(spark, PEOPLE, moved), TUESDAY)
+    assert rows_of(stored.select("patient_id", "patient_name", "gender")) == moved
+
+
+def test_only_the_references_that_dangle_are_counted_by_id(spark, monkeypatch):
+    visits = [(1, 1, 7), (2, None, 8), (2, 64, 8)]
+    batch = table(spark, "appointment_id long, patient_id long, doctor_id long", visits)
+    parents = {
+        "patient_id": table(spark, "patient_id int", [(1,), (1,), (64,)]),
+        "doctor_id": table(spark, "doctor_id long", [(7,), (72,), (None,)]),
+    }
+    monkeypatch.setattr(constraints, "violations", counted := Mock(wraps=constraints.violations))
+    expected = {"unique_id": 1, "patient_id_not_null": 1, "doctor_id_reference": 2}
+    assert constraints.breaches(batch, DIM_APPOINTMENT, parents) == expected
+    assert list(counted.call_args.args[2]) == ["doctor_id"]
+
+
+@pytest.mark.parametrize("bits", [1, 25])
+def test_the_census_does_not_depend_on_how_full_the_bitmap_is(spark, monkeypatch, bits):
+    monkeypatch.setattr(row_operators, "_BITMAP_BITS", bits)
+    references = enumerate([501, 7, None, 500, 501, 0, -501])
+    child = table(spark, "line_no long, treatment_id int", references)
+    conditions = {"negative": F.col("treatment_id") < 0}
+    census = take_census(treatments(spark), "treatment_id", conditions, child)
+    assert census == Census(len(IDS), {"negative": 501}, 7, 2, 4, [501, 500, -501])
