@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -93,6 +93,17 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """``df``, and a function that tells how many times its rows have been read so far."""
+    seen, size = df.sparkSession.sparkContext.accumulator(0), df.count()
+
+    def count(row):
+        seen.add(1)
+        return row
+
+    return df.rdd.map(count).toDF(df.schema), lambda: seen.value / size
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -68,6 +68,10 @@ class TestLargeTables:
         assert [row[:-1] for row in rows] == rows_of(lopsided)
         assert len({(key, task) for _, key, *_, task in rows if key not in (1, None)}) == 999
 
+    def test_known_row_counts_spread_a_write_like_a_sample(self, lopsided):
+        counts = dict(lopsided.groupBy(F.col("key").cast("string")).count().collect())
+        assert largest_share(gather_for_write(lopsided, "key", row_counts=counts)) < 0.22
+
     def test_running_values_equal_a_plain_window_and_are_balanced(self, lopsided):
         earlier = Window.partitionBy("key").orderBy("time", "id")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
