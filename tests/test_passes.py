@@ -5,12 +5,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import counting_reads, in_order, rows_of, sources, table
+from tests.support import counting_reads, executed_plan, in_order, rows_of, sources, table
+from wardbook.etl.job import EtlRun
 from wardbook.etl.transform import transform
 from wardbook.schemas import DIM_APPOINTMENT, DIM_DOCTOR, DIM_PATIENT, FACT_TREATMENT
 from wardbook.sources import tables
-from wardbook.warehouse import store
+from wardbook.sources.extract import Extract
+from wardbook.warehouse import constraints, store
 from wardbook.warehouse.loading import load_star
+from wardbook.warehouse.repair import set_aside_unfit
 from wardbook.warehouse.star import Star
 from wardbook.warehouse.store import Warehouse
 
@@ -82,3 +85,36 @@ def test_odd_rows_survive_wherever_they_are_written(spark, warehouse, monkeypatc
     batch = [(1, JANUARY, None), (None, FEBRUARY, ""), *((n, MARCH, "c") for n in range(6))]
     assert upsert(batch) == in_order(kept + batch)
     assert upsert(batch[:1] * 2) == upsert([]) == in_order(kept + batch)
+
+
+def test_a_repair_goes_on_from_the_refused_table(spark, warehouse, tmp_path, monkeypatch):
+    run = EtlRun(Extract(one_visit(spark, 1.0, 1e10)), warehouse, str(tmp_path), MONDAY)
+    assert not run.load().succeeded
+    monkeypatch.setattr(constraints, "breaches", checked := Mock(wraps=constraints.breaches))
+    report = run.repair().load.report()
+    assert [call.args[1] for call in checked.call_args_list] == [FACT_TREATMENT]
+    assert [row[1:] for row in rows_of(report)] == [("loaded", 1, new, 1) for new in (0, 0, 0, 1)]
+    assert executed_plan(report).count("ReusedExchange") == 3
+
+
+def test_a_table_that_has_changed_since_an_earlier_load_is_loaded_again(spark, warehouse):
+    processed = transform(one_visit(spark)).tables
+    earlier = load_star(warehouse, processed, MONDAY)
+    warehouse.table(DIM_APPOINTMENT).reset(DIM_APPOINTMENT.ddl)
+    result = load_star(warehouse, processed, TUESDAY, after_table := Mock(), earlier)
+    assert result.succeeded and after_table.call_count == 4
+    assert rows_of(result.after.appointments.select("loaded_at")) == [(TUESDAY,)]
+    assert rows_of(result.report())[-1] == (FACT_TREATMENT.name, "loaded", 0, 0, 0)
+
+
+def test_rows_meet_the_parents_that_were_set_aside_only_once(spark, tmp_path):
+    genders = [(1, "F"), (1, "undisclosed"), (2, "undisclosed"), (None, "F")]
+    people = [(key, "Ana", "1990-05-17", gender) for key, gender in genders]
+    visits = [(key, key, 7, "2026-01-05 09:00", "2026-01-05 09:30") for key in (1, 2)]
+    bills = [(key, key, None, 30.0, 1.0) for key in (1, 2)]
+    processed = transform(sources(spark, people, visits, bills)).tables
+    remaining, aside = set_aside_unfit(processed, str(tmp_path))
+    for spec, rows in remaining.with_specs():
+        assert "Join" not in executed_plan(rows) and rows_of(rows.select(spec.key)) == [(1,)]
+    assert rows_of(aside.patients.select("patient_id")) == [(None,), (2,)]
+    assert rows_of(aside.treatments.select("treatment_id", "faults")) == [(2, ["parent_set_aside"])]
