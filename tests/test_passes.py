@@ -5,10 +5,19 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import counting_reads, executed_plan, in_order, rows_of, sources, table
+from tests.support import (
+    assert_same_rows,
+    counting_reads,
+    executed_plan,
+    in_order,
+    rows_of,
+    sources,
+    table,
+)
 from wardbook.etl.job import EtlRun
 from wardbook.etl.transform import transform
 from wardbook.schemas import DIM_APPOINTMENT, DIM_DOCTOR, DIM_PATIENT, FACT_TREATMENT
+from wardbook.session import in_parallel
 from wardbook.sources import tables
 from wardbook.sources.extract import Extract
 from wardbook.warehouse import constraints, store
@@ -118,3 +127,35 @@ def test_rows_meet_the_parents_that_were_set_aside_only_once(spark, tmp_path):
         assert "Join" not in executed_plan(rows) and rows_of(rows.select(spec.key)) == [(1,)]
     assert rows_of(aside.patients.select("patient_id")) == [(None,), (2,)]
     assert rows_of(aside.treatments.select("treatment_id", "faults")) == [(2, ["parent_set_aside"])]
+
+
+def test_cleaning_takes_the_repeated_ids_from_the_quality_checks(spark, tmp_path):
+    raw = one_visit(spark, 1.0)
+    bills, reads = counting_reads(raw.treatments.union(raw.treatments))
+    run = EtlRun(Extract(raw._replace(treatments=bills)), None, str(tmp_path), MONDAY)
+    in_parallel(spark, [run.validate, run.transform])
+    # The checks take four passes. Cleaning takes a sample, the repeated rows and the others.
+    assert reads() <= 4 + 3
+
+
+@pytest.mark.parametrize("ids", [[], [1, 2], [1, None, 64, 1, None, -1, 1, 64, 2]])
+def test_a_run_keeps_the_same_rows_as_cleaning_alone(spark, tmp_path, ids):
+    times = "2026-01-05 09:00", "2026-01-05 09:30"
+    people = [(key, "Ana" if n else None, "1990-05-17", "F") for n, key in enumerate(ids)]
+    visits = [(key, patient, None, *times) for key, patient in zip(ids, ids[::-1])]
+    raw = sources(spark, people, visits, [(key, 1, "", 30.0, n / 2) for n, key in enumerate(ids)])
+    processed = EtlRun(Extract(raw), None, str(tmp_path)).transform().tables
+    for shared, alone in zip(processed, transform(raw).tables):
+        assert_same_rows(shared.collect(), alone.collect())
+    first_lines = in_order((key, ids.index(key) + 1) for key in set(ids))
+    assert rows_of(processed.treatments.select("treatment_id", "line_no")) == first_lines
+
+
+def test_keys_and_limits_are_checked_in_one_scan(spark):
+    rows = [(1, JANUARY, "x" * 51), (1, JANUARY, None), (None, None, "x" * 51), (None, None, "")]
+    found = constraints.violations(table(spark, FACTS, rows), FACT_TREATMENT)
+    assert executed_plan(found).count("FileScan") == 1
+    broken = ["treatment_id_not_null", "treatment_month_not_null", "treatment_type_length"]
+    assert dict(found.collect()) == dict.fromkeys(["unique_id", *broken], 2)
+    nothing = constraints.violations(table(spark, FACTS, []), FACT_TREATMENT)
+    assert dict(nothing.collect()) == dict.fromkeys(["unique_id", *broken], 0)
