@@ -103,7 +103,8 @@ def test_a_repair_goes_on_from_the_refused_table(spark, warehouse, tmp_path, mon
     report = run.repair().load.report()
     assert [call.args[1] for call in checked.call_args_list] == [FACT_TREATMENT]
     assert [row[1:] for row in rows_of(report)] == [("loaded", 1, new, 1) for new in (0, 0, 0, 1)]
-    assert executed_plan(report).count("ReusedExchange") == 3
+    plan = executed_plan(report)
+    assert plan.count("ReusedExchange") == 3 and "keys=[table_name" not in plan
 
 
 def test_a_table_that_has_changed_since_an_earlier_load_is_loaded_again(spark, warehouse):
